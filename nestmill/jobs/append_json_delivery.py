@@ -1,0 +1,32 @@
+"""Append a delivery of JSON files, of any shape, to stored flat linked tables.
+
+New members become columns, new arrays become child tables, and a column whose type changes is
+widened. A delivery whose name is stored already is skipped, so a run may safely be repeated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from nestmill.jobs.arguments import job_parser
+from nestmill.operators import relationalize_json
+from nestmill.session import job_session
+from nestmill.sinks import LinkedStore
+
+
+def run(lines: DataFrame, column: str, name: str, store: LinkedStore) -> None:
+    """Append the JSON texts in ``column`` as the delivery ``name``."""
+    if name not in store.deliveries():
+        store.append(name, relationalize_json(lines, column))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = job_parser(__doc__, name="the delivery's name", store="the folder of the tables")
+    parser.add_argument("--files", required=True, nargs="+", help="JSON files or folders of them")
+    args = parser.parse_args(argv)
+    with job_session("append_json_delivery") as spark:
+        run(spark.read.text(args.files), "value", args.name, LinkedStore(spark, args.store))
+
+
+if __name__ == "__main__":
+    main()
