@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from nestmill.columns import Field
 from nestmill.functions.json_values import bind, json_kind, json_text
 from nestmill.functions.text import read_bigint, read_double
 
+CONTAINER_TYPES = (ArrayType, MapType, StructType)
+
 
 def data_type(name: str | DataType) -> DataType:
     """The type for a name or DDL text in any case, such as ``Long`` or ``array<string>``."""
@@ -46,44 +48,50 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     """Convert a value of type ``source``, giving null where it has no ``target`` reading.
 
     Text and ``variant`` values are read strictly: ``"12.0"`` and ``12.5`` are no integers, and
-    nothing is rounded. Other types convert as they do in Spark's ``try_cast``.
+    nothing is rounded. Containers convert part by part, struct fields by position. Other types
+    convert as they do in Spark's ``try_cast``.
     """
     if source == target:
         return value
-    if isinstance(target, NullType):
-        return F.lit(None)
-    if isinstance(source, VariantType):
-        return _from_variant(value, target)
-    if isinstance(source, StringType) and isinstance(target, IntegralType):
-        value = read_bigint(value)
-    elif isinstance(source, StringType) and isinstance(target, (DoubleType, FloatType)):
-        value = read_double(value)
+    match source, target:
+        case _, NullType():
+            return F.lit(None)
+        case VariantType(), _:
+            return _from_variant(value, target)
+        case StructType(), StructType() if len(source) == len(target):
+            members = convert_fields(Field((), source, value).members(), target)
+            return F.when(value.isNotNull(), F.struct(*members))
+        case ArrayType(elementType=old), ArrayType(elementType=new):
+            return F.transform(value, lambda item: convert(item, old, new))
+        case MapType(valueType=old), MapType(valueType=new) if source.keyType == target.keyType:
+            return F.transform_values(value, lambda _, item: convert(item, old, new))
+        case StringType(), IntegralType():
+            value = read_bigint(value)
+        case StringType(), DoubleType() | FloatType():
+            value = read_double(value)
     return value.try_cast(target)
 
 
+def convert_fields(fields: Iterable[Field], target: StructType) -> list[Column]:
+    """Each field converted to, and named as, the field at the same position in ``target``."""
+    return [convert(f.value, f.type, to.dataType).alias(to.name) for f, to in zip(fields, target)]
+
+
+def with_parts(container: DataType, part: Callable[[DataType], DataType]) -> DataType:
+    """A struct, array or map type whose fields, elements or values have new types."""
+    match container:
+        case ArrayType():
+            return ArrayType(part(container.elementType))
+        case MapType():
+            return MapType(container.keyType, part(container.valueType))
+    return StructType([StructField(field.name, part(field.dataType)) for field in container])
+
+
 def _from_variant(value: Column, target: DataType) -> Column:
-    variant = VariantType()
-    if isinstance(target, StructType):
-        loose = StructType([StructField(name, variant) for name in target.names])
-        return bind(value.try_cast(loose), lambda struct: convert_members(struct, loose, target))
-    if isinstance(target, ArrayType):
-        elements = value.try_cast(ArrayType(variant))
-        return F.transform(elements, lambda item: convert(item, variant, target.elementType))
-    if isinstance(target, MapType):
-        entries = value.try_cast(MapType(StringType(), variant))
-        return F.transform_values(entries, lambda _, item: convert(item, variant, target.valueType))
+    if isinstance(target, CONTAINER_TYPES):
+        opened = with_parts(target, lambda _: VariantType())
+        return bind(value.try_cast(opened), lambda parts: convert(parts, opened, target))
     if isinstance(target, IntegralType):
         integer = convert(value.try_cast("string"), StringType(), target)
         return F.when(json_kind(value) != "double", integer)
     return convert(json_text(value), StringType(), target)
-
-
-def convert_members(struct: Column, source: StructType, target: StructType) -> Column:
-    """Convert a struct field by field, matched by position. A null struct stays null."""
-    if source == target:
-        return struct
-    members = [
-        convert(member.value, member.type, field.dataType).alias(field.name)
-        for member, field in zip(Field((), source, struct).members(), target)
-    ]
-    return F.when(struct.isNotNull(), F.struct(*members))

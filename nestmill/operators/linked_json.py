@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from nestmill.columns import Field, FieldView, named
-from nestmill.functions import common_type, convert, json_kind
+from nestmill.functions import common_type, convert, json_kind, parse_object
 from nestmill.operators.collection import Tables, union_widening
 from nestmill.operators.json_paths import count_json_paths
 from nestmill.operators.linked_tables import child_name, relationalize
@@ -45,7 +46,8 @@ def relationalize_json(
     column. A column of several kinds is double if all are numbers, and text otherwise.
     """
     shape = _learn_shape(df, column)
-    view = FieldView(with_parsed(df.select(named(column)), column, shape.object_type))
+    parse = partial(parse_object, as_type=shape.object_type)
+    view = FieldView(with_parsed(df.select(named(column)), column, parse))
     record = view.top[-1]
     slots = _Slots()
     typed = view.frame.where(record.value.isNotNull()).select(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -18,7 +20,7 @@ from pyspark.sql.types import (
 
 from nestmill.columns import FieldView, unused_name
 from nestmill.functions import convert, data_type, parse_object
-from nestmill.functions.casts import convert_members
+from nestmill.functions.casts import CONTAINER_TYPES, convert_fields, with_parts
 
 # More distinct fields than this are data rather than schema, and belong in a map.
 MAX_INFERRED_FIELDS = 10_000
@@ -33,17 +35,15 @@ def unbox(
 ) -> DataFrame:
     """Replace a JSON text field by the object it holds. Every row stays.
 
-    ``schema`` is a struct, or ``map<string,string>`` or ``map<string,variant>`` for open-ended
-    keys. Without one it is inferred from all rows, at the cost of a pass. Keys are matched by
-    case; a member that does not fit its type is null and leaves the others alone. Text that is
-    not exactly one valid JSON object gives null, and true in the column named by ``malformed``.
+    ``schema`` is a struct, or a map for open-ended keys. Without one it is inferred from all
+    rows, at the cost of a pass. Keys are matched by case; a member that does not fit its type is
+    null and leaves the others alone. Text that is not exactly one valid JSON object gives null,
+    and true in the column named by ``malformed``.
     """
     target = infer_json_schema(df, path) if schema is None else data_type(schema)
-    view = FieldView(with_parsed(df, path, _lenient_type(target)))
+    view = FieldView(with_parsed(df, path, partial(_parse_leniently, target=target)))
     text, parsed = view.find(path), view.top[-1]
-    value = parsed.value
-    if isinstance(target, StructType):
-        value = convert_members(value, parsed.type, target)
+    value = convert(parsed.value, parsed.type, target)
     broken = text.value.isNotNull() & parsed.value.isNull()
     flag = broken.alias(malformed) if malformed else None
     return view.rebuild({text.path: value.alias(text.name), parsed.path: flag})
@@ -52,14 +52,11 @@ def unbox(
 def json_to_table(df: DataFrame, column: str, schema: str | StructType | None = None) -> DataFrame:
     """Replace a JSON text column by a column per member; rows without a valid object go."""
     target = infer_json_schema(df, column) if schema is None else data_type(schema)
-    view = FieldView(with_parsed(df, column, _lenient_type(target)))
+    view = FieldView(with_parsed(df, column, partial(_parse_leniently, target=target)))
     *others, parsed = view.top
     text = view.find(column)
-    members = [
-        convert(member.value, member.type, field.dataType).alias(field.name)
-        for member, field in zip(parsed.members(), target)
-    ]
     kept = [field.value.alias(field.name) for field in others if field is not text]
+    members = convert_fields(parsed.members(), target)
     return view.frame.where(parsed.value.isNotNull()).select(*kept, *members)
 
 
@@ -69,14 +66,14 @@ def keep_json_objects(df: DataFrame, path: str) -> DataFrame:
     return view.where(parse_object(view.find(path).value, StructType()).isNotNull())
 
 
-def with_parsed(df: DataFrame, path: str, as_type: DataType) -> DataFrame:
-    """Add the parsed object as the last column.
+def with_parsed(df: DataFrame, path: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Add the object that ``parse`` makes of a text field as the last column.
 
     The object comes out of a one-element generator. Spark copies a plain projection into every
     later filter on it, which would parse each text several times.
     """
     view = FieldView(df)
-    parsed = F.explode(F.array(parse_object(view.find(path).value, as_type)))
+    parsed = F.explode(F.array(parse(view.find(path).value)))
     return view.adding([parsed.alias(unused_name(df, "parsed"))])
 
 
@@ -110,19 +107,26 @@ def infer_text_schema(df: DataFrame, path: str) -> StructType:
     return StructType([StructField(key, StringType()) for (key,) in sorted(found)])
 
 
-def _lenient_type(target: DataType) -> DataType:
-    """The type to parse into so that no valid member can fail: text for scalars, else variant."""
-    if isinstance(target, MapType) and isinstance(target.valueType, (StringType, VariantType)):
-        return target
-    if not isinstance(target, StructType):
+def _parse_leniently(text: Column, target: DataType) -> Column:
+    """Parse into the shape of ``target`` with text for its scalars, which any value fits.
+
+    That fails only where a nested container is expected and something else is found. Those few
+    records take the slower way through ``variant``, which nulls just the misfit.
+    """
+    if not isinstance(target, (StructType, MapType)):
         raise TypeError(f"cannot unbox an object into {target.simpleString()}")
-    nested = (ArrayType, MapType, StructType, VariantType)
-    return StructType(
-        [
-            StructField(f.name, VariantType() if isinstance(f.dataType, nested) else StringType())
-            for f in target
-        ]
-    )
+    shape = _with_text_scalars(target)
+    parts = [shape.valueType] if isinstance(shape, MapType) else [f.dataType for f in shape]
+    if not any(isinstance(part, CONTAINER_TYPES) for part in parts):
+        return parse_object(text, shape)
+    salvaged = convert(parse_object(text, VariantType()), VariantType(), shape)
+    return F.coalesce(parse_object(text, shape), salvaged)
+
+
+def _with_text_scalars(target: DataType) -> DataType:
+    if isinstance(target, CONTAINER_TYPES):
+        return with_parts(target, _with_text_scalars)
+    return target if isinstance(target, VariantType) else StringType()
 
 
 def _as_ddl(variant_schema: str) -> str:

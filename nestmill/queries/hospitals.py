@@ -11,7 +11,7 @@ from nestmill.jobs import nest_charge_files, nest_charges
 from nestmill.operators import count_unresolved, describe_text_columns, map_values
 from nestmill.plans import hospitals, payment_model
 from nestmill.queries.inputs import in_catalog, load, new_flow
-from nestmill.sources import parse_csv_lines, read_csv, write_line_files
+from nestmill.sources import parse_csv_lines, read_csv, text_schema, write_line_files
 from nestmill.storage import scratch_folder
 from nestmill.streaming import hospitals as streams
 
@@ -72,8 +72,9 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV files as text, under the names in their headers."""
-    folder = scratch_folder(spark, "charge_files")
-    return underscore_names(read_csv(spark, _lay_out_files(spark, data_dir, folder)))
+    files = _lay_out_files(spark, data_dir, scratch_folder(spark, "charge_files"))
+    schema = None if files else text_schema(hospitals.CSV_COLUMNS)
+    return underscore_names(read_csv(spark, files, schema))
 
 
 def delivered_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

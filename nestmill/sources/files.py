@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nestmill.columns import FieldView, Paths, as_list
-from nestmill.functions import convert, data_type
+from nestmill.functions import data_type
+from nestmill.functions.casts import convert_fields
 from nestmill.operators import infer_column_types, infer_json_schema, json_to_table
 
 # Quotes are doubled inside quoted fields, each file's header is checked against the column names,
@@ -69,9 +70,7 @@ def read_csv(
         return table
     types = infer_column_types(table) if schema is None else data_type(schema)
     view = FieldView(table)
-    return view.frame.select(
-        [convert(f.value, f.type, to.dataType).alias(f.name) for f, to in zip(view.top, types)]
-    )
+    return view.frame.select(convert_fields(view.top, types))
 
 
 def text_schema(names: list[str]) -> StructType:

@@ -40,7 +40,7 @@ def write_line_files(
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    return [f"{folder}/{name}" for name in list_names(lines.sparkSession, folder)] or [folder]
+    return [f"{folder}/{name}" for name in list_names(lines.sparkSession, folder)]
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def split_into_runs(lines: DataFrame, count: int) -> list[DataFrame]:
     """Cut the lines, where files begin, into at most ``count`` runs of about as many files."""
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("start"))
     shares = [run / count for run in range(count)]
-    firsts = sorted(set(starts.agg(F.percentile_approx("start", shares)).first()[0] or []))
+    firsts = sorted(set(starts.agg(F.percentile_approx("start", shares)).first()[0] or [0]))
     runs = [lines.where(F.col("line_id") >= first) for first in firsts]
     return [run.where(F.col("line_id") < end) for run, end in zip(runs, firsts[1:])] + runs[-1:]
 
