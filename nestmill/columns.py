@@ -62,6 +62,11 @@ def positional_names(count: int) -> list[str]:
     return [f"_{position}" for position in range(count)]
 
 
+def with_positional_names(df: DataFrame) -> DataFrame:
+    """The table under stand-in names, for the parts of Spark that stumble over real ones."""
+    return df.toDF(*positional_names(len(df.columns)))
+
+
 def underscore_names(df: DataFrame) -> DataFrame:
     """Replace dots and spaces in column names, for consumers that cannot quote them."""
     return df.toDF(*[re.sub(r"[. ]", "_", name) for name in df.columns])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
-from nestmill.columns import named
+from nestmill.columns import named, with_positional_names
 from nestmill.functions import data_type, json_kind, parse_object
 from nestmill.session import ship_library_code
 
@@ -79,7 +79,7 @@ def flatten_json(df: DataFrame, column: str) -> DataFrame:
 
     ship_library_code()
     ordered = df.select(*[named(field.name) for field in carried], named(column))
-    return ordered.mapInArrow(flattened, schema)
+    return with_positional_names(ordered).mapInArrow(flattened, schema)
 
 
 def count_json_paths(df: DataFrame, column: str) -> DataFrame:

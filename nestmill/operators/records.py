@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from nestmill.columns import FieldView
+from nestmill.columns import FieldView, with_positional_names
 from nestmill.functions import data_type
 from nestmill.session import ship_library_code
 
@@ -24,14 +24,15 @@ Record = dict[str, Any]
 
 def filter_records(df: DataFrame, keep: Callable[[Record], bool]) -> DataFrame:
     """Keep the records, given to ``keep`` as dicts, for which it returns a true value."""
+    names = df.columns
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mask = [bool(keep(record)) for record in _records(batch)]
+            mask = [bool(keep(record)) for record in _records(batch, names)]
             yield batch.filter(pa.array(mask, pa.bool_()))
 
     ship_library_code()
-    return df.mapInArrow(kept, df.schema)
+    return with_positional_names(df).mapInArrow(kept, df.schema)
 
 
 def map_records(
@@ -49,18 +50,18 @@ def map_records(
     """
     declared = [*df.schema, *(data_type(adds) if adds else [])]
     schema = StructType(list({field.name: field for field in declared}.values())).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    names, arrow_schema = df.columns, to_arrow_schema(schema)
 
     def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [change(r) for r in _records(batch) if keep is None or keep(r)]
+            records = [change(r) for r in _records(batch, names) if keep is None or keep(r)]
             undeclared = set().union(*records).difference(arrow_schema.names)
             if undeclared:
                 raise ValueError(f"declare the added fields {sorted(undeclared)}")
             yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     ship_library_code()
-    return df.mapInArrow(changed, schema)
+    return with_positional_names(df).mapInArrow(changed, schema)
 
 
 def map_values(
@@ -85,8 +86,7 @@ def map_values(
     return view.adding(applied(view.find(path).value).alias(name) for name, path in columns.items())
 
 
-def _records(batch: pa.RecordBatch) -> list[Record]:
-    names = batch.schema.names
+def _records(batch: pa.RecordBatch, names: list[str]) -> list[Record]:
     return [dict(zip(names, row)) for row in zip(*map(_values, batch.columns))]
 
 

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestmill.columns import positional_names
+from nestmill.columns import with_positional_names
 from nestmill.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,7 +57,7 @@ def stage(df: DataFrame, parent: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{parent or shared_folder(spark)}/{fresh_name('stage')}"
-    stored = df.toDF(*positional_names(len(df.columns)))
+    stored = with_positional_names(df)
     stored.write.parquet(folder)
     return spark.read.schema(stored.schema).parquet(folder).toDF(*df.columns)
 
