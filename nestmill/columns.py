@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 Path = tuple[str, ...]
 Paths = str | Sequence[str]
+Edits = Mapping[Path, str | Column | None]
 
 _STEP = r"`(?:[^`]|``)*`|[^.`]+"
 
@@ -74,11 +76,26 @@ def underscore_names(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Field:
-    """A column or a field inside structs, with the expression that reads it."""
+    """A column or a field inside structs.
+
+    ``source`` is its backquoted path where Spark can follow one, and else an expression that
+    reads it. Paths are preferred because every expression costs several calls to the JVM, which
+    adds up to seconds on a wide table.
+    """
 
     path: Path
     type: DataType
-    value: Column
+    source: str | Column
+
+    @cached_property
+    def value(self) -> Column:
+        """The expression that reads the field."""
+        return F.col(self.source) if isinstance(self.source, str) else self.source
+
+    @property
+    def unchanged(self) -> str | Column:
+        """What to select to get the field under its own name."""
+        return self.source if isinstance(self.source, str) else self.source.alias(self.name)
 
     @property
     def name(self) -> str:
@@ -94,14 +111,18 @@ class Field:
         """The fields of a struct; other types have none."""
         if not isinstance(self.type, StructType):
             return []
-        struct, handles = self.value, self.type.names
-        if names_clash(handles):
-            handles = positional_names(len(handles))
+        names = self.type.names
+        if names_clash(names):
+            handles = positional_names(len(names))
             renamed = [StructField(handle, f.dataType) for handle, f in zip(handles, self.type)]
-            struct = struct.cast(StructType(renamed))
+            struct = self.value.cast(StructType(renamed))
+            sources = [struct[handle] for handle in handles]
+        elif isinstance(self.source, str):
+            sources = [f"{self.source}.{quote(name)}" for name in names]
+        else:
+            sources = [self.source[name] for name in names]
         return [
-            Field((*self.path, f.name), f.dataType, struct[handle])
-            for handle, f in zip(handles, self.type)
+            Field((*self.path, f.name), f.dataType, source) for source, f in zip(sources, self.type)
         ]
 
     def leaves(self) -> list[Field]:
@@ -115,14 +136,14 @@ class FieldView:
     """The fields of one table. Expressions built from them are valid on ``frame``."""
 
     def __init__(self, df: DataFrame) -> None:
-        handles = df.columns
-        self.frame = df
-        if names_clash(handles):
-            handles = positional_names(len(handles))
-            self.frame = df.toDF(*handles)
-        self.top = [
-            Field((f.name,), f.dataType, named(handle)) for handle, f in zip(handles, df.schema)
-        ]
+        if names_clash(df.columns):
+            self.frame = with_positional_names(df)
+            sources = map(named, self.frame.columns)
+        else:
+            # Under a name of its own, the table cannot be taken for the struct that a path starts at.
+            self.frame = df.alias(unused_name(df, "table"))
+            sources = map(quote, df.columns)
+        self.top = [Field((f.name,), f.dataType, source) for source, f in zip(sources, df.schema)]
 
     def leaves(self) -> list[Field]:
         """Every field that is no struct and is reached through structs only, in schema order."""
@@ -155,7 +176,7 @@ class FieldView:
         """The table with further named columns on its right."""
         return self.frame.select(*_rebuilt(self.top, {}, keep_others=True), *columns)
 
-    def rebuild(self, edits: Mapping[Path, Column | None], keep_others: bool = True) -> DataFrame:
+    def rebuild(self, edits: Edits, keep_others: bool = True) -> DataFrame:
         """Put named columns in the places of fields, or remove the fields mapped to ``None``.
 
         Structs around an edited field stay null where they were null, and disappear when they
@@ -172,9 +193,7 @@ def _pick(fields: Sequence[Field], name: str) -> Field | None:
     return matches[0] if matches else None
 
 
-def _rebuilt(
-    fields: Sequence[Field], edits: Mapping[Path, Column | None], keep_others: bool
-) -> list[Column]:
+def _rebuilt(fields: Sequence[Field], edits: Edits, keep_others: bool) -> list[str | Column]:
     columns = []
     for field in fields:
         if field.path in edits:
@@ -185,5 +204,5 @@ def _rebuilt(
                 struct = F.when(field.value.isNotNull(), F.struct(*members))
                 columns.append(struct.alias(field.name))
         elif keep_others:
-            columns.append(field.value.alias(field.name))
+            columns.append(field.unchanged)
     return [column for column in columns if column is not None]

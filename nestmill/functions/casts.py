@@ -72,9 +72,21 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return value.try_cast(target)
 
 
-def convert_fields(fields: Iterable[Field], target: StructType) -> list[Column]:
+def convert_field(field: Field, target: DataType) -> str | Column:
+    """What to select to get a field as the ``target`` type, under its own name."""
+    if field.type == target:
+        return field.unchanged
+    return convert(field.value, field.type, target).alias(field.name)
+
+
+def convert_fields(fields: Iterable[Field], target: StructType) -> list[str | Column]:
     """Each field converted to, and named as, the field at the same position in ``target``."""
-    return [convert(f.value, f.type, to.dataType).alias(to.name) for f, to in zip(fields, target)]
+    return [
+        convert_field(field, to.dataType)
+        if field.name == to.name
+        else convert(field.value, field.type, to.dataType).alias(to.name)
+        for field, to in zip(fields, target)
+    ]
 
 
 def with_parts(container: DataType, part: Callable[[DataType], DataType]) -> DataType:

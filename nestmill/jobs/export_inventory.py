@@ -9,21 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nestmill.jobs.arguments import job_parser
-from nestmill.operators import Tables, drop_fields, drop_null_fields, split_fields, split_rows
+from nestmill.operators import Tables, drop_fields, split_fields, split_rows
 from nestmill.plans import inventory
 from nestmill.session import job_session
 from nestmill.sinks import spigot, write_files, write_tables
 from nestmill.sources import read_parquet
-from nestmill.storage import stage
 
 
 def run(spark: SparkSession, reports_path: str, output: str) -> tuple[DataFrame, Tables]:
     """Write ``export`` and ``sample`` below ``output``; return the export and the four splits."""
     reports = read_parquet(spark, reports_path, inventory.REPORT_SCHEMA)
-    # Seven results come from the flat table, so its JSON is parsed once and stored as columns.
-    filled = drop_null_fields(stage(inventory.flat_reports(reports)))
+    filled = inventory.filled_reports(reports)
     export = write_files(spigot(filled, f"{output}/sample"), f"{output}/export", "json")
-    return export, _splits(filled)
+    return export, _splits(export)
 
 
 def _splits(filled: DataFrame) -> Tables:

@@ -2,7 +2,12 @@
 
 from nestmill.operators.choice import count_unresolved, drop_unresolved, resolve_choice
 from nestmill.operators.collection import Tables, stack_tables, union_all, union_widening
-from nestmill.operators.compare import count_differences, latest_rows, most_frequent_rows
+from nestmill.operators.compare import (
+    count_differences,
+    distinct_rows,
+    latest_rows,
+    most_frequent_rows,
+)
 from nestmill.operators.fields import drop_fields, rename_field, select_fields, split_fields, unnest
 from nestmill.operators.groups import connected_groups
 from nestmill.operators.joins import join_tables
@@ -22,6 +27,7 @@ from nestmill.operators.schema_reports import (
     find_drift,
     infer_column_types,
 )
+from nestmill.operators.skew import join_skewed
 from nestmill.operators.unboxing import (
     infer_json_schema,
     infer_text_schema,
@@ -43,6 +49,7 @@ __all__ = [
     "describe_json",
     "describe_json_sample",
     "describe_text_columns",
+    "distinct_rows",
     "drop_fields",
     "drop_null_fields",
     "drop_unresolved",
@@ -55,6 +62,7 @@ __all__ = [
     "infer_column_types",
     "infer_json_schema",
     "infer_text_schema",
+    "join_skewed",
     "join_tables",
     "json_members",
     "json_to_table",

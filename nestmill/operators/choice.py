@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nestmill.columns import FieldView, Paths, as_list
 from nestmill.functions import convert, data_type
+from nestmill.functions.casts import convert_field
 
 
 def resolve_choice(df: DataFrame, specs: Iterable[tuple[str, str]]) -> DataFrame:
@@ -28,7 +29,7 @@ def resolve_choice(df: DataFrame, specs: Iterable[tuple[str, str]]) -> DataFrame
         if verb.lower() != "cast" or not type_name:
             raise ValueError(f"unknown action {action!r} for {path!r}; write 'cast:<type>'")
         field = view.find(path)
-        edits[field.path] = convert(field.value, field.type, data_type(type_name)).alias(field.name)
+        edits[field.path] = convert_field(field, data_type(type_name))
     return view.rebuild(edits)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.columns import FieldView
-from nestmill.functions import common_type, convert
+from nestmill.functions.casts import common_type, convert_field
 
 
 class Tables(dict[str, DataFrame]):
@@ -43,8 +43,8 @@ def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
     targets = {name: common_type(types) for name, types in seen.items()}
     aligned = []
     for view in map(FieldView, frames):
-        values = {name: F.lit(None).cast(target) for name, target in targets.items()}
-        values.update({f.name: convert(f.value, f.type, targets[f.name]) for f in view.top})
+        values = dict.fromkeys(targets, F.lit(None))
+        values.update({field.name: convert_field(field, targets[field.name]) for field in view.top})
         aligned.append(view.frame.select(*values.values()))
     return reduce(DataFrame.union, aligned).toDF(*targets)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.columns import Paths, as_list, named, unused_name
+from nestmill.columns import Paths, as_list, named, unused_name, with_positional_names
+from nestmill.session import ship_library_code
 
 
 def count_differences(
@@ -27,6 +29,18 @@ def count_differences(
     )
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row of a table, or of a stream with flat columns, once. Nulls equal nulls.
+
+    For a stream Spark shuffles every copy to the task that keeps the row's state. The copies
+    within each Arrow batch are therefore removed first, so a flood of one row stays small.
+    """
+    if df.isStreaming:
+        ship_library_code()
+        df = with_positional_names(df).mapInArrow(_distinct_in_batch, df.schema)
+    return df.dropDuplicates()
+
+
 def latest_rows(df: DataFrame, keys: Paths, order_by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the ``order_by`` columns, nulls lowest.
 
@@ -66,3 +80,9 @@ def most_frequent_rows(df: DataFrame, keys: Paths) -> DataFrame:
     )
     values = [named(best)[f"_{2 * place}"].alias(name) for place, name in enumerate(others, 1)]
     return winners.select(*map(named, keys), *values, "variants", "row_count")
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -18,7 +18,7 @@ def select_fields(df: DataFrame, paths: Paths) -> DataFrame:
     """Keep the listed fields, in the table's order and inside the structs that hold them."""
     view = FieldView(df)
     kept = [view.find(path) for path in as_list(paths)]
-    return view.rebuild({f.path: f.value.alias(f.name) for f in kept}, keep_others=False)
+    return view.rebuild({field.path: field.unchanged for field in kept}, keep_others=False)
 
 
 def drop_fields(df: DataFrame, paths: Paths) -> DataFrame:
@@ -59,7 +59,10 @@ def unnest(df: DataFrame) -> DataFrame:
     """
     view = FieldView(df)
     leaves = view.leaves()
-    repeated = [name for name, count in Counter(f.dotted for f in leaves).items() if count > 1]
+    names = [leaf.dotted for leaf in leaves]
+    if names == df.columns:
+        return df
+    repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
         raise ValueError(f"flattening would give several columns named {repeated}")
-    return view.frame.select([leaf.value.alias(leaf.dotted) for leaf in leaves])
+    return view.frame.select([leaf.source for leaf in leaves]).toDF(*names)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestmill.columns import named
+from nestmill.operators.skew import join_skewed
 from nestmill.session import ship_library_code
 from nestmill.storage import stage
 
@@ -24,8 +25,6 @@ def connected_groups(df: DataFrame, member: str, token: str) -> DataFrame:
     in several pieces is then the token that ties those pieces in the next step. Pieces are named
     after a randomly ranked member, which shrinks chains by a constant factor per step: the steps
     grow with the logarithm of the longest chain (Bögeholz, Brand and Todor, ICDE 2020).
-
-    Both sides of every join are stored tables, so adaptive execution can split hot keys.
     """
     pairs = df.select(named(member).alias("member"), named(token).alias("token")).dropna()
     levels = []
@@ -33,7 +32,7 @@ def connected_groups(df: DataFrame, member: str, token: str) -> DataFrame:
         hubs = stage(_hubs(pairs))
         if levels and hubs.isEmpty():
             break
-        edges = pairs.join(hubs, "token").where(F.col("member") != F.col("hub"))
+        edges = join_skewed(pairs, hubs, "token").where(F.col("member") != F.col("hub"))
         levels.append(stage(_merge_into_pieces(edges, seed=step)))
         pairs = levels[-1].select(F.col("piece").alias("member"), F.col("member").alias("token"))
 
@@ -41,13 +40,13 @@ def connected_groups(df: DataFrame, member: str, token: str) -> DataFrame:
     for pieces in reversed(levels):
         own = pieces.groupBy("member").agg(F.min("piece").alias("label"))
         if labels is not None:
-            own = own.join(labels.toDF("label", "merged"), "label", "left")
+            own = join_skewed(own, labels.toDF("label", "merged"), "label", keep_unmatched=True)
             own = own.select("member", F.coalesce("merged", "label").alias("label"))
         labels = stage(own)
     groups = labels.groupBy("label").agg(
         F.min("member").alias("group_id"), F.count("*").alias("group_size")
     )
-    return labels.join(stage(groups), "label").select(
+    return join_skewed(labels, stage(groups), "label").select(
         F.col("member").alias(member), "group_id", "group_size"
     )
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from nestmill.columns import Field, FieldView, named
 from nestmill.functions import common_type, convert, json_kind, parse_object
+from nestmill.functions.casts import convert_field
 from nestmill.operators.collection import Tables, union_widening
 from nestmill.operators.json_paths import count_json_paths
 from nestmill.operators.linked_tables import child_name, relationalize
@@ -50,9 +51,8 @@ def relationalize_json(
     view = FieldView(with_parsed(df.select(named(column)), column, parse))
     record = view.top[-1]
     slots = _Slots()
-    typed = view.frame.where(record.value.isNotNull()).select(
-        slots.of_members(record.value, shape, prefix="")
-    )
+    values = slots.of_members(record, shape, prefix="")
+    typed = view.frame.where(record.value.isNotNull()).select(*values.values()).toDF(*values)
     parts = defaultdict(list)
     for name, table in relationalize(typed, "", staging_folder).items():
         real_name = child_name(root_name, slots.real_name(name[1:])) if name else root_name
@@ -93,11 +93,14 @@ class _Shape:
 
     @property
     def type(self) -> DataType:
+        """What to parse the values as. Spark casts no variant to void, so text stands in for it."""
         if self.is_mixed:
             return VariantType()
         if "object" in self.kinds:
             return self.object_type
-        return ArrayType(self.element.type) if "array" in self.kinds else self.scalar_type
+        if "array" in self.kinds:
+            return ArrayType(self.element.type)
+        return self.scalar_type if self.scalar_kinds else StringType()
 
 
 def _learn_shape(df: DataFrame, column: str) -> _Shape:
@@ -120,13 +123,11 @@ class _Slots:
     def __init__(self) -> None:
         self._names: list[str] = []
 
-    def of_members(self, struct: Column, shape: _Shape, prefix: str) -> list[Column]:
-        members = Field((), shape.object_type, struct).members()
-        return [
-            slot
-            for member in members
-            for slot in self._of_value(member.value, shape.below[member.name], prefix + member.name)
-        ]
+    def of_members(self, struct: Field, shape: _Shape, prefix: str) -> dict[str, str | Column]:
+        slots = {}
+        for member in struct.members():
+            slots |= self._of_value(member, shape.below[member.name], prefix + member.name)
+        return slots
 
     def real_name(self, flat_name: str) -> str:
         last_step = flat_name.rpartition(".")[2]
@@ -137,29 +138,34 @@ class _Slots:
         for slot in FieldView(table).top:
             sharing[self.real_name(slot.name)].append(slot)
         columns = []
-        for name, slots in sharing.items():
+        for slots in sharing.values():
             target = common_type(slot.type for slot in slots)
-            values = [convert(slot.value, slot.type, target) for slot in slots]
-            columns.append(F.coalesce(*values).alias(name))
-        return table.select(columns)
+            values = [convert_field(slot, target) for slot in slots]
+            columns.append(F.coalesce(*values) if len(values) > 1 else values[0])
+        return table.select(columns).toDF(*sharing)
 
-    def _of_value(self, value: Column, shape: _Shape, name: str) -> list[Column]:
-        scalar = struct = array = value
+    def _of_value(self, parsed: Field, shape: _Shape, name: str) -> dict[str, str | Column]:
+        scalar = struct = array = parsed.source
         if shape.is_mixed:
-            is_scalar = json_kind(value).isin(*_SCALAR_TYPES)
-            scalar = F.when(is_scalar, convert(value, VariantType(), shape.scalar_type))
-            struct = value.try_cast(shape.object_type)
-            array = value.try_cast(ArrayType(shape.element.type))
-        slots = []
-        if shape.scalar_kinds or not (shape.members or "array" in shape.kinds):
-            slots.append(self._slot(scalar, name))
+            is_scalar = json_kind(parsed.value).isin(*_SCALAR_TYPES)
+            scalar = F.when(is_scalar, convert(parsed.value, VariantType(), shape.scalar_type))
+            struct = parsed.value.try_cast(shape.object_type)
+            array = parsed.value.try_cast(ArrayType(shape.element.type))
+        slots = {}
+        if shape.scalar_kinds:
+            slots[self._new_slot(name)] = scalar
         if "array" in shape.kinds:
-            elements = F.transform(
-                array, lambda item: F.struct(self._of_value(item, shape.element, f"{name}.val"))
-            )
-            slots.append(self._slot(elements, name))
-        return slots + self.of_members(struct, shape, f"{name}.")
+            slots[self._new_slot(name)] = self._of_elements(array, shape.element, f"{name}.val")
+        slots |= self.of_members(Field((), shape.object_type, struct), shape, f"{name}.")
+        return slots or {self._new_slot(name): F.lit(None)}
 
-    def _slot(self, value: Column, name: str) -> Column:
+    def _of_elements(self, array: str | Column, shape: _Shape, name: str) -> Column:
+        def flattened(element: Column) -> Column:
+            slots = self._of_value(Field((), shape.type, element), shape, name)
+            return F.struct(*[value.alias(slot) for slot, value in slots.items()])
+
+        return F.transform(array, flattened)
+
+    def _new_slot(self, name: str) -> str:
         self._names.append(name)
-        return value.alias(str(len(self._names) - 1))
+        return str(len(self._names) - 1)

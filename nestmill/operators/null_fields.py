@@ -8,26 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
-from nestmill.columns import Field, FieldView
+from nestmill.columns import Field, FieldView, Paths, as_list
 
 # Rows looked at first, to clear the fields that plainly have values.
 _GLANCE_ROWS = 200
 
 
-def drop_null_fields(df: DataFrame, *, scan: bool = True) -> DataFrame:
+def drop_null_fields(df: DataFrame, *, scan: bool | Paths = True) -> DataFrame:
     """Remove the fields that are null in all rows, inside structs too. All rows stay.
 
     One value anywhere keeps a field; empty strings and empty arrays are values. A glance at a
     few rows clears most fields, so the pass over the whole table reads only the doubtful ones.
     A table without rows proves nothing and keeps its typed fields.
 
-    With ``scan=False`` only fields of type ``void`` go. That needs no job and suits a stream.
+    Fields of type ``void`` go without a look at the data. ``scan`` may list the only other fields
+    to examine, or be false for none, which needs no job and suits a stream.
     """
     view = FieldView(df)
-    leaves = view.leaves()
-    empty = [leaf for leaf in leaves if isinstance(leaf.type, NullType)]
-    if scan:
-        typed = [leaf for leaf in leaves if not isinstance(leaf.type, NullType)]
+    if isinstance(scan, bool):
+        examined = view.leaves() if scan else []
+    else:
+        examined = [leaf for path in as_list(scan) for leaf in view.find(path).leaves()]
+    empty = [leaf for leaf in view.leaves() if isinstance(leaf.type, NullType)]
+    if typed := [leaf for leaf in examined if not isinstance(leaf.type, NullType)]:
         empty += _without_values(view.frame, typed)
     return view.rebuild({leaf.path: None for leaf in empty})
 
@@ -38,7 +41,7 @@ def count_values(df: DataFrame) -> DataFrame:
     leaves = view.leaves()
     totals = view.frame.agg(
         F.count("*").alias("row_count"),
-        F.array(*[F.count(leaf.value) for leaf in leaves]).cast("array<bigint>").alias("counts"),
+        F.array(*[F.count(leaf.source) for leaf in leaves]).cast("array<bigint>").alias("counts"),
     )
     paths = F.lit([leaf.dotted for leaf in leaves]).cast("array<string>")
     return (
@@ -49,9 +52,9 @@ def count_values(df: DataFrame) -> DataFrame:
 
 
 def _without_values(frame: DataFrame, fields: Sequence[Field]) -> list[Field]:
-    glance = frame.select([field.value.isNotNull() for field in fields]).take(_GLANCE_ROWS)
+    glance = frame.select([F.isnotnull(field.source) for field in fields]).take(_GLANCE_ROWS)
     doubtful = [field for field, filled in zip(fields, zip(*glance)) if not any(filled)]
     if not doubtful:
         return []
-    counts = frame.agg(*[F.count(field.value) for field in doubtful]).first()
+    counts = frame.agg(*[F.count(field.source) for field in doubtful]).first()
     return [field for field, count in zip(doubtful, counts) if count == 0]

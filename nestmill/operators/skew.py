@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmill.columns import Paths, as_list, named
+
 # A key gets one lane, that is, one more task, for about this many of its rows.
 ROWS_PER_LANE = 2_000
 
@@ -20,25 +22,41 @@ MAX_SALTED_KEYS = 1_000
 
 _SAMPLE_FRACTION = 0.01
 
+_LANES, _LANE, _PARTNER_LANE = "__lanes", "__lane", "__partner_lane"
+
 
 def join_skewed(
+    skewed: DataFrame, other: DataFrame, on: Paths, *, keep_unmatched: bool = False
+) -> DataFrame:
+    """``skewed.join(other, on)`` with the hot keys of ``skewed`` spread over many tasks.
+
+    The tables share the key columns and no others. With ``keep_unmatched`` it is a left join.
+    """
+    theirs = {key: f"__partner_{position}" for position, key in enumerate(as_list(on))}
+    joined = join_in_lanes(
+        skewed,
+        other.withColumnsRenamed(theirs),
+        [named(key) for key in theirs],
+        [named(key) for key in theirs.values()],
+        "left" if keep_unmatched else "inner",
+    )
+    return joined.drop(*theirs.values())
+
+
+def join_in_lanes(
     skewed: DataFrame,
     other: DataFrame,
     skewed_keys: Sequence[Column],
     other_keys: Sequence[Column],
-    *,
-    keep_unmatched: bool = False,
+    how: str,
 ) -> DataFrame:
-    """The inner join of two tables without common column names, or else the left one.
+    """The inner or left join of two tables without common column names, on key expressions.
 
     If ``other`` is within the session's broadcast threshold, the skewed rows stay where they are.
     Otherwise the rows of each hot key are dealt out to lanes, and its partners are copied to all
     of them. A sample picks the hot keys; it affects the balance of the work, never the result.
     """
-    how = "left" if keep_unmatched else "inner"
     same_key = [ours == theirs for ours, theirs in zip(skewed_keys, other_keys)]
-    if skewed.isStreaming or other.isStreaming:
-        return skewed.join(other, same_key, how)
     if fits_broadcast(other):
         return skewed.join(F.broadcast(other), same_key, how)
     hot = _hot_keys(skewed, skewed_keys)
@@ -46,15 +64,13 @@ def join_skewed(
         return skewed.join(other, same_key, how)
 
     # A row's lane goes by its input partition, so a task that is run again picks the same one.
-    lanes = F.coalesce("hot_lanes", F.lit(1))
-    dealt = _beside_hot_key(skewed, skewed_keys, hot).select(
-        *skewed.columns, (F.spark_partition_id() % lanes).alias("lane")
-    )
-    copied = _beside_hot_key(other, other_keys, hot).select(
-        *other.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("partner_lane")
-    )
-    same_lane = F.col("lane") == F.col("partner_lane")
-    return dealt.join(copied, [*same_key, same_lane], how).drop("lane", "partner_lane")
+    lanes = F.coalesce(_LANES, F.lit(1))
+    one_lane, every_lane = F.spark_partition_id() % lanes, F.sequence(F.lit(0), lanes - 1)
+    dealt = _with_lanes(skewed, skewed_keys, hot).withColumn(_LANE, one_lane)
+    copied = _with_lanes(other, other_keys, hot).withColumn(_PARTNER_LANE, F.explode(every_lane))
+    same_lane = F.col(_LANE) == F.col(_PARTNER_LANE)
+    joined = dealt.drop(_LANES).join(copied.drop(_LANES), [*same_key, same_lane], how)
+    return joined.drop(_LANE, _PARTNER_LANE)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -64,14 +80,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
-    """The most frequent keys, null included, with their ``hot_lanes``; None if no key is hot.
+    """The most frequent keys, null included, with their number of lanes; None if no key is hot.
 
     They are fixed as a literal table, because both sides must agree on them.
     """
     spark = df.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.least(F.ceil(F.col("count") / _SAMPLE_FRACTION / ROWS_PER_LANE), F.lit(tasks))
-    names = [f"hot_key_{position}" for position in range(len(keys))]
+    names = [f"__hot_{position}" for position in range(len(keys))]
     hottest = (
         df.select([key.alias(name) for key, name in zip(keys, names)])
         .sample(fraction=_SAMPLE_FRACTION, seed=0)
@@ -80,12 +96,14 @@ def _hot_keys(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
         .where(lanes > 1)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .select(*names, lanes.cast("int").alias("hot_lanes"))
+        .select(*names, lanes.cast("int").alias(_LANES))
     )
     found = hottest.toArrow()
     return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
-def _beside_hot_key(df: DataFrame, keys: Sequence[Column], hot: DataFrame) -> DataFrame:
-    matches = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, hot.columns)]
-    return df.join(F.broadcast(hot), matches, "left")
+def _with_lanes(df: DataFrame, keys: Sequence[Column], hot: DataFrame) -> DataFrame:
+    """Add the number of lanes of each row's key; null if the key is not hot."""
+    hot_keys = hot.columns[:-1]
+    matches = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, hot_keys)]
+    return df.join(F.broadcast(hot), matches, "left").drop(*hot_keys)

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     MapType,
+    NullType,
     StringType,
     StructField,
     StructType,
@@ -40,8 +41,7 @@ def unbox(
     null and leaves the others alone. Text that is not exactly one valid JSON object gives null,
     and true in the column named by ``malformed``.
     """
-    target = infer_json_schema(df, path) if schema is None else data_type(schema)
-    view = FieldView(with_parsed(df, path, partial(_parse_leniently, target=target)))
+    view, target = _opened(df, path, schema)
     text, parsed = view.find(path), view.top[-1]
     value = convert(parsed.value, parsed.type, target)
     broken = text.value.isNotNull() & parsed.value.isNull()
@@ -49,13 +49,21 @@ def unbox(
     return view.rebuild({text.path: value.alias(text.name), parsed.path: flag})
 
 
-def json_to_table(df: DataFrame, column: str, schema: str | StructType | None = None) -> DataFrame:
-    """Replace a JSON text column by a column per member; rows without a valid object go."""
-    target = infer_json_schema(df, column) if schema is None else data_type(schema)
-    view = FieldView(with_parsed(df, column, partial(_parse_leniently, target=target)))
+def json_to_table(
+    df: DataFrame,
+    column: str,
+    schema: str | StructType | None = None,
+    *,
+    pinned: str | StructType | None = None,
+) -> DataFrame:
+    """Replace a JSON text column by a column per member; rows without a valid object go.
+
+    Without a ``schema`` it is inferred from all rows, save for the fields in ``pinned``.
+    """
+    view, target = _opened(df, column, schema, pinned)
     *others, parsed = view.top
     text = view.find(column)
-    kept = [field.value.alias(field.name) for field in others if field is not text]
+    kept = [field.unchanged for field in others if field is not text]
     members = convert_fields(parsed.members(), target)
     return view.frame.where(parsed.value.isNotNull()).select(*kept, *members)
 
@@ -97,14 +105,32 @@ def infer_json_schema(
 
 
 def infer_text_schema(df: DataFrame, path: str) -> StructType:
-    """A text field for every top-level key of the JSON objects in all rows, in name order."""
+    """A field for every top-level key of the JSON objects in all rows, in name order.
+
+    It is text, or ``void`` if the key never has a value.
+    """
     view = FieldView(df)
     members = parse_object(view.find(path).value, MapType(StringType(), StringType()))
-    keys = view.frame.select(F.explode(F.map_keys(members))).distinct()
-    found = keys.take(MAX_INFERRED_FIELDS + 1)
+    keys = view.frame.select(F.explode(members)).groupBy("key").agg(F.count("value"))
+    found = sorted(keys.take(MAX_INFERRED_FIELDS + 1))
     if len(found) > MAX_INFERRED_FIELDS:
         raise ValueError(f"{path!r} has over {MAX_INFERRED_FIELDS} keys; unbox it as a map")
-    return StructType([StructField(key, StringType()) for (key,) in sorted(found)])
+    return StructType(
+        [StructField(key, StringType() if values else NullType()) for key, values in found]
+    )
+
+
+def _opened(
+    df: DataFrame, path: str, schema: str | DataType | None, pinned: str | StructType | None = None
+) -> tuple[FieldView, DataType]:
+    """The table with the parsed object as its last column, and the type to convert that to."""
+    if schema is not None:
+        target = data_type(schema)
+        return FieldView(with_parsed(df, path, partial(_parse_leniently, target=target))), target
+    # Every value fits the type that was inferred from it, so only pinned fields need leeway.
+    inferred, declared = infer_json_schema(df, path), data_type(pinned or StructType())
+    parse = partial(parse_object, as_type=_overlay(inferred, declared, _taking_any_value))
+    return FieldView(with_parsed(df, path, parse)), _overlay(inferred, declared)
 
 
 def _parse_leniently(text: Column, target: DataType) -> Column:
@@ -129,6 +155,10 @@ def _with_text_scalars(target: DataType) -> DataType:
     return target if isinstance(target, VariantType) else StringType()
 
 
+def _taking_any_value(target: DataType) -> DataType:
+    return VariantType() if isinstance(target, (*CONTAINER_TYPES, VariantType)) else StringType()
+
+
 def _as_ddl(variant_schema: str) -> str:
     """Respell the description of a variant as DDL, leaving backquoted names alone."""
 
@@ -139,12 +169,16 @@ def _as_ddl(variant_schema: str) -> str:
     return re.sub(tokens, respell, variant_schema)
 
 
-def _overlay(inferred: DataType, pinned: DataType) -> DataType:
+def _overlay(
+    inferred: DataType, pinned: DataType, placed: Callable[[DataType], DataType] = lambda part: part
+) -> DataType:
+    """The inferred type with each part that ``pinned`` declares replaced by ``placed(part)``."""
     if isinstance(inferred, ArrayType) and isinstance(pinned, ArrayType):
-        return ArrayType(_overlay(inferred.elementType, pinned.elementType))
+        return ArrayType(_overlay(inferred.elementType, pinned.elementType, placed))
     if isinstance(inferred, StructType) and isinstance(pinned, StructType):
         types = {field.name: field.dataType for field in inferred}
         for field in pinned:
-            types[field.name] = _overlay(types.get(field.name, field.dataType), field.dataType)
+            found = types.get(field.name, field.dataType)
+            types[field.name] = _overlay(found, field.dataType, placed)
         return StructType([StructField(name, each) for name, each in types.items()])
-    return pinned
+    return placed(pinned)

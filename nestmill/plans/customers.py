@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.operators import (
-    infer_json_schema,
-    join_tables,
-    json_to_table,
-    select_fields,
-    union_all,
-)
+from nestmill.operators import join_skewed, join_tables, json_to_table, select_fields, union_all
 
 LINES_SCHEMA = "line_id bigint, json string"
 DOCUMENT_SCHEMA = "zip bigint, customers array<struct<address: string, id: bigint>>"
@@ -24,7 +18,7 @@ def documents(lines: DataFrame) -> DataFrame:
 
 def documents_with_all_fields(lines: DataFrame) -> DataFrame:
     """Like ``documents``, but with every further field that any line turns out to have."""
-    return json_to_table(lines, "json", infer_json_schema(lines, "json", pinned=DOCUMENT_SCHEMA))
+    return json_to_table(lines, "json", pinned=DOCUMENT_SCHEMA)
 
 
 def listings(docs: DataFrame) -> DataFrame:
@@ -43,12 +37,12 @@ def address_book(docs: DataFrame) -> DataFrame:
 
 def documents_of_orders(docs: DataFrame, orders: DataFrame) -> DataFrame:
     """Each document once per order of its zip. The order's own key column is ``.zip``."""
-    return join_tables(docs, select_fields(orders, "zip"), "zip", "zip")
+    return join_tables(docs, select_fields(orders, "zip"), "zip", "zip", skewed="right")
 
 
 def with_listed_addresses(orders: DataFrame, docs: DataFrame) -> DataFrame:
     """Each order once per listing of its customer under its zip, with that ``address``."""
-    return orders.join(listings(docs), ["zip", "customer_id"]).select(*orders.columns, "address")
+    return join_skewed(orders, listings(docs), ["zip", "customer_id"])
 
 
 def join_fanout(orders: DataFrame, docs: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.functions import data_type, read_bigint
-from nestmill.operators import infer_text_schema, keep_json_objects, latest_rows, unbox, unnest
+from nestmill.operators import (
+    drop_null_fields,
+    infer_text_schema,
+    keep_json_objects,
+    latest_rows,
+    unbox,
+    unnest,
+)
 
 REPORT_SCHEMA = "warehouse_loc string, data string, counted_at timestamp_ntz"
 
@@ -39,9 +46,13 @@ def flat_stock(reports: DataFrame) -> DataFrame:
     return unnest(open_reports(reports, STOCKED_ITEMS))
 
 
-def flat_reports(reports: DataFrame) -> DataFrame:
-    """The reports with a text column ``data.KEY`` for every key that any of them has."""
-    return unnest(unbox(reports, "data", infer_text_schema(reports, "data")))
+def filled_reports(reports: DataFrame) -> DataFrame:
+    """The reports with a text column ``data.KEY`` per key, less all columns that hold no value.
+
+    Inferring the keys also tells which of them are always null, so no second pass looks for those.
+    """
+    flat = unnest(unbox(reports, "data", infer_text_schema(reports, "data")))
+    return drop_null_fields(flat, scan=[name for name in reports.columns if name != "data"])
 
 
 def with_stock_columns(flat: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.operators import apply_mapping
+from nestmill.operators import apply_mapping, distinct_rows
 
 FEED_SCHEMA = (
     "order_id string, customer_id string, essential_item string, timestamp string, "
@@ -73,7 +73,7 @@ def validate_orders(feed: DataFrame) -> DataFrame:
 
 def first_copies(feed: DataFrame) -> DataFrame:
     """Typed orders with an id, each distinct one once: resends go and corrections stay."""
-    return type_orders(feed).where(F.col("order_id").isNotNull()).dropDuplicates()
+    return distinct_rows(type_orders(feed).where(F.col("order_id").isNotNull()))
 
 
 def hourly_counts(feed: DataFrame) -> DataFrame:

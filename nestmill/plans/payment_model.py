@@ -8,11 +8,13 @@ amounts that lost a digit instead of a currency sign would drag a mean.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmill.operators import join_skewed
 from nestmill.storage import stage
 
 _ACCURACY = 1000
@@ -28,7 +30,7 @@ _LOG_LIMIT = 700.0
 class PaymentModel:
     """Quartiles of the log ratio of total payment to each basis: overall and per ``drg``."""
 
-    overall: Row
+    overall: Mapping[str, list[float] | None]
     by_group: DataFrame
 
     @classmethod
@@ -40,14 +42,16 @@ class PaymentModel:
         names = ratios.columns[1:]
         quartiles = [F.percentile_approx(n, [0.25, 0.5, 0.75], _ACCURACY).alias(n) for n in names]
         counts = [F.count(name).alias(f"{name}_rows") for name in names]
-        by_group = stage(ratios.groupBy("drg").agg(*quartiles, *counts))
-        return cls(ratios.agg(*quartiles).first(), by_group)
+        is_overall = (F.grouping("drg") == 1).alias("is_overall")
+        learned = stage(ratios.rollup("drg").agg(is_overall, *quartiles, *counts))
+        overall = learned.where("is_overall").select(names).first()
+        return cls(overall.asDict() if overall else {}, learned.where("NOT is_overall"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_total_pay``, and the group's plain median as ``baseline_total_pay``."""
         weighted, weights = F.lit(0.0), F.lit(0.0)
         for name, basis in _bases().items():
-            if self.overall[name] is None:
+            if not self.overall.get(name):
                 continue
             lower, median, upper = self.overall[name]
             weight = max(upper - lower, _LEAST_SPREAD) ** -2
@@ -57,8 +61,8 @@ class PaymentModel:
             weights += F.when(basis.isNotNull(), weight).otherwise(0.0)
         estimate = F.coalesce(F.try_divide(weighted, weights), F.lit(0.0))
         bounded = F.least(F.greatest(estimate, F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
-        overall_level = self.overall["level"][1] if self.overall["level"] else 0.0
-        return rows.join(self.by_group, "drg", "left").select(
+        overall_level = self.overall["level"][1] if self.overall.get("level") else 0.0
+        return join_skewed(rows, self.by_group, "drg", keep_unmatched=True).select(
             *rows.columns,
             F.exp(bounded).alias("predicted_total_pay"),
             F.exp(F.coalesce(F.col("level")[1], F.lit(overall_level))).alias("baseline_total_pay"),
@@ -89,4 +93,8 @@ def held_out_errors(predicted: DataFrame) -> DataFrame:
 
 def _bases() -> dict[str, Column]:
     """The log of what each guess starts from; null for an amount that is not positive."""
-    return {"level": F.lit(0.0), "to_covered": F.log("covered"), "to_medicare": F.log("medicare_pay")}
+    return {
+        "level": F.lit(0.0),
+        "to_covered": F.log("covered"),
+        "to_medicare": F.log("medicare_pay"),
+    }

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nestmill.columns import underscore_names
-from nestmill.jobs import nest_charge_files, nest_charges
+from nestmill.jobs import estimate_payments, nest_charge_files, nest_charges
 from nestmill.operators import count_unresolved, describe_text_columns, map_values
 from nestmill.plans import hospitals, payment_model
 from nestmill.queries.inputs import in_catalog, load, new_flow
@@ -21,8 +19,6 @@ DELIVERY = "charge_csv_lines"
 # Short names for the three amounts without their currency sign.
 CHOPPED_NAMES = ["ACC", "ATP", "AMP"]
 
-log = logging.getLogger(__name__)
-
 
 def nested_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's charges as the nested Parquet records that the job publishes."""
@@ -37,8 +33,8 @@ def unresolved_provider_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chopped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts beside what a plain Python rule leaves of them: all but the first character."""
-    rows = load(spark, data_dir, CHARGES).select("provider_id", "drg_definition", *hospitals.AMOUNTS)
     columns = dict(zip(CHOPPED_NAMES, hospitals.AMOUNTS))
+    rows = load(spark, data_dir, CHARGES).select("provider_id", "drg_definition", *columns.values())
     return map_values(rows, lambda amount: amount[1:], "string", columns)
 
 
@@ -58,10 +54,10 @@ def covered_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of every row's total payment. The held-out errors are logged."""
-    predicted = payment_model.predict_held_out(hospitals.amounts(_charges(spark, data_dir)))
-    log.info("total payment model: %s", payment_model.held_out_errors(predicted).first().asDict())
-    return predicted.select("provider_id", "drg", "total_pay", "held_out", "predicted_total_pay")
+    """An estimate of every row's total payment, from the job that also reports its errors."""
+    output = scratch_folder(spark, "payments")
+    estimates = estimate_payments.run(load(spark, data_dir, CHARGES), output)["estimates"]
+    return estimates.select("provider_id", "drg", "total_pay", "held_out", "predicted_total_pay")
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

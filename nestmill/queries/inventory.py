@@ -9,7 +9,6 @@ from nestmill.columns import named, underscore_names
 from nestmill.jobs import export_inventory
 from nestmill.operators import (
     count_values,
-    drop_null_fields,
     join_tables,
     relationalize,
     select_fields,
@@ -35,7 +34,7 @@ def unboxed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the flattened reports that remain when the empty ones are dropped."""
-    filled = drop_null_fields(inventory.flat_reports(load(spark, data_dir, REPORTS)))
+    filled = inventory.filled_reports(load(spark, data_dir, REPORTS))
     return count_values(filled).select(F.col("path").alias("column_name"), "non_null_count")
 
 

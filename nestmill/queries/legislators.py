@@ -102,9 +102,9 @@ def ordered_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def colliding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tables joined as they are, so the names they share are kept for both sides."""
     persons, memberships, organizations = load_legislators(spark, data_dir)
-    terms = join_tables(organizations, memberships, "id", "organization_id")
+    terms = join_tables(organizations, memberships, "id", "organization_id", skewed="right")
     shared = ["id", "name", "identifiers", "other_names"]
-    return join_tables(terms, persons, "person_id", "id").select(
+    return join_tables(terms, persons, "person_id", "id", skewed="left").select(
         *shared,
         *[named(f".{name}").alias(f"right_{name}") for name in shared],
         "person_id",

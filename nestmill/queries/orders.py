@@ -8,6 +8,7 @@ from nestmill.jobs import next_day_air, validate_orders
 from nestmill.operators import frequent_values, map_records, profile_columns, stack_tables
 from nestmill.operators.records import Record
 from nestmill.plans import orders
+from nestmill.plans.orders import ESSENTIAL, NEXT_DAY_AIR_ZIP
 from nestmill.queries.inputs import load, table_flow, table_path
 from nestmill.storage import scratch_folder
 from nestmill.streaming import orders as streams
@@ -25,10 +26,10 @@ def essential_by_python_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The essential orders with their flag, worked out by plain Python rules on whole records."""
 
     def is_essential(order: Record) -> bool:
-        return order["essential_item"] == orders.ESSENTIAL
+        return order["essential_item"] == ESSENTIAL
 
     def flag(order: Record) -> Record:
-        return {**order, "next_day_air": True} if order["zip"] == orders.NEXT_DAY_AIR_ZIP else order
+        return {**order, "next_day_air": True} if order["zip"] == NEXT_DAY_AIR_ZIP else order
 
     typed = orders.type_orders(load(spark, data_dir, FEED))
     return map_records(typed, flag, adds="next_day_air boolean", keep=is_essential)

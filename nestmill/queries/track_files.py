@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions import json_kind
-from nestmill.jobs import append_json_delivery, list_tracks
+from nestmill.jobs import list_tracks
 from nestmill.operators import (
     count_values,
     describe_json,
@@ -20,8 +20,7 @@ from nestmill.operators import (
 )
 from nestmill.plans import tracks
 from nestmill.queries.inputs import load, table_path
-from nestmill.sinks import LinkedStore
-from nestmill.sources import split_into_runs, temporary_database, write_line_files
+from nestmill.sources import temporary_database, write_line_files
 from nestmill.storage import scratch_folder
 
 LINES = "track_json_lines"
@@ -77,18 +76,3 @@ def linked_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, df in linked.items()
     }
     return stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
-
-
-def evolved_table_columns(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """The columns of stored linked tables after the files were appended in several deliveries.
-
-    The files go in line order, cut into runs of about equally many files. Each column comes with
-    the delivery that introduced it, the types it has had, and its counts in the final tables.
-    """
-    lines = load(spark, data_dir, LINES)
-    store = LinkedStore(spark, scratch_folder(spark, "track_store"))
-    for number, delivery in enumerate(split_into_runs(lines, deliveries), start=1):
-        append_json_delivery.run(delivery, "line", f"delivery {number}", store)
-    counts = {name: count_values(df) for name, df in store.read().items()}
-    filled = stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
-    return store.column_history().join(filled, ["table_name", "column_name"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,8 +11,6 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import nestmill
-
 T = TypeVar("T")
 
 # Hot join keys are split by adaptive execution, also where that costs a further shuffle.
@@ -66,4 +65,4 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def ship_library_code() -> None:
     """Send this package's functions along with Python tasks, so executors need no install."""
-    cloudpickle.register_pickle_by_value(nestmill)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -13,6 +13,9 @@ from nestmill.functions import data_type
 from nestmill.operators import latest_rows
 from nestmill.storage import CommitLog, fresh_name, list_names
 
+# Each task writes a file per bucket. Beyond this many, a second shuffle is the lesser cost.
+_FILES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -43,17 +46,16 @@ class KeyedTable:
         number, folders = self._current()
         rows = delivery.select(*map(named, data_type(self.schema).names))
         bucket = F.coalesce(F.expr(self.bucket).cast("bigint"), F.lit(0)).alias("bucket")
-        if folders:
-            touched = {f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()}
-            if not touched:
-                return
-            rows = rows.union(self._read_folders(folders[b] for b in touched & folders.keys()))
+        touched = {f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()}
+        if not touched:
+            return
+        stored = self._read_folders(folders[name] for name in touched & folders.keys())
+        merged = latest_rows(rows.union(stored), self.key, self.order_by).select("*", bucket)
+        if len(touched) > _FILES_PER_TASK:
+            merged = merged.hint("rebalance", "bucket")
 
         version = f"data/{fresh_name('merge')}"
-        merged = latest_rows(rows, self.key, self.order_by).select("*", bucket)
-        merged.hint("rebalance", "bucket").write.parquet(
-            f"{self.path}/{version}", partitionBy="bucket"
-        )
+        merged.write.parquet(f"{self.path}/{version}", partitionBy="bucket")
         for name in list_names(self.spark, f"{self.path}/{version}"):
             folders[name] = f"{version}/{name}"
         self._log().append(number + 1, {"bucket": self.bucket, "folders": folders})

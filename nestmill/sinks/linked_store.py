@@ -7,22 +7,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from nestmill.columns import names_clash, positional_names
 from nestmill.functions import common_type
-from nestmill.operators import Tables, union_widening
+from nestmill.operators import Tables, count_values, stack_tables, union_widening
 from nestmill.sinks.files import folder_name, write_tables
 from nestmill.storage import CommitLog, fresh_name
 
 DELIVERY_COLUMN = "_delivery"
 
-_HISTORY_SCHEMA = (
-    "table_name string, column_name string, first_delivery string, type_history string, "
-    "data_type string"
-)
+_HISTORY_COLUMNS = ["table_name", "column_name", "first_delivery", "type_history", "data_type"]
 
 
 @dataclass(frozen=True)
@@ -88,7 +86,17 @@ class LinkedStore:
             (*column, first, " > ".join(t.simpleString() for t in types), types[-1].simpleString())
             for column, (first, types) in histories.items()
         ]
-        return self.spark.createDataFrame(rows, _HISTORY_SCHEMA)
+        schema = pa.schema([(name, pa.string()) for name in _HISTORY_COLUMNS])
+        records = [dict(zip(_HISTORY_COLUMNS, row)) for row in rows]
+        return self.spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+    def describe(self) -> DataFrame:
+        """The history of each column that has values, with ``row_count`` and ``non_null_count``."""
+        counts = {name: count_values(df) for name, df in self.read().items()}
+        if not counts:
+            raise ValueError(f"nothing is stored in {self.path}")
+        filled = stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
+        return self.column_history().join(filled, ["table_name", "column_name"])
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         names = _stored_names(schema.names)

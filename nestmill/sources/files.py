@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from nestmill.columns import FieldView, Paths, as_list
 from nestmill.functions import data_type
 from nestmill.functions.casts import convert_fields
-from nestmill.operators import infer_column_types, infer_json_schema, json_to_table
+from nestmill.operators import infer_column_types, json_to_table
 
 # Quotes are doubled inside quoted fields, each file's header is checked against the column names,
 # and lines with the wrong number of fields are skipped. The parser notices such lines only if it
@@ -44,9 +44,7 @@ def read_json(
     fields of mixed type stay open as ``variant``, save for those in ``pinned``.
     """
     lines = spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    if schema is None:
-        schema = infer_json_schema(lines, "value", pinned)
-    return json_to_table(lines, "value", schema)
+    return json_to_table(lines, "value", schema, pinned=pinned)
 
 
 def read_csv(

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-import csv
+import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +16,9 @@ from nestmill.storage import list_names
 
 LINE_TABLE_SCHEMA = "line_id bigint, file_name string, line string"
 
-_MAX_HEADER_SPELLINGS = 100
-
 
 def write_line_files(
-    lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 1_000_000
+    lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 100_000
 ) -> list[str]:
     """Write the lines out as files again, and return a path for each ``file_name``.
 
@@ -46,19 +44,18 @@ def write_line_files(
 def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """The records of CSV files held as lines, as ``read_csv`` gives them, without writing files.
 
-    Every file's first line must be a header that names ``columns``.
+    Every file's first line must be a header that names ``columns``, or the query fails.
     """
-    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_id", "line")).alias("first"))
-    headers = firsts.select("first.*")
-    spellings = [row.line for row in headers.select("line").distinct().take(_MAX_HEADER_SPELLINGS)]
-    wrong = [line for line in spellings if next(csv.reader([line]), []) != columns]
-    if wrong or len(spellings) == _MAX_HEADER_SPELLINGS:
-        raise ValueError(f"expected the header {columns}, found {(wrong or spellings)[0]!r}")
+    names = (re.escape(name) for name in columns)
+    header = ",".join(f'(?:{name}|"{name}")' for name in names)
+    like_header = F.col("line").rlike(rf"\A\uFEFF?{header}\z")
 
     # Only lines that read like a header can be one, so all others stay out of the join.
-    like_header = F.col("line").isin(spellings)
-    repeats = lines.where(like_header).join(headers.select("line_id"), "line_id", "left_anti")
-    body = lines.where(~like_header).select("line").union(repeats.select("line"))
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    suspects = lines.where(like_header).select("line_id", "line").join(firsts, "line_id", "full")
+    complaint = F.concat("file_name", F.lit(f" does not start with the header {columns}"))
+    is_record = F.when(F.isnull("line"), F.raise_error(complaint)).otherwise(F.isnull("file_name"))
+    body = lines.where(~like_header).select("line").union(suspects.where(is_record).select("line"))
 
     handles = positional_names(len(columns))
     options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "corrupt"}
@@ -67,15 +64,6 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     return records.where(F.col("corrupt").isNull()).select(handles).toDF(*columns)
 
 
-def split_into_runs(lines: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the lines, where files begin, into at most ``count`` runs of about as many files."""
-    starts = lines.groupBy("file_name").agg(F.min("line_id").alias("start"))
-    shares = [run / count for run in range(count)]
-    firsts = sorted(set(starts.agg(F.percentile_approx("start", shares)).first()[0] or [0]))
-    runs = [lines.where(F.col("line_id") >= first) for first in firsts]
-    return [run.where(F.col("line_id") < end) for run, end in zip(runs, firsts[1:])] + runs[-1:]
-
-
 def _repeated_headers(parted: DataFrame) -> DataFrame:
     """A copy of each file's first line for every part that does not hold it already."""
     firsts = parted.groupBy("file_name", "part").agg(

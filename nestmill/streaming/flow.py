@@ -15,12 +15,14 @@ from nestmill.session import default_settings
 from nestmill.sinks import KeyedTable
 from nestmill.sinks.files import FORMAT_OPTIONS, folder_name, read_back
 
-# State that never expires must not have to fit the executors' heaps.
+# State that never expires must not have to fit the executors' heaps. Counting its rows for the
+# progress report would cost a second lookup for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -6,19 +6,21 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_data_folder
 
 pytest.register_assert_rewrite("tests.support")
 
-# Every example starts a Spark job, so the properties run a few large examples each.
+# Every example starts a Spark job, so the properties run a few large examples each, and one that
+# fails is reported as it is: shrinking it would take minutes.
 settings.register_profile(
     "spark",
     max_examples=12,
     deadline=None,
     derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")

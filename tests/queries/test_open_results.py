@@ -51,16 +51,6 @@ def test_inferred_linked_tables_match_brute_force(spark, data_dir):
     assert bag(found) == bag((*names, *counts) for names, counts in expected.items())
 
 
-def test_tables_grown_by_deliveries_hold_what_one_delivery_would(spark, data_dir):
-    expected = linked_column_counts(objects(data_dir, "track_json_lines", "line"))
-    found = {
-        (row.table_name, row.column_name): (row.row_count, row.non_null_count)
-        for row in track_files.evolved_table_columns(spark, data_dir).collect()
-        if row.table_name == "root" or row.column_name not in ("id", "index")
-    }
-    assert found == expected
-
-
 def test_feed_profile_is_exact_but_for_distinct_counts(spark, data_dir):
     profile = rows(orders.feed_profile(spark, data_dir))
     assert [name for name, *_ in profile] == FEED_TEXT_FIELDS

@@ -12,6 +12,7 @@ import duckdb
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Few and clashing keys, so that generated records disagree about the same paths.
 _KEYS = st.sampled_from(["a", "A", "b", "a.b", "val", "id", "", "x/y~", "é `q`", "OBJECT<"])
@@ -29,6 +30,13 @@ _VALUES = st.recursive(
 )
 JSON_RECORDS = st.lists(st.dictionaries(_KEYS, _VALUES, max_size=4), min_size=3, max_size=8)
 
+# Has small tables take the paths of large ones: shuffled, and left in many partitions.
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the order they come."""
@@ -56,6 +64,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of a table's rows that its busiest task makes."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def data_files(folder) -> list[Path]:
     """The data files at any depth of a folder."""
     return sorted(Path(folder).rglob("part-*"))
@@ -115,7 +129,7 @@ def configured(spark, settings):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
