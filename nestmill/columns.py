@@ -48,10 +48,7 @@ def split_path(path: str) -> Path:
 
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a helper column that no column of the table has."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+    return distinct_names([*df.columns, name])[-1]
 
 
 def names_clash(names: Sequence[str]) -> bool:
@@ -59,6 +56,16 @@ def names_clash(names: Sequence[str]) -> bool:
     return len({name.lower() for name in names}) < len(names)
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with underscores added to those that Spark would confuse with an earlier one."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def positional_names(count: int) -> list[str]:
     """Plain stand-in names that every format accepts."""
     return [f"_{position}" for position in range(count)]

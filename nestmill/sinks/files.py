@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestmill.columns import Paths, as_list, named, names_clash
+from nestmill.columns import Paths, as_list, distinct_names, named, names_clash, quote
 from nestmill.operators import Tables
 from nestmill.session import run_together
 from nestmill.sources import read_json
@@ -42,21 +42,27 @@ def write_files(
     """Write Parquet, JSON or CSV files in parallel, and return the table as read from them.
 
     With ``partition_by`` each value gets a folder. Rows are rebalanced first, so a rare value
-    makes one file rather than one per task, and a dominant value is spread over many tasks. Null
+    makes few files rather than one per task, and a dominant value is spread over many tasks. Null
     and empty text share a folder and come back null; every other value comes back unchanged.
+
+    In Parquet and CSV files, a name that differs from an earlier one only in case ends in ``_``.
     """
     if file_format == "json" and not partition_by and (names_clash(df.columns) or not df.columns):
         # Spark's JSON source refuses records without keys or with keys that differ only in case.
         _json_lines(df).write.text(path)
         return read_json(df.sparkSession, path, df.schema)
-    _writer(df, file_format, as_list(partition_by)).save(path)
-    return read_back(df.sparkSession, path, file_format, df.schema)
+    stored = df.toDF(*distinct_names(df.columns))
+    _writer(stored, file_format, as_list(partition_by)).save(path)
+    return read_back(df.sparkSession, path, file_format, stored.schema).toDF(*df.columns)
 
 
 def read_back(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """A written folder with its known schema, so that a folder ``name=007`` is not read as 7."""
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return reader.schema(schema).load(path).select(*map(named, schema.names))
+    if file_format == "csv":
+        # Once empty is not the mark of null, only an unquoted empty field reads as null.
+        reader.option("nullValue", "\0")
+    return reader.schema(schema).load(path).select(*map(quote, schema.names))
 
 
 def write_single_file(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -101,8 +107,9 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def folder_name(table_name: str) -> str:
-    """A table's name made safe as one step of a path."""
-    return percent_encode(table_name, safe="")
+    """A table's name made safe as one step of a path, and not one that readers skip as hidden."""
+    name = percent_encode(table_name, safe="")
+    return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith(("_", ".")) else name
 
 
 def spigot(df: DataFrame, path: str, k: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from nestmill.columns import names_clash, positional_names
+from nestmill.columns import distinct_names
 from nestmill.functions import common_type
 from nestmill.operators import Tables, count_values, stack_tables, union_widening
 from nestmill.sinks.files import folder_name, write_tables
@@ -52,10 +52,7 @@ class LinkedStore:
         label = F.lit(name).alias(DELIVERY_COLUMN)
         labelled = {table: df.select(label, "*") for table, df in tables.items()}
         folder = f"data/{fresh_name('delivery')}"
-        write_tables(
-            {table: df.toDF(*_stored_names(df.columns)) for table, df in labelled.items()},
-            f"{self.path}/{folder}",
-        )
+        write_tables(labelled, f"{self.path}/{folder}")
         schemas = {table: df.schema.toNullable().jsonValue() for table, df in labelled.items()}
         entry = {"name": name, "folder": folder, "schemas": schemas}
         self._log().append(number + 1, {"deliveries": [*deliveries, entry]})
@@ -99,7 +96,7 @@ class LinkedStore:
         return self.column_history().join(filled, ["table_name", "column_name"])
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        names = _stored_names(schema.names)
+        names = distinct_names(schema.names)
         stored = StructType([StructField(name, f.dataType) for name, f in zip(names, schema)])
         return self.spark.read.schema(stored).parquet(*paths).toDF(*schema.names)
 
@@ -109,8 +106,3 @@ class LinkedStore:
 
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/commits")
-
-
-def _stored_names(names: list[str]) -> list[str]:
-    """Spark writes no Parquet whose names differ only in case; the log keeps the real ones."""
-    return positional_names(len(names)) if names_clash(names) else names

@@ -54,8 +54,9 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     suspects = lines.where(like_header).select("line_id", "line").join(firsts, "line_id", "full")
     complaint = F.concat("file_name", F.lit(f" does not start with the header {columns}"))
-    is_record = F.when(F.isnull("line"), F.raise_error(complaint)).otherwise(F.isnull("file_name"))
-    body = lines.where(~like_header).select("line").union(suspects.where(is_record).select("line"))
+    unpaired = suspects.where(F.isnull("line") | F.isnull("file_name"))
+    repeats = unpaired.select(F.coalesce("line", F.raise_error(complaint)))
+    body = lines.where(~like_header).select("line").union(repeats)
 
     handles = positional_names(len(columns))
     options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "corrupt"}
