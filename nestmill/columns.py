@@ -147,7 +147,7 @@ class FieldView:
             self.frame = with_positional_names(df)
             sources = map(named, self.frame.columns)
         else:
-            # Under a name of its own, the table cannot be taken for the struct that a path starts at.
+            # Spark would take a path's first step for the table, if that had the same name.
             self.frame = df.alias(unused_name(df, "table"))
             sources = map(quote, df.columns)
         self.top = [Field((f.name,), f.dataType, source) for source, f in zip(sources, df.schema)]

@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-no", type=int, help="this run's number, if a scheduler counts them")
     args = parser.parse_args(argv)
     with job_session(args.job_name) as spark:
-        run(spark, args.landing, args.target, args.state, job_name=args.job_name, run_no=args.run_no)
+        folders = (args.landing, args.target, args.state)
+        run(spark, *folders, job_name=args.job_name, run_no=args.run_no)
 
 
 if __name__ == "__main__":

@@ -33,6 +33,7 @@ from nestmill.operators.unboxing import (
     infer_text_schema,
     json_to_table,
     keep_json_objects,
+    skipped_json,
     unbox,
 )
 
@@ -80,6 +81,7 @@ __all__ = [
     "rename_field",
     "resolve_choice",
     "select_fields",
+    "skipped_json",
     "split_fields",
     "split_rows",
     "stack_tables",

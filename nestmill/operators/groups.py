@@ -16,6 +16,9 @@ from nestmill.operators.skew import join_skewed
 from nestmill.session import ship_library_code
 from nestmill.storage import stage
 
+# The edges of a token's hub are dealt out to one task for about this many holders.
+HOLDERS_PER_LANE = 2_000
+
 
 def connected_groups(df: DataFrame, member: str, token: str) -> DataFrame:
     """Per member that is tied to another: ``group_id``, its least member, and ``group_size``.
@@ -52,21 +55,26 @@ def connected_groups(df: DataFrame, member: str, token: str) -> DataFrame:
 
 
 def _hubs(pairs: DataFrame) -> DataFrame:
-    """One holder for each token that has several."""
-    holders = pairs.groupBy("token").agg(F.min("member").alias("hub"), F.max("member").alias("far"))
-    return holders.where(F.col("hub") != F.col("far")).select("token", "hub")
+    """For each token that has several holders, one of them and the ``lanes`` for its edges."""
+    holders = pairs.groupBy("token").agg(
+        F.min("member").alias("hub"),
+        F.max("member").alias("far"),
+        F.ceil(F.count("*") / HOLDERS_PER_LANE).alias("lanes"),
+    )
+    return holders.where(F.col("hub") != F.col("far")).drop("far")
 
 
 def _merge_into_pieces(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``member`` with the ``piece`` it falls in, once for every task that sees it."""
     member, hub = F.col("member"), F.col("hub")
+    lane = F.pmod(F.xxhash64(member), F.col("lanes"))
     both_ways = F.array(
-        F.struct(member.alias("near"), hub.alias("far")),
-        F.struct(hub.alias("near"), member.alias("far")),
+        F.struct(member.alias("near"), hub.alias("far"), F.lit(0).alias("lane")),
+        F.struct(hub.alias("near"), member.alias("far"), lane.alias("lane")),
     )
     ranked = (
         edges.select(F.inline(both_ways))
-        .hint("rebalance", "near")
+        .hint("rebalance", "near", "lane")
         .select("near", "far", F.xxhash64("near", F.lit(seed)), F.xxhash64("far", F.lit(seed)))
         .toDF("near", "far", "near_rank", "far_rank")
     )

@@ -59,6 +59,9 @@ def join_in_lanes(
     same_key = [ours == theirs for ours, theirs in zip(skewed_keys, other_keys)]
     if fits_broadcast(other):
         return skewed.join(F.broadcast(other), same_key, how)
+    if how == "left" and fits_broadcast(skewed):
+        # Spark cannot broadcast the side that is kept, and would shuffle all of the large one.
+        other = other.join(F.broadcast(skewed), same_key, "left_semi")
     hot = _hot_keys(skewed, skewed_keys)
     if hot is None:
         return skewed.join(other, same_key, how)

@@ -74,6 +74,21 @@ def keep_json_objects(df: DataFrame, path: str) -> DataFrame:
     return view.where(parse_object(view.find(path).value, StructType()).isNotNull())
 
 
+def skipped_json(df: DataFrame, path: str) -> DataFrame:
+    """The rows that the JSON readers leave out, so that a load can account for every line.
+
+    ``reason`` is ``blank``, ``no_object`` for text that does not start as one, or ``malformed``.
+    """
+    view = FieldView(df)
+    text = view.find(path).value
+    reason = (
+        F.when(text.isNull() | text.rlike(r"\A\s*+\z"), "blank")
+        .when(~text.rlike(r"\A\s*+\{"), "no_object")
+        .when(parse_object(text, StructType()).isNull(), "malformed")
+    )
+    return view.adding([reason.alias("reason")]).where(F.isnotnull("reason"))
+
+
 def with_parsed(df: DataFrame, path: str, parse: Callable[[Column], Column]) -> DataFrame:
     """Add the object that ``parse`` makes of a text field as the last column.
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nestmill.operators import join_skewed
 from nestmill.storage import stage
 
 _ACCURACY = 1000
+# The two middle values of an even number of rows; the sketch alone would give the lower one.
+_MIDDLES = [0.5, 0.5 + 1e-9]
 # A group's median counts as much as the overall one once the group has this many rows.
 _PRIOR_ROWS = 2
 # Keeps the weight of a guess finite when it has no spread at all.
@@ -28,44 +30,41 @@ _LOG_LIMIT = 700.0
 
 @dataclass(frozen=True)
 class PaymentModel:
-    """Quartiles of the log ratio of total payment to each basis: overall and per ``drg``."""
+    """How the log ratio of total payment to each basis is distributed: overall and per ``drg``."""
 
-    overall: Mapping[str, list[float] | None]
+    overall: Mapping[str, Row]
     by_group: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame) -> PaymentModel:
-        """Learn from the rows that have a positive ``total_pay``."""
+        """Learn from the rows that have a positive ``total_pay``, in one pass."""
         ratios = rows.where(F.col("total_pay") > 0).select(
             "drg", *[(F.log("total_pay") - basis).alias(name) for name, basis in _bases().items()]
         )
         names = ratios.columns[1:]
-        quartiles = [F.percentile_approx(n, [0.25, 0.5, 0.75], _ACCURACY).alias(n) for n in names]
-        counts = [F.count(name).alias(f"{name}_rows") for name in names]
         is_overall = (F.grouping("drg") == 1).alias("is_overall")
-        learned = stage(ratios.rollup("drg").agg(is_overall, *quartiles, *counts))
-        overall = learned.where("is_overall").select(names).first()
-        return cls(overall.asDict() if overall else {}, learned.where("NOT is_overall"))
+        learned = stage(ratios.rollup("drg").agg(is_overall, *map(_distribution, names)))
+        totals = learned.where("is_overall").first()
+        overall = {name: totals[name] for name in names if totals and totals[name].rows}
+        return cls(overall, learned.where("NOT is_overall"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_total_pay``, and the group's plain median as ``baseline_total_pay``."""
-        weighted, weights = F.lit(0.0), F.lit(0.0)
-        for name, basis in _bases().items():
-            if not self.overall.get(name):
-                continue
-            lower, median, upper = self.overall[name]
-            weight = max(upper - lower, _LEAST_SPREAD) ** -2
-            trust = F.col(f"{name}_rows") / (F.col(f"{name}_rows") + _PRIOR_ROWS)
-            guess = basis + median + F.coalesce(trust * (F.col(name)[1] - median), F.lit(0.0))
-            weighted += F.coalesce(guess * weight, F.lit(0.0))
+        bases, weighted, weights = _bases(), F.lit(0.0), F.lit(0.0)
+        for name, overall in self.overall.items():
+            basis, group = bases[name], F.col(name)
+            weight = max(overall.spread, _LEAST_SPREAD) ** -2
+            trust = group["rows"] / (group["rows"] + _PRIOR_ROWS)
+            shift = F.coalesce(trust * (group["median"] - overall.median), F.lit(0.0))
+            weighted += F.coalesce((basis + overall.median + shift) * weight, F.lit(0.0))
             weights += F.when(basis.isNotNull(), weight).otherwise(0.0)
         estimate = F.coalesce(F.try_divide(weighted, weights), F.lit(0.0))
         bounded = F.least(F.greatest(estimate, F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
-        overall_level = self.overall["level"][1] if self.overall.get("level") else 0.0
+        usual = self.overall["level"].plain_median if self.overall else 1.0
         return join_skewed(rows, self.by_group, "drg", keep_unmatched=True).select(
             *rows.columns,
             F.exp(bounded).alias("predicted_total_pay"),
-            F.exp(F.coalesce(F.col("level")[1], F.lit(overall_level))).alias("baseline_total_pay"),
+            F.coalesce("level.plain_median", F.lit(usual)).alias("baseline_total_pay"),
         )
 
 
@@ -82,7 +81,9 @@ def held_out_errors(predicted: DataFrame) -> DataFrame:
     """One row with the median absolute relative error of the model and of the baseline."""
 
     def median_error(column: str) -> Column:
-        return F.percentile_approx(F.abs(F.col(column) / F.col("total_pay") - 1), 0.5, _ACCURACY)
+        error = F.abs(F.col(column) / F.col("total_pay") - 1)
+        middles = F.percentile_approx(error, _MIDDLES, _ACCURACY)
+        return (middles[0] + middles[1]) / 2
 
     return predicted.where(F.col("held_out") & (F.col("total_pay") > 0)).agg(
         F.count("*").alias("held_out_rows"),
@@ -91,6 +92,18 @@ def held_out_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
+def _distribution(log_ratio: str) -> Column:
+    """Its ``rows``, ``median`` and interquartile ``spread``, and the ratio's ``plain_median``."""
+    quantiles = F.percentile_approx(log_ratio, [0.25, *_MIDDLES, 0.75], _ACCURACY)
+    lower, below, above, upper = (quantiles[place] for place in range(4))
+    return F.struct(
+        F.count(log_ratio).alias("rows"),
+        ((below + above) / 2).alias("median"),
+        (upper - lower).alias("spread"),
+        (F.exp(below) / 2 + F.exp(above) / 2).alias("plain_median"),
+    ).alias(log_ratio)
+
+
 def _bases() -> dict[str, Column]:
     """The log of what each guess starts from; null for an amount that is not positive."""
     return {

@@ -9,7 +9,13 @@ from nestmill.jobs import estimate_payments, nest_charge_files, nest_charges
 from nestmill.operators import count_unresolved, describe_text_columns, map_values
 from nestmill.plans import hospitals, payment_model
 from nestmill.queries.inputs import in_catalog, load, new_flow
-from nestmill.sources import parse_csv_lines, read_csv, text_schema, write_line_files
+from nestmill.sources import (
+    parse_csv_lines,
+    read_csv,
+    skipped_csv_lines,
+    text_schema,
+    write_line_files,
+)
 from nestmill.storage import scratch_folder
 from nestmill.streaming import hospitals as streams
 
@@ -73,6 +79,11 @@ def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return underscore_names(read_csv(spark, files, schema))
 
 
+def skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV lines that give no record, each with its file and the reason."""
+    return skipped_csv_lines(load(spark, data_dir, DELIVERY), len(hospitals.CSV_COLUMNS))
+
+
 def delivered_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each CSV column, judged from all records."""
     return describe_text_columns(_delivery(spark, data_dir))

@@ -3,14 +3,22 @@
 from nestmill.plans.hospitals import CSV_COLUMNS
 from nestmill.queries.sql_rules import as_bigint, as_double
 
-_CSV_FIELDS = """
-SELECT [
+_SPLIT_LINE = """[
     nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
-    FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
+    FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)]"""
+
+_CSV_FIELDS = f"""
+SELECT {_SPLIT_LINE} AS fields
 FROM charge_csv_lines
 QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name) AND len(fields) = 11
 """
 
+SKIPPED_LINES = f"""
+SELECT line_id, file_name, line, if(trim(line) = '', 'blank', 'ragged') AS reason
+FROM charge_csv_lines
+WHERE len({_SPLIT_LINE}) <> 11
+"""
+
 _NAMED_FIELDS = ", ".join(
     f"fields[{position}] AS {name.replace(' ', '_')}"
     for position, name in enumerate(CSV_COLUMNS, start=1)
@@ -20,7 +28,8 @@ DELIVERED_RECORDS = f"SELECT {_NAMED_FIELDS} FROM ({_CSV_FIELDS})"
 
 DELIVERED_COLUMN_TYPES = f"""
 WITH cells AS (
-    SELECT unnest(fields) AS value, generate_subscripts(fields, 1) AS position FROM ({_CSV_FIELDS})),
+    SELECT unnest(fields) AS value, generate_subscripts(fields, 1) AS position
+    FROM ({_CSV_FIELDS})),
 kinds AS (
     SELECT position, CASE WHEN value IS NULL THEN 'null'
         WHEN {as_bigint("value")} IS NOT NULL THEN 'bigint'

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nestmill.plans import customers, inventory, orders
 from nestmill.sources import read_parquet, temporary_database
 from nestmill.sources.line_tables import LINE_TABLE_SCHEMA
-from nestmill.storage import scratch_folder
+from nestmill.storage import exists, scratch_folder
 from nestmill.streaming import Flow
 
 # The raw feeds have declared schemas; the other tables bring their own.
@@ -45,4 +45,6 @@ def new_flow(spark: SparkSession, source: str) -> Flow:
 
 def table_flow(spark: SparkSession, data_dir: str, name: str) -> Flow:
     """A new stream over a raw table. Given as a pattern, the source may be a single file."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     return new_flow(spark, table_path(data_dir, "{" + name + "}"))

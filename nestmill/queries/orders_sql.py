@@ -14,7 +14,9 @@ TYPED_ORDERS = f"SELECT {_TYPED_COLUMNS} FROM order_feed f"
 
 LANDED_ORDERS = f"SELECT {_TYPED_COLUMNS}, landed_at FROM order_feed f"
 
-FLAGGED_ORDERS = f"SELECT *, CASE WHEN zip = 75034 THEN true END AS next_day_air FROM ({TYPED_ORDERS})"
+FLAGGED_ORDERS = f"""
+SELECT *, CASE WHEN zip = 75034 THEN true END AS next_day_air FROM ({TYPED_ORDERS})
+"""
 
 ESSENTIAL_ORDERS = f"SELECT * FROM ({FLAGGED_ORDERS}) WHERE essential_item = 'YES'"
 

@@ -16,6 +16,7 @@ from nestmill.operators import (
     json_to_table,
     relationalize_json,
     resolve_choice,
+    skipped_json,
     stack_tables,
 )
 from nestmill.plans import tracks
@@ -35,6 +36,11 @@ def tracks_of_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         return list_tracks.run(spark, files, database)
 
 
+def skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that give no record, each with its file and the reason."""
+    return skipped_json(load(spark, data_dir, LINES), "line")
+
+
 def merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in any record, with its kinds and counts."""
     return describe_json(load(spark, data_dir, LINES), "line")

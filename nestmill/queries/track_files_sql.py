@@ -7,6 +7,12 @@ SELECT * FROM (SELECT line_id, file_name, {as_object("line")} AS doc FROM track_
 WHERE doc IS NOT NULL
 """
 
+SKIPPED_LINES = rf"""
+SELECT line_id, file_name, line, CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+    WHEN regexp_matches(line, '^\s*[{{]') THEN 'malformed' ELSE 'no_object' END AS reason
+FROM track_json_lines ANTI JOIN ({RECORDS}) USING (line_id)
+"""
+
 MEMBER_KINDS = f"""
 SELECT line_id, file_name, field, {kind_of("value")} AS kind
 FROM (

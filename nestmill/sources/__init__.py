@@ -2,7 +2,7 @@
 
 from nestmill.sources.catalog import read_table, register_table, temporary_database
 from nestmill.sources.files import read_csv, read_json, read_parquet, text_schema
-from nestmill.sources.line_tables import parse_csv_lines, write_line_files
+from nestmill.sources.line_tables import parse_csv_lines, skipped_csv_lines, write_line_files
 
 __all__ = [
     "parse_csv_lines",
@@ -11,6 +11,7 @@ __all__ = [
     "read_parquet",
     "read_table",
     "register_table",
+    "skipped_csv_lines",
     "temporary_database",
     "text_schema",
     "write_line_files",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestmill.columns import positional_names
@@ -18,7 +18,7 @@ LINE_TABLE_SCHEMA = "line_id bigint, file_name string, line string"
 
 
 def write_line_files(
-    lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 100_000
+    lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 20_000
 ) -> list[str]:
     """Write the lines out as files again, and return a path for each ``file_name``.
 
@@ -58,11 +58,22 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     repeats = unpaired.select(F.coalesce("line", F.raise_error(complaint)))
     body = lines.where(~like_header).select("line").union(repeats)
 
-    handles = positional_names(len(columns))
-    options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "corrupt"}
-    record = F.from_csv("line", text_schema([*handles, "corrupt"]).simpleString(), options)
-    records = body.where(F.col("line") != "").select(F.inline(F.array(record)))
-    return records.where(F.col("corrupt").isNull()).select(handles).toDF(*columns)
+    split = body.where(F.col("line") != "").select(F.inline(F.array(_fields(len(columns)))))
+    return split.where(F.isnull("ragged")).drop("ragged").toDF(*columns)
+
+
+def skipped_csv_lines(lines: DataFrame, field_count: int) -> DataFrame:
+    """The lines that the CSV readers leave out, with the ``reason``: ``blank`` or ``ragged``."""
+    is_blank = F.col("line").rlike(r"\A\s*+\z")
+    skipped = lines.where(is_blank | _fields(field_count)["ragged"].isNotNull())
+    return skipped.withColumn("reason", F.when(is_blank, "blank").otherwise("ragged"))
+
+
+def _fields(count: int) -> Column:
+    """A line's fields as a struct, whose ``ragged`` is set if there are too few or too many."""
+    schema = text_schema([*positional_names(count), "ragged"])
+    options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "ragged"}
+    return F.from_csv("line", schema.simpleString(), options)
 
 
 def _repeated_headers(parted: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its real name, which no other writer may have taken."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
+        raise RuntimeError(f"another writer has committed {location}")
+
+
 class CommitLog:
     """Numbered JSON files of which the last says what a stored table consists of.
 
@@ -89,23 +103,16 @@ class CommitLog:
         if not numbers:
             return 0, {}
         file_system, path = _locate(self._spark, self._entry(max(numbers)))
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return max(numbers), json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def append(self, number: int, content: dict[str, Any]) -> None:
         """Publish an entry in one step; fails if another writer has taken its number."""
-        file_system, entry = _locate(self._spark, self._entry(number))
-        _, draft = _locate(self._spark, f"{self._folder}/{fresh_name('_draft')}")
-        stream = file_system.create(draft, False)
-        try:
+        draft = f"{self._folder}/{fresh_name('_draft')}"
+        file_system, path = _locate(self._spark, draft)
+        with closing(file_system.create(path, False)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if file_system.exists(entry) or not file_system.rename(draft, entry):
-            raise RuntimeError(f"another writer has committed {self._entry(number)}")
+        publish(self._spark, draft, self._entry(number))
 
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from nestmill.operators import Tables
 from nestmill.session import default_settings
 from nestmill.sinks import KeyedTable
 from nestmill.sinks.files import FORMAT_OPTIONS, folder_name, read_back
+from nestmill.storage import exists, fresh_name, publish
 
 # State that never expires must not have to fit the executors' heaps. Counting its rows for the
 # progress report would cost a second lookup for every write.
@@ -58,6 +59,26 @@ class Flow:
         _await([self._start_appending(stream, file_format, as_list(partition_by))])
         return read_back(self.spark, self.output, file_format, stream.schema)
 
+    def append_batches(
+        self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], schema: str
+    ) -> DataFrame:
+        """Like ``append``, for work that must see each batch as a table, such as a salted join.
+
+        What ``prepare`` makes of a batch is written aside and then renamed to ``batch=N``. A batch
+        that is run again after a stop finds that folder whole, or not at all.
+        """
+
+        def append_batch(batch: DataFrame, number: int) -> None:
+            folder = f"{self.output}/batch={number}"
+            if not exists(self.spark, folder):
+                draft = f"{self.output}/{fresh_name('_draft')}"
+                prepare(batch).write.parquet(draft)
+                publish(self.spark, draft, folder)
+
+        _await([self._start(stream.writeStream.foreachBatch(append_batch))])
+        written = [self.output] if exists(self.spark, self.output) else []
+        return self.spark.read.schema(schema).parquet(*written).drop("batch")
+
     def append_tables(self, streams: Mapping[str, DataFrame]) -> Tables:
         """Append each stream to a Parquet subfolder of its name, and return those tables."""
         flows = {name: self._below(folder_name(name)) for name in streams}

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from nestmill.operators import join_skewed
 from nestmill.plans import customers, orders
 from nestmill.sinks import KeyedTable
 from nestmill.storage import stage
 from nestmill.streaming.flow import Flow
 
-HOURLY_SCHEMA = "hour_start bigint, order_rows bigint, essential_rows bigint, next_day_air_rows bigint"
+ADDRESSED_SCHEMA = "order_id bigint, customer_id bigint, zip bigint, address string"
+HOURLY_SCHEMA = (
+    "hour_start bigint, order_rows bigint, essential_rows bigint, next_day_air_rows bigint"
+)
 
 # Runs of about 48 days, so that a batch rewrites only the recent counts.
 HOUR_BUCKET = "pmod(shiftright(hour_start, 22), 64)"
@@ -36,8 +40,11 @@ def addressed_orders(flow: Flow, directory: DataFrame) -> DataFrame:
     """
     addresses = stage(customers.address_book(customers.documents(directory)))
     essential = orders.essential_orders(flow.read(orders.FEED_SCHEMA))
-    addressed = essential.join(addresses, ["zip", "customer_id"], "left")
-    return flow.append(addressed.select("order_id", "customer_id", "zip", "address"))
+    return flow.append_batches(
+        essential.select("order_id", "customer_id", "zip"),
+        lambda batch: join_skewed(batch, addresses, ["zip", "customer_id"], keep_unmatched=True),
+        ADDRESSED_SCHEMA,
+    )
 
 
 def hourly_counts(flow: Flow) -> DataFrame:

@@ -193,8 +193,10 @@ def _nested(depth):
 TRACK_FILES = {
     "a.json": [
         '{"track_id": 1, "track_name": "Old", "artist_name": "A", "duration": 60, "lyrics": null}',
-        '{"track_id": "01", "track_name": "One \\ud83c\\udfb5", "artist_name": "A", "duration": "7"}',
-        '{"track_id": 2, "track_name": "Two \\"b\\"", "duration": 236.5, "genres": [], "album": {}}',
+        '{"track_id": "01", "track_name": "One \\ud83c\\udfb5", "artist_name": "A", '
+        '"duration": "7"}',
+        '{"track_id": 2, "track_name": "Two \\"b\\"", "duration": 236.5, "genres": [], '
+        '"album": {}}',
         '{"track_id": 3, "track_name": "", "artist_name": "C", "duration": {"min": 1, "sec": [2]}}',
         '{"track_id": 9.0, "duration": 236.0, "Duration": true, "genres": "pop", "a/b": {"~": 1}}',
         "",
@@ -203,7 +205,8 @@ TRACK_FILES = {
     ],
     "b.json": [
         '{"track_id": "T-5", "duration": "3:35", "genres": [null, "x", ["y"], {"k": 1}], "*": 1}',
-        f'{{"track_id": {LARGEST + 1}, "duration": [1], "cat. no": "K", "a": {{"b": 1}}, "a.b": 2}}',
+        f'{{"track_id": {LARGEST + 1}, "duration": [1], "cat. no": "K", '
+        '"a": {"b": 1}, "a.b": 2}',
         '{"track_id": 6, "credits": [null, {}, {"name": "c", "roles": ["r", null]}], "a.b": "x"}',
         json.dumps({"track_id": None, "origin": _nested(15)}),
         "{}",

@@ -35,7 +35,8 @@ def test_common_type(spark, types, expected):
     ],
 )
 def test_text_that_does_not_fit_becomes_null(spark, target, values, expected):
-    assert evaluate(spark, lambda t: convert(t, StringType(), data_type(target)), values) == expected
+    converted = evaluate(spark, lambda text: convert(text, StringType(), data_type(target)), values)
+    assert converted == expected
 
 
 @pytest.mark.parametrize(

@@ -31,7 +31,8 @@ def test_the_most_frequent_row_wins_and_ties_put_nulls_last(spark):
     df = spark.createDataFrame(
         [(1, "z"), (1, "z"), (1, "a"), (2, None), (2, "b"), (2, "c"), (3, None)], "k int, v string"
     )
-    assert bag(most_frequent_rows(df, "k")) == bag([(1, "z", 2, 3), (2, "b", 3, 3), (3, None, 1, 1)])
+    expected = [(1, "z", 2, 3), (2, "b", 3, 3), (3, None, 1, 1)]
+    assert bag(most_frequent_rows(df, "k")) == bag(expected)
 
 
 def test_union_widens_types_and_tells_names_apart_by_case(spark):
@@ -62,6 +63,7 @@ def test_distinct_count_of_a_long_tail(long_tail):
 
 def test_quantiles_merge_across_tasks(long_tail):
     halves = long_tail.selectExpr("id % 2 AS half", "id")
-    for _, count, median, high in rows(group_quantiles(halves, "half", "id", {"m": 0.5, "h": 0.99})):
+    quantiles = group_quantiles(halves, "half", "id", {"m": 0.5, "h": 0.99})
+    for _, count, median, high in rows(quantiles):
         assert count == 200_000
         assert (median, high) == pytest.approx((200_000, 396_000), abs=402)

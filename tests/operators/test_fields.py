@@ -69,14 +69,16 @@ def test_split_gives_two_named_tables_with_every_row(albums):
         "keys": ["id", "cat.no"],
         "rest": ["album", "credits"],
     }
-    assert [row.half for row in stack_tables(halves, "half").collect()] == ["keys"] * 4 + ["rest"] * 4
+    stacked = stack_tables(halves, "half").collect()
+    assert [row.half for row in stacked] == ["keys"] * 4 + ["rest"] * 4
     with pytest.raises(KeyError, match=r"among \['keys', 'rest'\]"):
         halves["other"]
 
 
 def test_unnest_flattens_structs_but_not_arrays(albums):
     flat = unnest(albums)
-    assert flat.columns[1:5] == ["album.title", "album.label.name", "album.label.country", "credits"]
+    album = ["album.title", "album.label.name", "album.label.country"]
+    assert flat.columns[1:5] == [*album, "credits"]
     assert rows(flat)[0] == (1, "T", "L", "XA", [("c",)], "dotted")
     assert rows(flat)[3] == (4, None, None, None, None, None)
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from nestmill.operators import connected_groups
+from nestmill.operators import connected_groups, groups
 from tests.brute_force import tied_groups
 from tests.support import configured, rows
 
@@ -20,7 +20,8 @@ def groups_of(spark, pairs, member_type="int"):
 
 
 @pytest.mark.parametrize("settings", [{}, SCATTERED], ids=["few tasks", "many tasks"])
-def test_chains_hot_tokens_and_tangles_match_brute_force(spark, settings):
+def test_chains_hot_tokens_and_tangles_match_brute_force(spark, settings, monkeypatch):
+    monkeypatch.setattr(groups, "HOLDERS_PER_LANE", 100)
     dice = random.Random(1)
     chain = [(member + step, f"link {member}") for member in range(300) for step in (0, 1)]
     crowd = [(member, "hot") for member in range(1000, 2000)]

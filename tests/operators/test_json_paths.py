@@ -29,7 +29,8 @@ def test_numbers_stay_as_written(spark):
 
 def test_depth_and_width_are_not_limited(spark):
     deep = '{"a":' * 1500 + "[]" + "}" * 1500
-    assert rows(flatten_json(texts(spark, [deep]), "text")) == [(0, "/a" * 1500, 1500, "array", None)]
+    leaves = flatten_json(texts(spark, [deep]), "text")
+    assert rows(leaves) == [(0, "/a" * 1500, 1500, "array", None)]
     wide = json.dumps({"a": list(range(50_000))})
     assert flatten_json(texts(spark, [wide]), "text").distinct().count() == 50_000
 

@@ -47,3 +47,11 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, facts, partners):
 def test_an_outer_join_spreads_only_the_side_it_keeps(facts, partners):
     with pytest.raises(ValueError, match="cannot spread"):
         join_tables(facts, partners, "key", "key", "full", skewed="left")
+
+
+def test_a_small_kept_side_spares_the_large_one_its_shuffle(spark, partners):
+    few = spark.range(-1, 2).toDF("key")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        joined = join_skewed(few, partners, "key", keep_unmatched=True)
+        assert "LeftSemi, BuildRight" in plan_of(joined)
+        assert bag(joined) == bag([(-1, None), (0, 0), (0, 1), (1, 2), (1, 3)])

@@ -43,7 +43,8 @@ def test_open_ended_keys_become_a_map(spark):
 
 
 def test_a_misfit_spoils_only_itself(spark):
-    df = texts(spark, ['{"items": [{"n": "1"}, 7, null, {"n": 2.0}], "z": 3}', '{"items": 1, "z": 4}'])
+    lines = ['{"items": [{"n": "1"}, 7, null, {"n": 2.0}], "z": 3}', '{"items": 1, "z": 4}']
+    df = texts(spark, lines)
     assert rows(json_to_table(df, "text", "items array<struct<n: long>>, z long")) == [
         (0, [(1,), None, None, (None,)], 3),
         (1, None, 4),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from nestmill.operators import skew
 from nestmill.queries import (
     customers,
     customers_sql,
@@ -20,7 +21,7 @@ from nestmill.queries import (
     tracks,
     tracks_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql, configured, plan_of
 
 STATEMENTS = {
     customers.addresses_in_essential_zips: customers_sql.ADDRESSES_IN_ESSENTIAL_ZIPS,
@@ -39,6 +40,7 @@ STATEMENTS = {
     hospitals.nested_charges: hospitals_sql.NESTED_CHARGES,
     hospitals.nested_delivery: hospitals_sql.NESTED_DELIVERY,
     hospitals.provider_table: hospitals_sql.PROVIDER_TABLE,
+    hospitals.skipped_lines: hospitals_sql.SKIPPED_LINES,
     hospitals.streamed_nested_delivery: hospitals_sql.NESTED_DELIVERY,
     hospitals.unresolved_provider_ids: hospitals_sql.UNRESOLVED_PROVIDER_IDS,
     inventory.column_split: inventory_sql.COLUMN_SPLIT,
@@ -73,6 +75,7 @@ STATEMENTS = {
     track_files.reconciliation: track_files_sql.RECONCILIATION,
     track_files.resolved_fields: track_files_sql.RESOLVED_FIELDS,
     track_files.schema_drift: track_files_sql.SCHEMA_DRIFT,
+    track_files.skipped_lines: track_files_sql.SKIPPED_LINES,
     track_files.tracks_of_both_sources: track_files_sql.TRACKS_OF_BOTH_SOURCES,
     tracks.credited_roles: tracks_sql.CREDITED_ROLES,
     tracks.filled_fields: tracks_sql.FILLED_FIELDS,
@@ -84,9 +87,38 @@ STATEMENTS = {
     tracks.trimmed_tracks: tracks_sql.TRIMMED_TRACKS,
 }
 ORDERED = {legislators.contact_lookup, legislators.ordered_contacts}
+JOINING = [
+    customers.delivery_addresses,
+    customers.documents_of_essential_orders,
+    customers.streamed_addressed_orders,
+    legislators.careers,
+    legislators.colliding_columns,
+    legislators.join_losses,
+]
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[query], ordered=query in ORDERED)
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan_of(result)
+
+
+@pytest.mark.parametrize("query", JOINING)
+def test_salting_changes_no_result(spark, sample_dir, query, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 30)
+    with configured(spark, NO_BROADCAST):
+        assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
+
+
+def test_filters_and_column_lists_reach_the_scan(spark, sample_dir):
+    assert "GreaterThan(age,20)" in plan_of(people.over_age(spark, sample_dir))
+    plan = plan_of(customers.join_fanout(spark, sample_dir))
+    assert "EqualTo(essential_item,YES)" in plan
+    assert "ReadSchema: struct<essential_item:string,zipcode:string>" in plan
+
+
+def test_a_stream_over_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_feed"):
+        orders.streamed_essential_orders(spark, str(tmp_path))

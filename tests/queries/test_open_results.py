@@ -105,7 +105,8 @@ def test_sampled_schema_is_close_to_the_whole(spark, data_root):
 
 def test_every_row_gets_a_finite_positive_payment(spark, data_dir):
     predicted = hospitals.predicted_payments(spark, data_dir)
-    known = f"SELECT id AS provider_id, drg, total_pay, id % 5 = 0 AS held_out FROM ({CLEAN_CHARGES})"
+    columns = "id AS provider_id, drg, total_pay, id % 5 = 0 AS held_out"
+    known = f"SELECT {columns} FROM ({CLEAN_CHARGES})"
     assert_matches_sql(predicted.drop("predicted_total_pay"), data_dir, known)
     assert all(0 < row.predicted_total_pay < math.inf for row in predicted.collect())
 

@@ -14,8 +14,8 @@ def write(folder, files):
 
 def test_one_json_schema_is_inferred_from_all_files(spark, tmp_path):
     # The cut-off line is made up for the test.
-    files = {"a.json": ['{"id": 1, "n": 1}', "", '{"id": '], "b.json": ['{"id": "x", "late": true}']}
-    table = read_json(spark, write(tmp_path, files))
+    early, late = ['{"id": 1, "n": 1}', "", '{"id": '], ['{"id": "x", "late": true}']
+    table = read_json(spark, write(tmp_path, {"a.json": early, "b.json": late}))
     assert table.dtypes == [("id", "variant"), ("late", "boolean"), ("n", "bigint")]
     resolved = resolve_choice(table, [("id", "cast:long")])
     assert bag(resolved) == bag([(1, None, 1), (None, True, None)])

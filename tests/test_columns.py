@@ -41,3 +41,9 @@ def test_helper_names(spark):
     df = spark.createDataFrame([], "Link int, link_ int, `a.b c` int")
     assert unused_name(df, "link") == "link__"
     assert underscore_names(df).columns == ["Link", "link_", "a_b_c"]
+
+
+def test_a_struct_named_like_its_table_is_not_taken_for_the_table(spark):
+    df = spark.sql("SELECT 1 AS id, named_struct('id', 2) AS provider").alias("provider")
+    view = FieldView(df)
+    assert view.frame.select(view.find("provider.id").value).first()[0] == 2
