@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
+from pyspark.sql.types import NullType, StringType
 
 from nestmill.columns import Field, FieldView, Paths, as_list
+from nestmill.functions.casts import convert_field
 
 # Rows looked at first, to clear the fields that plainly have values.
 _GLANCE_ROWS = 200
@@ -35,6 +36,13 @@ def drop_null_fields(df: DataFrame, *, scan: bool | Paths = True) -> DataFrame:
     return view.rebuild({leaf.path: None for leaf in empty})
 
 
+def voids_as_text(df: DataFrame) -> DataFrame:
+    """Give the columns of type ``void`` the type text, for targets that have no such type."""
+    view = FieldView(df)
+    voids = [field for field in view.top if isinstance(field.type, NullType)]
+    return view.rebuild({field.path: convert_field(field, StringType()) for field in voids})
+
+
 def count_values(df: DataFrame) -> DataFrame:
     """Per field that has any value: its dotted ``path``, ``row_count`` and ``non_null_count``."""
     view = FieldView(df)

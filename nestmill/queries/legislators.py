@@ -6,6 +6,8 @@ Without one they use a new embedded database, which only a local session can rea
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from nestmill.operators import child_name, join_tables, number_rows, relationali
 from nestmill.plans import legislators
 from nestmill.plans.legislators import CONTACTS, HISTORY_ROOT, PERSON_ARRAYS, Legislators
 from nestmill.queries.inputs import in_catalog, load
+from nestmill.session import run_together
 from nestmill.sinks import Database, embedded_database, write_files, write_single_file
 from nestmill.storage import scratch_folder
 
@@ -59,12 +62,13 @@ def database_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, ids and text length of the six linked tables, as found in the loaded database."""
     database = _target_database(spark)
     database.write_tables(legislators.linked_history(load_legislators(spark, data_dir)))
-    root = database.read_table(HISTORY_ROOT, split_by=PERSON_ARRAYS[0])
-    texts = {HISTORY_ROOT: _text_lengths(root, ["given_name", "family_name"])}
-    for array in PERSON_ARRAYS:
-        child = database.read_table(child_name(HISTORY_ROOT, array), split_by="id")
-        texts[child_name(HISTORY_ROOT, array)] = _text_lengths(child, child.columns[2:])
-    return stack_tables(texts, "table_name")
+    links = {HISTORY_ROOT: PERSON_ARRAYS[0]}
+    links |= {child_name(HISTORY_ROOT, array): "id" for array in PERSON_ARRAYS}
+    reads = [partial(database.read_table, name, split_by=link) for name, link in links.items()]
+    root, *children = run_together(spark, reads)
+    figures = [_text_lengths(root, ["given_name", "family_name"])]
+    figures += [_text_lengths(child, child.columns[2:]) for child in children]
+    return stack_tables(dict(zip(links, figures)), "table_name")
 
 
 def linked_elements(spark: SparkSession, data_dir: str) -> DataFrame:

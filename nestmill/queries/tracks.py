@@ -70,7 +70,7 @@ def credited_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = relationalize(credits, key="track_id")
     credited = join_tables(linked["root"], linked["root_credits"], "credits", "id")
     roles = linked["root_credits.val.roles"]
-    return join_tables(credited, roles, "`credits.val.roles`", "id", "left").select(
+    return join_tables(credited, roles, "`credits.val.roles`", "id", "left", skewed="left").select(
         "track_id",
         named("index").alias("credit_index"),
         named("credits.val.name").alias("name"),

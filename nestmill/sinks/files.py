@@ -1,4 +1,4 @@
-"""Writing tables as folders of files. A folder that exists already is an error, not replaced."""
+"""Writing tables as folders of files. Only ``replace_partitions`` ever replaces any."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from functools import partial
 from urllib.parse import quote as percent_encode
 from urllib.parse import unquote as percent_decode
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestmill.columns import Paths, as_list, distinct_names, named, names_clash, quote
 from nestmill.operators import Tables
+from nestmill.operators.null_fields import voids_as_text
 from nestmill.session import run_together
 from nestmill.sources import read_json
 from nestmill.storage import list_names
@@ -35,24 +36,36 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Spark writes folders for these values, but reads the first as null and skips the second.
+_RESERVED_FOLDER_NAMES = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
+
 
 def write_files(
-    df: DataFrame, path: str, file_format: str = "parquet", *, partition_by: Paths = ()
+    df: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    partition_by: Paths = (),
+    append: bool = False,
 ) -> DataFrame:
     """Write Parquet, JSON or CSV files in parallel, and return the table as read from them.
 
     With ``partition_by`` each value gets a folder. Rows are rebalanced first, so a rare value
     makes few files rather than one per task, and a dominant value is spread over many tasks. Null
-    and empty text share a folder and come back null; every other value comes back unchanged.
+    and empty text share a folder and come back null. Every other value comes back unchanged, or
+    fails the write if no folder can bear it.
+
+    With ``append`` the files join those of an existing folder, and all its rows are returned.
 
     In Parquet and CSV files, a name that differs from an earlier one only in case ends in ``_``.
     """
+    mode = "append" if append else "errorifexists"
     if file_format == "json" and not partition_by and (names_clash(df.columns) or not df.columns):
         # Spark's JSON source refuses records without keys or with keys that differ only in case.
-        _json_lines(df).write.text(path)
+        _json_lines(df).write.mode(mode).text(path)
         return read_json(df.sparkSession, path, df.schema)
-    stored = df.toDF(*distinct_names(df.columns))
-    _writer(stored, file_format, as_list(partition_by)).save(path)
+    stored = (voids_as_text(df) if file_format == "csv" else df).toDF(*distinct_names(df.columns))
+    _writer(stored, file_format, as_list(partition_by)).save(path, mode=mode)
     return read_back(df.sparkSession, path, file_format, stored.schema).toDF(*df.columns)
 
 
@@ -133,5 +146,13 @@ def _writer(df: DataFrame, file_format: str, partition_by: list[str]) -> DataFra
         raise ValueError(f"unknown format {file_format!r}; use one of {list(FORMAT_OPTIONS)}")
     writer = df.write
     if partition_by:
-        writer = df.hint("rebalance", *map(named, partition_by)).write.partitionBy(*partition_by)
+        checked = df.withColumns({name: _fit_for_a_folder(named(name)) for name in partition_by})
+        balanced = checked.hint("rebalance", *map(named, partition_by))
+        writer = balanced.write.partitionBy(*partition_by)
     return writer.format(file_format).options(**FORMAT_OPTIONS[file_format])
+
+
+def _fit_for_a_folder(value: Column) -> Column:
+    text = value.cast("string")
+    complaint = F.concat(F.lit("no folder can be named for the value "), text)
+    return F.when(text.rlike(_RESERVED_FOLDER_NAMES), F.raise_error(complaint)).otherwise(value)

@@ -56,8 +56,9 @@ class KeyedTable:
 
         version = f"data/{fresh_name('merge')}"
         merged.write.parquet(f"{self.path}/{version}", partitionBy="bucket")
-        for name in list_names(self.spark, f"{self.path}/{version}"):
-            folders[name] = f"{version}/{name}"
+        if touched != set(list_names(self.spark, f"{self.path}/{version}")):
+            raise RuntimeError("the delivery changed while it was merged; the table is as before")
+        folders.update({name: f"{version}/{name}" for name in touched})
         self._log().append(number + 1, {"bucket": self.bucket, "folders": folders})
 
     def _current(self) -> tuple[int, dict[str, str]]:

@@ -7,9 +7,9 @@ returned to the caller read them lazily, so nothing here removes them.
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 from typing import Any
 
@@ -98,13 +98,16 @@ class CommitLog:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the last entry; 0 and nothing for a new log."""
-        names = list_names(self._spark, self._folder)
-        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-        if not numbers:
+        # Entries have no gaps, so a few probes find the last without listing a long log.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=self._lacks)
+        if not last:
             return 0, {}
-        file_system, path = _locate(self._spark, self._entry(max(numbers)))
+        file_system, path = _locate(self._spark, self._entry(last))
         with closing(file_system.open(path)) as stream:
-            return max(numbers), json.loads(bytes(stream.readAllBytes()))
+            return last, json.loads(bytes(stream.readAllBytes()))
 
     def append(self, number: int, content: dict[str, Any]) -> None:
         """Publish an entry in one step; fails if another writer has taken its number."""
@@ -114,6 +117,9 @@ class CommitLog:
             stream.write(json.dumps(content).encode())
         publish(self._spark, draft, self._entry(number))
 
+    def _lacks(self, number: int) -> bool:
+        return not exists(self._spark, self._entry(number))
+
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 

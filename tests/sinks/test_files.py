@@ -2,7 +2,7 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from nestmill.sinks import (
     read_back,
@@ -33,7 +33,7 @@ def test_an_existing_folder_is_never_replaced(spark, folder):
     write_files(spark.range(3), folder)
     with pytest.raises(AnalysisException, match="already exists"):
         write_files(spark.range(1), folder)
-    assert spark.read.parquet(folder).count() == 3
+    assert write_files(spark.range(2), folder, append=True).count() == 5
 
 
 def test_lost_tasks_leave_no_rows_behind(spark, folder):
@@ -55,6 +55,17 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, tmp_path, folde
     assert len(data_files(f"{folder}/name=x")) > 2
 
 
+@pytest.mark.parametrize("value", ["__HIVE_DEFAULT_PARTITION__", "x._COPYING_"])
+def test_a_value_that_would_not_come_back_fails_the_write(spark, folder, value):
+    df = spark.range(1).selectExpr("id", f"'{value}' AS name")
+    with pytest.raises(SparkRuntimeException, match="no folder can be named"):
+        write_files(df, folder, partition_by="name")
+
+
+def test_void_columns_are_written_to_csv_as_empty(spark, folder):
+    assert bag(write_files(spark.sql("SELECT 1 AS n, NULL AS v"), folder, "csv")) == {(1, None): 1}
+
+
 def test_replacing_partitions_leaves_the_other_files_alone(spark, folder):
     old = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, name string")
     write_files(old, folder, partition_by="name")

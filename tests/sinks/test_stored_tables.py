@@ -62,6 +62,14 @@ def test_two_writers_cannot_take_the_same_entry(spark, tmp_path):
     assert log.latest() == (1, {"by": "first"})
 
 
+def test_the_last_entry_is_found_in_a_log_of_any_length(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    assert log.latest() == (0, {})
+    for number in range(1, 10):
+        log.append(number, {"n": number})
+        assert log.latest() == (number, {"n": number})
+
+
 def test_linked_tables_follow_the_shape_of_their_deliveries(spark, tmp_path):
     store = LinkedStore(spark, str(tmp_path))
     deliveries = [
