@@ -61,6 +61,17 @@ class KeyedTable:
         folders.update({name: f"{version}/{name}" for name in touched})
         self._log().append(number + 1, {"bucket": self.bucket, "folders": folders})
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer reads. They may go while no merge is running."""
+        versions = [f"data/{name}" for name in list_names(self.spark, f"{self.path}/data")]
+        written = {
+            f"{version}/{name}"
+            for version in versions
+            for name in list_names(self.spark, f"{self.path}/{version}")
+        }
+        _, folders = self._current()
+        return [f"{self.path}/{folder}" for folder in sorted(written.difference(folders.values()))]
+
     def _current(self) -> tuple[int, dict[str, str]]:
         number, entry = self._log().latest()
         if entry and entry["bucket"] != self.bucket:

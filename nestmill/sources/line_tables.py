@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.columns import positional_names
+from nestmill.operators import join_skewed
 from nestmill.sources.files import CSV_OPTIONS, text_schema
-from nestmill.storage import list_names
+from nestmill.storage import list_names, stage
 
 LINE_TABLE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -22,14 +23,23 @@ def write_line_files(
 ) -> list[str]:
     """Write the lines out as files again, and return a path for each ``file_name``.
 
-    Each path is a folder. A long file is cut into parts by ranges of ``line_id``, so no task
-    writes more than ``lines_per_part`` of it; with ``header``, every part starts with the file's
-    first line.
+    Each path is a folder. A file of more than ``lines_per_part`` lines is cut into parts of about
+    that size, so that it does not fall to one task; with ``header``, every part starts with the
+    file's first line.
     """
-    part = F.expr(f"line_id div {int(lines_per_part)}").alias("part")
-    parted = lines.select("file_name", part, "line_id", "line")
+    extents = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first"),
+        F.max("line_id").alias("last"),
+        F.ceil(F.count("*") / lines_per_part).alias("parts"),
+    )
+    long_files = stage(extents.where(F.col("parts") > 1))
+    parts = F.coalesce("parts", F.lit(1))
+    homes = F.array(F.least(F.width_bucket("line_id", "first", "last", parts), parts))
     if header:
-        parted = parted.unionByName(_repeated_headers(parted))
+        homes = F.when(F.expr("line_id = first"), F.sequence(F.lit(1), parts)).otherwise(homes)
+    parted = join_skewed(lines, long_files, "file_name", keep_unmatched=True).select(
+        "file_name", F.explode(homes).alias("part"), "line_id", "line"
+    )
     (
         parted.repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_id")
@@ -74,15 +84,3 @@ def _fields(count: int) -> Column:
     schema = text_schema([*positional_names(count), "ragged"])
     options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "ragged"}
     return F.from_csv("line", schema.simpleString(), options)
-
-
-def _repeated_headers(parted: DataFrame) -> DataFrame:
-    """A copy of each file's first line for every part that does not hold it already."""
-    firsts = parted.groupBy("file_name", "part").agg(
-        F.min(F.struct("line_id", "line")).alias("first")
-    )
-    return (
-        firsts.withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where(F.col("header.line_id") != F.col("first.line_id"))
-        .select("file_name", "part", "header.line_id", "header.line")
-    )

@@ -31,7 +31,9 @@ def test_only_touched_buckets_are_rewritten(table):
     before = set(table.read().inputFiles())
     merge(table, (5, 2, "new"))
     assert len(before) == 20
-    assert len(before - set(table.read().inputFiles())) == 1
+    (outdated,) = before - set(table.read().inputFiles())
+    (superseded,) = table.superseded_folders()
+    assert f"{superseded}/part-" in outdated
     assert bag(table.read().select("note")) == {("old",): 199, ("new",): 1}
 
 

@@ -7,8 +7,9 @@ from tests.support import bag, data_files
 
 
 def line_table(spark, files):
+    """The lines in reverse, with ids that lie far apart."""
     lines = [(name, line) for name, content in files.items() for line in content]
-    numbered = [(number, *line) for number, line in enumerate(lines)]
+    numbered = [(number * 10**9, *line) for number, line in enumerate(lines)]
     return spark.createDataFrame(numbered[::-1], LINE_TABLE_SCHEMA)
 
 
