@@ -18,7 +18,7 @@ from nestmill.operators.mapping import FieldMapping, apply_mapping
 from nestmill.operators.null_fields import count_values, drop_null_fields
 from nestmill.operators.numbering import number_rows
 from nestmill.operators.profiling import frequent_values, group_quantiles, profile_columns
-from nestmill.operators.records import filter_records, map_records, map_values
+from nestmill.operators.records import filter_records, infer_added_fields, map_records, map_values
 from nestmill.operators.rows import filter_greater, label_rows, split_rows
 from nestmill.operators.schema_reports import (
     describe_json,
@@ -60,6 +60,7 @@ __all__ = [
     "flatten_json",
     "frequent_values",
     "group_quantiles",
+    "infer_added_fields",
     "infer_column_types",
     "infer_json_schema",
     "infer_text_schema",

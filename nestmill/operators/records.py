@@ -6,17 +6,20 @@ cannot look into such code: a rule that fits a column expression is much faster
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from nestmill.columns import FieldView, with_positional_names
-from nestmill.functions import data_type
+from nestmill.functions import common_type, data_type
+from nestmill.operators.unboxing import MAX_INFERRED_FIELDS
 from nestmill.session import ship_library_code
 
 Record = dict[str, Any]
@@ -45,8 +48,9 @@ def map_records(
     """Replace each record, given as a dict, by the one that ``change`` returns.
 
     ``adds`` declares the fields that the code may add or retype; they are null in the records
-    that lack them. An undeclared field is an error rather than a silent loss. With ``keep``,
-    records are filtered first, during the same trip to Python.
+    that lack them. An undeclared field is an error rather than a silent loss, and
+    ``infer_added_fields`` finds them all. With ``keep``, records are filtered first, during the
+    same trip to Python.
     """
     declared = [*df.schema, *(data_type(adds) if adds else [])]
     schema = StructType(list({field.name: field for field in declared}.values())).toNullable()
@@ -64,6 +68,29 @@ def map_records(
     return with_positional_names(df).mapInArrow(changed, schema)
 
 
+def infer_added_fields(df: DataFrame, change: Callable[[Record], Record]) -> StructType:
+    """The fields that ``change`` adds to any record, in name order, from a trial on all of them."""
+    names = df.columns
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = [change(record) for record in _records(batch, names)]
+            for name in set().union(*records).difference(names):
+                found = from_arrow_type(pa.infer_type([record.get(name) for record in records]))
+                yield pa.record_batch({"field": [StructField(name, found).json()]})
+
+    ship_library_code()
+    fields = with_positional_names(df).mapInArrow(added, "field string").distinct()
+    described = fields.take(MAX_INFERRED_FIELDS + 1)
+    if len(described) > MAX_INFERRED_FIELDS:
+        raise ValueError(f"the code adds over {MAX_INFERRED_FIELDS} fields; have it add a map")
+    seen = defaultdict(list)
+    for (text,) in described:
+        field = StructField.fromJson(json.loads(text))
+        seen[field.name].append(field.dataType)
+    return StructType([StructField(name, common_type(seen[name])) for name in sorted(seen)])
+
+
 def map_values(
     df: DataFrame,
     rule: Callable[[Any], Any],

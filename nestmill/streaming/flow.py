@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from nestmill.columns import Paths, as_list
-from nestmill.operators import Tables
+from nestmill.operators import Tables, latest_rows
 from nestmill.session import default_settings
 from nestmill.sinks import KeyedTable
 from nestmill.sinks.files import FORMAT_OPTIONS, folder_name, read_back
@@ -95,11 +95,12 @@ class Flow:
         """
 
         def merge_batch(batch: DataFrame, _: int) -> None:
-            batch.persist()
+            # A merge reads its rows twice, so they are cached, after losing all but one per key.
+            newest = latest_rows(batch, table.key, table.order_by).persist()
             try:
-                table.merge(batch)
+                table.merge(newest)
             finally:
-                batch.unpersist()
+                newest.unpersist()
 
         _await([self._start(stream.writeStream.outputMode("update").foreachBatch(merge_batch))])
         return table.read()

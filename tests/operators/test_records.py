@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
-from nestmill.operators import filter_records, map_records, map_values
+from nestmill.operators import filter_records, infer_added_fields, map_records, map_values
 from tests.support import rows
 
 LARGE = 2**63 - 1
@@ -53,3 +53,15 @@ def test_value_rule_adds_columns_and_never_sees_null(records):
     sized = map_values(records, len, "int", {"letters": "`a.b`", "tag count": "tags"})
     assert sized.columns == [*records.columns, "letters", "tag count"]
     assert [row[-2:] for row in rows(sized)] == [(2, 2), (None, None), (0, 0)]
+
+
+def test_fields_added_to_a_single_late_record_are_inferred(spark):
+    def change(record):
+        if record["id"] == 999:
+            return {**record, "size": 0.5, "tags": ["last"]}
+        return {**record, "size": 1 if record["id"] == 0 else None}
+
+    df = spark.range(1000, numPartitions=4)
+    changed = map_records(df, change, infer_added_fields(df, change))
+    assert changed.dtypes == [("id", "bigint"), ("size", "double"), ("tags", "array<string>")]
+    assert rows(changed.dropna(subset="size")) == [(0, 1.0, None), (999, 0.5, ["last"])]

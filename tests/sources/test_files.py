@@ -2,7 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from nestmill.operators import resolve_choice
-from nestmill.sources import read_csv, read_json, read_table, temporary_database
+from nestmill.sources import read_csv, read_json, read_table, register_table, temporary_database
 from tests.support import bag, rows
 
 
@@ -57,3 +57,11 @@ def test_a_temporary_database_goes_and_its_files_stay(spark, tmp_path):
         assert read_table(spark, database, "numbers").count() == 3
     assert not spark.catalog.databaseExists(database)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_a_catalog_type_that_is_wrong_for_late_records_nulls_only_their_values(spark, tmp_path):
+    (path,) = write(tmp_path, {"a.csv": ["the id,name", "1,a", "pending,b"]})
+    with temporary_database(spark, "trial", {}) as database:
+        schema = "`the id` bigint, name string"
+        register_table(spark, database, "listed", path, "csv", schema, header="true")
+        assert rows(read_table(spark, database, "listed")) == [(1, "a"), (None, "b")]
