@@ -28,7 +28,7 @@ def add_catalog_options(parser: argparse.ArgumentParser, tables: Sequence[str])
     group.add_argument(
         "--table",
         action="append",
-        type=_name_and_path,
+        type=name_and_path,
         metavar="NAME=PATH",
         help="the Parquet files of one of those tables, where there is no catalog",
     )
@@ -41,7 +41,8 @@ def catalog_database(spark: SparkSession, args: argparse.Namespace) -> AbstractC
     return temporary_database(spark, "inputs", dict(args.table))
 
 
-def _name_and_path(text: str) -> tuple[str, str]:
+def name_and_path(text: str) -> tuple[str, str]:
+    """The two halves of an option given as ``NAME=PATH``."""
     name, _, path = text.partition("=")
     if not name or not path:
         raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from nestmill.columns import Paths
 from nestmill.jobs.arguments import add_catalog_options, catalog_database, job_parser
 from nestmill.plans.legislators import Legislators, history, with_namesakes
 from nestmill.session import job_session
@@ -15,9 +16,13 @@ from nestmill.sinks import read_back, replace_partitions
 from nestmill.sources import read_table
 
 
-def run(inputs: Legislators, chosen: str, folder: str) -> DataFrame:
-    """Refresh the organizations that meet the SQL condition ``chosen``; return the whole folder."""
-    fresh = history(inputs._replace(organizations=with_namesakes(inputs.organizations, chosen)))
+def run(inputs: Legislators, chosen: str, folder: str, columns: Paths = "*") -> DataFrame:
+    """Refresh the organizations that meet the SQL condition ``chosen``; return the whole folder.
+
+    ``columns`` names those that were published, if that was not all of the history's.
+    """
+    organizations = with_namesakes(inputs.organizations, chosen)
+    fresh = history(inputs._replace(organizations=organizations)).select(columns)
     replace_partitions(fresh, folder, "org_name")
     return read_back(fresh.sparkSession, folder, "parquet", fresh.schema)
 
@@ -28,11 +33,12 @@ def main(argv: list[str] | None = None) -> None:
         folder="the published history, with one folder per org_name",
         chosen="a SQL condition on the organizations table",
     )
+    parser.add_argument("--columns", nargs="+", default="*", help="those published, if not all")
     add_catalog_options(parser, Legislators._fields)
     args = parser.parse_args(argv)
     with job_session("refresh_history") as spark, catalog_database(spark, args) as database:
         inputs = Legislators(*[read_table(spark, database, name) for name in Legislators._fields])
-        run(inputs, args.chosen, args.folder)
+        run(inputs, args.chosen, args.folder, args.columns)
 
 
 if __name__ == "__main__":

@@ -31,6 +31,11 @@ def read_parquet(
     return reader.parquet(*as_list(paths))
 
 
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The lines of text files, at any depth of the folders, in a column named ``value``."""
+    return spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)
+
+
 def read_json(
     spark: SparkSession,
     paths: Paths,
@@ -43,8 +48,7 @@ def read_json(
     Without a schema, one is inferred from all lines of all files, as by ``infer_json_schema``:
     fields of mixed type stay open as ``variant``, save for those in ``pinned``.
     """
-    lines = spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    return json_to_table(lines, "value", schema, pinned=pinned)
+    return json_to_table(read_lines(spark, paths), "value", schema, pinned=pinned)
 
 
 def read_csv(

@@ -23,20 +23,19 @@ def write_line_files(
 ) -> list[str]:
     """Write the lines out as files again, and return a path for each ``file_name``.
 
-    Each path is a folder. A file of more than ``lines_per_part`` lines is cut into parts of about
-    that size, so that it does not fall to one task; with ``header``, every part starts with the
-    file's first line.
+    Each path is a folder. The lines of a file longer than ``lines_per_part`` are dealt out to parts
+    of about that size, so that it does not fall to one task; with ``header``, every part starts
+    with the file's first line.
     """
-    extents = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first"),
-        F.max("line_id").alias("last"),
-        F.ceil(F.count("*") / lines_per_part).alias("parts"),
+    line_id = F.col("line_id")
+    files = lines.groupBy("file_name").agg(
+        F.min(line_id).alias("first"), F.ceil(F.count("*") / lines_per_part).alias("parts")
     )
-    long_files = stage(extents.where(F.col("parts") > 1))
+    long_files = stage(files.where(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
-    homes = F.array(F.least(F.width_bucket("line_id", "first", "last", parts), parts))
+    homes = F.array(F.pmod(F.xxhash64(line_id), parts))
     if header:
-        homes = F.when(F.expr("line_id = first"), F.sequence(F.lit(1), parts)).otherwise(homes)
+        homes = F.when(line_id == F.col("first"), F.sequence(F.lit(0), parts - 1)).otherwise(homes)
     parted = join_skewed(lines, long_files, "file_name", keep_unmatched=True).select(
         "file_name", F.explode(homes).alias("part"), "line_id", "line"
     )

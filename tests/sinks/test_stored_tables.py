@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from nestmill.jobs import append_json_delivery
+from nestmill.jobs import append_json_deliveries
 from nestmill.sinks import KeyedTable, LinkedStore
 from nestmill.storage import CommitLog
 from tests.support import bag, rows, texts
@@ -81,7 +81,7 @@ def test_linked_tables_follow_the_shape_of_their_deliveries(spark, tmp_path):
         ("friday", '{"n": "many", "note": 7}'),
     ]
     for name, line in deliveries:
-        append_json_delivery.run(texts(spark, [line]), "text", name, store)
+        append_json_deliveries.run({name: texts(spark, [line])}, "text", store)
 
     tables = store.read()
     assert store.deliveries() == ["monday", "tuesday", "friday"]

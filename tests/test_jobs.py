@@ -12,7 +12,7 @@ import pytest
 import nestmill
 from nestmill.columns import underscore_names
 from nestmill.jobs import (
-    append_json_delivery,
+    append_json_deliveries,
     customer_addresses,
     estimate_payments,
     export_inventory,
@@ -157,11 +157,14 @@ def test_a_delivery_may_be_merged_twice(spark, feed, output):
     assert [row[:3] for row in tables[0] if row[0] == 3] == [(3, None, None)]
 
 
-def test_a_json_delivery_is_stored_under_its_name(spark, tmp_path, output):
-    files = lay_out(tmp_path, {"a.json": ['{"a": [1, 2]}', ""]})
-    append_json_delivery.main(["--files", *files, "--name", "monday", "--store", output])
-    elements = underscore_names(LinkedStore(spark, output).read()["root_a"])
-    assert bag(elements.select("_delivery", "a_val")) == bag([("monday", 1), ("monday", 2)])
+def test_json_deliveries_are_stored_in_order_under_their_names(spark, tmp_path, output):
+    first, second = lay_out(tmp_path, {"a.json": ['{"a": [1, 2]}', ""], "b.json": ['{"a": [3]}']})
+    options = ["--delivery", f"mon={first}", "--delivery", f"fri={second}", "--store", output]
+    append_json_deliveries.main(options)
+    store = LinkedStore(spark, output)
+    assert store.deliveries() == ["mon", "fri"]
+    elements = underscore_names(store.read()["root_a"])
+    assert bag(elements.select("_delivery", "a_val")) == bag([("mon", 1), ("mon", 2), ("fri", 3)])
 
 
 def test_landed_files_are_loaded_and_streamed(spark, awkward_dir, feed, tmp_path, output):
