@@ -107,6 +107,7 @@ def infer_json_schema(
 
     Fields come in name order. A field of conflicting types is ``variant``, to be settled by
     ``resolve_choice``; one that is always null is ``void``; fractions make a field ``double``.
+    An object that never has members stays ``variant`` too, as no file can hold an empty struct.
 
     The fields in ``pinned`` get the given types whatever the data holds, and exist even if no
     record has them, so a job can rely on those and still carry everything else along.
@@ -176,12 +177,9 @@ def _taking_any_value(target: DataType) -> DataType:
 
 def _as_ddl(variant_schema: str) -> str:
     """Respell the description of a variant as DDL, leaving backquoted names alone."""
-
-    def respell(match: re.Match[str]) -> str:
-        return match["name"] or ("STRUCT<" if match["object"] else "DOUBLE")
-
-    tokens = r"(?P<name>`[^`]*`)|(?P<object>OBJECT<)|DECIMAL\(\d+,\d+\)"
-    return re.sub(tokens, respell, variant_schema)
+    spellings = {"empty": "VARIANT", "object": "STRUCT<", "decimal": "DOUBLE"}
+    tokens = r"`[^`]*`|(?P<empty>OBJECT<>)|(?P<object>OBJECT<)|(?P<decimal>DECIMAL\(\d+,\d+\))"
+    return re.sub(tokens, lambda token: spellings.get(token.lastgroup, token[0]), variant_schema)
 
 
 def _overlay(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestmill.columns import Paths, as_list, distinct_names, named, names_clash, quote
+from nestmill.columns import Paths, as_list, distinct_names, named, names_clash, quote, unused_name
 from nestmill.operators import Tables
 from nestmill.operators.null_fields import voids_as_text
 from nestmill.session import run_together
@@ -36,6 +36,10 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Rebalancing splits a partition value by compressed size, and rows that are much alike compress to
+# little. A dominant value is therefore dealt out to a few tasks in any case.
+_WRITE_LANES = 4
+
 # Spark writes folders for these values, but reads the first as null and skips the second.
 _RESERVED_FOLDER_NAMES = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 
@@ -147,7 +151,9 @@ def _writer(df: DataFrame, file_format: str, partition_by: list[str]) -> DataFra
     writer = df.write
     if partition_by:
         checked = df.withColumns({name: _fit_for_a_folder(named(name)) for name in partition_by})
-        balanced = checked.hint("rebalance", *map(named, partition_by))
+        lane = unused_name(df, "lane")
+        dealt = checked.withColumn(lane, F.spark_partition_id() % _WRITE_LANES)
+        balanced = dealt.hint("rebalance", *map(named, [*partition_by, lane])).drop(lane)
         writer = balanced.write.partitionBy(*partition_by)
     return writer.format(file_format).options(**FORMAT_OPTIONS[file_format])
 

@@ -3,7 +3,7 @@ import json
 import pytest
 from hypothesis import given
 
-from nestmill.operators import rebuild_nested, relationalize, relationalize_json
+from nestmill.operators import json_to_table, rebuild_nested, relationalize, relationalize_json
 from tests.brute_force import linked_column_counts
 from tests.support import JSON_RECORDS, bag, failing_once, rows, texts
 
@@ -98,3 +98,9 @@ def test_any_json_gives_the_tables_of_a_plain_recursion(spark, records):
             if filled := len(values) - values.count(None):
                 found[name, column] = (len(content), filled)
     assert found == linked_column_counts(records)
+
+
+def test_inferred_objects_that_are_always_empty_can_be_stored(spark):
+    documents = json_to_table(texts(spark, ['{"items": [{"n": 1, "meta": {}}]}']), "text")
+    items = relationalize(documents)["root_items"]
+    assert rows(items.selectExpr("`items.val.n`", "to_json(`items.val.meta`)")) == [(1, "{}")]
