@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,7 +11,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 
 from nestmill.functions.text import read_bigint
 
-_END = "end of text"
+# Random, so that no text can imitate the end of the envelope that it is parsed in.
+_END = secrets.token_hex(6)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

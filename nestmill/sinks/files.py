@@ -16,7 +16,8 @@ from nestmill.operators import Tables
 from nestmill.operators.null_fields import voids_as_text
 from nestmill.session import run_together
 from nestmill.sources import read_json
-from nestmill.storage import list_names
+from nestmill.sources.files import CSV_QUOTING
+from nestmill.storage import fresh_name, list_names
 
 # Spark's text formats cut times to milliseconds, and its CSV writer trims values, by default.
 _EXACT_TIMES = {
@@ -28,8 +29,8 @@ FORMAT_OPTIONS = {
     "json": _EXACT_TIMES,
     "csv": {
         **_EXACT_TIMES,
+        **CSV_QUOTING,
         "header": "true",
-        "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -78,7 +79,7 @@ def read_back(spark: SparkSession, path: str, file_format: str, schema: StructTy
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
     if file_format == "csv":
         # Once empty is not the mark of null, only an unquoted empty field reads as null.
-        reader.option("nullValue", "\0")
+        reader.option("nullValue", fresh_name("null"))
     return reader.schema(schema).load(path).select(*map(quote, schema.names))
 
 

@@ -10,12 +10,15 @@ from nestmill.functions import data_type
 from nestmill.functions.casts import convert_fields
 from nestmill.operators import infer_column_types, json_to_table
 
-# Quotes are doubled inside quoted fields, each file's header is checked against the column names,
-# and lines with the wrong number of fields are skipped. The parser notices such lines only if it
-# splits all fields, whichever of them a query goes on to use.
+# Quotes are doubled inside quoted fields, and no other character has a meaning there.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Each file's header is checked against the column names, and lines with the wrong number of fields
+# are skipped. The parser notices such lines only if it splits all fields, whichever of them a
+# query goes on to use.
 CSV_OPTIONS = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "enforceSchema": "false",
     "mode": "DROPMALFORMED",
     "columnPruning": "false",

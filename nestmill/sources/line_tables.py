@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from nestmill.columns import positional_names
 from nestmill.operators import join_skewed
-from nestmill.sources.files import CSV_OPTIONS, text_schema
+from nestmill.sources.files import CSV_QUOTING, text_schema
 from nestmill.storage import list_names, stage
 
 LINE_TABLE_SCHEMA = "line_id bigint, file_name string, line string"
 
+# from_csv takes this character for the end of a line and spills the rest into the next row, so a
+# stand-in takes its place during the parsing.
+_LINE_END, _STAND_IN = "\uffff", "\ufffe\n"
+
 
 def write_line_files(
     lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 20_000
@@ -68,7 +72,8 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     body = lines.where(~like_header).select("line").union(repeats)
 
     split = body.where(F.col("line") != "").select(F.inline(F.array(_fields(len(columns)))))
-    return split.where(F.isnull("ragged")).drop("ragged").toDF(*columns)
+    fields = [F.replace(name, F.lit(_STAND_IN), F.lit(_LINE_END)) for name in split.columns[:-1]]
+    return split.where(F.isnull("ragged")).select(fields).toDF(*columns)
 
 
 def skipped_csv_lines(lines: DataFrame, field_count: int) -> DataFrame:
@@ -81,5 +86,6 @@ def skipped_csv_lines(lines: DataFrame, field_count: int) -> DataFrame:
 def _fields(count: int) -> Column:
     """A line's fields as a struct, whose ``ragged`` is set if there are too few or too many."""
     schema = text_schema([*positional_names(count), "ragged"])
-    options = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "ragged"}
-    return F.from_csv("line", schema.simpleString(), options)
+    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": "ragged"}
+    line = F.replace("line", F.lit(_LINE_END), F.lit(_STAND_IN))
+    return F.from_csv(line, schema.simpleString(), options)

@@ -1,6 +1,11 @@
+import csv
+import io
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from nestmill.sinks import write_files
 from nestmill.sources import parse_csv_lines, read_csv, write_line_files
 from nestmill.sources.line_tables import LINE_TABLE_SCHEMA
 from tests.support import bag, data_files
@@ -28,6 +33,22 @@ def test_only_the_first_line_of_a_file_is_its_header(spark):
     assert bag(records) == bag([("1", "2"), ("a (x)", "b"), ("3", None)])
 
 
+def test_any_characters_survive_both_readers_and_the_writer(spark, tmp_path):
+    # The garbled fields are made up for the test, from characters that parsers treat specially.
+    dice, alphabet = random.Random(1), "a \t,\"'\\#\0\x85\ufeff\uffff😀"
+    fields = ["".join(dice.choices(alphabet, k=dice.randrange(4))) or None for _ in range(6000)]
+    records = list(zip(fields[::2], fields[1::2]))
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([("a", "b"), *records])
+    lines = line_table(spark, {"garbled": text.getvalue().split("\n")})
+
+    parsed = parse_csv_lines(lines, ["a", "b"])
+    paths = write_line_files(lines, str(tmp_path / "files"), header=True)
+    assert bag(parsed) == bag(records)
+    assert bag(read_csv(spark, paths)) == bag(records)
+    assert bag(write_files(parsed, str(tmp_path / "written"), "csv")) == bag(records)
+
+
 def test_a_file_without_the_header_is_named_in_the_error(spark):
     lines = line_table(spark, {"good": ["a,b", "1,2"], "swapped": ["b,a", "a,b"]})
     with pytest.raises(SparkRuntimeException, match="swapped does not start with the header"):
