@@ -89,6 +89,34 @@ def convert_fields(fields: Iterable[Field], target: StructType) -> list[str | Co
     ]
 
 
+def plain_nulls(value: Column, value_type: DataType) -> Column:
+    """Replace JSON's null in ``variant`` parts, which Spark counts as a value, by a real null."""
+    match value_type:
+        case _ if not has_variant(value_type):
+            return value
+        case StructType():
+            members = [
+                plain_nulls(f.value, f.type).alias(f.name) if has_variant(f.type) else f.unchanged
+                for f in Field((), value_type, value).members()
+            ]
+            return F.when(value.isNotNull(), F.struct(*members))
+        case ArrayType(elementType=part):
+            return F.transform(value, lambda item: plain_nulls(item, part))
+        case MapType(valueType=part):
+            return F.transform_values(value, lambda _, item: plain_nulls(item, part))
+    return F.when(~F.is_variant_null(value), value)
+
+
+def has_variant(value_type: DataType) -> bool:
+    """Whether a type is ``variant`` or holds one at any depth."""
+    match value_type:
+        case StructType():
+            return any(has_variant(field.dataType) for field in value_type)
+        case ArrayType(elementType=part) | MapType(valueType=part):
+            return has_variant(part)
+    return isinstance(value_type, VariantType)
+
+
 def with_parts(container: DataType, part: Callable[[DataType], DataType]) -> DataType:
     """A struct, array or map type whose fields, elements or values have new types."""
     match container:

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from nestmill.columns import FieldView, unused_name
 from nestmill.functions import convert, data_type, parse_object
-from nestmill.functions.casts import CONTAINER_TYPES, convert_fields, with_parts
+from nestmill.functions.casts import CONTAINER_TYPES, convert_fields, plain_nulls, with_parts
 
 # More distinct fields than this are data rather than schema, and belong in a map.
 MAX_INFERRED_FIELDS = 10_000
@@ -142,11 +142,16 @@ def _opened(
     """The table with the parsed object as its last column, and the type to convert that to."""
     if schema is not None:
         target = data_type(schema)
-        return FieldView(with_parsed(df, path, partial(_parse_leniently, target=target))), target
-    # Every value fits the type that was inferred from it, so only pinned fields need leeway.
-    inferred, declared = infer_json_schema(df, path), data_type(pinned or StructType())
-    parse = partial(parse_object, as_type=_overlay(inferred, declared, _taking_any_value))
-    return FieldView(with_parsed(df, path, parse)), _overlay(inferred, declared)
+        parse = partial(_parse_leniently, target=target)
+    else:
+        # Every value fits the type that was inferred from it, so only pinned fields need leeway.
+        inferred, declared = infer_json_schema(df, path), data_type(pinned or StructType())
+        target = _overlay(inferred, declared)
+        parse = partial(parse_object, as_type=_overlay(inferred, declared, _taking_any_value))
+    view = FieldView(with_parsed(df, path, parse))
+    parsed = view.top[-1]
+    settled = plain_nulls(parsed.value, parsed.type).alias(parsed.name)
+    return FieldView(view.rebuild({parsed.path: settled})), target
 
 
 def _parse_leniently(text: Column, target: DataType) -> Column:

@@ -88,3 +88,9 @@ def test_any_records_parse_with_their_inferred_schema(spark, records):
     for record, row in zip(records, rows(table), strict=True):
         filled = {name for name, value in zip(table.columns, row) if value is not None}
         assert filled == {key for key, value in record.items() if value is not None}
+
+
+def test_json_nulls_in_fields_of_mixed_type_are_real_nulls(spark):
+    df = texts(spark, ['{"a": null, "b": [null], "c": {"k": null}}'])
+    table = json_to_table(df, "text", "a variant, b array<variant>, c map<string,variant>")
+    assert rows(table) == [(0, None, [None], {"k": None})]

@@ -80,10 +80,15 @@ def test_addresses_come_with_their_linked_tables(spark, awkward_dir, feed, outpu
     customer_addresses.main(["--feed", feed, "--directory", directory, "--output", output])
     tables = read_tables(spark, output)
     assert list(tables) == ["addresses", "root", "root_customers", "root_none"]
-    assert "customers.val.floor" in tables["root_customers"].columns
+    assert {"Route", "route_"} <= set(tables["root"].columns)
     assert_matches_sql(tables["addresses"], awkward_dir, customers_sql.ADDRESSES_IN_ESSENTIAL_ZIPS)
 
 
+def test_rare_keys_of_the_directory_reach_the_linked_tables(spark, sample_dir):
+    paths = [table_path(sample_dir, name) for name in ("order_feed", "zip_customers")]
+    assert "customers.val.floor" in customer_addresses.run(spark, *paths)["root_customers"].columns
+
+
 def test_the_inventory_export_has_its_sample_and_splits(spark, awkward_dir, output):
     reports = table_path(awkward_dir, "warehouse_inventory")
     export_inventory.main(["--reports", reports, "--output", output])
