@@ -76,6 +76,15 @@ def with_positional_names(df: DataFrame) -> DataFrame:
     return df.toDF(*positional_names(len(df.columns)))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all the values of a row, whatever their types.
+
+    Spark's hash skips nulls and refuses maps and variants, so the row's text is hashed as well.
+    """
+    plain = [named(name) for name, kind in df.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    return F.xxhash64(F.struct(*map(named, df.columns)).cast("string"), *plain)
+
+
 def underscore_names(df: DataFrame) -> DataFrame:
     """Replace dots and spaces in column names, for consumers that cannot quote them."""
     return df.toDF(*[re.sub(r"[. ]", "_", name) for name in df.columns])

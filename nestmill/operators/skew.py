@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.columns import Paths, as_list, named
+from nestmill.columns import Paths, as_list, named, row_hash
 
 # A key gets one lane, that is, one more task, for about this many of its rows.
 ROWS_PER_LANE = 2_000
@@ -66,10 +66,8 @@ def join_in_lanes(
     if hot is None:
         return skewed.join(other, same_key, how)
 
-    # A row's lane goes by its input partition, so a task that is run again picks the same one.
-    lanes = F.coalesce(_LANES, F.lit(1))
-    one_lane, every_lane = F.spark_partition_id() % lanes, F.sequence(F.lit(0), lanes - 1)
-    dealt = _with_lanes(skewed, skewed_keys, hot).withColumn(_LANE, one_lane)
+    every_lane = F.sequence(F.lit(0), F.coalesce(_LANES, F.lit(1)) - 1)
+    dealt = _dealt_to_lanes(_with_lanes(skewed, skewed_keys, hot))
     copied = _with_lanes(other, other_keys, hot).withColumn(_PARTNER_LANE, F.explode(every_lane))
     same_lane = F.col(_LANE) == F.col(_PARTNER_LANE)
     joined = dealt.drop(_LANES).join(copied.drop(_LANES), [*same_key, same_lane], how)
@@ -105,6 +103,18 @@ def _hot_keys(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
     return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
+def _dealt_to_lanes(df: DataFrame) -> DataFrame:
+    """Give the hot rows of each partition their key's lanes in turn, identical rows included.
+
+    The turns follow a hash of the rows, not the order in which they arrive, so a task that is run
+    again sends the same rows to the same lanes.
+    """
+    lanes = F.col(_LANES)
+    turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + F.spark_partition_id()
+    lane = F.coalesce(turn % lanes, F.lit(0)).cast("int")
+    return df.sortWithinPartitions(F.when(lanes.isNotNull(), row_hash(df))).withColumn(_LANE, lane)
+
+
 def _with_lanes(df: DataFrame, keys: Sequence[Column], hot: DataFrame) -> DataFrame:
     """Add the number of lanes of each row's key; null if the key is not hot."""
     hot_keys = hot.columns[:-1]
