@@ -98,11 +98,11 @@ def _local_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     by_rank = np.argsort(ranks)
     first, second = np.split(np.argsort(by_rank)[codes], 2)
     members = members.take(by_rank)
-    pieces = members.take(_least_reachable(first, second, len(members)))
+    pieces = members.take(least_reachable(first, second, len(members)))
     yield pa.record_batch([members, pieces], ["member", "piece"])
 
 
-def _least_reachable(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def least_reachable(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to ``size`` - 1 and the given edges, the least node that each can reach."""
     least = np.arange(size)
     while len(first):
