@@ -21,6 +21,8 @@ Examples = Mapping[str, np.ndarray]
 
 _COMPARISONS = {">": operator.gt, "<": operator.lt}
 
+_SPLITS_TRIED = 5
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -72,24 +74,28 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules for the positive examples, in the order in which they apply.
 
-    Learning ends with the first rule that covers fewer than ``min_covered`` of the positives that
-    are left, or with less than ``min_precision``. Without both kinds of example there is no rule.
+    A rule must cover ``min_covered`` of the positives that are left, with ``min_precision``.
+    Learning ends when several splits in a row give no such rule. Without both kinds of example
+    there is none.
     """
     rules: list[Rule] = []
-    left = np.arange(len(is_positive))
+    left, failures = np.arange(len(is_positive)), 0
     shuffle = np.random.default_rng(0).permutation
-    while is_positive[left].any() and not is_positive[left].all():
+    while failures < _SPLITS_TRIED and 0 < is_positive[left].sum() < len(left):
         left = shuffle(left)
         left = left[np.argsort(~is_positive[left], kind="stable")]
         prunes = np.arange(len(left)) % 3 == 2
         grown = _grow(examples, is_positive, left[~prunes])
-        thresholds = _prune(grown, examples, is_positive, left[prunes])
-        covered = _covered(thresholds, examples, left)
-        positives = int(is_positive[covered].sum())
-        if not thresholds or positives < max(min_covered, min_precision * len(covered)):
-            break
-        rules.append(Rule(thresholds, positives, len(covered) - positives))
-        left = np.setdiff1d(left, covered)
+        prefixes = (_tried(grown[: n + 1], examples, is_positive, left) for n in range(len(grown)))
+        sound = [
+            rule
+            for rule in prefixes
+            if rule.positives >= max(min_covered, min_precision * (rule.positives + rule.negatives))
+        ]
+        failures = 0 if sound else failures + 1
+        if sound:
+            rules.append(_best_pruning(sound, examples, is_positive, left[prunes]))
+            left = np.setdiff1d(left, _covered(rules[-1].thresholds, examples, left))
     return rules
 
 
@@ -124,17 +130,25 @@ def _best_threshold(
     return gains.max(), abs(inside - outside) / values.std(), threshold
 
 
-def _prune(
-    thresholds: list[Threshold], examples: Examples, is_positive: np.ndarray, rows: np.ndarray
-) -> tuple[Threshold, ...]:
+def _best_pruning(
+    prefixes: list[Rule], examples: Examples, is_positive: np.ndarray, rows: np.ndarray
+) -> Rule:
     """The shortest prefix of the best precision, with Laplace's correction for few examples."""
 
-    def precision(prefix: list[Threshold]) -> float:
-        covered = is_positive[_covered(prefix, examples, rows)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+    def precision(prefix: Rule) -> float:
+        unseen = _tried(prefix.thresholds, examples, is_positive, rows)
+        return (unseen.positives + 1) / (unseen.positives + unseen.negatives + 2)
+
+    return max(prefixes, key=precision)
+
 
-    prefixes = (thresholds[: size + 1] for size in range(len(thresholds)))
-    return tuple(max(prefixes, key=precision, default=[]))
+def _tried(
+    thresholds: Sequence[Threshold], examples: Examples, is_positive: np.ndarray, rows: np.ndarray
+) -> Rule:
+    """The thresholds, less those that a later one tightens, with what they cover of some rows."""
+    tightest = {(each.statistic, each.comparison): each for each in thresholds}
+    covered = is_positive[_covered(thresholds, examples, rows)]
+    return Rule(tuple(tightest.values()), int(covered.sum()), int((~covered).sum()))
 
 
 def _covered(thresholds: Sequence[Threshold], examples: Examples, rows: np.ndarray) -> np.ndarray:

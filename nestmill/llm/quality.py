@@ -7,6 +7,7 @@ so judging a corpus shuffles nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ RATIOS = [
     "capitals_word_share",
     "letterless_word_share",
     "short_word_share",
-    "distinct_word_share",
     "doubled_word_share",
     "repeat_word_share",
     "dup_line_share",
@@ -46,10 +46,23 @@ RATIOS = [
 _STATISTICS = ", ".join([f"{n} bigint" for n in COUNTS] + [f"{n} double" for n in RATIOS])
 
 
+@dataclass(frozen=True)
+class BaseRules:
+    """The fixed rules. Null and empty texts have too few words."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+    def reject(self, statistics: Column) -> Column:
+        """Whether a text is too short or has too many repeat words."""
+        n_words, n_repeats = statistics["n_words"], statistics["n_repeat_words"]
+        return (n_words < self.min_words) | (100 * n_repeats > self.max_repeat_percent * n_words)
+
+
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, base: BaseRules = BaseRules(), *, max_examples: int = 20_000
 ) -> list[Rule]:
-    """Rules that describe the documents whose label has ``quality`` 0.
+    """Rules that describe the documents that pass the base but are labelled with ``quality`` 0.
 
     They are learned from at most ``max_examples`` labelled ids, drawn by hash, which bounds what
     is broadcast and collected. Labels with a null in them are ignored, and an id that has several
@@ -67,6 +80,7 @@ def learn_quality_rules(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "is_poor", text_statistics().alias("statistics"))
+        .where(~base.reject(F.col("statistics")))
         .groupBy("doc_id", "is_poor")
         .agg(F.max("statistics").alias("statistics"))
         .select("doc_id", "is_poor", "statistics.*")
@@ -78,26 +92,25 @@ def learn_quality_rules(
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule], *, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, rules: Sequence[Rule], base: BaseRules = BaseRules()
 ) -> DataFrame:
     """Add the ``COUNTS``, ``base_failed``, the first learned ``rule`` that holds, and ``kept``.
 
-    A text fails the base if it has fewer than ``min_words`` words, as null and empty ones do, or
-    if over ``max_repeat_percent`` of them are repeat words. It is kept if it passes the base and
-    no rule holds. Every row is judged on its own.
+    A text is kept if it passes the base, which null and empty ones do not, and no rule holds.
+    Every row is judged on its own, repeated or not.
     """
     name = unused_name(docs, "statistics")
     counts = {count: named(name)[count] for count in COUNTS}
-    verdicts = _verdicts(named(name), rules, min_words, max_repeat_percent)
+    verdicts = _verdicts(named(name), rules, base)
     return docs.withColumn(name, text_statistics()).withColumns(counts | verdicts).drop(name)
 
 
 def keep_good_quality(
-    docs: DataFrame, rules: Sequence[Rule], *, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, rules: Sequence[Rule], base: BaseRules = BaseRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
     name = unused_name(docs, "statistics")
-    kept = _verdicts(named(name), rules, min_words, max_repeat_percent)["kept"]
+    kept = _verdicts(named(name), rules, base)["kept"]
     return docs.withColumn(name, text_statistics()).where(kept).drop(name)
 
 
@@ -110,12 +123,8 @@ def text_statistics(column: str = "text") -> Column:
     return text_function(_statistics, _STATISTICS)(text_of(column))
 
 
-def _verdicts(
-    statistics: Column, rules: Sequence[Rule], min_words: int, max_repeat_percent: int
-) -> dict[str, Column]:
-    n_words, n_repeat_words = statistics["n_words"], statistics["n_repeat_words"]
-    base_failed = (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
-    rule = first_match(rules, statistics)
+def _verdicts(statistics: Column, rules: Sequence[Rule], base: BaseRules) -> dict[str, Column]:
+    base_failed, rule = base.reject(statistics), first_match(rules, statistics)
     return {"base_failed": base_failed, "rule": rule, "kept": ~base_failed & rule.isNull()}
 
 
@@ -144,7 +153,6 @@ def _statistics(texts: pa.Array) -> pa.Array:
         "capitals_word_share": words_that(pc.utf8_is_upper(words.distinct)),
         "letterless_word_share": n_words - with_letter,
         "short_word_share": words.per_row(lengths <= 3),
-        "distinct_word_share": _distinct_per_row(words),
         "doubled_word_share": sum_by_row(words.rows[1:], is_doubled, len(texts)),
         "repeat_word_share": counts["n_repeat_words"],
     }
