@@ -122,6 +122,8 @@ class _Vectors:
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     """The k best of a shard for each query of a block, as far as they reach the query's bound."""
+    if not len(shard):
+        return pa.table([pa.array([], pa.int64())] * 3, ["query_id", "vec_id", "score"])
     shard = shard.sort_by([("length", "descending"), ("vec_id", "ascending")])
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
     largest = pc.max(block["length"]).as_py() * shard["length"][0].as_py() * (1 + _TOLERANCE)
