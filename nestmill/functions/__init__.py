@@ -1,7 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
 from nestmill.functions.casts import common_type, convert, data_type
-from nestmill.functions.json_values import json_kind, json_text, parse_object
+from nestmill.functions.json_values import is_json_object, json_kind, json_text, parse_object
 from nestmill.functions.text import chop, read_bigint, read_double
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "common_type",
     "convert",
     "data_type",
+    "is_json_object",
     "json_kind",
     "json_text",
     "parse_object",

@@ -11,11 +11,11 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    FractionalType,
     IntegralType,
     LongType,
     MapType,
     NullType,
-    NumericType,
     StringType,
     StructField,
     StructType,
@@ -23,8 +23,8 @@ from pyspark.sql.types import (
 )
 
 from nestmill.columns import Field
-from nestmill.functions.json_values import bind, json_kind, json_text
-from nestmill.functions.text import read_bigint, read_double
+from nestmill.functions.json_values import bind, json_text, raw_json
+from nestmill.functions.text import double_text, read_bigint, read_double
 
 CONTAINER_TYPES = (ArrayType, MapType, StructType)
 
@@ -34,22 +34,28 @@ def data_type(name: str | DataType) -> DataType:
     return name if isinstance(name, DataType) else DataType.fromDDL(name)
 
 
-def common_type(types: Iterable[DataType]) -> DataType:
-    """The type for a column that several types meet in: double for numbers, else text."""
+def common_type(types: Iterable[DataType], *, small_integers: bool = False) -> DataType:
+    """The type that holds the values of several types exactly; text if no other does.
+
+    A double rounds large bigints, so it takes them only if they are known as ``small_integers``.
+    """
     distinct = {each for each in types if not isinstance(each, NullType)}
     if len(distinct) <= 1:
         return distinct.pop() if distinct else NullType()
     if all(isinstance(each, IntegralType) for each in distinct):
         return LongType()
-    return DoubleType() if all(isinstance(each, NumericType) for each in distinct) else StringType()
+    if LongType() in distinct and not small_integers:
+        return StringType()
+    fit = all(isinstance(each, (IntegralType, FloatType, DoubleType)) for each in distinct)
+    return DoubleType() if fit else StringType()
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:
     """Convert a value of type ``source``, giving null where it has no ``target`` reading.
 
     Text and ``variant`` values are read strictly: ``"12.0"`` and ``12.5`` are no integers, and
-    nothing is rounded. Containers convert part by part, struct fields by position. Other types
-    convert as they do in Spark's ``try_cast``.
+    nothing is rounded. Nor is a double or decimal with a fraction. Containers convert part by
+    part, struct fields by position. Other types convert as they do in Spark's ``try_cast``.
     """
     if source == target:
         return value
@@ -69,6 +75,10 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
             value = read_bigint(value)
         case StringType(), DoubleType() | FloatType():
             value = read_double(value)
+        case FractionalType(), IntegralType():
+            value = F.when(value % 1 == 0, value)
+        case DoubleType(), StringType():
+            return double_text(value)
     return value.try_cast(target)
 
 
@@ -130,8 +140,9 @@ def with_parts(container: DataType, part: Callable[[DataType], DataType]) -> Dat
 def _from_variant(value: Column, target: DataType) -> Column:
     if isinstance(target, CONTAINER_TYPES):
         opened = with_parts(target, lambda _: VariantType())
-        return bind(value.try_cast(opened), lambda parts: convert(parts, opened, target))
+        container = F.when(raw_json(value).isNull(), value)
+        return bind(container.try_cast(opened), lambda parts: convert(parts, opened, target))
     if isinstance(target, IntegralType):
         integer = convert(value.try_cast("string"), StringType(), target)
-        return F.when(json_kind(value) != "double", integer)
+        return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), integer)
     return convert(json_text(value), StringType(), target)

@@ -1,4 +1,9 @@
-"""Strict parsing of JSON objects, and questions about JSON values held as ``variant``."""
+"""Strict parsing of JSON objects, and questions about JSON values held as ``variant``.
+
+A variant cannot hold every JSON value. It rounds numbers beyond decimals and doubles, and Spark
+walks it by recursion, which a very deep one would overflow. Such a part is kept as written, inside
+the object ``{"$raw": "..."}``. ``json_kind`` and ``json_text`` see through that object.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +14,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from nestmill.functions.text import read_bigint
+from nestmill.functions.text import double_text
+
+RAW_KEY = "$raw"
+MAX_VARIANT_DEPTH = 64
 
 # Random, so that no text can imitate the end of the envelope that it is parsed in.
 _END = secrets.token_hex(6)
+_ENVELOPE_DEPTH = 2
+_UNLIMITED = 2**31 - 1 - _ENVELOPE_DEPTH
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": str(_UNLIMITED),
+    "maxStringLen": str(_UNLIMITED),
 }
 
-# The kind of a JSON value by the first letters of the type that Spark reports for it.
-_KINDS = "ARR:array,BOO:boolean,BIG:long,DEC:double,DOU:double,OBJ:object,STR:string"
+# The one size limit of Spark's parser that has no option.
+_MAX_KEY_LENGTH = 50_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?![-+.\deE])"
+_BEFORE_A_VALUE = r"[:,\[]\s*+"
+
+# Numbers that a variant would round, and those that the way through a double would respell.
+_HUGE = r"-?+(?:[\d.]{39}|[\d.]{19,}+[eE]|[\d.]++[eE][+-]?+0*+(?:29\d|[3-9]\d\d|\d{4}))"
+_FRAGILE = r"(?=[-\d])(?:-0\.0|-?+(?:[\d.]++[eE]|\d{8,}+\.|0\.000|(?=\d++\.)[\d.]{17}|\d{39}))"
+
+# Inside a raw part, two of Unicode's noncharacters stand for quote and backslash.
+_ESCAPED, _STAND_INS = '"\\', "﷐﷑"
+
+# The kind of a JSON value that is no number, by its first character.
+_KINDS = '[:array,{:object,":string,t:boolean,f:boolean'
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,43 +54,114 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one valid JSON object, of whatever size or depth."""
+    shortened = F.regexp_replace(text, rf'"[^"\\\x00-\x1f]{{{_MAX_KEY_LENGTH},}}+"(?=\s*:)', '""')
+    readable = F.when(F.octet_length(text) > _MAX_KEY_LENGTH, shortened).otherwise(text)
+    return _parse(text, readable, StructType(), _UNLIMITED).isNotNull()
+
+
 def parse_object(text: Column, as_type: DataType) -> Column:
     """Parse text that is exactly one valid JSON object; any other text gives null.
 
-    ``as_type`` is a struct, a map or ``variant``. Members of type ``string`` or ``variant`` take
-    any JSON value, while a member that does not fit another type makes the whole object null.
+    ``as_type`` is a struct, a map or ``variant``. A valid object is never given up in silence: the
+    query fails if a member does not fit its type, or if a key has over 50,000 characters.
+    """
+    complaint = F.format_string("Spark cannot read this valid JSON object: %.80s", text)
+    again = F.coalesce(try_parse_object(_fold_deep_parts(text), as_type), F.raise_error(complaint))
+    return F.coalesce(try_parse_object(text, as_type), F.when(is_json_object(text), again))
+
+
+def try_parse_object(text: Column, as_type: DataType) -> Column:
+    """A single reading, which also gives null for a misfit or a very deep member."""
+    if '"variant"' not in as_type.json():
+        return _parse(text, text, as_type, _UNLIMITED)
+    up_to_huge = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_HUGE})[-+.\deE]++)*+)({_NUMBER})'
+    wrapped = F.regexp_replace(text, up_to_huge, rf'$1{{"\{RAW_KEY}":"$2"}}')
+    exact = F.when(text.rlike(_BEFORE_A_VALUE + _HUGE), wrapped).otherwise(text)
+    return _parse(text, exact, as_type, MAX_VARIANT_DEPTH + 1)
+
+
+def has_fragile_number(text: Column) -> Column:
+    """Whether parsing members straight into text might spell a number unlike ``json_text``."""
+    return text.rlike(_BEFORE_A_VALUE + _FRAGILE)
+
+
+def raw_json(value: Column) -> Column:
+    """The text of a variant that is a part kept as written; null for any other."""
+    return F.try_variant_get(value, f"$['{RAW_KEY}']", "string")
+
+
+def json_kind(value: Column) -> Column:
+    """``array``, ``boolean``, ``long``, ``double``, ``object`` or ``string``; null for null.
+
+    A long is a 64-bit integer written without fraction or exponent; other numbers are doubles.
+    """
+
+    def by_first_character(first: Column) -> Column:
+        of_number = F.when(F.schema_of_variant(value) == "BIGINT", "long").otherwise("double")
+        of_other = F.try_element_at(F.str_to_map(F.lit(_KINDS)), first)
+        return F.when(first.between("-", "9"), of_number).otherwise(of_other)
+
+    printed = F.coalesce(raw_json(value), F.to_json(value))
+    return bind(F.substring(printed, 1, 1), by_first_character)
+
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an envelope, whose end is only reached if nothing trails the object.
+def json_text(value: Column) -> Column:
+    """A string's content, or any other value as JSON.
+
+    A number keeps its value. One written with a fraction or exponent comes in plain notation
+    without trailing zeros, where 38 digits allow it, and keeps ``.0`` if it is whole.
     """
+    text = value.try_cast("string")
+    unwrapped = F.regexp_replace(text, rf'\{{"\{RAW_KEY}":"([^"]*+)"\}}', "$1")
+
+    def by_schema(schema: Column) -> Column:
+        is_whole = schema.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+        return (
+            F.when(schema.isin("STRING", "BIGINT"), text)
+            .when(schema == "DOUBLE", double_text(value.try_cast("double")))
+            .when(is_whole, F.concat(text, F.lit(".0")))
+            .when(text.contains(RAW_KEY), F.translate(unwrapped, _STAND_INS, _ESCAPED))
+            .otherwise(text)
+        )
+
+    return bind(F.schema_of_variant(value), by_schema)
+
+
+def _parse(text: Column, prepared: Column, as_type: DataType, max_depth: int) -> Column:
+    """Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed inside an envelope, whose end is only reached if nothing trails the object."""
     envelope_type = (
         StructType()
         .add("values", ArrayType(as_type))
         .add(_END, BooleanType())
         .add("corrupt", StringType())
     )
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+    enveloped = F.concat(F.lit('{"values":['), prepared, F.lit(f'],"{_END}":true}}'))
 
     def only_value(envelope: Column) -> Column:
         whole = envelope[_END] & envelope["corrupt"].isNull()
         return F.when(whole & (F.size(envelope["values"]) == 1), envelope["values"][0])
 
-    parsed = bind(F.from_json(enveloped, envelope_type, _STRICT_JSON), only_value)
+    options = {**_STRICT_JSON, "maxNestingDepth": str(max_depth + _ENVELOPE_DEPTH)}
+    parsed = bind(F.from_json(enveloped, envelope_type, options), only_value)
     return F.when(text.rlike(r"\A\s*+\{"), parsed)
 
 
-def json_kind(value: Column) -> Column:
-    """``array``, ``boolean``, ``long``, ``double``, ``object`` or ``string``; null for null.
-
-    A long is a 64-bit integer written without fraction or exponent; other numbers are doubles.
-    """
-    return F.try_element_at(
-        F.str_to_map(F.lit(_KINDS)), F.substring(F.schema_of_variant(value), 1, 3)
-    )
+def _fold_deep_parts(text: Column) -> Column:
+    """Valid JSON with each container below ``MAX_VARIANT_DEPTH`` made a raw part."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
 
+    def step(done: Column, token: Column) -> Column:
+        before = done["depth"]
+        after = before + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        hidden = F.concat(
+            F.when(before == MAX_VARIANT_DEPTH, f'{{"{RAW_KEY}":"').otherwise(""),
+            F.translate(token, _ESCAPED + "\t\n\r", _STAND_INS),
+            F.when(after == MAX_VARIANT_DEPTH, '"}').otherwise(""),
+        )
+        shown = F.when(F.greatest(before, after) > MAX_VARIANT_DEPTH, hidden).otherwise(token)
+        return F.struct(after.alias("depth"), F.concat(done["text"], shown).alias("text"))
 
-def json_text(value: Column) -> Column:
-    """A string's content, or any other value as JSON. Whole doubles keep their ``.0``."""
-    text = value.try_cast("string")
-    lost_fraction = read_bigint(text).isNotNull() & (json_kind(value) == "double")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]

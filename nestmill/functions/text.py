@@ -27,6 +27,13 @@ def read_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
+def double_text(number: Column) -> Column:
+    """A double with at least one decimal, and with an exponent only if it is tiny or vast."""
+    decimal = number.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(decimal.try_cast("string"), r"(?<=\d)0+\z", "")
+    return F.when(decimal.cast("double") == number, plain).otherwise(number.cast("string"))
+
+
 def chop(text: Column, count: int = 1) -> Column:
     """The text without its first ``count`` code points, such as a currency sign."""
     return F.substr(text, F.lit(count + 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,15 +32,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
-    """Like ``union_all``, but names are case-sensitive and unlike types meet in a wider one."""
+def union_widening(frames: Sequence[DataFrame], small_integers: Container[str] = ()) -> DataFrame:
+    """Like ``union_all``, but names are case-sensitive and unlike types meet in a wider one.
+
+    Bigint and double meet in text, but for the columns named in ``small_integers``.
+    """
     if len(frames) == 1:
         return frames[0]
     seen = defaultdict(list)
     for df in frames:
         for field in df.schema:
             seen[field.name].append(field.dataType)
-    targets = {name: common_type(types) for name, types in seen.items()}
+    targets = {
+        name: common_type(types, small_integers=name in small_integers)
+        for name, types in seen.items()
+    }
     aligned = []
     for view in map(FieldView, frames):
         values = dict.fromkeys(targets, F.lit(None))

@@ -8,10 +8,9 @@ pass. Questions about top-level members stay inside the JVM.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Iterator
 from itertools import islice
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,24 +19,16 @@ from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from nestmill.columns import named, with_positional_names
 from nestmill.functions import data_type, json_kind, parse_object
+from nestmill.json_reading import Double, Long, read_objects, text_array
 from nestmill.session import ship_library_code
 
 _LEAVES_PER_BATCH = 20_000
 
-
-class _Long(str):
-    """A 64-bit integer as it was written."""
-
-
-class _Double(str):
-    """Any other number as it was written."""
-
-
 _KINDS = {
     list: "array",
     bool: "boolean",
-    _Long: "long",
-    _Double: "double",
+    Long: "long",
+    Double: "double",
     dict: "object",
     str: "string",
     type(None): "null",
@@ -73,8 +64,8 @@ def flatten_json(df: DataFrame, column: str) -> DataFrame:
                 rows, paths, depths, kinds, values = zip(*chunk)
                 origins = pa.array(rows, pa.int32())
                 columns = [other.take(origins) for other in others]
-                columns += [_text_array(paths), pa.array(depths, pa.int64())]
-                columns += [_text_array(kinds), _text_array(values)]
+                columns += [text_array(paths), pa.array(depths, pa.int64())]
+                columns += [text_array(kinds), text_array(values)]
                 yield pa.record_batch(columns, names)
 
     ship_library_code()
@@ -92,8 +83,8 @@ def count_json_paths(df: DataFrame, column: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(_nodes(batch.column(0)))
-            steps = _text_array([json.dumps(steps) for steps, _ in counts])
-            kinds = _text_array([_KINDS[python_type] for _, python_type in counts])
+            steps = text_array([json.dumps(steps) for steps, _ in counts])
+            kinds = text_array([_KINDS[python_type] for _, python_type in counts])
             occurrences = pa.array(list(counts.values()), pa.int64())
             yield pa.record_batch([steps, kinds, occurrences], ["steps", "kind", "occurrences"])
 
@@ -107,20 +98,8 @@ def count_json_paths(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _objects(texts: pa.Array) -> Iterator[tuple[int, dict[str, Any]]]:
-    """The position and content of every text that is strictly one JSON object."""
-    decoder = json.JSONDecoder(parse_int=_integer, parse_float=_Double, parse_constant=_refuse)
-    for position, text in enumerate(texts.to_pylist()):
-        try:
-            value = decoder.decode(text or "")
-        except (ValueError, RecursionError):
-            continue
-        if type(value) is dict:
-            yield position, value
-
-
 def _nodes(texts: pa.Array) -> Iterator[tuple[tuple[str | None, ...], type]]:
-    for _, record in _objects(texts):
+    for _, record in read_objects(texts):
         containers = [((), record)]
         for steps, container in containers:
             is_object = type(container) is dict
@@ -132,9 +111,10 @@ def _nodes(texts: pa.Array) -> Iterator[tuple[tuple[str | None, ...], type]]:
 
 
 def _leaves(texts: pa.Array) -> Iterator[tuple[int, str, int, str, str | None]]:
-    for position, record in _objects(texts):
-        containers = [("", 1, record)]
-        for parent, depth, container in containers:
+    for position, record in read_objects(texts):
+        containers = deque([("", 1, record)])
+        while containers:
+            parent, depth, container = containers.popleft()
             is_object = type(container) is dict
             for key, value in container.items() if is_object else enumerate(container):
                 step = key.replace("~", "~0").replace("/", "~1") if is_object else key
@@ -147,20 +127,3 @@ def _leaves(texts: pa.Array) -> Iterator[tuple[int, str, int, str, str | None]]:
                     containers.append((path, depth + 1, value))
                 else:
                     yield position, path, depth, kind, None
-
-
-def _integer(written: str) -> str:
-    fits = len(written) < 19 or (len(written) <= 20 and -(2**63) <= int(written) < 2**63)
-    return _Long(written) if fits else _Double(written)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _text_array(texts: Sequence[str | None]) -> pa.Array:
-    """Texts as an Arrow column. An unpaired surrogate escape becomes ``?``, as it does in Spark."""
-    try:
-        return pa.array(texts, pa.string())
-    except UnicodeEncodeError:
-        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())

@@ -20,11 +20,12 @@ from pyspark.sql.types import (
 )
 
 from nestmill.columns import FieldView, unused_name
-from nestmill.functions import convert, data_type, parse_object
+from nestmill.functions import convert, data_type, is_json_object, json_text, parse_object
 from nestmill.functions.casts import CONTAINER_TYPES, convert_fields, plain_nulls, with_parts
+from nestmill.functions.json_values import RAW_KEY, bind, has_fragile_number, try_parse_object
 
-# More distinct fields than this are data rather than schema, and belong in a map.
-MAX_INFERRED_FIELDS = 10_000
+# A double gives back every decimal of up to this many digits.
+_DOUBLE_DIGITS = 15
 
 
 def unbox(
@@ -71,7 +72,7 @@ def json_to_table(
 def keep_json_objects(df: DataFrame, path: str) -> DataFrame:
     """The rows whose text is a valid JSON object, with the text left as it is."""
     view = FieldView(df)
-    return view.where(parse_object(view.find(path).value, StructType()).isNotNull())
+    return view.where(is_json_object(view.find(path).value))
 
 
 def skipped_json(df: DataFrame, path: str) -> DataFrame:
@@ -84,7 +85,7 @@ def skipped_json(df: DataFrame, path: str) -> DataFrame:
     reason = (
         F.when(text.isNull() | text.rlike(r"\A\s*+\z"), "blank")
         .when(~text.rlike(r"\A\s*+\{"), "no_object")
-        .when(parse_object(text, StructType()).isNull(), "malformed")
+        .when(~is_json_object(text), "malformed")
     )
     return view.adding([reason.alias("reason")]).where(F.isnotnull("reason"))
 
@@ -106,31 +107,33 @@ def infer_json_schema(
     """The merged schema of the JSON objects in all rows, found by one aggregation.
 
     Fields come in name order. A field of conflicting types is ``variant``, to be settled by
-    ``resolve_choice``; one that is always null is ``void``; fractions make a field ``double``.
-    An object that never has members stays ``variant`` too, as no file can hold an empty struct.
+    ``resolve_choice``, and one that is always null is ``void``. A field of short fractions is
+    ``double``; with integers or longer numbers among them, which a double would round, it stays
+    ``variant``. So does an object that never has members, as no file can hold an empty struct.
 
     The fields in ``pinned`` get the given types whatever the data holds, and exist even if no
     record has them, so a job can rely on those and still carry everything else along.
     """
     view = FieldView(df)
     objects = parse_object(view.find(path).value, VariantType())
-    described = view.frame.agg(F.schema_of_variant_agg(objects)).first()[0]
-    inferred = data_type(_as_ddl(described))
-    inferred = inferred if isinstance(inferred, StructType) else StructType()
+    described = data_type(_as_ddl(view.frame.agg(F.schema_of_variant_agg(objects)).first()[0]))
+    is_struct = isinstance(described, StructType)
+    inferred = with_parts(described, _with_raw_parts_open) if is_struct else StructType()
     return inferred if pinned is None else _overlay(inferred, data_type(pinned))
 
 
-def infer_text_schema(df: DataFrame, path: str) -> StructType:
+def infer_text_schema(df: DataFrame, path: str, max_keys: int | None = None) -> StructType:
     """A field for every top-level key of the JSON objects in all rows, in name order.
 
-    It is text, or ``void`` if the key never has a value.
+    It is text, or ``void`` if the key never has a value. More than ``max_keys``, if given, are an
+    error: a guard against objects whose keys are data and belong in a map.
     """
     view = FieldView(df)
-    members = parse_object(view.find(path).value, MapType(StringType(), StringType()))
+    members = _parse_leniently(view.find(path).value, MapType(StringType(), StringType()))
     keys = view.frame.select(F.explode(members)).groupBy("key").agg(F.count("value"))
-    found = sorted(keys.take(MAX_INFERRED_FIELDS + 1))
-    if len(found) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"{path!r} has over {MAX_INFERRED_FIELDS} keys; unbox it as a map")
+    found = sorted(keys.collect() if max_keys is None else keys.take(max_keys + 1))
+    if max_keys is not None and len(found) > max_keys:
+        raise ValueError(f"{path!r} has over {max_keys} keys; unbox it as a map")
     return StructType(
         [StructField(key, StringType() if values else NullType()) for key, values in found]
     )
@@ -147,7 +150,7 @@ def _opened(
         # Every value fits the type that was inferred from it, so only pinned fields need leeway.
         inferred, declared = infer_json_schema(df, path), data_type(pinned or StructType())
         target = _overlay(inferred, declared)
-        parse = partial(parse_object, as_type=_overlay(inferred, declared, _taking_any_value))
+        parse = partial(parse_object, as_type=_overlay(inferred, declared, _any_value))
     view = FieldView(with_parsed(df, path, parse))
     parsed = view.top[-1]
     settled = plain_nulls(parsed.value, parsed.type).alias(parsed.name)
@@ -157,17 +160,22 @@ def _opened(
 def _parse_leniently(text: Column, target: DataType) -> Column:
     """Parse into the shape of ``target`` with text for its scalars, which any value fits.
 
-    That fails only where a nested container is expected and something else is found. Those few
-    records take the slower way through ``variant``, which nulls just the misfit.
+    That fails where a nested container is expected and something else is found, and it would round
+    some numbers. Those few records take the slower way through ``variant``, which nulls just the
+    misfit and keeps every number's value.
     """
     if not isinstance(target, (StructType, MapType)):
         raise TypeError(f"cannot unbox an object into {target.simpleString()}")
     shape = _with_text_scalars(target)
-    parts = [shape.valueType] if isinstance(shape, MapType) else [f.dataType for f in shape]
-    if not any(isinstance(part, CONTAINER_TYPES) for part in parts):
-        return parse_object(text, shape)
-    salvaged = convert(parse_object(text, VariantType()), VariantType(), shape)
-    return F.coalesce(parse_object(text, shape), salvaged)
+    if isinstance(shape, StructType) and all(f.dataType == StringType() for f in shape):
+        # One expression for all members, so that the plan stays small however many there are.
+        members = parse_object(text, MapType(StringType(), VariantType()))
+        as_text = F.transform_values(members, lambda _, value: json_text(value))
+        careful = F.from_json(F.to_json(as_text), shape)
+    else:
+        loose = with_parts(shape, _any_value)
+        careful = bind(parse_object(text, loose), lambda parsed: convert(parsed, loose, shape))
+    return F.coalesce(F.when(~has_fragile_number(text), try_parse_object(text, shape)), careful)
 
 
 def _with_text_scalars(target: DataType) -> DataType:
@@ -176,15 +184,35 @@ def _with_text_scalars(target: DataType) -> DataType:
     return target if isinstance(target, VariantType) else StringType()
 
 
-def _taking_any_value(target: DataType) -> DataType:
-    return VariantType() if isinstance(target, (*CONTAINER_TYPES, VariantType)) else StringType()
+def _any_value(_: DataType) -> DataType:
+    return VariantType()
 
 
 def _as_ddl(variant_schema: str) -> str:
-    """Respell the description of a variant as DDL, leaving backquoted names alone."""
-    spellings = {"empty": "VARIANT", "object": "STRUCT<", "decimal": "DOUBLE"}
-    tokens = r"`[^`]*`|(?P<empty>OBJECT<>)|(?P<object>OBJECT<)|(?P<decimal>DECIMAL\(\d+,\d+\))"
-    return re.sub(tokens, lambda token: spellings.get(token.lastgroup, token[0]), variant_schema)
+    """Respell the description of a variant as DDL, leaving backquoted names alone.
+
+    Spark merges integers and fractions into a decimal of twenty digits or more. It merges any
+    numbers into DOUBLE once one has an exponent, so that type does not say what it holds.
+    """
+
+    def respelled(token: re.Match) -> str:
+        if token["digits"]:
+            return "DOUBLE" if int(token["digits"]) <= _DOUBLE_DIGITS else "VARIANT"
+        return {"open": "VARIANT", "object": "STRUCT<"}.get(token.lastgroup, token[0])
+
+    tokens = (
+        r"`[^`]*`|(?P<open>OBJECT<>|\bDOUBLE(?=[,>]))"
+        r"|(?P<object>OBJECT<)|DECIMAL\((?P<digits>\d+),\d+\)"
+    )
+    return re.sub(tokens, respelled, variant_schema)
+
+
+def _with_raw_parts_open(inferred: DataType) -> DataType:
+    """What a variant keeps as written, a huge number or a very deep part, is no struct."""
+    if isinstance(inferred, StructType) and RAW_KEY in inferred.names:
+        return VariantType()
+    is_container = isinstance(inferred, CONTAINER_TYPES)
+    return with_parts(inferred, _with_raw_parts_open) if is_container else inferred
 
 
 def _overlay(

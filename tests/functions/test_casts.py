@@ -18,7 +18,8 @@ def test_type_names_may_be_in_any_case(spark):
         ([], "void"),
         (["void", "boolean"], "boolean"),
         (["int", "bigint"], "bigint"),
-        (["bigint", "double"], "double"),
+        (["int", "double"], "double"),
+        (["bigint", "double"], "string"),
         (["bigint", "boolean"], "string"),
     ],
 )

@@ -10,7 +10,6 @@ from nestmill.operators import (
     json_to_table,
     keep_json_objects,
     unbox,
-    unboxing,
     unnest,
 )
 from tests.support import JSON_RECORDS, rows, texts
@@ -59,7 +58,7 @@ def test_inference_sees_every_row_and_keeps_conflicts_open(spark):
         ("DECIMAL(1,0) `OBJECT<", "boolean"),
         ("id", "variant"),
         ("none", "void"),
-        ("price", "double"),
+        ("price", "variant"),
         ("tags", "array<struct<k:bigint>>"),
     ]
     assert "text.none" not in drop_null_fields(unnest(unbox(df, "text")), scan=False).columns
@@ -73,12 +72,11 @@ def test_pinned_fields_win_and_always_exist(spark):
     )
 
 
-def test_too_many_keys_are_an_error_and_never_a_silent_cut(spark, monkeypatch):
+def test_too_many_keys_are_an_error_and_never_a_silent_cut(spark):
     df = texts(spark, ['{"b": 1, "a": null}', '{"B": {}}'])
     assert infer_text_schema(df, "text").names == ["B", "a", "b"]
-    monkeypatch.setattr(unboxing, "MAX_INFERRED_FIELDS", 2)
     with pytest.raises(ValueError, match="as a map"):
-        infer_text_schema(df, "text")
+        infer_text_schema(df, "text", max_keys=2)
 
 
 @given(JSON_RECORDS)
