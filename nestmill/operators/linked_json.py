@@ -1,171 +1,145 @@
-"""Turning JSON records of unknown and inconsistent shape into flat linked tables."""
+"""Turning JSON records of unknown and inconsistent shape into flat linked tables.
+
+One pass over Arrow batches walks the records, to any depth, and writes every table's rows as maps
+from column name to *cell*: a letter for the kind of value, then its text. An aggregate over that
+copy finds the columns and their types, and each table is a projection of it.
+"""
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Iterator
+from itertools import count
+from typing import Any
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from nestmill.columns import Field, FieldView, named
-from nestmill.functions import common_type, convert, json_kind, parse_object
-from nestmill.functions.casts import convert_field
-from nestmill.operators.collection import Tables, union_widening
-from nestmill.operators.json_paths import count_json_paths
-from nestmill.operators.linked_tables import child_name, relationalize
-from nestmill.operators.unboxing import MAX_INFERRED_FIELDS, with_parsed
-
-_SCALAR_TYPES = {
-    "boolean": BooleanType(),
-    "long": LongType(),
-    "double": DoubleType(),
-    "string": StringType(),
+
+from nestmill.columns import named
+from nestmill.json_reading import Double, Long, read_objects, text_array
+from nestmill.operators.collection import Tables
+from nestmill.operators.linked_tables import child_name
+from nestmill.session import ship_library_code
+from nestmill.storage import stage
+
+# Kinds of cell. Doubles hold the short integers and fractions exactly, but no other numbers.
+_LINK, _BOOLEAN, _SHORT_INTEGER, _LONG_INTEGER, _FRACTION, _TEXT = "abilft"
+
+# A column gets the first of these types that holds all its kinds, or else is text.
+_TYPES = {
+    "void": set(),
+    "boolean": {_BOOLEAN},
+    "bigint": {_LINK, _SHORT_INTEGER, _LONG_INTEGER},
+    "double": {_SHORT_INTEGER, _FRACTION},
 }
 
+# A link is a band, a partition and a number within the partition, from the highest bits down.
+_BAND_SHIFT, _PARTITION_SHIFT = 56, 33
+
+_ROWS = "table string, id bigint, index bigint, cells map<string, string>"
+
+# Tables go by the name of their elements, which always ends in ".val", so this one is free.
+_ROOT = ""
+
 
 def relationalize_json(
     df: DataFrame, column: str, root_name: str = "root", staging_folder: str | None = None
 ) -> Tables:
     """The linked tables of ``relationalize`` for the valid JSON objects in a text column.
 
-    One pass learns the shape of all records and a second parses them. A member at name ``P`` may
-    differ between records: scalars fill column ``P``, objects fill ``P.KEY``, and arrays leave
-    their link in ``P``. Names are case-sensitive, and paths that spell the same name share a
-    column. A column of several kinds is double if all are numbers, and text otherwise.
+    A member at name ``P`` may differ between records: scalars fill column ``P``, objects fill
+    ``P.KEY``, and arrays leave their link in ``P``, a number that no scalar there equals. Names are
+    case-sensitive, and paths that spell the same name share a column. A column is bigint or double
+    where that keeps every value exact, and text otherwise; a child's ``id`` is text if its link is.
     """
-    shape = _learn_shape(df, column)
-    parse = partial(parse_object, as_type=shape.object_type)
-    view = FieldView(with_parsed(df.select(named(column)), column, parse))
-    record = view.top[-1]
-    slots = _Slots()
-    values = slots.of_members(record, shape, prefix="")
-    typed = view.frame.where(record.value.isNotNull()).select(*values.values()).toDF(*values)
-    parts = defaultdict(list)
-    for name, table in relationalize(typed, "", staging_folder).items():
-        real_name = child_name(root_name, slots.real_name(name[1:])) if name else root_name
-        parts[real_name].append(slots.with_real_names(table))
-    return Tables({name: union_widening(tables) for name, tables in parts.items()})
-
-
-@dataclass
-class _Shape:
-    """Everything seen at one path: the kinds of value, object members and array elements."""
-
-    kinds: set[str] = field(default_factory=set)
-    below: dict[str | None, _Shape] = field(default_factory=lambda: defaultdict(_Shape))
-
-    @property
-    def members(self) -> dict[str, _Shape]:
-        return {key: self.below[key] for key in sorted(self.below.keys() - {None})}
-
-    @property
-    def element(self) -> _Shape:
-        return self.below[None]
-
-    @property
-    def scalar_kinds(self) -> set[str]:
-        return self.kinds & _SCALAR_TYPES.keys()
-
-    @property
-    def is_mixed(self) -> bool:
-        return bool(self.scalar_kinds) + ("object" in self.kinds) + ("array" in self.kinds) > 1
-
-    @property
-    def scalar_type(self) -> DataType:
-        return common_type(_SCALAR_TYPES[kind] for kind in self.scalar_kinds)
-
-    @property
-    def object_type(self) -> StructType:
-        return StructType([StructField(key, each.type) for key, each in self.members.items()])
-
-    @property
-    def type(self) -> DataType:
-        """What to parse the values as. Spark casts no variant to void, so text stands in for it."""
-        if self.is_mixed:
-            return VariantType()
-        if "object" in self.kinds:
-            return self.object_type
-        if "array" in self.kinds:
-            return ArrayType(self.element.type)
-        return self.scalar_type if self.scalar_kinds else StringType()
-
-
-def _learn_shape(df: DataFrame, column: str) -> _Shape:
-    paths = count_json_paths(df, column).take(MAX_INFERRED_FIELDS + 1)
-    if len(paths) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"{column!r} has over {MAX_INFERRED_FIELDS} paths; use flatten_json")
-    root = _Shape()
-    for path in paths:
-        shape = root
-        for step in path.steps:
-            shape = shape.below[step]
-        shape.kinds.add(path.kind)
-    return root
-
-
-class _Slots:
-    """The flat columns of a shape. They go by numbers until the tables are built, because the
-    real names may repeat, differ only in case, or be otherwise unfit for Parquet."""
-
-    def __init__(self) -> None:
-        self._names: list[str] = []
-
-    def of_members(self, struct: Field, shape: _Shape, prefix: str) -> dict[str, str | Column]:
-        slots = {}
-        for member in struct.members():
-            slots |= self._of_value(member, shape.below[member.name], prefix + member.name)
-        return slots
-
-    def real_name(self, flat_name: str) -> str:
-        last_step = flat_name.rpartition(".")[2]
-        return self._names[int(last_step)] if last_step.isdigit() else flat_name
-
-    def with_real_names(self, table: DataFrame) -> DataFrame:
-        sharing = defaultdict(list)
-        for slot in FieldView(table).top:
-            sharing[self.real_name(slot.name)].append(slot)
-        columns = []
-        for slots in sharing.values():
-            target = common_type(slot.type for slot in slots)
-            values = [convert_field(slot, target) for slot in slots]
-            columns.append(F.coalesce(*values) if len(values) > 1 else values[0])
-        return table.select(columns).toDF(*sharing)
-
-    def _of_value(self, parsed: Field, shape: _Shape, name: str) -> dict[str, str | Column]:
-        scalar = struct = array = parsed.source
-        if shape.is_mixed:
-            is_scalar = json_kind(parsed.value).isin(*_SCALAR_TYPES)
-            scalar = F.when(is_scalar, convert(parsed.value, VariantType(), shape.scalar_type))
-            struct = parsed.value.try_cast(shape.object_type)
-            array = parsed.value.try_cast(ArrayType(shape.element.type))
-        slots = {}
-        if shape.scalar_kinds:
-            slots[self._new_slot(name)] = scalar
-        if "array" in shape.kinds:
-            slots[self._new_slot(name)] = self._of_elements(array, shape.element, f"{name}.val")
-        slots |= self.of_members(Field((), shape.object_type, struct), shape, f"{name}.")
-        return slots or {self._new_slot(name): F.lit(None)}
-
-    def _of_elements(self, array: str | Column, shape: _Shape, name: str) -> Column:
-        def flattened(element: Column) -> Column:
-            slots = self._of_value(Field((), shape.type, element), shape, name)
-            return F.struct(*[value.alias(slot) for slot, value in slots.items()])
-
-        return F.transform(array, flattened)
-
-    def _new_slot(self, name: str) -> str:
-        self._names.append(name)
-        return str(len(self._names) - 1)
+    ship_library_code()
+    texts = df.select(named(column).alias("text"))
+    rows = stage(texts.mapInArrow(_table_rows, _ROWS), staging_folder)
+
+    kind, text = F.left("value", F.lit(1)), F.substr("value", F.lit(2))
+    band = F.when(kind != _LINK, F.shiftright(text.try_cast("bigint"), _BAND_SHIFT))
+    seen = rows.select("table", F.explode("cells")).select("table", "key", kind, band).distinct()
+    kinds, bands = defaultdict(set), defaultdict(set)
+    for table, name, cell_kind, scalar_band in seen.collect():
+        kinds[table, name].update(cell_kind or "")
+        bands[name].add(scalar_band)
+
+    columns: dict[str, list[Column]] = defaultdict(list)
+    links: dict[str, tuple[int, str]] = {}
+    for (table, name), found in sorted(kinds.items()):
+        type_name = next((each for each, held in _TYPES.items() if found <= held), "string")
+        cell = F.try_element_at("cells", F.lit(name))
+        value = F.substr(cell, F.lit(2))
+        if _LINK in found:
+            first = min(set(range(-128, 128)) - bands[name], key=abs) << _BAND_SHIFT
+            link = (value.cast("bigint") + first).cast("string")
+            value = F.when(cell.startswith(_LINK), link).otherwise(value)
+            links[name] = max(links.get(name, ()), (first, type_name))
+        columns[table].append((value.cast(type_name) if found else F.lit(None)).alias(name))
+
+    tables = Tables({root_name: rows.where(F.col("table") == _ROOT).select(columns[_ROOT])})
+    for name, (first, type_name) in links.items():
+        link, table = (F.col("id") + first).cast(type_name).alias("id"), f"{name}.val"
+        elements = rows.where(F.col("table") == table).select(link, "index", *columns[table])
+        tables[child_name(root_name, name)] = elements
+    return tables
+
+
+def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
+    for batch in batches:
+        rows = [(_ROOT, None, None, record) for _, record in read_objects(batch.column(0))]
+        names, cells, ends = [], [], [0]
+        # The elements of a row's arrays join the list, and are reached later in the same loop.
+        for *_, members in rows:
+            own, arrays = _flatten(members)
+            link = next(links) if arrays else None
+            for name, items in arrays.items():
+                own[name], table = f"{_LINK}{link}", f"{name}.val"
+                rows.extend((table, link, index, {table: item}) for index, item in enumerate(items))
+            names.extend(own)
+            cells.extend(own.values())
+            ends.append(len(names))
+        if rows:
+            tables, ids, indexes, _ = zip(*rows)
+            yield pa.record_batch(
+                {
+                    "table": text_array(tables),
+                    "id": pa.array(ids, pa.int64()),
+                    "index": pa.array(indexes, pa.int64()),
+                    "cells": pa.MapArray.from_arrays(ends, text_array(names), text_array(cells)),
+                }
+            )
+
+
+def _flatten(members: dict[str, Any]) -> tuple[dict[str, str | None], dict[str, list]]:
+    """The cells and the arrays of one row, by their dotted names."""
+    cells, arrays, objects = {}, {}, [("", members)]
+    while objects:
+        prefix, members = objects.pop()
+        for key, value in members.items():
+            name, kind = prefix + key, type(value)
+            if kind is str:
+                cells[name] = _TEXT + value
+            elif kind is list:
+                arrays[name] = arrays.get(name, []) + value
+            elif kind is dict and value:
+                objects.append((f"{name}.", value))
+            elif kind is dict or value is None:
+                cells.setdefault(name)
+            else:
+                cells[name] = _cell(value)
+    return cells, arrays
+
+
+def _cell(value: bool | Long | Double) -> str:
+    if type(value) is bool:
+        return _BOOLEAN + json.dumps(value)
+    if type(value) is Long:
+        return (_SHORT_INTEGER if len(value) < 16 else _LONG_INTEGER) + value
+    mantissa, _, exponent = value.lower().partition("e")
+    is_short = len(mantissa) < 16 and len(exponent.lstrip("+-")) < 3
+    return (_FRACTION if is_short or repr(float(value)) == value else _TEXT) + value

@@ -44,7 +44,7 @@ def voids_as_text(df: DataFrame) -> DataFrame:
 
 
 def count_values(df: DataFrame) -> DataFrame:
-    """Per field that has any value: its dotted ``path``, ``row_count`` and ``non_null_count``."""
+    """Per field: its dotted ``path``, ``row_count`` and ``non_null_count``."""
     view = FieldView(df)
     leaves = view.leaves()
     totals = view.frame.agg(
@@ -54,7 +54,6 @@ def count_values(df: DataFrame) -> DataFrame:
     paths = F.lit([leaf.dotted for leaf in leaves]).cast("array<string>")
     return (
         totals.select("row_count", F.posexplode("counts").alias("position", "non_null_count"))
-        .where(F.col("non_null_count") > 0)
         .select(paths[F.col("position")].alias("path"), "row_count", "non_null_count")
     )
 

@@ -81,4 +81,5 @@ def linked_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         name: count_values(df if name == "root" else drop_fields(df, ["id", "index"]))
         for name, df in linked.items()
     }
-    return stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
+    filled = stack_tables(counts, "table_name").where(F.col("non_null_count") > 0)
+    return filled.withColumnRenamed("path", "column_name")

@@ -3,7 +3,13 @@ import json
 import pytest
 from hypothesis import given
 
-from nestmill.operators import json_to_table, rebuild_nested, relationalize, relationalize_json
+from nestmill.operators import (
+    join_tables,
+    json_to_table,
+    rebuild_nested,
+    relationalize,
+    relationalize_json,
+)
 from tests.brute_force import linked_column_counts
 from tests.support import JSON_RECORDS, bag, failing_once, rows, texts
 
@@ -69,13 +75,14 @@ def test_json_members_of_mixed_kind_fill_their_own_columns(spark):
     lines = ['{"d": 1}', '{"d": "3:35"}', '{"d": {"min": 2}}', '{"n": 1}', '{"n": 1.5}', "broken"]
     (root,) = relationalize_json(texts(spark, lines), "text").values()
     assert root.dtypes == [("d", "string"), ("d.min", "bigint"), ("n", "double")]
-    assert rows(root) == [
+    assert set(rows(root)) == {
         ("1", None, None),
         ("3:35", None, None),
         (None, 2, None),
         (None, None, 1.0),
         (None, None, 1.5),
-    ]
+    }
+    assert root.count() == 5
 
 
 def test_json_links_lead_back_to_the_right_records(spark):
@@ -104,3 +111,21 @@ def test_inferred_objects_that_are_always_empty_can_be_stored(spark):
     documents = json_to_table(texts(spark, ['{"items": [{"n": 1, "meta": {}}]}']), "text")
     items = relationalize(documents)["root_items"]
     assert rows(items.selectExpr("`items.val.n`", "to_json(`items.val.meta`)")) == [(1, "{}")]
+
+
+def test_two_arrays_that_spell_one_name_are_refused(spark):
+    df = spark.sql("SELECT array(named_struct('b', array(1, 2))) AS a, array(3) AS `a.val.b`")
+    with pytest.raises(ValueError, match="root_a.val.b"):
+        relationalize(df)
+
+
+@pytest.mark.parametrize("scalar", ["0", "1", '"0"', '"x"', "0.5", str(2**56)])
+def test_no_scalar_is_mistaken_for_a_link(spark, scalar):
+    lines = texts(spark, ['{"a": [10, 11]}', '{"a": 0}', f'{{"a": {scalar}}}']).coalesce(1)
+    root, child = relationalize_json(lines, "text").values()
+    assert bag(join_tables(root, child, "a", "id").select("`a.val`")) == bag([(10,), (11,)])
+
+
+def test_json_numbers_that_a_double_would_round_stay_exact(spark):
+    lines = texts(spark, ['{"n": 9007199254740993}', '{"n": 0.5}'])
+    assert rows(relationalize_json(lines, "text")["root"]) == [("9007199254740993",), ("0.5",)]

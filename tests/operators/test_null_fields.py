@@ -6,6 +6,7 @@ def test_one_late_value_keeps_a_column(spark):
     df = spark.range(5000, numPartitions=4).selectExpr(
         "id", "if(id = 4999, '', NULL) AS rare", "CAST(NULL AS string) AS never", "NULL AS void"
     )
+    assert ("never", 5000, 0) in rows(count_values(df))
     kept = drop_null_fields(df)
     assert rows(count_values(kept)) == [("id", 5000, 5000), ("rare", 5000, 1)]
     assert kept.columns == ["id", "rare"]
