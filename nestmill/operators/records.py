@@ -1,7 +1,8 @@
 """Running the caller's own Python code over records or single values.
 
-Rows travel in Arrow batches, so nulls arrive as ``None`` and 64-bit integers stay exact. Spark
-cannot look into such code: a rule that fits a column expression is much faster as one.
+Rows travel in Arrow batches, so nulls arrive as ``None`` and 64-bit integers stay exact. A field
+of mixed type arrives as the plain value that it holds in that record. Spark cannot look into such
+code: a rule that fits a column expression is much faster as one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from nestmill.columns import FieldView, with_positional_names
 from nestmill.functions import common_type, data_type
-from nestmill.operators.unboxing import MAX_INFERRED_FIELDS
+from nestmill.operators.variant_values import from_variants, to_variants
 from nestmill.session import ship_library_code
 
 Record = dict[str, Any]
@@ -27,11 +28,11 @@ Record = dict[str, Any]
 
 def filter_records(df: DataFrame, keep: Callable[[Record], bool]) -> DataFrame:
     """Keep the records, given to ``keep`` as dicts, for which it returns a true value."""
-    names = df.columns
+    given = df.schema
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mask = [bool(keep(record)) for record in _records(batch, names)]
+            mask = [bool(keep(record)) for record in _records(batch, given)]
             yield batch.filter(pa.array(mask, pa.bool_()))
 
     ship_library_code()
@@ -54,15 +55,16 @@ def map_records(
     """
     declared = [*df.schema, *(data_type(adds) if adds else [])]
     schema = StructType(list({field.name: field for field in declared}.values())).toNullable()
-    names, arrow_schema = df.columns, to_arrow_schema(schema)
+    given, arrow_schema = df.schema, to_arrow_schema(schema)
 
     def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = to_variants(schema)
         for batch in batches:
-            records = [change(r) for r in _records(batch, names) if keep is None or keep(r)]
+            records = [change(r) for r in _records(batch, given) if keep is None or keep(r)]
             undeclared = set().union(*records).difference(arrow_schema.names)
             if undeclared:
                 raise ValueError(f"declare the added fields {sorted(undeclared)}")
-            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+            yield pa.RecordBatch.from_pylist(list(map(encode, records)), arrow_schema)
 
     ship_library_code()
     return with_positional_names(df).mapInArrow(changed, schema)
@@ -70,25 +72,24 @@ def map_records(
 
 def infer_added_fields(df: DataFrame, change: Callable[[Record], Record]) -> StructType:
     """The fields that ``change`` adds to any record, in name order, from a trial on all of them."""
-    names = df.columns
+    given = df.schema
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [change(record) for record in _records(batch, names)]
-            for name in set().union(*records).difference(names):
+            records = [change(record) for record in _records(batch, given)]
+            for name in set().union(*records).difference(given.names):
                 found = from_arrow_type(pa.infer_type([record.get(name) for record in records]))
                 yield pa.record_batch({"field": [StructField(name, found).json()]})
 
     ship_library_code()
     fields = with_positional_names(df).mapInArrow(added, "field string").distinct()
-    described = fields.take(MAX_INFERRED_FIELDS + 1)
-    if len(described) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"the code adds over {MAX_INFERRED_FIELDS} fields; have it add a map")
     seen = defaultdict(list)
-    for (text,) in described:
+    for (text,) in fields.collect():
         field = StructField.fromJson(json.loads(text))
         seen[field.name].append(field.dataType)
-    return StructType([StructField(name, common_type(seen[name])) for name in sorted(seen)])
+    # Arrow refuses to round a large integer into a double, so none is lost in silence.
+    types = {name: common_type(seen[name], small_integers=True) for name in sorted(seen)}
+    return StructType([StructField(name, each) for name, each in types.items()])
 
 
 def map_values(
@@ -113,8 +114,9 @@ def map_values(
     return view.adding(applied(view.find(path).value).alias(name) for name, path in columns.items())
 
 
-def _records(batch: pa.RecordBatch, names: list[str]) -> list[Record]:
-    return [dict(zip(names, row)) for row in zip(*map(_values, batch.columns))]
+def _records(batch: pa.RecordBatch, schema: StructType) -> list[Record]:
+    names, decode = schema.names, from_variants(schema)
+    return [decode(dict(zip(names, row))) for row in zip(*map(_values, batch.columns))]
 
 
 def _values(column: pa.Array) -> list[Any]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from nestmill.operators import filter_records, infer_added_fields, map_records, map_values
-from tests.support import rows
+from tests.support import rows, texts
 
 LARGE = 2**63 - 1
 SCHEMA = "id bigint, `a.b` string, tags array<string>, s struct<x: double>, at timestamp_ntz"
@@ -65,3 +65,16 @@ def test_fields_added_to_a_single_late_record_are_inferred(spark):
     changed = map_records(df, change, infer_added_fields(df, change))
     assert changed.dtypes == [("id", "bigint"), ("size", "double"), ("tags", "array<string>")]
     assert rows(changed.dropna(subset="size")) == [(0, 1.0, None), (999, 0.5, ["last"])]
+
+
+def test_fields_of_mixed_type_are_plain_values_to_the_code(spark):
+    def change(record):
+        if isinstance(record["v"], list):
+            record["v"].append(None)
+        return {**record, "kind": type(record["v"]).__name__}
+
+    written = ["9007199254740993", '"x"', "12345678901234567890.5", "[1]", "[1]", None]
+    df = texts(spark, written).selectExpr("parse_json(text) AS v")
+    changed = map_records(df, change, "kind string").selectExpr("kind", "to_json(v)")
+    kinds = ["int", "str", "Decimal", "list", "list", "NoneType"]
+    assert rows(changed) == list(zip(kinds, [*written[:3], "[1,null]", "[1,null]", None]))
