@@ -27,7 +27,7 @@ from nestmill.operators.schema_reports import (
     find_drift,
     infer_column_types,
 )
-from nestmill.operators.skew import join_skewed
+from nestmill.operators.skew import join_skewed, repeat_rows
 from nestmill.operators.unboxing import (
     infer_json_schema,
     infer_text_schema,
@@ -80,6 +80,7 @@ __all__ = [
     "relationalize",
     "relationalize_json",
     "rename_field",
+    "repeat_rows",
     "resolve_choice",
     "select_fields",
     "skipped_json",

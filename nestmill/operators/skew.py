@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.columns import Paths, as_list, named, row_hash
+from nestmill.columns import Paths, as_list, named, row_hash, unused_name
 
 # A key gets one lane, that is, one more task, for about this many of its rows.
 ROWS_PER_LANE = 2_000
@@ -67,13 +67,34 @@ def join_in_lanes(
         return skewed.join(other, same_key, how)
 
     every_lane = F.sequence(F.lit(0), F.coalesce(_LANES, F.lit(1)) - 1)
-    dealt = _dealt_to_lanes(_with_lanes(skewed, skewed_keys, hot))
+    dealt = deal_to_lanes(_with_lanes(skewed, skewed_keys, hot), F.col(_LANES), _LANE)
     copied = _with_lanes(other, other_keys, hot).withColumn(_PARTNER_LANE, F.explode(every_lane))
     same_lane = F.col(_LANE) == F.col(_PARTNER_LANE)
     joined = dealt.drop(_LANES).join(copied.drop(_LANES), [*same_key, same_lane], how)
     return joined.drop(_LANE, _PARTNER_LANE)
 
 
+def deal_to_lanes(df: DataFrame, lanes: Column, into: str) -> DataFrame:
+    """Add a lane below ``lanes`` (null: one) to each row. Even identical rows take turns.
+
+    The turns follow a hash of the rows, not the order in which they arrive, so a task that is run
+    again sends the same rows to the same lanes.
+    """
+    turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + F.spark_partition_id()
+    lane = F.coalesce(turn % lanes, F.lit(0)).cast("int")
+    return df.sortWithinPartitions(F.when(lanes > 1, row_hash(df))).withColumn(into, lane)
+
+
+def repeat_rows(df: DataFrame, copies: str, per_task: Column) -> DataFrame:
+    """Each row as often as its column ``copies`` says, made in chunks of ``per_task``."""
+    first, total = unused_name(df, "first"), named(copies)
+    chunks = df.where(total > 0).withColumn(first, F.explode(F.sequence(F.lit(1), total, per_task)))
+    each = F.sequence(named(first), F.least(named(first) + per_task - 1, total))
+    # Adaptive execution would merge these small partitions, not knowing what they grow into.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks).withColumn(first, F.explode(each)).drop(first, copies)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size that Spark works out from the input files is within its threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -103,18 +124,6 @@ def _hot_keys(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
     return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
-def _dealt_to_lanes(df: DataFrame) -> DataFrame:
-    """Give the hot rows of each partition their key's lanes in turn, identical rows included.
-
-    The turns follow a hash of the rows, not the order in which they arrive, so a task that is run
-    again sends the same rows to the same lanes.
-    """
-    lanes = F.col(_LANES)
-    turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + F.spark_partition_id()
-    lane = F.coalesce(turn % lanes, F.lit(0)).cast("int")
-    return df.sortWithinPartitions(F.when(lanes.isNotNull(), row_hash(df))).withColumn(_LANE, lane)
-
-
 def _with_lanes(df: DataFrame, keys: Sequence[Column], hot: DataFrame) -> DataFrame:
     """Add the number of lanes of each row's key; null if the key is not hot."""
     hot_keys = hot.columns[:-1]

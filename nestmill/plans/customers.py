@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.operators import join_skewed, join_tables, json_to_table, select_fields, union_all
+from nestmill.columns import with_positional_names
+from nestmill.operators import join_skewed, join_tables, json_to_table, repeat_rows, union_all
 
 LINES_SCHEMA = "line_id bigint, json string"
 DOCUMENT_SCHEMA = "zip bigint, customers array<struct<address: string, id: bigint>>"
 
+CUSTOMERS_PER_CHUNK = 10_000
+
 
 def documents(lines: DataFrame) -> DataFrame:
     """A row per valid document, with ``zip`` and ``customers``; numbers may come quoted."""
@@ -36,8 +39,17 @@ def address_book(docs: DataFrame) -> DataFrame:
 
 
 def documents_of_orders(docs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each document once per order of its zip. The order's own key column is ``.zip``."""
-    return join_tables(docs, select_fields(orders, "zip"), "zip", "zip", skewed="right")
+    """Each document once per order of its zip. The order's own key column is ``.zip``.
+
+    Orders are counted per zip before the join, so no key is hot in it. The copies are then made
+    in chunks of about equal size, all over the cluster.
+    """
+    counted = join_tables(docs, orders.groupBy("zip").count(), "zip", "zip")
+    *names, _ = counted.columns
+    plain = with_positional_names(counted)
+    listed = F.coalesce(F.array_size(plain.columns[names.index("customers")]), F.lit(0))
+    per_task = F.ceil(CUSTOMERS_PER_CHUNK / (listed + 1))
+    return repeat_rows(plain, plain.columns[-1], per_task).toDF(*names)
 
 
 def with_listed_addresses(orders: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nestmill.operators import join_skewed, join_tables, skew
+from nestmill.operators import join_skewed, join_tables, repeat_rows, skew
 from tests.support import NO_BROADCAST, bag, configured, largest_share, plan_of
 
 ROWS = 90_000
@@ -30,6 +30,28 @@ def test_hot_keys_are_spread_and_no_row_is_lost(spark, facts, partners, how):
         assert largest_share(salted) < largest_share(plain) / 2
 
 
+def test_a_hot_key_from_one_partition_reaches_many_tasks(spark, partners):
+    clustered = spark.range(30_000, numPartitions=1).select(F.least("id", F.lit(7)).alias("key"))
+    with configured(spark, NO_BROADCAST):
+        assert largest_share(join_skewed(clustered, partners, "key")) < 0.3
+
+
+def test_a_task_that_is_run_again_picks_the_same_lanes(spark):
+    def lanes_of(records):
+        df = spark.createDataFrame(records, "a int, b int, m map<string,int>").coalesce(1)
+        return bag(skew.deal_to_lanes(df, F.lit(5), "lane"))
+
+    records = [(n % 3 or None, n % 4 or None, {"k": n % 2}) for n in range(200)]
+    assert lanes_of(records) == lanes_of(records[::-1])
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    counted = spark.createDataFrame([("hot", 10_001), ("cold", 1), ("none", 0)], ["key", "n"])
+    repeated = repeat_rows(counted.coalesce(1), "n", F.lit(500))
+    assert bag(repeated) == {("hot",): 10_001, ("cold",): 1}
+    assert largest_share(repeated) < 0.2
+
+
 def test_keys_beyond_the_salted_ones_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 1)
     hot = spark.range(30_000).selectExpr("id % 3 AS key")
