@@ -15,14 +15,11 @@ from nestmill.session import job_session
 from nestmill.sinks import KeyedTable
 from nestmill.sources import read_parquet
 
-# Order ids rise with time, so a delivery touches only a few runs of 2**24 consecutive ids.
-ORDER_BUCKET = "pmod(shiftright(order_id, 24), 1024)"
-
 
 def current_orders(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of current orders."""
     recency = ["landed_at", "timestamp", "zip", "customer_id", "essential_item"]
-    return KeyedTable(spark, path, orders.LANDED_ORDER_SCHEMA, "order_id", recency, ORDER_BUCKET)
+    return KeyedTable(spark, path, orders.LANDED_ORDER_SCHEMA, "order_id", recency)
 
 
 def run(delivery: DataFrame, target: str) -> DataFrame:

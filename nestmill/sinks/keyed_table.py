@@ -6,27 +6,25 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nestmill.columns import named
 from nestmill.functions import data_type
 from nestmill.operators import latest_rows
 from nestmill.storage import CommitLog, fresh_name, list_names
 
-# Each task writes a file per bucket. Beyond this many, a second shuffle is the lesser cost.
-_FILES_PER_TASK = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Parquet folders holding, per ``key``, the row that is greatest in ``order_by``.
+    """Parquet folders that together hold, per ``key``, the row that is greatest in ``order_by``.
 
     That choice ignores order and repetition, so a delivery may be merged twice or out of turn.
 
-    ``bucket`` is a SQL expression that maps the key to a bounded range of integers. A merge
-    rewrites only the buckets that its delivery touches, so the expression should keep together
-    the keys that arrive together. New files go to a new folder and take effect with one entry in
-    the commit log: a stopped merge leaves the earlier table as it was.
+    A merge writes its delivery as a new folder, a *run*, and reading picks each key's row among the
+    runs. The newest runs are compacted into one whenever they come to half the size of the run
+    before them. So a table of n rows has about log n runs, a row is rewritten about log n times,
+    and a small delivery never touches a large run.
+
+    New runs take effect with one entry in the commit log: a stopped merge changes nothing.
     """
 
     spark: SparkSession
@@ -34,53 +32,51 @@ class KeyedTable:
     schema: str
     key: str
     order_by: Sequence[str]
-    bucket: str
 
     def read(self) -> DataFrame:
         """The table as of the last completed merge."""
-        _, folders = self._current()
-        return self._read_folders(folders.values())
+        _, runs = self._current()
+        rows = self._rows_of(runs)
+        return latest_rows(rows, self.key, self.order_by) if len(runs) > 1 else rows
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the rows of new keys and replace the rows that the delivery outdates."""
-        number, folders = self._current()
-        rows = delivery.select(*map(named, data_type(self.schema).names))
-        bucket = F.coalesce(F.expr(self.bucket).cast("bigint"), F.lit(0)).alias("bucket")
-        touched = {f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()}
-        if not touched:
-            return
-        stored = self._read_folders(folders[name] for name in touched & folders.keys())
-        merged = latest_rows(rows.union(stored), self.key, self.order_by).select("*", bucket)
-        if len(touched) > _FILES_PER_TASK:
-            merged = merged.hint("rebalance", "bucket")
-
-        version = f"data/{fresh_name('merge')}"
-        merged.write.parquet(f"{self.path}/{version}", partitionBy="bucket")
-        if touched != set(list_names(self.spark, f"{self.path}/{version}")):
-            raise RuntimeError("the delivery changed while it was merged; the table is as before")
-        folders.update({name: f"{version}/{name}" for name in touched})
-        self._log().append(number + 1, {"bucket": self.bucket, "folders": folders})
+        number, runs = self._current()
+        newest = self._write_run(delivery.select(*map(named, data_type(self.schema).names)))
+        while runs and 2 * sum(newest.values()) >= next(reversed(runs.values())):
+            newest.update([runs.popitem()])
+        if len(newest) > 1:
+            newest = self._write_run(self._rows_of(newest))
+        if any(newest.values()):
+            self._log().append(number + 1, {"runs": runs | newest})
+
+    def compact(self) -> None:
+        """Rewrite the table as one run, which is read without a shuffle."""
+        number, runs = self._current()
+        if len(runs) > 1:
+            self._log().append(number + 1, {"runs": self._write_run(self._rows_of(runs))})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer reads. They may go while no merge is running."""
-        versions = [f"data/{name}" for name in list_names(self.spark, f"{self.path}/data")]
-        written = {
-            f"{version}/{name}"
-            for version in versions
-            for name in list_names(self.spark, f"{self.path}/{version}")
-        }
-        _, folders = self._current()
-        return [f"{self.path}/{folder}" for folder in sorted(written.difference(folders.values()))]
-
-    def _current(self) -> tuple[int, dict[str, str]]:
+        _, runs = self._current()
+        written = list_names(self.spark, f"{self.path}/data")
+        return [self._folder(run) for run in written if run not in runs]
+
+    def _write_run(self, rows: DataFrame) -> dict[str, int]:
+        run = fresh_name("run")
+        latest_rows(rows, self.key, self.order_by).write.parquet(self._folder(run))
+        return {run: self._rows_of([run]).count()}
+
+    def _current(self) -> tuple[int, dict[str, int]]:
+        """The last entry's number, and the rows of each of its runs, oldest first."""
         number, entry = self._log().latest()
-        if entry and entry["bucket"] != self.bucket:
-            raise ValueError(f"{self.path} is bucketed by {entry['bucket']}, not {self.bucket}")
-        return number, entry.get("folders", {})
+        return number, entry["runs"] if number else {}
 
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/commits")
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _rows_of(self, runs: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, runs))
+
+    def _folder(self, run: str) -> str:
+        return f"{self.path}/data/{run}"

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from nestmill.columns import distinct_names
+from nestmill.columns import FieldView, distinct_names
 from nestmill.functions import common_type
 from nestmill.operators import Tables, count_values, stack_tables, union_widening
 from nestmill.sinks.files import folder_name, write_tables
@@ -23,62 +22,74 @@ DELIVERY_COLUMN = "_delivery"
 _HISTORY_COLUMNS = ["table_name", "column_name", "first_delivery", "type_history", "data_type"]
 
 
-@dataclass(frozen=True)
 class LinkedStore:
     """A collection of Parquet tables that named deliveries are appended to.
 
     A delivery may bring new tables, new columns, and other types for known columns. It is stored
     as it came and never rewritten. Reading lines the deliveries up: absent columns are null, and
-    a column's type widens from void over bigint to double, or to text.
+    a column's type widens from void over bigint to double, or to text if that would round a value.
 
     Every row names its delivery in ``_delivery``. Links hold within a delivery, so parent and
     child join on that column as well as on the link.
+
+    The log has one entry per delivery, which spells out only the schemas that are new.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._log = CommitLog(spark, f"{path}/commits")
 
     def deliveries(self) -> list[str]:
         """The names of the stored deliveries, oldest first."""
-        return [delivery["name"] for delivery in self._current()[1]]
+        return [entry["name"] for entry in self._log.entries()]
 
     def append(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Add all tables of a delivery at once. A name that is stored already is skipped."""
-        number, deliveries = self._current()
-        if any(delivery["name"] == name for delivery in deliveries):
+        entries = self._log.entries()
+        if any(entry["name"] == name for entry in entries):
             return
         if any(DELIVERY_COLUMN in df.columns for df in tables.values()):
             raise ValueError(f"the column name {DELIVERY_COLUMN!r} is reserved")
         label = F.lit(name).alias(DELIVERY_COLUMN)
         labelled = {table: df.select(label, "*") for table, df in tables.items()}
         folder = f"data/{fresh_name('delivery')}"
-        write_tables(labelled, f"{self.path}/{folder}")
-        schemas = {table: df.schema.toNullable().jsonValue() for table, df in labelled.items()}
-        entry = {"name": name, "folder": folder, "schemas": schemas}
-        self._log().append(number + 1, {"deliveries": [*deliveries, entry]})
+        written = write_tables(labelled, f"{self.path}/{folder}")
+
+        known = [schema for entry in entries for schema in entry["new_schemas"]]
+        own = {table: df.schema.json() for table, df in written.items()}
+        numbers = {schema: n for n, schema in enumerate(dict.fromkeys([*known, *own.values()]))}
+        entry = {
+            "name": name,
+            "folder": folder,
+            "tables": {table: numbers[schema] for table, schema in own.items()},
+            "new_schemas": list(numbers)[len(known) :],
+            "large_integers": _columns_with_large_integers(written),
+        }
+        self._log.append(len(entries) + 1, entry)
 
     def read(self) -> Tables:
         """Every table with the rows of all deliveries. Deliveries of one shape share a scan."""
         paths = defaultdict(lambda: defaultdict(list))
-        for delivery in self._current()[1]:
-            for table, schema in delivery["schemas"].items():
-                path = f"{self.path}/{delivery['folder']}/{folder_name(table)}"
-                paths[table][StructType.fromJson(schema)].append(path)
-        return Tables(
-            (table, union_widening([self._scan(*shape) for shape in shapes.items()]))
-            for table, shapes in paths.items()
-        )
+        for _, folder, table, schema in self._stored_tables():
+            paths[table][schema].append(f"{self.path}/{folder}/{folder_name(table)}")
+        tables, large = Tables(), self._large_integers()
+        for table, shapes in paths.items():
+            small = {name for each in shapes for name in each.names if (table, name) not in large}
+            tables[table] = union_widening([self._scan(*shape) for shape in shapes.items()], small)
+        return tables
 
     def column_history(self) -> DataFrame:
         """Per table and column: its ``first_delivery``, and the types it has had up to now."""
         histories: dict[tuple[str, str], tuple[str, list[DataType]]] = {}
-        for delivery in self._current()[1]:
-            for table, schema in delivery["schemas"].items():
-                for field in StructType.fromJson(schema)[1:]:
-                    _, types = histories.setdefault((table, field.name), (delivery["name"], []))
-                    widened = common_type([*types[-1:], field.dataType])
-                    if widened not in types:
-                        types.append(widened)
+        large = self._large_integers()
+        for delivery, _, table, schema in self._stored_tables():
+            for field in schema[1:]:
+                _, types = histories.setdefault((table, field.name), (delivery, []))
+                is_small = (table, field.name) not in large
+                widened = common_type([*types[-1:], field.dataType], small_integers=is_small)
+                if widened not in types:
+                    types.append(widened)
         rows = [
             (*column, first, " > ".join(t.simpleString() for t in types), types[-1].simpleString())
             for column, (first, types) in histories.items()
@@ -92,17 +103,33 @@ class LinkedStore:
         counts = {name: count_values(df) for name, df in self.read().items()}
         if not counts:
             raise ValueError(f"nothing is stored in {self.path}")
-        filled = stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
+        counted = stack_tables(counts, "table_name").withColumnRenamed("path", "column_name")
+        filled = counted.where(F.col("non_null_count") > 0)
         return self.column_history().join(filled, ["table_name", "column_name"])
 
+    def _stored_tables(self) -> Iterator[tuple[str, str, str, StructType]]:
+        """Delivery, folder, table and schema of everything stored, oldest first."""
+        schemas = []
+        for entry in self._log.entries():
+            schemas += [StructType.fromJson(json.loads(text)) for text in entry["new_schemas"]]
+            for table, number in entry["tables"].items():
+                yield entry["name"], entry["folder"], table, schemas[number]
+
+    def _large_integers(self) -> set[tuple[str, str]]:
+        return {tuple(each) for entry in self._log.entries() for each in entry["large_integers"]}
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         names = distinct_names(schema.names)
         stored = StructType([StructField(name, f.dataType) for name, f in zip(names, schema)])
         return self.spark.read.schema(stored).parquet(*paths).toDF(*schema.names)
 
-    def _current(self) -> tuple[int, list[dict[str, Any]]]:
-        number, entry = self._log().latest()
-        return number, entry.get("deliveries", [])
 
-    def _log(self) -> CommitLog:
-        return CommitLog(self.spark, f"{self.path}/commits")
+def _columns_with_large_integers(tables: Tables) -> list[tuple[str, str]]:
+    """Table and name of the columns with an integer that a double would round."""
+    found = {}
+    for table, df in tables.items():
+        view = FieldView(df)
+        integers = [field for field in view.top if field.type == LongType()]
+        names = [F.when(~field.value.between(-(2**53), 2**53), field.name) for field in integers]
+        found[table] = view.frame.select(F.explode(F.array(F.lit(None).cast("string"), *names)))
+    return stack_tables(found, "table").dropna().distinct().collect() if found else []

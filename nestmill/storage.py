@@ -81,12 +81,13 @@ def exists(spark: SparkSession, location: str) -> bool:
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished file or folder its real name, which no other writer may have taken."""
     file_system, path = _locate(spark, location)
+    file_system.mkdirs(path.getParent())
     if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
         raise RuntimeError(f"another writer has committed {location}")
 
 
 class CommitLog:
-    """Numbered JSON files of which the last says what a stored table consists of.
+    """Numbered JSON files that say what a stored table consists of.
 
     A writer puts its data into new folders and then appends an entry. Until that entry exists,
     readers see the earlier table. One writer at a time may use a log.
@@ -95,6 +96,13 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._seen: list[dict[str, Any]] = []
+
+    def entries(self) -> list[dict[str, Any]]:
+        """All entries, oldest first. They never change, so each is read only once."""
+        while not self._lacks(number := len(self._seen) + 1):
+            self._seen.append(self._read(number))
+        return list(self._seen)
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the last entry; 0 and nothing for a new log."""
@@ -103,11 +111,7 @@ class CommitLog:
         while not self._lacks(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, key=self._lacks)
-        if not last:
-            return 0, {}
-        file_system, path = _locate(self._spark, self._entry(last))
-        with closing(file_system.open(path)) as stream:
-            return last, json.loads(bytes(stream.readAllBytes()))
+        return last, self._read(last) if last else {}
 
     def append(self, number: int, content: dict[str, Any]) -> None:
         """Publish an entry in one step; fails if another writer has taken its number."""
@@ -117,6 +121,11 @@ class CommitLog:
             stream.write(json.dumps(content).encode())
         publish(self._spark, draft, self._entry(number))
 
+    def _read(self, number: int) -> dict[str, Any]:
+        file_system, path = _locate(self._spark, self._entry(number))
+        with closing(file_system.open(path)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
     def _lacks(self, number: int) -> bool:
         return not exists(self._spark, self._entry(number))
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from nestmill.columns import Paths, as_list
-from nestmill.operators import Tables, latest_rows
+from nestmill.operators import Tables
 from nestmill.session import default_settings
 from nestmill.sinks import KeyedTable
 from nestmill.sinks.files import FORMAT_OPTIONS, folder_name, read_back
@@ -93,16 +93,8 @@ class Flow:
 
         A batch that is run again after a stop is merged again, which changes nothing.
         """
-
-        def merge_batch(batch: DataFrame, _: int) -> None:
-            # A merge reads its rows twice, so they are cached, after losing all but one per key.
-            newest = latest_rows(batch, table.key, table.order_by).persist()
-            try:
-                table.merge(newest)
-            finally:
-                newest.unpersist()
-
-        _await([self._start(stream.writeStream.outputMode("update").foreachBatch(merge_batch))])
+        updates = stream.writeStream.outputMode("update")
+        _await([self._start(updates.foreachBatch(lambda batch, _: table.merge(batch)))])
         return table.read()
 
     def _below(self, name: str) -> Flow:

@@ -23,7 +23,7 @@ def routed_reports(flow: Flow) -> DataFrame:
     return flow.append(routed, "json", partition_by="frame")
 
 
-def current_stock(flow: Flow, buckets: int = 8) -> DataFrame:
+def current_stock(flow: Flow) -> DataFrame:
     """Keep each warehouse's latest usable report, in whatever order the reports arrive.
 
     The stored table is the only state. It keeps the report's text, which settles ties; the
@@ -35,7 +35,6 @@ def current_stock(flow: Flow, buckets: int = 8) -> DataFrame:
         inventory.REPORT_SCHEMA,
         key="warehouse_loc",
         order_by=inventory.RECENCY,
-        bucket=f"pmod(xxhash64(warehouse_loc), {buckets})",
     )
     reports = inventory.usable_reports(flow.read(inventory.REPORT_SCHEMA))
     return inventory.flat_stock(flow.merge(reports, table))

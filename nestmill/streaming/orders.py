@@ -15,9 +15,6 @@ HOURLY_SCHEMA = (
     "hour_start bigint, order_rows bigint, essential_rows bigint, next_day_air_rows bigint"
 )
 
-# Runs of about 48 days, so that a batch rewrites only the recent counts.
-HOUR_BUCKET = "pmod(shiftright(hour_start, 22), 64)"
-
 
 def essential_orders(flow: Flow) -> DataFrame:
     """Append every essential order, typed and flagged for next-day air."""
@@ -50,7 +47,5 @@ def addressed_orders(flow: Flow, directory: DataFrame) -> DataFrame:
 def hourly_counts(flow: Flow) -> DataFrame:
     """Keep a table of order counts per hour, corrected as late rows come in."""
     # An hour's count only grows, so its greatest row is its newest.
-    table = KeyedTable(
-        flow.spark, flow.output, HOURLY_SCHEMA, "hour_start", ["order_rows"], HOUR_BUCKET
-    )
+    table = KeyedTable(flow.spark, flow.output, HOURLY_SCHEMA, "hour_start", ["order_rows"])
     return flow.merge(orders.hourly_counts(flow.read(orders.FEED_SCHEMA)), table)

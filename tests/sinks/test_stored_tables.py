@@ -1,18 +1,16 @@
-from dataclasses import replace
-
 import pytest
 
 from nestmill.jobs import append_json_deliveries
 from nestmill.sinks import KeyedTable, LinkedStore
 from nestmill.storage import CommitLog
-from tests.support import bag, rows, texts
+from tests.support import bag, data_files, plan_of, rows, texts
 
 SCHEMA = "key bigint, version bigint, note string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, "key", ["version"], "key div 10")
+    return KeyedTable(spark, str(tmp_path), SCHEMA, "key", ["version"])
 
 
 def merge(table, *records):
@@ -26,15 +24,27 @@ def test_merging_ignores_order_and_repetition(table):
     assert bag(table.read()) == bag([*newer, (30, None, "only")])
 
 
-def test_only_touched_buckets_are_rewritten(table):
-    merge(table, *[(key, 1, "old") for key in range(200)])
-    before = set(table.read().inputFiles())
-    merge(table, (5, 2, "new"))
-    assert len(before) == 20
-    (outdated,) = before - set(table.read().inputFiles())
-    (superseded,) = table.superseded_folders()
-    assert f"{superseded}/part-" in outdated
-    assert bag(table.read().select("note")) == {("old",): 199, ("new",): 1}
+def test_a_small_delivery_to_a_large_table_writes_only_its_own_rows(spark, table):
+    table.merge(spark.range(100_000).selectExpr("id AS key", "1L AS version", "'old' AS note"))
+    before = set(data_files(table.path))
+    merge(table, *[(key, 2, "new") for key in range(0, 100_000, 10_000)])
+    written = [str(file) for file in set(data_files(table.path)) - before]
+    assert spark.read.parquet(*written).count() == 10
+    assert table.superseded_folders() == []
+    assert bag(table.read().groupBy("note").count()) == bag([("old", 99_990), ("new", 10)])
+
+
+def test_runs_are_compacted_as_they_pile_up(table):
+    for key in range(11):
+        merge(table, (key, 1, "once"), (-1, key, "often"))
+    expected = bag([*((key, 1, "once") for key in range(11)), (-1, 10, "often")])
+    assert len(table.read().inputFiles()) <= 3
+    assert bag(table.read()) == expected
+    table.compact()
+    assert "Exchange" not in plan_of(table.read())
+    assert bag(table.read()) == expected
+    (current,) = table.read().inputFiles()
+    assert not any(folder in current for folder in table.superseded_folders())
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(table, monkeypatch):
@@ -50,12 +60,6 @@ def test_a_stopped_merge_leaves_the_earlier_table(table, monkeypatch):
     assert rows(table.read()) == [(1, 2, "new")]
 
 
-def test_the_bucket_rule_cannot_change(table):
-    merge(table, (1, 1, "a"))
-    with pytest.raises(ValueError, match="bucketed by"):
-        merge(replace(table, bucket="key div 5"), (1, 2, "b"))
-
-
 def test_two_writers_cannot_take_the_same_entry(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     log.append(1, {"by": "first"})
@@ -95,3 +99,19 @@ def test_linked_tables_follow_the_shape_of_their_deliveries(spark, tmp_path):
     assert history["n"] == ("monday", "bigint > double > string", "string", 3, 3)
     assert history["note"] == ("monday", "void > bigint", "bigint", 3, 1)
     assert history["parts.val.size"] == ("tuesday", "bigint", "bigint", 1, 1)
+
+
+def test_a_log_entry_repeats_neither_deliveries_nor_schemas(spark, tmp_path):
+    for name in "abc":
+        LinkedStore(spark, str(tmp_path)).append(name, {"root": spark.range(1)})
+    first, second, third = (f.stat().st_size for f in sorted(tmp_path.glob("commits/*.json")))
+    assert first > second == third
+    assert LinkedStore(spark, str(tmp_path)).read()["root"].count() == 3
+
+
+def test_large_integers_are_not_widened_to_doubles(spark, tmp_path):
+    store = LinkedStore(spark, str(tmp_path))
+    for name, number in [("ids", "9007199254740993L"), ("fractions", "0.5D")]:
+        store.append(name, {"root": spark.sql(f"SELECT {number} AS n")})
+    assert bag(store.read()["root"].select("n")) == bag([("9007199254740993",), ("0.5",)])
+    assert store.column_history().first().type_history == "bigint > string"
