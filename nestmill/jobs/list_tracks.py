@@ -20,7 +20,7 @@ LISTED_FIELDS = ["track_id", "track_name", "artist_name"]
 
 def run(spark: SparkSession, files: Paths, database: str, table: str = CATALOG_TABLE) -> DataFrame:
     """A row per valid line and per catalog row; ``source`` is ``files`` or ``catalog``."""
-    from_files = read_json(spark, files, pinned=text_schema(LISTED_FIELDS))
+    from_files = read_json(spark, files, pinned=text_schema(LISTED_FIELDS), one_per_line=True)
     from_catalog = resolve_choice(read_table(spark, database, table), [("track_id", "cast:string")])
     sources = {"files": from_files, "catalog": from_catalog}
     return stack_tables({name: df.select(LISTED_FIELDS) for name, df in sources.items()}, "source")

@@ -1,7 +1,8 @@
 """Rebuild chosen organizations' folders in the history that is published by organization name.
 
 A folder belongs to a name, so it gets the rows of all organizations that bear the name of a
-chosen one. The files of all other folders are not touched, and a second run changes no rows.
+chosen one, or none if they have no history left. The files of all other folders are not touched,
+and a second run changes no rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def run(inputs: Legislators, chosen: str, folder: str, columns: Paths = "*") ->
     """
     organizations = with_namesakes(inputs.organizations, chosen)
     fresh = history(inputs._replace(organizations=organizations)).select(columns)
-    replace_partitions(fresh, folder, "org_name")
+    names = organizations.selectExpr("name AS org_name")
+    replace_partitions(fresh, folder, "org_name", including=names)
     return read_back(fresh.sparkSession, folder, "parquet", fresh.schema)
 
 

@@ -1,11 +1,13 @@
 """Queries on persons, memberships and organizations.
 
-The two that load a database connect to the JDBC URL in the session's ``spark.nestmill.jdbc.url``.
-Without one they use a new embedded database, which only a local session can reach.
+Those that load a database replace its six tables. They take the connection from the session's
+``spark.nestmill.jdbc.url``, ``.user``, ``.password`` and ``.schema``. Without a URL they use a new
+embedded database, which only a local session can reach.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from nestmill.session import run_together
 from nestmill.sinks import Database, embedded_database, write_files, write_single_file
 from nestmill.storage import scratch_folder
 
-JDBC_URL_SETTING = "spark.nestmill.jdbc.url"
+JDBC_SETTINGS = "spark.nestmill.jdbc"
 TERM_COLUMNS = ["org_name", "organization_id", "id", "role", "start_date", "end_date"]
 
 
@@ -34,7 +36,7 @@ def published_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as read back after the job has written its folders and loaded the database."""
     output = scratch_folder(spark, "history")
     with in_catalog(spark, data_dir, *Legislators._fields) as database:
-        history, _ = publish_history.run(spark, database, output, _target_database(spark))
+        history, _ = publish_history.run(spark, database, output, target_database(spark))
     return history
 
 
@@ -60,7 +62,7 @@ def single_file_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, ids and text length of the six linked tables, as found in the loaded database."""
-    database = _target_database(spark)
+    database = target_database(spark)
     database.write_tables(legislators.linked_history(load_legislators(spark, data_dir)))
     links = {HISTORY_ROOT: PERSON_ARRAYS[0]}
     links |= {child_name(HISTORY_ROOT, array): "id" for array in PERSON_ARRAYS}
@@ -133,9 +135,15 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return legislators.identity_groups(load(spark, data_dir, "persons"))
 
 
-def _target_database(spark: SparkSession) -> Database:
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    return Database(spark, url) if url else embedded_database(spark, scratch_folder(spark, "db"))
+def target_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name, or a new embedded one."""
+    url, schema, *login = (
+        spark.conf.get(f"{JDBC_SETTINGS}.{name}", None)
+        for name in ("url", "schema", "user", "password")
+    )
+    target = Database(spark, url) if url else embedded_database(spark, scratch_folder(spark, "db"))
+    credentials = {name: value for name, value in zip(("user", "password"), login) if value}
+    return replace(target, options=credentials, schema=schema, replace=True)
 
 
 def _text_lengths(table: DataFrame, text_columns: list[str]) -> DataFrame:

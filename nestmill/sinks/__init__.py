@@ -1,11 +1,14 @@
 """Writing tables to files, to databases and to stored tables that grow over time."""
 
+from nestmill.sinks.catalog import store_table
 from nestmill.sinks.database import Database, embedded_database
 from nestmill.sinks.files import (
     read_back,
     read_tables,
     replace_partitions,
     spigot,
+    with_row_numbers,
+    write_compacted,
     write_files,
     write_single_file,
     write_tables,
@@ -22,6 +25,9 @@ __all__ = [
     "read_tables",
     "replace_partitions",
     "spigot",
+    "store_table",
+    "with_row_numbers",
+    "write_compacted",
     "write_files",
     "write_single_file",
     "write_tables",

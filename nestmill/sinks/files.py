@@ -1,4 +1,4 @@
-"""Writing tables as folders of files. Only ``replace_partitions`` ever replaces any."""
+"""Writing tables as folders of files. Nothing here deletes a file."""
 
 from __future__ import annotations
 
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestmill.columns import Paths, as_list, distinct_names, named, names_clash, quote, unused_name
-from nestmill.operators import Tables
+from nestmill.operators import Tables, join_skewed
 from nestmill.operators.null_fields import voids_as_text
+from nestmill.operators.skew import deal_to_lanes
 from nestmill.session import run_together
 from nestmill.sources import read_json
-from nestmill.sources.files import CSV_QUOTING
-from nestmill.storage import fresh_name, list_names
+from nestmill.sources.files import CSV_QUOTING, multi_line_options
+from nestmill.storage import exists, fresh_name, list_names, publish, scratch_folder, stage
 
 # Spark's text formats cut times to milliseconds, and its CSV writer trims values, by default.
 _EXACT_TIMES = {
@@ -31,7 +32,6 @@ FORMAT_OPTIONS = {
         **_EXACT_TIMES,
         **CSV_QUOTING,
         "header": "true",
-        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -52,6 +52,7 @@ def write_files(
     *,
     partition_by: Paths = (),
     append: bool = False,
+    **options: str | int,
 ) -> DataFrame:
     """Write Parquet, JSON or CSV files in parallel, and return the table as read from them.
 
@@ -61,16 +62,18 @@ def write_files(
     fails the write if no folder can bear it.
 
     With ``append`` the files join those of an existing folder, and all its rows are returned.
+    Further ``options`` go to Spark's writer.
 
     In Parquet and CSV files, a name that differs from an earlier one only in case ends in ``_``.
     """
     mode = "append" if append else "errorifexists"
     if file_format == "json" and not partition_by and (names_clash(df.columns) or not df.columns):
         # Spark's JSON source refuses records without keys or with keys that differ only in case.
-        _json_lines(df).write.mode(mode).text(path)
-        return read_json(df.sparkSession, path, df.schema)
+        _json_lines(df).write.mode(mode).options(**options).text(path)
+        return read_json(df.sparkSession, path, df.schema, one_per_line=True)
     stored = (voids_as_text(df) if file_format == "csv" else df).toDF(*distinct_names(df.columns))
-    _writer(stored, file_format, as_list(partition_by)).save(path, mode=mode)
+    columns = as_list(partition_by)
+    _writer(_balanced(stored, columns), file_format, columns).save(path, mode=mode, **options)
     return read_back(df.sparkSession, path, file_format, stored.schema).toDF(*df.columns)
 
 
@@ -78,8 +81,7 @@ def read_back(spark: SparkSession, path: str, file_format: str, schema: StructTy
     """A written folder with its known schema, so that a folder ``name=007`` is not read as 7."""
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
     if file_format == "csv":
-        # Once empty is not the mark of null, only an unquoted empty field reads as null.
-        reader.option("nullValue", fresh_name("null"))
+        reader.options(**multi_line_options())
     return reader.schema(schema).load(path).select(*map(quote, schema.names))
 
 
@@ -88,19 +90,60 @@ def write_single_file(df: DataFrame, path: str, file_format: str = "parquet") ->
 
     The rows are computed in parallel; only the writing falls to a single task, as it must.
     """
-    return write_files(df.repartition(1), path, file_format)
+    return write_files(df.repartition(1), path, file_format, maxRecordsPerFile=0)
+
 
+def with_row_numbers(written: DataFrame, name: str) -> DataFrame:
+    """Number the rows of one unpartitioned Parquet write by where they lie in its files.
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Paths) -> None:
+    The numbers are unique and the same in every read, so they can serve as links without a copy.
+    """
+    place = written.metadataColumn("_metadata")
+    task, file = (
+        F.regexp_extract(place["file_name"], r"^part-(\d+)-.*c(\d+)\.", group).cast("bigint")
+        for group in (1, 2)
+    )
+    rows_per_file = max(int(written.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")), 0)
+    number = F.shiftleft(task, 40) + file * rows_per_file + place["row_index"]
+    return written.select("*", number.alias(name))
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Paths, *, including: DataFrame | None = None
+) -> None:
     """Create or replace the Parquet folders of the values that occur in ``df``.
 
-    All other folders keep their files, also those of values for which ``df`` has no rows.
+    The values in ``including`` are replaced even if ``df`` has no rows for them, by nothing. All
+    other folders keep their files. Replaced ones are kept below ``_replaced``, which readers skip.
     """
-    columns = as_list(partition_by)
+    spark, columns = df.sparkSession, as_list(partition_by)
     if not columns:
         raise ValueError("name the columns that the folder is partitioned by")
-    writer = _writer(df, "parquet", columns).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(path)
+    emptied = []
+    if including is not None:
+        # Writing the values themselves is the one sure way to learn Spark's names for them.
+        values = including.distinct().withColumn(unused_name(including, "row"), F.lit(0))
+        _writer(values, "json", columns).save(trial := scratch_folder(spark, "folder_names"))
+        emptied = _partition_folders(spark, trial, len(columns))
+    writer = _writer(_balanced(df, columns), "parquet", columns)
+    _swap_in(spark, writer, path, len(columns), emptied)
+
+
+def write_compacted(df: DataFrame, path: str, partition_by: str, rows_per_file: int) -> DataFrame:
+    """Like ``replace_partitions``, with few files per folder, none over ``rows_per_file`` rows.
+
+    A folder whose rows need k files is written by up to k tasks and gets fewer than 2k. Returns
+    the whole folder as read back.
+    """
+    key, files, lane = (unused_name(df, name) for name in ("key", "files", "lane"))
+    keyed = df.withColumn(key, F.struct(named(partition_by)))
+    needed = stage(keyed.groupBy(key).agg(F.ceil(F.count("*") / rows_per_file).alias(files)))
+    dealt = deal_to_lanes(join_skewed(keyed, needed, key).drop(key), F.col(files), lane)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = dealt.repartition(tasks, named(partition_by), lane).drop(files, lane)
+    writer = _writer(rows, "parquet", [partition_by]).option("maxRecordsPerFile", rows_per_file)
+    _swap_in(df.sparkSession, writer, path, depth=1, emptied=[])
+    return read_back(df.sparkSession, path, "parquet", df.schema)
 
 
 def write_tables(
@@ -133,12 +176,9 @@ def folder_name(table_name: str) -> str:
 def spigot(df: DataFrame, path: str, k: int = 1) -> DataFrame:
     """Write any ``k`` whole records as JSON to a side folder, and return the table unchanged.
 
-    Meant for a handful of records: partitions are read one after another until there are enough,
-    where a plain limit in front of a write would start a task on every one of them.
+    Each task stops reading after ``k`` rows, and the sample is written by an executor.
     """
-    records = _json_lines(df).take(k)
-    lines = F.lit([record[0] for record in records]).cast("array<string>")
-    df.sparkSession.range(1, numPartitions=1).select(F.explode(lines)).write.text(path)
+    _json_lines(df.limit(k)).write.text(path)
     return df
 
 
@@ -149,16 +189,41 @@ def _json_lines(df: DataFrame) -> DataFrame:
 def _writer(df: DataFrame, file_format: str, partition_by: list[str]) -> DataFrameWriter:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; use one of {list(FORMAT_OPTIONS)}")
-    writer = df.write
-    if partition_by:
-        checked = df.withColumns({name: _fit_for_a_folder(named(name)) for name in partition_by})
-        lane = unused_name(df, "lane")
-        dealt = checked.withColumn(lane, F.spark_partition_id() % _WRITE_LANES)
-        balanced = dealt.hint("rebalance", *map(named, [*partition_by, lane])).drop(lane)
-        writer = balanced.write.partitionBy(*partition_by)
+    checked = df.withColumns({name: _fit_for_a_folder(named(name)) for name in partition_by})
+    writer = checked.write.partitionBy(*partition_by)
     return writer.format(file_format).options(**FORMAT_OPTIONS[file_format])
 
 
+def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    if not partition_by:
+        return df
+    lane = unused_name(df, "lane")
+    dealt = df.withColumn(lane, F.spark_partition_id() % _WRITE_LANES)
+    return dealt.hint("rebalance", *map(named, [*partition_by, lane])).drop(lane)
+
+
+def _swap_in(
+    spark: SparkSession, writer: DataFrameWriter, path: str, depth: int, emptied: list[str]
+) -> None:
+    """Write aside, and only then put the new folders in the places of the old, one by one."""
+    run = fresh_name("run")
+    draft = f"{path}/_drafts/{run}"
+    writer.save(draft)
+    written = set(_partition_folders(spark, draft, depth))
+    for folder in sorted(written.union(emptied)):
+        if exists(spark, f"{path}/{folder}"):
+            publish(spark, f"{path}/{folder}", f"{path}/_replaced/{run}/{folder}")
+        if folder in written:
+            publish(spark, f"{draft}/{folder}", f"{path}/{folder}")
+
+
+def _partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    folders = list_names(spark, path)
+    for _ in range(1, depth):
+        folders = [f"{f}/{name}" for f in folders for name in list_names(spark, f"{path}/{f}")]
+    return folders
+
+
 def _fit_for_a_folder(value: Column) -> Column:
     text = value.cast("string")
     complaint = F.concat(F.lit("no folder can be named for the value "), text)

@@ -1,10 +1,11 @@
 """Reading tables from files, from tables of raw lines and from the catalog."""
 
-from nestmill.sources.catalog import read_table, register_table, temporary_database
+from nestmill.sources.catalog import ensure_database, read_table, register_table, temporary_database
 from nestmill.sources.files import read_csv, read_json, read_lines, read_parquet, text_schema
 from nestmill.sources.line_tables import parse_csv_lines, skipped_csv_lines, write_line_files
 
 __all__ = [
+    "ensure_database",
     "parse_csv_lines",
     "read_csv",
     "read_json",

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nestmill.columns import FieldView, Paths, as_list
 from nestmill.functions import data_type
 from nestmill.functions.casts import convert_fields
 from nestmill.operators import infer_column_types, json_to_table
+from nestmill.sources.json_records import record_texts
+from nestmill.storage import fresh_name
 
 # Quotes are doubled inside quoted fields, and no other character has a meaning there.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -45,13 +48,25 @@ def read_json(
     schema: str | StructType | None = None,
     *,
     pinned: str | StructType | None = None,
+    one_per_line: bool = False,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Files with one JSON object per line; blank, cut-off and other lines are skipped.
+    """The objects in JSON files: one per line, one over many lines, or an array of them.
 
-    Without a schema, one is inferred from all lines of all files, as by ``infer_json_schema``:
+    Each file's layout is found from its content, at the cost of a staged copy; ``one_per_line``
+    vouches for the first layout and reads the files in place. Blank, cut-off and other lines are
+    skipped. ``file_column`` names a column for the path that a record came from.
+
+    Without a schema, one is inferred from all records of all files, as by ``infer_json_schema``:
     fields of mixed type stay open as ``variant``, save for those in ``pinned``.
     """
-    return json_to_table(read_lines(spark, paths), "value", schema, pinned=pinned)
+    lines = read_lines(spark, paths)
+    if one_per_line or not as_list(paths):
+        records = lines.select(F.col("_metadata.file_path").alias("file"), "value")
+    else:
+        records = record_texts(lines)
+    origin = [F.col("file").alias(file_column)] if file_column else []
+    return json_to_table(records.select(*origin, "value"), "value", schema, pinned=pinned)
 
 
 def read_csv(
@@ -60,14 +75,20 @@ def read_csv(
     schema: str | StructType | None = None,
     *,
     infer_types: bool = False,
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """CSV files that each start with a header. Empty fields are null and nothing is trimmed.
 
     Columns are text, unless ``schema`` declares their types or ``infer_types`` finds them in a
     pass over all records. A value that does not fit its declared type becomes null.
+
+    A record is a line, unless ``multi_line`` is set. Then quoted fields may hold line breaks and a
+    quoted empty field is empty text, so all that ``write_files`` wrote comes back; but each file is
+    read by one task.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    exact = multi_line_options() if multi_line else {}
+    reader = spark.read.options(**{**CSV_OPTIONS, **exact, **options})
     if schema is not None:
         reader = reader.schema(text_schema(data_type(schema).names))
     table = reader.csv(as_list(paths))
@@ -78,6 +99,12 @@ def read_csv(
     return view.frame.select(convert_fields(view.top, types))
 
 
+def multi_line_options() -> dict[str, str]:
+    """CSV options under which quoted fields are taken exactly as they are."""
+    # Once empty is not the mark of null, only an unquoted empty field reads as null.
+    return {"multiLine": "true", "nullValue": fresh_name("null")}
+
+
 def text_schema(names: list[str]) -> StructType:
     """A schema of text columns."""
     return StructType([StructField(name, StringType()) for name in names])

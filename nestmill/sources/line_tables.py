@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestmill.columns import positional_names
 from nestmill.operators import join_skewed
 from nestmill.sources.files import CSV_QUOTING, text_schema
-from nestmill.storage import list_names, stage
+from nestmill.storage import stage
 
 LINE_TABLE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -25,11 +25,11 @@ _LINE_END, _STAND_IN = "\uffff", "\ufffe\n"
 def write_line_files(
     lines: DataFrame, folder: str, *, header: bool = False, lines_per_part: int = 20_000
 ) -> list[str]:
-    """Write the lines out as files again, and return a path for each ``file_name``.
+    """Write the lines out as files again, and return the paths to read: the folder, or none.
 
-    Each path is a folder. The lines of a file longer than ``lines_per_part`` are dealt out to parts
-    of about that size, so that it does not fall to one task; with ``header``, every part starts
-    with the file's first line.
+    Each ``file_name`` gets a subfolder. The lines of a file longer than ``lines_per_part`` are
+    dealt out to parts of about that size, so that it does not fall to one task; with ``header``,
+    every part starts with the file's first line.
     """
     line_id = F.col("line_id")
     files = lines.groupBy("file_name").agg(
@@ -51,7 +51,7 @@ def write_line_files(
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    return [f"{folder}/{name}" for name in list_names(lines.sparkSession, folder)]
+    return [] if lines.isEmpty() else [folder]
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -63,12 +63,20 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     header = ",".join(f'(?:{name}|"{name}")' for name in names)
     like_header = F.col("line").rlike(rf"\A\uFEFF?{header}\z")
 
-    # Only lines that read like a header can be one, so all others stay out of the join.
-    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    suspects = lines.where(like_header).select("line_id", "line").join(firsts, "line_id", "full")
+    # Only lines that read like a header can be one; all others are just counted, as one group.
+    groups = lines.groupBy("file_name", F.when(like_header, F.col("line")).alias("line")).agg(
+        F.min("line_id").alias("first"), F.count("*").alias("copies")
+    )
+    opens_file = F.col("first") == F.min("first").over(Window.partitionBy("file_name"))
     complaint = F.concat("file_name", F.lit(f" does not start with the header {columns}"))
-    unpaired = suspects.where(F.isnull("line") | F.isnull("file_name"))
-    repeats = unpaired.select(F.coalesce("line", F.raise_error(complaint)))
+    line = F.coalesce("line", F.raise_error(complaint))
+    repeats = (
+        groups.withColumn("opens_file", opens_file)
+        .where(F.isnotnull("line") | F.col("opens_file"))
+        .select("opens_file", F.posexplode(F.array_repeat(line, F.col("copies").cast("int"))))
+        .where(~F.col("opens_file") | (F.col("pos") > 0))
+        .select("col")
+    )
     body = lines.where(~like_header).select("line").union(repeats)
 
     split = body.where(F.col("line") != "").select(F.inline(F.array(_fields(len(columns)))))

@@ -9,10 +9,13 @@ from nestmill.sinks import (
     read_tables,
     replace_partitions,
     spigot,
+    with_row_numbers,
+    write_compacted,
     write_files,
     write_single_file,
     write_tables,
 )
+from nestmill.sources import read_csv
 from tests.support import bag, configured, data_files, failing_once
 
 
@@ -42,7 +45,8 @@ def test_lost_tasks_leave_no_rows_behind(spark, folder):
 
 @pytest.mark.parametrize("size", [0, 1000])
 def test_a_single_file_is_one_file(spark, folder, size):
-    assert write_single_file(spark.range(size), folder).count() == size
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        assert write_single_file(spark.range(size), folder).count() == size
     assert len(data_files(folder)) == 1
 
 
@@ -76,6 +80,41 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, folder):
     assert data_files(f"{folder}/name=b") == untouched
 
 
+def test_a_replaced_value_without_rows_reads_back_empty(spark, folder):
+    old = spark.createDataFrame([(1, "a/b"), (2, "c"), (3, None)], "n int, name string")
+    write_files(old, folder, partition_by="name")
+    chosen = spark.createDataFrame([("a/b",), ("",), ("never there",)], "name string")
+    replace_partitions(old.limit(0), folder, "name", including=chosen)
+    assert bag(read_back(spark, folder, "parquet", old.schema)) == bag([(2, "c")])
+    assert len(data_files(f"{folder}/_replaced")) == 2
+
+
+def test_compaction_bounds_files_and_rows_and_may_be_repeated(spark, folder):
+    day = "CASE WHEN id < 5 THEN 'quiet' WHEN id >= 20 THEN 'busy' END AS day"
+    df = spark.range(1_000, numPartitions=1).selectExpr("'same' AS item", day)
+    for _ in range(2):
+        written = write_compacted(failing_once(df), folder, "day", rows_per_file=100)
+        assert bag(written) == bag(df)
+    assert max(bag(written.select("_metadata.file_path")).values()) <= 100
+    assert len(data_files(f"{folder}/day=quiet")) == 1
+    busy = data_files(f"{folder}/day=busy")
+    assert 10 <= len(busy) < 20
+    assert len({file.name.split("-")[1] for file in busy}) > 3
+
+
+def test_row_numbers_are_unique_across_tasks_and_files(spark, folder):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "70"}):
+        numbered = with_row_numbers(write_files(spark.range(600, numPartitions=3), folder), "n")
+        assert len(bag(numbered.select("n"))) == 600
+
+
+def test_the_csv_reader_gives_back_what_the_writer_wrote(spark, folder):
+    values = ["x\ny", "x\r\ny", "\r", "\n", '"', '""', "\\", 'a\\"', " a ", "", None, "null", "#"]
+    records = [(first, second) for first in values for second in values]
+    write_files(spark.createDataFrame(records, "a string, b string"), folder, "csv")
+    assert bag(read_csv(spark, folder, multi_line=True)) == bag(records)
+
+
 def test_tables_keep_names_that_no_folder_could_have(spark, folder):
     names = ["root", "root_a/b.val", "_hidden", ".dot", "root_*[x]=é"]
     write_tables({name: spark.range(size) for size, name in enumerate(names)}, folder)
@@ -84,8 +123,9 @@ def test_tables_keep_names_that_no_folder_could_have(spark, folder):
 
 
 @pytest.mark.parametrize(("k", "expected"), [(0, 0), (2, 2), (9, 5)])
-def test_a_tap_writes_whole_records_and_passes_all(spark, folder, k, expected):
+def test_a_tap_writes_whole_records_and_passes_all(spark, folder, k, expected, monkeypatch):
     df = spark.range(5).selectExpr("id", "array(id) AS `a.b`")
+    monkeypatch.setattr(type(df), "collect", None)
     assert spigot(df, folder, k) is df
     lines = [line for file in data_files(folder) for line in file.read_text().splitlines()]
     assert len(set(lines)) == len(lines) == expected

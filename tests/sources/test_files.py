@@ -1,9 +1,20 @@
+import json
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from nestmill.operators import resolve_choice
-from nestmill.sources import read_csv, read_json, read_table, register_table, temporary_database
-from tests.support import bag, rows
+from nestmill.sinks import store_table
+from nestmill.sources import (
+    json_records,
+    read_csv,
+    read_json,
+    read_table,
+    register_table,
+    temporary_database,
+)
+from tests.support import bag, configured, rows
 
 
 def write(folder, files):
@@ -29,6 +40,31 @@ def test_pinned_json_fields_hold_whatever_the_files_have(spark, tmp_path):
     assert rows(table) == [(None, 1, None, None), (2, None, [3, None], None)]
 
 
+def test_json_files_of_every_layout_are_read_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_records, "LINES_PER_CHUNK", 4)
+    records = [{"n": n, "s": '}{"\\' * (n % 3), "o": [{"k": {}}] * (n % 4)} for n in range(40)]
+    files = {
+        "array": [json.dumps(records[:3])],
+        "pretty_array": [json.dumps(records[3:35], indent=2)],
+        "object": ["", json.dumps(records[35], indent=2)],
+        "two_lines": [json.dumps(records[36]).replace(', "o"', ',\n"o"')],
+        "lines": ['{"n": "cut off', *map(json.dumps, records[37:])],
+        "empty": ["[", "]"],
+    }
+    paths = write(tmp_path, files)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        table = read_json(spark, paths, file_column="path")
+    found = table.selectExpr("n", "s", "size(o)")
+    assert bag(found) == bag((record["n"], record["s"], len(record["o"])) for record in records)
+    assert table.where("n = 35").first().path.endswith("/object")
+
+
+def test_a_cut_off_json_array_is_an_error(spark, tmp_path):
+    paths = write(tmp_path, {"cut.json": ["[", '{"a": 1},', '{"a":']})
+    with pytest.raises(SparkRuntimeException, match="cut.json ends in the middle"):
+        read_json(spark, paths)
+
+
 def test_csv_keeps_header_names_and_skips_ragged_lines(spark, tmp_path):
     lines = ["the id,note", '1,"a, ""b"""', "2", "3,x,y", "", "4, padded ", "5,"]
     table = read_csv(spark, write(tmp_path, {"a.csv": lines}))
@@ -65,3 +101,13 @@ def test_a_catalog_type_that_is_wrong_for_late_records_nulls_only_their_values(s
         schema = "`the id` bigint, name string"
         register_table(spark, database, "listed", path, "csv", schema, header="true")
         assert rows(read_table(spark, database, "listed")) == [(1, "a"), (None, "b")]
+
+
+def test_a_stored_table_is_replaced_under_its_name_and_keeps_its_columns(spark, tmp_path):
+    with temporary_database(spark, "trial", {}) as database:
+        first = store_table(spark.range(3), database, "numbers", str(tmp_path))
+        store_table(first.where("id > 1"), database, "numbers", str(tmp_path))
+        with pytest.raises(ValueError, match="of the columns"):
+            store_table(first.toDF("other"), database, "numbers", str(tmp_path))
+        assert rows(read_table(spark, database, "numbers")) == [(2,)]
+        assert first.count() == 3

@@ -22,7 +22,7 @@ def test_a_long_file_is_cut_into_parts_that_each_have_the_header(spark, tmp_path
     records = [(str(number), "x") for number in range(25)]
     lines = line_table(spark, {"long.csv": ["a,b", *map(",".join, records)], "none.csv": ["a,b"]})
     paths = write_line_files(lines, str(tmp_path / "files"), header=True, lines_per_part=10)
-    assert len(paths) == 2
+    assert paths == [str(tmp_path / "files")]
     assert [part.read_text()[:4] for part in data_files(tmp_path)] == ["a,b\n"] * 4
     assert bag(read_csv(spark, paths)) == bag(records)
 
