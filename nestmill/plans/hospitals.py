@@ -31,6 +31,8 @@ CSV_COLUMNS = [
     "average medicare payments",
 ]
 
+INTEGER_COLUMNS = ["provider zip code", "total discharges"]
+
 AMOUNTS = ["average_covered_charges", "average_total_payments", "average_medicare_payments"]
 
 # Where each column of a clean row goes in the published, nested record.

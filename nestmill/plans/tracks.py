@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.operators import apply_mapping, find_drift, json_to_table
+from nestmill.columns import unused_name
+from nestmill.operators import (
+    apply_mapping,
+    drop_unresolved,
+    find_drift,
+    json_to_table,
+    latest_rows,
+    union_all,
+)
 
 # The kind of JSON value that the catalog declares for each field.
 DECLARED_KINDS = {
@@ -62,6 +70,18 @@ def reconcile(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_revisions(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """The catalog with each track's last JSON line, fitted to its schema, in place of its row.
+
+    The line supplies the whole row, nulls included. Lines without a readable track id are skipped.
+    """
+    order = unused_name(catalog, "line_id")
+    records = json_to_table(lines.selectExpr(f"line_id AS {order}", "line"), "line", catalog.schema)
+    # Catalog rows get no line number, and so lose against any line.
+    candidates = union_all([drop_unresolved(records, "track_id"), catalog])
+    return latest_rows(candidates, "track_id", [order]).drop(order)
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per file, field and kind that the catalog does not declare: how often, and where first."""
     return (

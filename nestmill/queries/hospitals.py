@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nestmill.columns import underscore_names
-from nestmill.jobs import estimate_payments, nest_charge_files, nest_charges
+from nestmill.columns import named, underscore_names
+from nestmill.jobs import catalog_charge_files, estimate_payments, nest_charge_files, nest_charges
 from nestmill.operators import count_unresolved, describe_text_columns, map_values
 from nestmill.plans import hospitals, payment_model
 from nestmill.queries.inputs import in_catalog, load, new_flow
@@ -16,11 +17,12 @@ from nestmill.sources import (
     text_schema,
     write_line_files,
 )
-from nestmill.storage import scratch_folder
+from nestmill.storage import fresh_name, scratch_folder
 from nestmill.streaming import hospitals as streams
 
 CHARGES = "hospital_charges"
 DELIVERY = "charge_csv_lines"
+CATALOG_DATABASE = "payments"
 
 # Short names for the three amounts without their currency sign.
 CHOPPED_NAMES = ["ACC", "ATP", "AMP"]
@@ -96,6 +98,23 @@ def nested_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_charge_files.run(spark, files, f"{folder}/nested")
 
 
+def cataloged_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV delivery as read from the typed catalog table that the job makes of it.
+
+    ``stored_types`` lists the inferred types. A column whose type is not the usual one is null.
+    """
+    folder, table = scratch_folder(spark, "charges"), fresh_name("delivery")
+    files = _lay_out_files(spark, data_dir, f"{folder}/files")
+    stored = catalog_charge_files.run(spark, files, CATALOG_DATABASE, table, folder)
+    spark.sql(f"DROP TABLE {CATALOG_DATABASE}.{table}")
+    columns = []
+    for name, found in stored.dtypes:
+        usual = "bigint" if name in hospitals.INTEGER_COLUMNS else "string"
+        columns.append(named(name) if found == usual else F.lit(None).cast(usual).alias(name))
+    types = F.lit(",".join(found for _, found in stored.dtypes)).alias("stored_types")
+    return underscore_names(stored.select(*columns, types))
+
+
 def delivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts on which the CSV delivery and the catalog table disagree."""
     delivery = hospitals.nest_charges(_delivery(spark, data_dir))

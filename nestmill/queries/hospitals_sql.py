@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``hospitals``."""
 
-from nestmill.plans.hospitals import CSV_COLUMNS
+from nestmill.plans.hospitals import CSV_COLUMNS, INTEGER_COLUMNS
 from nestmill.queries.sql_rules import as_bigint, as_double
 
 _SPLIT_LINE = """[
@@ -48,6 +48,21 @@ GROUP BY position, column_name
 """
 
 
+def _cataloged_column(position: int, name: str) -> str:
+    value, usual = f"fields[{position}]", "string"
+    if name in INTEGER_COLUMNS:
+        value, usual = as_bigint(value), "bigint"
+    return f"CASE WHEN types[{position}] = '{usual}' THEN {value} END AS {name.replace(' ', '_')}"
+
+
+CATALOGED_DELIVERY = f"""
+SELECT {", ".join(_cataloged_column(*column) for column in enumerate(CSV_COLUMNS, start=1))},
+    array_to_string(types, ',') AS stored_types
+FROM ({_CSV_FIELDS}),
+    (SELECT list(inferred_type ORDER BY position) AS types FROM ({DELIVERED_COLUMN_TYPES}))
+"""
+
+
 def _clean_rows(source: str) -> str:
     return f"""
     SELECT {as_bigint("r.provider_id")} AS id, drg_definition AS drg, provider_name AS name,

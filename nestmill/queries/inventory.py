@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.columns import named, underscore_names
+from nestmill.columns import FieldView, named, underscore_names
 from nestmill.jobs import export_inventory
 from nestmill.operators import (
     count_values,
+    filter_records,
+    infer_added_fields,
     join_tables,
+    map_records,
     relationalize,
     select_fields,
     split_fields,
     split_rows,
     stack_tables,
+    unbox,
 )
+from nestmill.operators.records import Record
 from nestmill.operators.rows import Comparisons
 from nestmill.plans import inventory
 from nestmill.queries.inputs import load, table_flow, table_path
-from nestmill.storage import scratch_folder
+from nestmill.sinks import write_files
+from nestmill.sources import read_csv
+from nestmill.storage import scratch_folder, stage
 from nestmill.streaming import inventory as streams
 
 REPORTS = "warehouse_inventory"
 STOCK_COLUMNS = ["warehouse_loc", "counted_at", "data.strawberry", "data.pineapple", "data.mango"]
 
+LOW_STOCK = 100
+
+_INTEGER = re.compile(r"\s*([+-]?)0*(\d{1,19})\s*", re.ASCII)
+
 
 def unboxed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with their JSON parsed into a struct, and a flag where the text is broken."""
@@ -40,7 +53,7 @@ def filled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat reports split by columns into the tables a and b, stacked."""
-    flat = inventory.flat_stock(load(spark, data_dir, REPORTS))
+    flat = _parsed_once(load(spark, data_dir, REPORTS))
     halves = split_fields(flat, inventory.SPLIT_COLUMNS, *inventory.SPLIT_COLUMN_NAMES)
     return _stock_columns(stack_tables(halves, "frame"), "frame")
 
@@ -75,6 +88,43 @@ def report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reports_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reports, line breaks and all, after an export as CSV files, as read from those."""
+    folder = scratch_folder(spark, "reports")
+    write_files(load(spark, data_dir, REPORTS), folder, "csv")
+    return read_csv(spark, folder, inventory.REPORT_SCHEMA, multi_line=True)
+
+
+def low_stock_by_python_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per readable report, the fields that a plain Python rule has added for its low counts.
+
+    No schema is given for the reports or for the added fields.
+    """
+
+    def is_readable(report: Record) -> bool:
+        return report["data"] is not None
+
+    def mark_low_stock(report: Record) -> Record:
+        for item, value in report["data"].items():
+            match = type(value) in (int, str) and _INTEGER.fullmatch(str(value))
+            if match and -(2**63) <= (count := int(match[1] + match[2])) < LOW_STOCK:
+                report[f"low_{item}"] = count
+        return report
+
+    reports = unbox(load(spark, data_dir, REPORTS), "data")
+    readable = filter_records(reports, is_readable)
+    marked = map_records(readable, mark_low_stock, infer_added_fields(readable, mark_low_stock))
+    view = FieldView(marked)
+    added = view.top[len(reports.columns) :]
+    entries = [F.struct(F.lit(f.name).alias("field"), f.value.alias("value")) for f in added]
+    listed = F.array(*entries).cast("array<struct<field: string, value: bigint>>")
+    return view.frame.select(
+        *[view.find(name).unchanged for name in ("warehouse_loc", "counted_at")],
+        F.filter(listed, lambda entry: entry["value"].isNotNull()).alias("added"),
+        F.lit(len(added)).cast("bigint").alias("added_columns"),
+    )
+
+
 def stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stock of every item over all warehouses."""
     return inventory.stock_totals(load(spark, data_dir, REPORTS))
@@ -91,8 +141,13 @@ def streamed_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stock_columns(streams.current_stock(table_flow(spark, data_dir, REPORTS)))
 
 
+def _parsed_once(reports: DataFrame) -> DataFrame:
+    """The flat reports, stored so that the two halves of a split do not each parse the JSON."""
+    return stage(inventory.flat_stock(reports))
+
+
 def _row_split(reports: DataFrame, comparisons: Comparisons) -> DataFrame:
-    halves = split_rows(inventory.flat_stock(reports), comparisons, *inventory.SPLIT_ROW_NAMES)
+    halves = split_rows(_parsed_once(reports), comparisons, *inventory.SPLIT_ROW_NAMES)
     return _stock_columns(stack_tables(halves, "frame"), "frame")
 
 

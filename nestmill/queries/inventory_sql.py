@@ -64,3 +64,17 @@ FROM (
     FROM (SELECT {_ENTRY_COLUMNS} FROM ({_CURRENT_REPORTS})))
 GROUP BY key
 """
+
+RAW_REPORTS = "SELECT warehouse_loc, data, counted_at FROM warehouse_inventory"
+
+LOW_STOCK_FIELDS = f"""
+WITH marked AS (
+    SELECT warehouse_loc, counted_at, list_sort([
+        {{'field': 'low_' || entry[1], 'value': {as_bigint("entry[2]")}}}
+        FOR entry IN list_zip(json_keys(doc), json_extract_string(doc, '$.*'))
+        IF {as_bigint("entry[2]")} < 100]) AS added
+    FROM ({_REPORTS}) WHERE doc IS NOT NULL)
+SELECT *, (SELECT count(DISTINCT a.field) FROM (SELECT unnest(added) AS a FROM marked))
+    AS added_columns
+FROM marked
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.columns import named, underscore_names
+from nestmill.jobs import update_tracks
 from nestmill.operators import (
     count_values,
     drop_fields,
@@ -19,8 +20,8 @@ from nestmill.operators import (
 )
 from nestmill.plans import tracks
 from nestmill.queries.inputs import load
-from nestmill.sinks import read_tables, spigot, write_tables
-from nestmill.sources import read_json
+from nestmill.sinks import read_tables, spigot, store_table, write_tables
+from nestmill.sources import read_json, temporary_database
 from nestmill.storage import scratch_folder
 
 CATALOG = "track_catalog"
@@ -86,10 +87,19 @@ def rebuilt_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_nested(read_tables(spark, folder))
 
 
+def updated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the catalog table after the job has added and replaced the tracks of the files."""
+    folder, table = scratch_folder(spark, "catalog"), update_tracks.CATALOG_TABLE
+    with temporary_database(spark, "music", {}) as database:
+        store_table(load(spark, data_dir, CATALOG), database, table, folder)
+        return update_tracks.run(load(spark, data_dir, "track_json_lines"), database, folder)
+
+
 def tapped_tracks(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """All tracks after passing a tap, with a mark on the ``k`` that it wrote to its side folder."""
     folder = scratch_folder(spark, "sample")
     passed = spigot(load(spark, data_dir, CATALOG), folder, k)
-    sampled = read_json(spark, folder, "track_id bigint").withColumn("in_sample", F.lit(True))
+    sampled = read_json(spark, folder, "track_id bigint", one_per_line=True)
+    sampled = sampled.withColumn("in_sample", F.lit(True))
     marked = passed.join(sampled, "track_id", "left").fillna({"in_sample": False})
     return marked.select("track_id", "track_name", "artist_name", "duration", "in_sample")

@@ -1,5 +1,8 @@
 """DuckDB statements of the results in ``tracks``."""
 
+from nestmill.queries.sql_rules import as_bigint
+from nestmill.queries.track_files_sql import RECORDS
+
 _LEAVES = [
     "track_id",
     "track_name",
@@ -83,3 +86,29 @@ FROM (
             AS label
     FROM track_catalog)
 """
+
+UPDATED_CATALOG = f"""
+WITH revised AS (
+    SELECT {as_bigint("doc ->> 'track_id'")} AS track_id, doc ->> 'track_name' AS track_name,
+        doc ->> 'artist_name' AS artist_name, {as_bigint("doc ->> 'duration'")} AS duration,
+        CASE WHEN json_type(doc, '$.album') = 'OBJECT' THEN {{
+            'title': doc ->> '$.album.title',
+            'year': {as_bigint("doc ->> '$.album.year'")},
+            'barcode': doc ->> '$.album.barcode',
+            'label': CASE WHEN json_type(doc, '$.album.label') = 'OBJECT' THEN {{
+                'name': doc ->> '$.album.label.name',
+                'country': doc ->> '$.album.label.country'}} END}} END AS album,
+        CASE WHEN json_type(doc, '$.genres') = 'ARRAY' THEN doc ->> '$.genres[*]' END AS genres,
+        CASE WHEN json_type(doc, '$.credits') = 'ARRAY' THEN [
+            CASE WHEN json_type(credit) = 'OBJECT' THEN {{
+                'name': credit ->> 'name',
+                'roles': CASE WHEN json_type(credit, '$.roles') = 'ARRAY'
+                    THEN credit ->> '$.roles[*]' END}} END
+            FOR credit IN json_extract(doc, '$.credits[*]')] END AS credits,
+        doc ->> 'lyrics' AS lyrics
+    FROM ({RECORDS})
+    WHERE track_id IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY track_id))
+SELECT * FROM revised
+UNION ALL SELECT * FROM track_catalog ANTI JOIN revised USING (track_id)
+"""

@@ -32,6 +32,7 @@ STATEMENTS = {
     customers.join_fanout: customers_sql.JOIN_FANOUT,
     customers.streamed_addressed_orders: customers_sql.ADDRESSED_ORDERS,
     customers.streamed_listings: customers_sql.LISTINGS,
+    hospitals.cataloged_delivery: hospitals_sql.CATALOGED_DELIVERY,
     hospitals.charge_summary: hospitals_sql.CHARGE_SUMMARY,
     hospitals.chopped_amounts: hospitals_sql.CHOPPED_AMOUNTS,
     hospitals.delivered_column_types: hospitals_sql.DELIVERED_COLUMN_TYPES,
@@ -46,7 +47,9 @@ STATEMENTS = {
     inventory.column_split: inventory_sql.COLUMN_SPLIT,
     inventory.exported_reports: inventory_sql.FLAT_STOCK,
     inventory.filled_columns: inventory_sql.FILLED_COLUMNS,
+    inventory.low_stock_by_python_rules: inventory_sql.LOW_STOCK_FIELDS,
     inventory.numeric_row_split: inventory_sql.NUMERIC_ROW_SPLIT,
+    inventory.reports_through_csv: inventory_sql.RAW_REPORTS,
     inventory.stock_totals: inventory_sql.STOCK_TOTALS,
     inventory.streamed_current_stock: inventory_sql.CURRENT_STOCK,
     inventory.streamed_row_split: inventory_sql.TEXT_ROW_SPLIT,
@@ -85,6 +88,7 @@ STATEMENTS = {
     tracks.releases: tracks_sql.RELEASES,
     tracks.root_table: tracks_sql.ROOT_TABLE,
     tracks.trimmed_tracks: tracks_sql.TRIMMED_TRACKS,
+    tracks.updated_catalog: tracks_sql.UPDATED_CATALOG,
 }
 ORDERED = {legislators.contact_lookup, legislators.ordered_contacts}
 JOINING = [
@@ -119,6 +123,15 @@ def test_filters_and_column_lists_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<essential_item:string,zipcode:string>" in plan
 
 
+def test_the_halves_of_a_split_do_not_parse_the_reports_again(spark, sample_dir):
+    for query in (inventory.column_split, inventory.text_row_split, inventory.numeric_row_split):
+        assert "from_json" not in plan_of(query(spark, sample_dir))
+
+
+def test_csv_headers_are_checked_in_one_further_scan(spark, sample_dir):
+    assert plan_of(hospitals.delivered_column_types(spark, sample_dir)).count("FileScan") == 2
+
+
 def test_a_stream_over_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_feed"):
         orders.streamed_essential_orders(spark, str(tmp_path))

@@ -13,6 +13,8 @@ import nestmill
 from nestmill.columns import underscore_names
 from nestmill.jobs import (
     append_json_deliveries,
+    catalog_charge_files,
+    compact_orders,
     customer_addresses,
     estimate_payments,
     export_inventory,
@@ -25,13 +27,15 @@ from nestmill.jobs import (
     publish_history,
     refresh_history,
     run_stream,
+    update_tracks,
     validate_orders,
 )
 from nestmill.plans.legislators import Legislators
-from nestmill.queries import customers_sql, hospitals_sql, legislators_sql, orders_sql
+from nestmill.queries import customers_sql, hospitals_sql, legislators_sql, orders_sql, tracks_sql
 from nestmill.queries.inputs import table_path
 from nestmill.queries.track_files_sql import TRACKS_OF_BOTH_SOURCES
 from nestmill.sinks import LinkedStore, embedded_database, read_tables
+from nestmill.sources import read_table, temporary_database
 from tests.awkward_tables import CHARGE_FILES, ORDER_FEED, TRACK_FILES, WAREHOUSE_INVENTORY
 from tests.support import assert_matches_sql, bag, data_files, sql_rows
 
@@ -129,6 +133,31 @@ def test_the_history_is_published_four_ways_and_can_be_refreshed(spark, awkward_
     assert bag(spark.read.parquet(parts)) == rows_before
 
 
+def test_the_track_catalog_may_be_updated_twice(spark, awkward_dir, output):
+    lines, catalog = (table_path(awkward_dir, n) for n in ("track_json_lines", "track_catalog"))
+    with temporary_database(spark, "music", {"reference_data": catalog}) as database:
+        for _ in range(2):
+            update_tracks.main(["--lines", lines, "--database", database, "--folder", output])
+            updated = read_table(spark, database, "reference_data")
+            assert_matches_sql(updated, awkward_dir, tracks_sql.UPDATED_CATALOG)
+
+
+def test_csv_files_become_a_typed_catalog_table(spark, tmp_path, output):
+    files = lay_out(tmp_path, {"a": ["the id,n,x", "1,2,3"], "b": ["the id,n,x", "late,4,.5"]})
+    with temporary_database(spark, "payments", {}) as database:
+        target = ["--database", database, "--table", "charges", "--folder", output]
+        catalog_charge_files.main(["--files", *files, *target])
+        stored = read_table(spark, database, "charges")
+    assert stored.dtypes == [("the id", "string"), ("n", "bigint"), ("x", "double")]
+    assert bag(stored) == bag([("1", 2, 3.0), ("late", 4, 0.5)])
+
+
+def test_landed_files_are_compacted_by_day(spark, feed, output):
+    compact_orders.main(["--landing", feed, "--target", output, "--rows-per-file", "100"])
+    assert bag(spark.read.parquet(output).drop("landed_day")) == bag(ORDER_FEED)
+    assert len(data_files(output)) == len({row[-1].date() for row in ORDER_FEED})
+
+
 def test_catalog_charges_are_nested(spark, awkward_dir, output):
     nest_charges.main([*table_options(awkward_dir, "hospital_charges"), "--output", output])
     assert_matches_sql(spark.read.parquet(output), awkward_dir, hospitals_sql.NESTED_CHARGES)
