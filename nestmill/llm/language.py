@@ -6,6 +6,7 @@ sample of them, and a part of that sample, held back, calibrates the probabiliti
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,7 @@ class LanguageModel:
         """The likeliest language of each text and its probability."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            logits = _tf_idf(_count_ngrams(texts), self.idf).times(self.weights)
+            logits = _vectors(texts, self.idf).times(self.weights)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             probabilities = softmax(logits[has_letter] / self.temperature)
             best[has_letter], scores[has_letter] = probabilities.argmax(1), probabilities.max(1)
@@ -129,7 +130,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
 def _inverse_document_frequencies(texts: DataFrame, n_texts: int) -> np.ndarray:
     def count_holders(rows: pa.RecordBatch) -> pa.RecordBatch:
-        holders = np.bincount(_count_ngrams(rows["text"]).features)
+        holders = np.bincount(np.concatenate([part.features for part in _counts(rows["text"])]))
         return pa.record_batch({"feature": holders.nonzero()[0], "holders": holders[holders > 0]})
 
     partial = map_slices(texts.select("text"), count_holders, "feature long, holders long", 4 << 20)
@@ -146,8 +147,11 @@ def _examples(
     """Each text whole and as a short excerpt; long texts alone are too easy to learn much from."""
     starts = np.random.default_rng(0).random(len(texts)) * [len(text) - 30 for text in texts]
     excerpts = [text[start : start + 30] for text, start in zip(texts, starts.clip(0).astype(int))]
-    counts = _count_ngrams(pa.array(texts + excerpts, pa.string()))
-    return _tf_idf(counts, idf), np.tile(labels, 2)
+    return _vectors(pa.array(texts + excerpts, pa.string()), idf), np.tile(labels, 2)
+
+
+def _vectors(texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    return SparseRows.stacked([_tf_idf(counts, idf) for counts in _counts(texts)])
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -158,14 +162,14 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return SparseRows(counts.offsets, counts.features, values)
 
 
-def _count_ngrams(texts: pa.Array) -> SparseRows:
-    """How often each hashed n-gram occurs in each text, in lower case and between two spaces."""
-    parts = [_count_in_slice(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]
-    sizes, features, counts = map(np.concatenate, zip(*parts or [_count_in_slice(texts)]))
-    return SparseRows(offsets_of(sizes), features, counts)
+def _counts(texts: pa.Array) -> Iterator[SparseRows]:
+    """The n-gram counts of consecutive slices of the texts; of one slice at least."""
+    for rows in list(slices(texts, _SLICE_BYTES)) or [slice(0)]:
+        yield _count_ngrams(texts[rows])
 
 
-def _count_in_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_ngrams(texts: pa.Array) -> SparseRows:
+    """How often each hashed n-gram occurs in each text, in lower case and between two spaces."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).clip(ord(" "))
     first_keys = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
@@ -176,5 +180,5 @@ def _count_in_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         in_one_text = row_keys[last:] == row_keys[: len(hashes)]
         keys.append((row_keys[last:] | hashes >> (32 - FEATURE_BITS))[in_one_text])
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    sizes = np.diff(np.searchsorted(found, first_keys))
-    return sizes, (found & (N_FEATURES - 1)).astype(np.int32), counts.astype(np.int32)
+    features = (found & (N_FEATURES - 1)).astype(np.int32)
+    return SparseRows(np.searchsorted(found, first_keys), features, counts)

@@ -17,6 +17,13 @@ class SparseRows:
     features: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def stacked(cls, parts: list[SparseRows]) -> SparseRows:
+        """The rows of one or more matrices, one below the other."""
+        columns = zip(*((np.diff(part.offsets), part.features, part.values) for part in parts))
+        sizes, features, values = map(np.concatenate, columns)
+        return cls(offsets_of(sizes), features, values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
