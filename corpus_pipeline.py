@@ -24,6 +24,9 @@ from nestmill.llm.vocabularies import vocabulary_path
 from nestmill.queries.inputs import load
 from nestmill.session import job_session
 
+# Short enough to catch any passage of over 50 words, at five bytes or more to the word and space.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the rules learned from ``labels`` reject."""
@@ -42,8 +45,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the long passages that occur twice, and drop the documents left blank."""
-    cut = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cut.where(F.col("text").rlike(r"\S"))
+    cut = remove_repeats(docs, min_length=PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

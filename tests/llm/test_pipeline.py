@@ -13,7 +13,7 @@ from nestmill.queries.inputs import load
 from tests.llm.corpora import prose
 
 # Made-up documents, planted among the sample ones.
-PASSAGE = prose(1, 100)
+PASSAGE = prose(1, 51)
 PLANTED = {
     "clean": prose(2, 200),
     "original": prose(3, 200),
@@ -33,7 +33,7 @@ IDS = {name: 10**12 + number for number, name in enumerate(PLANTED)}
 def outputs(spark, small_dir):
     """The rows before the first stage and after each one."""
     docs = load(spark, small_dir, "documents")
-    planted = [(IDS[name], text, None, "planted", len(text or "")) for name, text in PLANTED.items()]
+    planted = [(IDS[key], text, None, "planted", len(text or "")) for key, text in PLANTED.items()]
     tables = [docs.union(spark.createDataFrame(planted + planted[:1], docs.schema))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(settle(stage(spark, tables[-1], small_dir)))
