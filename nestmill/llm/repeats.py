@@ -65,7 +65,8 @@ def remove_repeats(
     A character that a cut would split goes whole. A null text stays null.
     """
     others = F.struct(*map(named, docs.drop("text").columns)).alias("others")
-    cut = _cut(docs.select("doc_id", "text", others), min_length, shard_bytes, whole_characters=True)
+    rows = docs.select("doc_id", "text", others)
+    cut = _cut(rows, min_length, shard_bytes, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text")
     return cut.select("others.*", text).select(*map(named, docs.columns))
 

@@ -61,7 +61,9 @@ def test_losses_are_those_of_the_definition(spark, shuffled_joins, order):
     others = [prose(seed, 80, "a c d") for seed in range(12)]
     texts = [*wanted[:4], *others, None, "", " \n", "A\tB", others[0], prose(1, 20_000, "b c")]
     docs, target = documents(spark, texts, score="mine", fold=7), documents(spark, [*wanted, None])
-    scores = cross_entropy_difference(docs, target, order=order, vocabulary_size=20, max_broadcast=25)
+    scores = cross_entropy_difference(
+        docs, target, order=order, vocabulary_size=20, max_broadcast=25
+    )
     found = sorted(scores.collect())
     for row, expected in zip(found, brute_force(docs, target, order, 20), strict=True):
         assert tuple(row) == pytest.approx(expected, abs=1e-5)

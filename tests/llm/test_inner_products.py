@@ -22,7 +22,8 @@ def clustered_vectors(count, seed=0):
 
 def brute_force(asked, vectors, k):
     for query_id, query in asked.items():
-        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items() if i != query_id}
+        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items()}
+        del scores[query_id]
         for rank, vec_id in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 
@@ -45,7 +46,8 @@ def test_either_way_of_pruning_is_exact(monkeypatch, cosine):
 
 def test_many_shards_and_blocks_give_the_brute_force_result(spark, shuffled_joins):
     vectors = clustered_vectors(400)
-    table = spark.createDataFrame(vectors.items(), SCHEMA).selectExpr("*", "1 AS length", "2 AS shard")
+    table = spark.createDataFrame(vectors.items(), SCHEMA)
+    table = table.selectExpr("*", "1 AS length", "2 AS shard")
     found = top_inner_products(table.where("vec_id < 40"), table, 5, shard_size=60, block_size=15)
     assert bag(found) == bag(brute_force({i: vectors[i] for i in range(40)}, vectors, 5))
 
@@ -54,7 +56,8 @@ def test_odd_rows_and_products_beyond_doubles(spark):
     usable = {1: [2**30 + 1, -3], 2: [2**30 + 3], 3: [], 4: [-1, 5, 7]}
     odd = [(5, None), (6, [1, None]), (None, [9, 9]), (4, [-1, 5, 7]), (4, [-2])]
     table = spark.createDataFrame([*usable.items(), *odd], SCHEMA)
-    assert bag(top_inner_products(table, table, 5, shard_size=2)) == bag(brute_force(usable, usable, 5))
+    found = top_inner_products(table, table, 5, shard_size=2)
+    assert bag(found) == bag(brute_force(usable, usable, 5))
     assert top_inner_products(table, table.limit(0), 5).collect() == []
     assert top_inner_products(table.limit(0), table, 5).collect() == []
 
@@ -72,4 +75,5 @@ def test_quantizing_rounds_down_and_voids_broken_vectors(spark):
 
 
 def test_best_matches_of_the_sample_embeddings(spark, sample_dir):
-    assert_matches_sql(queries.best_matches(spark, sample_dir), sample_dir, queries_sql.BEST_MATCHES)
+    found = queries.best_matches(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, queries_sql.BEST_MATCHES)

@@ -25,8 +25,11 @@ def brute_force_links(texts):
         for doc_id, text in texts.items()
         if (words := (text or "").lower().split())
     }
-    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
-    return [pair for pair in pairs if pair[2] >= 0.8]
+    return [
+        (a, b, similarity)
+        for a, b in combinations(sets, 2)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8
+    ]
 
 
 def brute_force_classes(texts):

@@ -17,7 +17,7 @@ SYLLABLES = {"aa": "ka ki ku ta ti", "bb": "lo mo no le me", "cc": "ру да н
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"aa": 300, "bb": 100, "cc": 10}
-    labelled = [(prose(i, 40, SYLLABLES[lang]), lang) for lang, n in sizes.items() for i in range(n)]
+    labelled = [(prose(i, 40, SYLLABLES[key]), key) for key, n in sizes.items() for i in range(n)]
     labelled += [(None, "zz"), ("unlabelled", None), ("", "aa"), *[labelled[0]] * 200]
     return train_language_model(spark.createDataFrame(labelled, ["text", "lang"]), max_examples=120)
 
@@ -47,7 +47,7 @@ def test_odd_rows_get_the_defined_predictions(spark, model):
         (prose(1, 3, SYLLABLES["aa"]) + " " + prose(2, 100_000, SYLLABLES["bb"]), "bb"),
         *[(text, "und") for text in (None, "", " \n", "12 + 3 = 15!", "\U0001fae8")],
     ] * 2
-    docs = documents(spark, [text for text, _ in cases], [None] * 20, prediction="mine", score="old")
+    docs = documents(spark, [text for text, _ in cases], [None] * 20, prediction="mine", score=7)
     found = identify_language(docs, model).collect()
     assert model.languages == ["aa", "bb", "cc"]
     assert bag((row.text, row.lang_pred) for row in found) == bag(cases)
@@ -70,7 +70,8 @@ def test_filtering_keeps_only_sure_texts_of_the_wanted_languages(spark, model):
 
 def test_without_labels_every_text_is_undetermined(spark):
     model = train_language_model(documents(spark, [], lang="aa"))
-    assert bag(identify_language(documents(spark, ["word"]), model)) == bag([(0, "word", "und", 0.0)])
+    found = identify_language(documents(spark, ["word"]), model)
+    assert bag(found) == bag([(0, "word", "und", 0.0)])
 
 
 def test_held_out_sample_documents_are_identified(spark, sample_dir):

@@ -18,7 +18,7 @@ LONE_PAGES = {
     "": "",
     "just text &amp; more": "just text & more",
     "<nav>Home</nav><article></article><footer>A long closing note</footer>": "",
-    "<p>one<p>t<b>w</b>o<br>three&nbsp;\n four<ul><li>five<li>six</ul>": "one two three four five six",
+    "<p>one<p>t<b>w</b>o<br>three&nbsp;\n four<ul><li>5<li>6</ul>": "one two three four 5 6",
     "<script>a='</p>'</script><p title='a>b'>1 < 2 &lt;b&gt;<!-- <p>no --></p><style>": "1 < 2 <b>",
     "<head><title>No</title><body><p>Text <span hidden>no</span><button>No</button>": "Text",
     "<form><h1>Title</h1><p>Text</p><form><p>Sign in</p></form></form>": "Title Text",
@@ -42,10 +42,12 @@ def site_page(number, advert_first=True):
     )
     advert = f"<div class=k><h4>Our partners</h4><p>{prose(-number, 12)}</p></div>"
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs) + "<p>Thanks for reading!</p>"
+    content = advert + body if advert_first else body + advert
     html = (
-        f"<html><body><div class=a><a href=/>Home</a></div><div class=b><p>{prose(0, 300)}</p></div>"
-        f"<div class=c><h1>{title}</h1><div class=d>{advert + body if advert_first else body + advert}"
-        f"{comments}</div></div><div class=e><p>{prose(number + 50, 20)}</p></div></body></html>"
+        "<html><body><div class=a><a href=/>Home</a></div>"
+        f"<div class=b><p>{prose(0, 300)}</p></div>"
+        f"<div class=c><h1>{title}</h1><div class=d>{content}{comments}</div></div>"
+        f"<div class=e><p>{prose(number + 50, 20)}</p></div></body></html>"
     )
     return html, " ".join([title, *paragraphs])
 
@@ -53,7 +55,7 @@ def site_page(number, advert_first=True):
 def test_pages_of_one_layout_give_their_boxes_the_same_roles():
     first, second = (
         [token for token, kind, _, _ in Page(html).tokens() if kind != TEXT]
-        for html in ("<div id=post-1><p>a<p><b>b</div><div></div>", "<DIV id='post-22'>c</DIV><div>")
+        for html in ("<div id=post-1><p>a<p><b>b</div><div></div>", "<DIV id=post-22>c</DIV><div>")
     )
     assert first == second
     assert len(set(first)) == 6
@@ -92,8 +94,9 @@ def test_the_template_tells_the_article_where_markup_does_not(sites, shuffled_jo
 def test_classes_nest_and_an_unordered_one_falls_apart(sites):
     boxes = sites[1].where(f"kind = {OPEN}").collect()
     regular = {(b.class_id, b.parent_id, b.n_boxes) for b in boxes if b.host == "regular.example"}
-    (_, comments_parent, comment_boxes), (root, root_parent, _) = sorted(regular, key=lambda c: c[2])
-    assert (comments_parent, comment_boxes, root_parent) == (root, 3, None)
+    comments, (root, root_parent, _) = sorted(regular, key=lambda each: each[2])
+    assert comments[1:] == (root, 3)
+    assert root_parent is None
     assert {box.n_boxes for box in boxes if box.host == "restless.example"} == {1, 3}
 
 

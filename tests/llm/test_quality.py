@@ -23,7 +23,7 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeats = {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -100,6 +100,7 @@ def test_learned_rules_hold_on_labels_that_they_have_not_seen(spark, sample_dir)
 def test_verdicts_on_the_sample_documents(spark, small_dir):
     verdicts = queries.quality_verdicts(spark, small_dir).collect()
     docs = sample_table(small_dir, "documents")
-    assert bag(row[:7] for row in verdicts) == bag((d["doc_id"], *brute_force(d["text"])) for d in docs)
+    expected = [(doc["doc_id"], *brute_force(doc["text"])) for doc in docs]
+    assert bag(row[:7] for row in verdicts) == bag(expected)
     assert all(row.kept == (not row.base_failed and row.rule is None) for row in verdicts)
     assert any(row.rule and not row.base_failed for row in verdicts)

@@ -54,7 +54,8 @@ def test_odd_rows_are_encoded_one_by_one_without_a_shuffle(spark):
 def test_null_lists_and_null_ids_decode_to_nothing(spark):
     the = LIBRARY.piece_to_id("▁the")
     lists = spark.createDataFrame([(None,), ([],), ([the, None, the],)], "pieces array<bigint>")
-    assert rows(decode_pieces(lists, PATH, "pieces").select("decoded")) == [("",), ("",), ("the the",)]
+    decoded = decode_pieces(lists, PATH, "pieces").select("decoded")
+    assert rows(decoded) == [("",), ("",), ("the the",)]
 
 
 def test_an_empty_table_stays_empty(spark):

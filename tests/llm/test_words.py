@@ -29,7 +29,8 @@ def test_spaced_words_spell_their_text(texts):
 
 def test_slices_keep_to_their_limit_but_never_split_a_text():
     texts = pa.array(["", "", "x" * 1_000, "", "x"])
-    assert list(slices(texts, 2 * ROW_BYTES)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
+    found = [(rows.start, rows.stop) for rows in slices(texts, 2 * ROW_BYTES)]
+    assert found == [(0, 2), (2, 3), (3, 4), (4, 5)]
 
 
 def test_a_memo_asks_once_per_word_and_stays_right_when_full():
