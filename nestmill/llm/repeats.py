@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.columns import named, unused_name
+from nestmill.functions.json_values import bind
 from nestmill.llm.batches import bytes_of, map_slices, mix, ranges
 from nestmill.llm.steps import settle
 from nestmill.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -153,11 +154,14 @@ def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
     request = F.struct("digest", "anchor", "size", "copies", "place.start")
     wanted = distinct.groupBy("place.key").agg(F.collect_list(request).alias("wanted"))
 
-    def fetch(segment: Column) -> Column:
-        return segment.withField("data", F.substr("data", segment["start"] + 1, segment["size"]))
+    def fetch(data: Column) -> Column:
+        return F.transform(
+            "wanted", lambda at: at.withField("data", F.substr(data, at["start"] + 1, at["size"]))
+        )
 
-    fetched = texts.select("key", "data").join(settle(wanted).hint("shuffle_hash"), "key")
-    return settle(fetched.select(F.inline(F.transform("wanted", fetch))).drop("start").distinct())
+    holders = texts.select("key", "data").join(settle(wanted).hint("shuffle_hash"), "key")
+    # Unless it is bound, Spark copies the whole text out of its row for every segment.
+    return settle(holders.select(F.inline(bind(F.col("data"), fetch))).drop("start").distinct())
 
 
 def _segments(length: int, slack: int, texts: pa.RecordBatch) -> pa.RecordBatch:
