@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -52,10 +51,11 @@ class Similarity:
         Under a uniform prior, m matches in n make the similarity Beta(m + 1, n - m + 1). Its tail
         above the threshold t is the chance of at most m successes in n + 1 trials of chance t.
         """
-        t, total, least = self.threshold, self.n_bands * self.band_size, {}
+        total, successes, least = self.n_bands * self.band_size, np.ones(1), {}
         for n in [*range(_VALUES_PER_STEP, total, _VALUES_PER_STEP), total]:
-            terms = (math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
-            least[n] = sum(tail < self.tolerance for tail in accumulate(terms))
+            while len(successes) < n + 2:
+                successes = np.convolve(successes, [1 - self.threshold, self.threshold])
+            least[n] = np.count_nonzero(successes[:n].cumsum() < self.tolerance)
         return least
 
     def sketch(self, texts: pa.Array) -> pa.Array:
