@@ -152,9 +152,10 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         name, is_furniture = _describe(tag, attributes)
         if tag not in BOXES and tag not in PARAGRAPHS:
-            if not attributes.endswith("/") or tag == "a":
+            is_link = tag == "a" and "href" in attributes.lower()
+            if is_link or not attributes.endswith("/"):
                 _, element, links, hides = self._stack[-1]
-                self._push(tag, element, links or tag == "a", hides or is_furniture)
+                self._push(tag, element, links or is_link, hides or is_furniture)
             return
         self._flush()
         while (inner := self._stack[-1][1].tag) in ("p", "head") or inner in _ENDED_BY.get(tag, ()):
@@ -210,8 +211,9 @@ class Page:
         for block in self.blocks:
             block.element.chars += len(block.text)
             block.element.link_chars += block.link_chars
-        # Whatever wraps the main part is no furniture, nor is a form that wraps the headline.
+        # No name makes furniture of what wraps the main part, or the headline and most of the text.
         wraps_main, wraps_headline = set(), set()
+        half = sum(len(block.text) for block in self.blocks) / 2
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
@@ -220,7 +222,8 @@ class Page:
                 element.is_furniture = False
             if element.tag == "h1" or element in wraps_headline:
                 wraps_headline.add(element.parent)
-                element.is_furniture &= element.tag != "form"
+                if element.tag == "form" or element.tag == "div" and element.chars > half:
+                    element.is_furniture = False
         for element in self.elements[1:]:
             element.in_furniture = element.is_furniture or element.parent.in_furniture
         for block in self.blocks:

@@ -26,6 +26,7 @@ LONE_PAGES = {
     "<article><header><h1>Title</h1>By someone</header><section><p>One</p></section><section><p>"
     "Two</section><div id=comments><p>A much longer remark</p></div></article>": "Title One Two",
     "<table><tr><td><a href=a>A long menu entry</a><td><p>Text<p>More</table>": "Text More",
+    "<div class='post comments-open'><a name=top><h1>Title</h1><ul><li>Text": "Title Text",
     "<div>" * 5_000 + "<p>deep": "deep",
     "<p>" + "long " * 200_000: ("long " * 200_000).strip(),
 }
