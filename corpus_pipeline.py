@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-Each result is written to shared storage before the next stage reads it.
+Each result is written to shared storage before the next stage reads it. Further columns pass through
+the first four stages unchanged, whatever their names, and an empty table gives an empty one.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -29,28 +30,44 @@ PASSAGE_BYTES = 250
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the rules learned from ``labels`` reject."""
+    """Drop the documents that the base rules or the rules learned from ``labels`` reject.
+
+    Null and empty texts are too short. Repeated rows are judged alike and stay repeated.
+    """
     return keep_good_quality(docs, learn_quality_rules(docs, load(spark, sf_dir, "labels")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's languages."""
-    return keep_identified(docs, train_language_model(docs))
+    """Drop the documents that are not clearly in one of the corpus's languages.
+
+    A null ``lang`` only keeps a row out of the training; if no row has one, all of them stay.
+    """
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies: the one of least id.
+
+    Of rows that share an id one stays, and of rows without an id none.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the long passages that occur twice, and drop the documents left blank."""
+    """Take out the long passages that occur twice, and drop the documents left blank.
+
+    ``n_chars`` becomes the length of what is left.
+    """
     cut = remove_repeats(docs, min_length=PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids and their places in the sequences."""
+    """The documents' pieces with their token ids and their places in the sequences.
+
+    Every row is packed; a null or empty text is just the end id.
+    """
     vocabulary = vocabulary_path(BYTE_VOCABULARY)
     return pack_documents(docs, vocabulary, end_id=END_ID, capacity=SEQUENCE_LENGTH)
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,7 +11,7 @@ from nestmill.llm.queries import BYTE_VOCABULARY
 from nestmill.llm.steps import settle
 from nestmill.llm.vocabularies import vocabulary_path
 from nestmill.queries.inputs import load
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose
 
 # Made-up documents, planted among the sample ones.
 PASSAGE = prose(1, 51)
@@ -26,6 +27,7 @@ PLANTED = {
     "null": None,
     "foreign": prose(9, 200, "ру да ни ко ве ла ми со ту бе жи"),
 }
+CLASHING_NAMES = ["kept", "statistics", "score", "prediction", "key", "class_id", "spans", "others"]
 IDS = {name: 10**12 + number for number, name in enumerate(PLANTED)}
 
 
@@ -34,7 +36,8 @@ def outputs(spark, small_dir):
     """The rows before the first stage and after each one."""
     docs = load(spark, small_dir, "documents")
     planted = [(IDS[key], text, None, "planted", len(text or "")) for key, text in PLANTED.items()]
-    tables = [docs.union(spark.createDataFrame(planted + planted[:1], docs.schema))]
+    docs = docs.union(spark.createDataFrame(planted + planted[:1], docs.schema))
+    tables = [docs := docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(settle(stage(spark, tables[-1], small_dir)))
     assert [table.dtypes for table in tables[1:-1]] == [docs.dtypes] * 4
@@ -76,3 +79,8 @@ def test_the_job_runs_on_an_empty_corpus(spark, small_dir, tmp_path):
         pq.write_table(empty, tmp_path / name)
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
     assert spark.read.parquet(str(tmp_path / "packed")).count() == 0
+
+
+def test_a_corpus_without_language_labels_passes_the_language_stage(spark, small_dir):
+    docs = documents(spark, [prose(1, 60)], lang=None)
+    assert corpus_pipeline.filter_language(spark, docs, small_dir).count() == 1
