@@ -1,10 +1,10 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles.
 
 Copies are joined once, as one text with a weight. Texts that share no MinHash band with any other
-go no further. The others are put into *blocks* of bounded size, each near the rest of its largest
-band bucket, and a task gets a *tile*: two blocks that have a bucket in common. Every pair of texts
-lies in exactly one tile, so it is examined once, however many bands it shares. A huge group of near
-copies spreads over many tiles, and its pairs never become rows unless they are asked for.
+go no further. The others are put into *blocks* of bounded size, together with the texts that they
+share band buckets with, and a task gets a *tile*: two blocks that have a bucket in common. Every
+pair of texts lies in one tile only, so it is examined once, however many bands it shares. A huge
+group of near copies spreads over many tiles, and its pairs become rows only if they are asked for.
 
 For all functions here, a text without a word is similar to nothing. Rows without an id take no
 part, and rows that share an id are one document, with the text of least hash.
@@ -77,15 +77,17 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches, texts = _sketch(docs, similarity)
     schema = "doc_id bigint, n_links bigint, root bigint"
     linked = settle(_join(docs, texts, similarity, _link_counts, schema))
-    totals = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    totals = totals.join(connected_groups(linked, "doc_id", "root"), "doc_id")
+    # Each tile has connected its own texts; only a text with several roots ties tiles together.
+    groups = settle(connected_groups(linked, "root", "doc_id"))
+    sums = F.sum("n_links").alias("n_links"), F.min("root").alias("root")
+    totals = join_skewed(linked.groupBy("doc_id").agg(*sums), groups, "root", keep_unmatched=True)
     of_texts = texts.join(totals, "doc_id", "left").select(
         "digest",
-        F.coalesce("group_id", "doc_id").alias("class_id"),
+        F.coalesce("group_id", "root", "doc_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     members = sketches.select("doc_id", "version", "digest")
-    of_texts = settle(of_texts.where("n_links > 0"))
+    of_texts = of_texts.where("n_links > 0")
     return join_skewed(members, of_texts, "digest", keep_unmatched=True).select(
         "doc_id",
         "version",
@@ -113,22 +115,9 @@ def _join(
 ) -> DataFrame:
     """What ``report`` makes of each tile's rows and of the links among them."""
     entries = _shared_buckets(texts, similarity)
-    blocks = _blocks(entries, texts)
-    touched = entries.join(blocks.select("doc_id", "block"), "doc_id").groupBy("bucket", "block")
-    touched = settle(touched.count())
-    tiles = (
-        touched.withColumnRenamed("block", "left")
-        .join(touched.select("bucket", F.col("block").alias("right")), "bucket")
-        .where("`left` < `right` OR `left` = `right` AND count > 1")
-        .select("left", "right")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    )
-    members = (
-        docs.select(*_identity(), text_of())
-        .join(blocks.hint("shuffle_hash"), ["doc_id", "version"])
-        .distinct()
-    )
+    blocks = _blocks(entries, texts).hint("shuffle_hash")
+    members = docs.select(*_identity(), text_of()).join(blocks, ["doc_id", "version"])
+    members = settle(members.distinct())
 
     def examine(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")]).combine_chunks()
@@ -138,7 +127,7 @@ def _join(
         return report(tile, *links)
 
     ship_library_code()
-    placed = settle(members).join(settle(tiles), "block")
+    placed = members.join(_tiles(entries, members), "block")
     return placed.groupBy("left", "right").applyInArrow(examine, schema)
 
 
@@ -148,20 +137,42 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substr("signature", F.col("band") * width + 1, F.lit(width)))
     bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1)))
     entries = texts.withColumn("band", bands).select("doc_id", bucket.alias("bucket"))
-    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
     return settle(join_skewed(entries, shared, "bucket"))
 
 
 def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that share a bucket, each with its ``block``."""
-    homes = entries.groupBy("doc_id").agg(F.max(F.struct("count", "bucket")).alias("largest"))
-    housed = texts.join(homes, "doc_id").withColumn("home", F.col("largest.bucket"))
-    housed = settle(housed.drop("largest", "digest"))
+    """The texts that share a bucket, each with its ``block``.
+
+    A text's *home* is the largest bucket of any text that it shares one with. That gives a whole
+    group of near copies one home, which is then cut evenly into as few blocks as will hold it.
+    """
+    largest = F.max(F.struct("count", "bucket")).over(Window.partitionBy("doc_id"))
+    best = F.max("home").alias("home")
+    of_buckets = entries.withColumn("home", largest).groupBy("bucket").agg(best)
+    homes = join_skewed(entries, of_buckets, "bucket").groupBy("doc_id").agg(best)
+    housed = settle(texts.drop("digest").join(homes, "doc_id"))
     n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES))
-    splits = settle(housed.groupBy("home").agg(n_blocks.alias("n_blocks")))
+    blocks = join_skewed(housed, housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-    blocks = join_skewed(housed, splits, "home")
-    return settle(blocks.select("doc_id", "version", "copies", "signature", block))
+    return blocks.select("doc_id", "version", "copies", "signature", block)
+
+
+def _tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` blocks that share a bucket, once for either ``block``."""
+    meetings = (
+        entries.join(members.select("doc_id", "block"), "doc_id")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .select("blocks")
+        .distinct()
+    )
+    return (
+        meetings.withColumn("block", F.explode("blocks"))
+        .select("block", F.explode("blocks").alias("other"))
+        .distinct()
+        .selectExpr("block", "least(block, other) AS `left`", "greatest(block, other) AS `right`")
+    )
 
 
 def _pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray, jaccard: np.ndarray) -> pa.Table:
@@ -170,8 +181,9 @@ def _pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray, jaccard: np.nd
 
 
 def _link_counts(tile: pa.Table, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Per linked text, its partners with their copies, and a ``root`` that it is connected to."""
+    """Per linked text, its partners with their copies, and the least id that it reaches."""
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
     n_links = sum_by_row(np.append(first, second), copies[np.append(second, first)], len(ids))
-    roots = ids[least_reachable(first, second, len(ids))]
+    ordered, ranks = np.unique(ids, return_inverse=True)
+    roots = ordered[least_reachable(ranks[first], ranks[second], len(ids))[ranks]]
     return pa.table({"doc_id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
