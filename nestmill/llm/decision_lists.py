@@ -74,9 +74,9 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules for the positive examples, in the order in which they apply.
 
-    A rule must cover ``min_covered`` of the positives that are left, with ``min_precision``.
-    Learning ends when several splits in a row give no such rule. Without both kinds of example
-    there is none.
+    A rule must reach ``min_precision``, and earn each of its thresholds with ``min_covered`` of the
+    positives that are left. Learning ends when several splits in a row give no such rule. Without
+    both kinds of example there is none.
     """
     rules: list[Rule] = []
     left, failures = np.arange(len(is_positive)), 0
@@ -90,7 +90,8 @@ def learn_rules(
         sound = [
             rule
             for rule in prefixes
-            if rule.positives >= max(min_covered, min_precision * (rule.positives + rule.negatives))
+            if rule.positives >= min_covered * len(rule.thresholds)
+            and rule.positives >= min_precision * (rule.positives + rule.negatives)
         ]
         failures = 0 if sound else failures + 1
         if sound:
