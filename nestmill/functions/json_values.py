@@ -45,8 +45,8 @@ _FRAGILE = r"(?=[-\d])(?:-0\.0|-?+(?:[\d.]++[eE]|\d{8,}+\.|0\.000|(?=\d++\.)[\d.
 # Inside a raw part, two of Unicode's noncharacters stand for quote and backslash.
 _ESCAPED, _STAND_INS = '"\\', "﷐﷑"
 
-# The kind of a JSON value that is no number, by its first character.
-_KINDS = '[:array,{:object,":string,t:boolean,f:boolean'
+# The kind of a JSON value by the first letters of the type that Spark reports for it.
+_KINDS = "ARR:array,BOO:boolean,BIG:long,DEC:double,DOU:double,OBJ:object,STR:string"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,14 +97,14 @@ def json_kind(value: Column) -> Column:
 
     A long is a 64-bit integer written without fraction or exponent; other numbers are doubles.
     """
-
-    def by_first_character(first: Column) -> Column:
-        of_number = F.when(F.schema_of_variant(value) == "BIGINT", "long").otherwise("double")
-        of_other = F.try_element_at(F.str_to_map(F.lit(_KINDS)), first)
-        return F.when(first.between("-", "9"), of_number).otherwise(of_other)
-
-    printed = F.coalesce(raw_json(value), F.to_json(value))
-    return bind(F.substring(printed, 1, 1), by_first_character)
+    kinds, raw = F.str_to_map(F.lit(_KINDS)), raw_json(value)
+    reported = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    return (
+        F.when(raw.isNull(), reported)
+        .when(raw.startswith("{"), "object")
+        .when(raw.startswith("["), "array")
+        .otherwise("double")
+    )
 
 
 def json_text(value: Column) -> Column:

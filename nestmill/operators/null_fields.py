@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType
 
-from nestmill.columns import Field, FieldView, Paths, as_list
+from nestmill.columns import Field, FieldView, Paths, as_list, with_positional_names
 from nestmill.functions.casts import convert_field
 
 # Rows looked at first, to clear the fields that plainly have values.
@@ -44,16 +45,17 @@ def voids_as_text(df: DataFrame) -> DataFrame:
 
 
 def count_values(df: DataFrame) -> DataFrame:
-    """Per field: its dotted ``path``, ``row_count`` and ``non_null_count``."""
+    """Per field: its dotted ``path``, ``row_count`` and ``non_null_count``; nothing if no rows."""
     view = FieldView(df)
     leaves = view.leaves()
-    totals = view.frame.agg(
-        F.count("*").alias("row_count"),
-        F.array(*[F.count(leaf.source) for leaf in leaves]).cast("array<bigint>").alias("counts"),
-    )
-    paths = F.lit([leaf.dotted for leaf in leaves]).cast("array<string>")
+    # Written as text, the expressions of a very wide table take one call to the JVM, not thousands.
+    flat = with_positional_names(view.frame.select([leaf.source for leaf in leaves]))
+    counts = ", ".join(f"count({name})" for name in flat.columns)
+    totals = flat.selectExpr("count(*) AS row_count", f"array({counts})::array<bigint> AS counts")
+    paths = F.from_json(F.lit(json.dumps([leaf.dotted for leaf in leaves])), "array<string>")
     return (
-        totals.select("row_count", F.posexplode("counts").alias("position", "non_null_count"))
+        totals.where(F.col("row_count") > 0)
+        .select("row_count", F.posexplode("counts").alias("position", "non_null_count"))
         .select(paths[F.col("position")].alias("path"), "row_count", "non_null_count")
     )
 

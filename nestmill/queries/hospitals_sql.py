@@ -56,10 +56,12 @@ def _cataloged_column(position: int, name: str) -> str:
 
 
 CATALOGED_DELIVERY = f"""
+WITH records AS MATERIALIZED ({_CSV_FIELDS}),
+stored AS MATERIALIZED (
+    SELECT list(inferred_type ORDER BY position) AS types FROM ({DELIVERED_COLUMN_TYPES}))
 SELECT {", ".join(_cataloged_column(*column) for column in enumerate(CSV_COLUMNS, start=1))},
     array_to_string(types, ',') AS stored_types
-FROM ({_CSV_FIELDS}),
-    (SELECT list(inferred_type ORDER BY position) AS types FROM ({DELIVERED_COLUMN_TYPES}))
+FROM records, stored
 """
 
 

@@ -14,12 +14,11 @@ from nestmill.operators import (
     filter_records,
     infer_added_fields,
     join_tables,
+    label_rows,
     map_records,
     relationalize,
     select_fields,
     split_fields,
-    split_rows,
-    stack_tables,
     unbox,
 )
 from nestmill.operators.records import Record
@@ -28,7 +27,7 @@ from nestmill.plans import inventory
 from nestmill.queries.inputs import load, table_flow, table_path
 from nestmill.sinks import write_files
 from nestmill.sources import read_csv
-from nestmill.storage import scratch_folder, stage
+from nestmill.storage import scratch_folder
 from nestmill.streaming import inventory as streams
 
 REPORTS = "warehouse_inventory"
@@ -53,9 +52,13 @@ def filled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat reports split by columns into the tables a and b, stacked."""
-    flat = _parsed_once(load(spark, data_dir, REPORTS))
+    flat = inventory.flat_stock(load(spark, data_dir, REPORTS))
     halves = split_fields(flat, inventory.SPLIT_COLUMNS, *inventory.SPLIT_COLUMN_NAMES)
-    return _stock_columns(stack_tables(halves, "frame"), "frame")
+    # Each report is parsed once and then given to both tables; a union would parse it twice.
+    both = flat.withColumn("frame", F.explode(F.lit(list(halves))))
+    homes = {column: name for name, half in halves.items() for column in half.columns}
+    values = {c: F.when(F.col("frame") == home, named(c)) for c, home in homes.items()}
+    return _stock_columns(both.withColumns(values), "frame")
 
 
 def text_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +144,10 @@ def streamed_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stock_columns(streams.current_stock(table_flow(spark, data_dir, REPORTS)))
 
 
-def _parsed_once(reports: DataFrame) -> DataFrame:
-    """The flat reports, stored so that the two halves of a split do not each parse the JSON."""
-    return stage(inventory.flat_stock(reports))
-
-
 def _row_split(reports: DataFrame, comparisons: Comparisons) -> DataFrame:
-    halves = split_rows(_parsed_once(reports), comparisons, *inventory.SPLIT_ROW_NAMES)
-    return _stock_columns(stack_tables(halves, "frame"), "frame")
+    """The two tables of ``split_rows``, stacked in one pass over the reports."""
+    flat, names = inventory.flat_stock(reports), inventory.SPLIT_ROW_NAMES
+    return _stock_columns(label_rows(flat, comparisons, *names, into="frame"), "frame")
 
 
 def _stock_columns(df: DataFrame, *leading: str) -> DataFrame:

@@ -123,9 +123,9 @@ def test_filters_and_column_lists_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<essential_item:string,zipcode:string>" in plan
 
 
-def test_the_halves_of_a_split_do_not_parse_the_reports_again(spark, sample_dir):
+def test_the_halves_of_a_split_share_one_scan(spark, sample_dir):
     for query in (inventory.column_split, inventory.text_row_split, inventory.numeric_row_split):
-        assert "from_json" not in plan_of(query(spark, sample_dir))
+        assert plan_of(query(spark, sample_dir)).count("FileScan") == 1
 
 
 def test_csv_headers_are_checked_in_one_further_scan(spark, sample_dir):
