@@ -38,7 +38,8 @@ def test_the_most_frequent_row_wins_and_ties_put_nulls_last(spark):
 def test_union_widens_types_and_tells_names_apart_by_case(spark):
     first = spark.createDataFrame([(1, 1, True)], "n bigint, a bigint, t boolean")
     second = spark.createDataFrame([(2, 2.5, "x")], "A bigint, n double, t string")
-    both = union_widening([first, second])
+    assert union_widening([first, second]).dtypes[0] == ("n", "string")
+    both = union_widening([first, second], small_integers=["n"])
     assert both.dtypes == [("n", "double"), ("a", "bigint"), ("t", "string"), ("A", "bigint")]
     assert rows(both) == [(1.0, 1, "true", None), (2.5, None, "x", 2)]
 
