@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from nestmill.jobs.arguments import job_parser
 from nestmill.plans import orders
-from nestmill.session import job_session
+from nestmill.session import default_settings, job_session
 from nestmill.sinks import write_compacted
 
 ROWS_PER_FILE = 1_000_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def run(
     spark: SparkSession, landing: str, target: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Write a folder per ``landed_day`` to ``target``, and return all that it then holds."""
-    feed = spark.read.schema(orders.FEED_SCHEMA).parquet(landing, recursiveFileLookup=True)
+    # Spark would otherwise start a task for each delivery's folder, just to list its files.
+    with default_settings(spark, {_LISTING_TASKS: spark.conf.get("spark.sql.shuffle.partitions")}):
+        feed = spark.read.schema(orders.FEED_SCHEMA).parquet(landing, recursiveFileLookup=True)
     days = feed.withColumn("landed_day", F.col("landed_at").cast("date").cast("string"))
     return write_compacted(days, target, "landed_day", rows_per_file)
 
