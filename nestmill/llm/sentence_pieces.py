@@ -109,6 +109,12 @@ class PieceModel:
         self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
         self._ids_of = WordMemo(self._merge_words)
 
+    def verify(self) -> None:
+        """Refuse a model of another kind, or one with a piece that spans words."""
+        pieces = pa.array([piece.replace(SPACE_MARK, " ") for piece in self._ids])
+        _confirm(split_spaced_words(pieces).distinct.to_pylist(), pieces.to_pylist())
+        self.decode(self.encode(pa.array([PROBE]), add_begin=False, add_end=False))
+
     def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.ListArray:
         """The ids of each text."""
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(texts, 0, 0, " "))
@@ -187,10 +193,8 @@ class PieceModel:
 
 
 def _on_workers(df: DataFrame, model_path: str) -> Callable[[], PieceModel]:
-    """Try the model on a probe text first, so that one of another kind fails before any task."""
     source = Path(model_path).read_bytes()
-    model = PieceModel(source)
-    model.decode(model.encode(pa.array([PROBE]), add_begin=False, add_end=False))
+    PieceModel(source).verify()
     return per_worker(df.sparkSession, source, PieceModel)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,9 +14,10 @@ from nestmill.llm.words import WordMemo, split_spaced_words
 IDS = pa.list_(pa.int32())
 
 # Made-up text with the spacing, casing and characters on which tokenizers' settings differ.
-PROBE = "  It's 12345 o'clock.\n\nThe  ﬁrst of the\tÉTÉS,\r\n ① \U0001fae8 x "
+PROBE = "  It's 12345 o'clock.\n\nThe  ﬁrst of the\tÉTÉS,\r\n ① \U0001fae8 x "
 
-_WORDS_PER_CALL = 2_000
+_LATIN = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN}]+")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,23 +34,22 @@ class JsonVocabulary:
     def __init__(self, source: bytes) -> None:
         from tokenizers import Tokenizer
 
-        # Spark gives a task one core; the library's own threads would crowd the other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = library = Tokenizer.from_buffer(source)
         library.no_truncation()
         library.no_padding()
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
+        self._merge = library.model.tokenize
         added = [token.content for token in library.get_added_tokens_decoder().values()]
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._added_token = re.compile("|".join(longest_first) or "(?!)")
-        self._ids_of = WordMemo(self._encode_each)
+        self._spelling = None if any(map(_LATIN_WORD.fullmatch, added)) else self._learn_spelling()
+        self._ids_of = WordMemo(self._encode_words)
 
     @classmethod
     def read(cls, path: str) -> bytes:
         """The content of a vocabulary file; ``ValueError`` if it cannot be applied by word."""
         source = Path(path).read_bytes()
-        vocabulary, probe = cls(source), pa.array([PROBE])
-        if vocabulary.encode(probe) != vocabulary._encode_each(probe):
+        if not cls(source)._goes_by_word():
             raise ValueError(f"the tokens of {path} span words")
         return source
 
@@ -62,25 +63,50 @@ class JsonVocabulary:
 
         An added token is never split and stands as the empty string.
         """
-        split = self._library.pre_tokenizer.pre_tokenize_str
-
-        def of_word(word: str) -> list[str]:
-            plain = self._added_token.split(word)
-            found = [each for part in plain for each, _ in split(self._normalize(part))]
-            return found + [""] * (len(plain) - 1)
-
-        return pa.array(map(of_word, words.to_pylist()), pa.list_(pa.string()), size=len(words))
+        found = (
+            [word.translate(self._spelling)] if self._is_plain(word) else self._split(word)
+            for word in words.to_pylist()
+        )
+        return pa.array(found, pa.list_(pa.string()), size=len(words))
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """How many tokens each pre-token makes."""
-        merge = self._library.model.tokenize
-        counts = [len(merge(each)) if each else 1 for each in pre_tokens.to_pylist()]
+        counts = [len(self._merge(each)) if each else 1 for each in pre_tokens.to_pylist()]
         return pa.array(counts, pa.int32())
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], IDS)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], IDS))
-        return pa.concat_arrays(encoded)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        found = (
+            [token.id for token in self._merge(word.translate(self._spelling))]
+            if self._is_plain(word)
+            else self._library_ids(word)
+            for word in words.to_pylist()
+        )
+        return pa.array(found, IDS, size=len(words))
+
+    def _is_plain(self, word: str) -> bool:
+        return self._spelling is not None and _LATIN_WORD.fullmatch(word) is not None
+
+    def _learn_spelling(self) -> dict[int, str] | None:
+        """What becomes of Latin letters and a leading space, if such a word is one pre-token.
+
+        Translating by that table spares most words the library's far slower splitting.
+        """
+        spelling = {ord(letter): "".join(self._split(letter)) for letter in _LATIN}
+        spelling[ord(" ")] = "".join(self._split(" a")).removesuffix(spelling[ord("a")])
+        trials = [_LATIN, f" {_LATIN[::-1]}"]
+        return spelling if all(self._split(t) == [t.translate(spelling)] for t in trials) else None
+
+    def _split(self, word: str) -> list[str]:
+        plain, split = self._added_token.split(word), self._library.pre_tokenizer.pre_tokenize_str
+        found = [each for part in plain for each, _ in split(self._normalize(part))]
+        return found + [""] * (len(plain) - 1)
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
+
+    def _goes_by_word(self) -> bool:
+        """Try a probe, and the text of every token that would be cut into several words."""
+        library = self._library
+        tokens = pa.array([library.decode([n], False) for n in library.get_vocab().values()])
+        texts = [PROBE, *tokens.filter(split_spaced_words(tokens).per_row() > 1).to_pylist()]
+        return self.encode(pa.array(texts)).to_pylist() == list(map(self._library_ids, texts))

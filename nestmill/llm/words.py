@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 from nestmill.llm.batches import bytes_of, cut_bytes, offsets_of, sum_by_row
 
 # Slices for memoised work are large, so that each look-up in the memo serves many words.
-MEMO_SLICE_BYTES = 2 << 20
+MEMO_SLICE_BYTES = 4 << 20
+
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 
 
 @dataclass(frozen=True)
@@ -56,12 +58,15 @@ def split_spaced_words(texts: pa.Array) -> Words:
     A text is cut before a space or line feed that follows a visible character, where subword
     tokenizers cut too. To keep clear of Unicode's other spaces and of the word marker U+2581,
     there is no cut after any character that shares its first UTF-8 byte with one of those.
+    Punctuation is cut off after an ASCII letter, or every word would come in several forms.
     """
     data, offsets = bytes_of(texts)
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
     is_cut[1:] &= data > ord(" ")
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero(_IS_MARK[data])
+    is_cut[marks] = (data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
@@ -88,12 +93,14 @@ class WordMemo:
         self._known = self._answers(pa.array([], pa.string()))
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = self._known.filter(pc.is_in(self._known["word"], words))
-        fresh = self._answers(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        places = pc.index_in(self._known["word"], words)
+        known, places = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), places)
+        fresh = self._answers(words.take(unknown))
         latest = pa.concat_tables([known, fresh]).combine_chunks()
         is_full = self._known.get_total_buffer_size() > self._max_bytes
         self._known = latest if is_full else pa.concat_tables([self._known, fresh])
-        return latest["answer"].take(pc.index_in(words, latest["word"])).combine_chunks()
+        return latest["answer"].take(np.argsort(np.append(places, unknown))).combine_chunks()
 
     def _answers(self, words: pa.Array) -> pa.Table:
         return pa.table({"word": words, "answer": self._function(words)})

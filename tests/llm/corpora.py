@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 FRAGMENTS = [
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "　"],
     *["a", "the", "The", "it's", "'LL", "123", ";", "...", "#$", "▁", "é", "é", "İ", "ΑΣ"],
+    *[",", ".", '"', "?!", ")", "@", "[", "`", "{"],
     *["日本", "\U0001fae8", "�", "<s>", "<unk>", "<0x41>", "<|endoftext|>", "<|startoftext|>"],
 ]
 TRICKY_TEXTS = st.lists(
