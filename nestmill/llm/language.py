@@ -19,6 +19,7 @@ from nestmill.columns import named, unused_name
 from nestmill.llm.batches import ROW_BYTES, map_slices, offsets_of, slices, text_function, text_of
 from nestmill.llm.softmax_regression import Ftrl, SparseRows, fit_temperature, softmax
 from nestmill.llm.steps import draw
+from nestmill.session import ship_library_code
 
 UNDETERMINED = "und"
 
@@ -31,6 +32,8 @@ _SLICE_BYTES = ROW_BYTES << (30 - FEATURE_BITS)
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+_FITTED = "places array<bigint>, values array<float>, temperature double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,21 +79,17 @@ def train_language_model(
     shares = (n_texts / n_texts.sum() + 1 / len(languages)) / 2
     rates = shares * np.minimum(max_examples / n_texts, max_example_bytes / (n_bytes + 1))
     rate = F.map_from_arrays(F.lit(languages.tolist()), F.lit(rates.tolist()))[F.col("lang")]
-    sample = (
-        labelled.where(draw("text") < rate)
-        .distinct()
-        .orderBy(F.xxhash64("lang", "text"))
-        .limit(max_examples)
-        .toArrow()
-    )
-    texts = sample["text"].to_pylist()
-    labels = np.searchsorted(languages, sample["lang"].to_pylist())
+    drawn = labelled.where(draw("text") < rate).distinct().withColumn("turn", draw("lang", "text"))
+    sample = drawn.orderBy("turn").limit(max_examples)
 
-    held_back = len(texts) // 8
-    examples = _examples(texts[held_back:], labels[held_back:], idf)
-    weights = trainer.fit(*examples, shape=(N_FEATURES, len(languages)))
-    vectors, labels = _examples(texts[:held_back], labels[:held_back], idf)
-    temperature = fit_temperature(vectors.times(weights), labels)
+    # The sample stays on an executor; only the weights that are not zero come back.
+    ship_library_code()
+    fitted = sample.groupBy().applyInArrow(
+        lambda texts: _fit(texts.sort_by("turn"), languages, idf, trainer), _FITTED
+    )
+    weights, temperature = np.zeros((N_FEATURES, len(languages)), np.float32), 1.0
+    for places, values, temperature in fitted.collect():
+        weights.flat[places] = values
     return LanguageModel(languages.tolist(), idf, weights, temperature)
 
 
@@ -141,6 +140,19 @@ def _inverse_document_frequencies(texts: DataFrame, n_texts: int) -> np.ndarray:
     return idf
 
 
+def _fit(sample: pa.Table, languages: np.ndarray, idf: np.ndarray, trainer: Ftrl) -> pa.Table:
+    """One row with the weights that are not zero, and the temperature."""
+    texts = sample["text"].to_pylist()
+    labels = np.searchsorted(languages, sample["lang"].to_pylist())
+    held_back = len(texts) // 8
+    examples = _examples(texts[held_back:], labels[held_back:], idf)
+    weights = trainer.fit(*examples, shape=(N_FEATURES, len(languages)))
+    vectors, labels = _examples(texts[:held_back], labels[:held_back], idf)
+    temperature = fit_temperature(vectors.times(weights), labels)
+    places, values = np.flatnonzero(weights), weights[weights != 0]
+    return pa.table({"places": [places], "values": [values], "temperature": [temperature]})
+
+
 def _examples(
     texts: list[str], labels: np.ndarray, idf: np.ndarray
 ) -> tuple[SparseRows, np.ndarray]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +62,7 @@ def pack_documents(
     ``ids_crc32`` over little-endian 32-bit ids, the ``ids`` unless left out, ``sequence_id`` and
     ``offset``. The same documents always give the same places.
     """
-    vocabulary = per_worker(docs.sparkSession, JsonVocabulary.read(vocabulary_path), JsonVocabulary)
+    vocabulary = per_worker(docs.sparkSession, Path(vocabulary_path).read_bytes(), JsonVocabulary)
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         pieces = _cut(rows["doc_id"], vocabulary().encode(rows["text"]), end_id, capacity)

@@ -12,6 +12,7 @@ through a shuffled join.
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def count_tokens(
     A sample of the rows chooses at most ``max_broadcast`` pre-tokens for the broadcast half of
     the join; it affects how much is shuffled, never the counts.
     """
-    spark, source = docs.sparkSession, JsonVocabulary.read(vocabulary_path)
+    spark, source = docs.sparkSession, Path(vocabulary_path).read_bytes()
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
     reader = per_worker(spark, source, _PreTokenReader)
     count_pieces = text_function(lambda some: reader().vocabulary.count_pieces(some), "int")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 import string
-from pathlib import Path
 
 import pyarrow as pa
 
@@ -26,7 +25,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class JsonVocabulary:
-    """A ``tokenizer.json`` whose tokens never span words.
+    """The content of a ``tokenizer.json``; ``ValueError`` if its tokens may span words.
 
     No special tokens are added, and their strings inside a text count as those tokens.
     """
@@ -44,14 +43,8 @@ class JsonVocabulary:
         self._added_token = re.compile("|".join(longest_first) or "(?!)")
         self._spelling = None if any(map(_LATIN_WORD.fullmatch, added)) else self._learn_spelling()
         self._ids_of = WordMemo(self._encode_words)
-
-    @classmethod
-    def read(cls, path: str) -> bytes:
-        """The content of a vocabulary file; ``ValueError`` if it cannot be applied by word."""
-        source = Path(path).read_bytes()
-        if not cls(source)._goes_by_word():
-            raise ValueError(f"the tokens of {path} span words")
-        return source
+        if not self._goes_by_word():
+            raise ValueError("the vocabulary's tokens span words")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

@@ -16,7 +16,7 @@ from tests.support import bag
 WORDS = vocabulary_path(queries.WORD_VOCABULARY)
 BYTES = vocabulary_path(queries.BYTE_VOCABULARY)
 LIBRARIES = {path: Tokenizer.from_file(path) for path in (WORDS, BYTES)}
-VOCABULARIES = {path: JsonVocabulary(JsonVocabulary.read(path)) for path in LIBRARIES}
+VOCABULARIES = {path: JsonVocabulary(Path(path).read_bytes()) for path in LIBRARIES}
 
 
 def library_ids(path, text):
@@ -54,12 +54,11 @@ def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), WORDS).collect() == []
 
 
-def test_a_vocabulary_that_cannot_go_by_word_is_refused(tmp_path):
+def test_a_vocabulary_that_cannot_go_by_word_is_refused():
     settings = json.loads(Path(BYTES).read_text())
     settings["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "prefixed.json").write_text(json.dumps(settings))
     with pytest.raises(ValueError, match="span words"):
-        JsonVocabulary.read(str(tmp_path / "prefixed.json"))
+        JsonVocabulary(json.dumps(settings).encode())
 
 
 def test_counts_of_the_sample_documents(spark, small_dir):
