@@ -119,8 +119,9 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int)
         again = marked.where(F.col("load").isNotNull()).withColumnRenamed("digest", "key")
         refined = _repeated_spans(again, length, slack // 6, shard_bytes)
 
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(total // shard_bytes, min(cores, 16 * total // shard_bytes)) + 1
+    # Shards are made smaller, within reason, as long as some tasks would get none.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(total // shard_bytes, min(2 * tasks, 64 * total // shard_bytes)) + 1
     shards = segments.select("digest", "data", "copies", F.pmod("anchor", n_shards).alias("shard"))
     spans = shards.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, length), "key binary, start int, stop int"
