@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Mapping
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestmill.llm.batches import map_slices, offsets_of, per_worker, ranges, text_of
+from nestmill.llm.batches import map_slices, offsets_of, ranges, text_of
 from nestmill.llm.steps import settle
 from nestmill.llm.vocabularies import JsonVocabulary
 from nestmill.llm.words import MEMO_SLICE_BYTES
@@ -62,7 +61,7 @@ def pack_documents(
     ``ids_crc32`` over little-endian 32-bit ids, the ``ids`` unless left out, ``sequence_id`` and
     ``offset``. The same documents always give the same places.
     """
-    vocabulary = per_worker(docs.sparkSession, Path(vocabulary_path).read_bytes(), JsonVocabulary)
+    vocabulary = JsonVocabulary.on_workers(docs.sparkSession, vocabulary_path)
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         pieces = _cut(rows["doc_id"], vocabulary().encode(rows["text"]), end_id, capacity)

@@ -12,18 +12,17 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.columns import named, unused_name
 from nestmill.llm.batches import bytes_of, cut_bytes, offsets_of, per_worker, text_function, text_of
-from nestmill.llm.vocabularies import IDS, PROBE
-from nestmill.llm.words import MEMO_SLICE_BYTES, WordMemo, split_spaced_words
+from nestmill.llm.vocabularies import IDS, PROBE, read_vocabulary
+from nestmill.llm.words import MEMO_SLICE_BYTES, WordMemo, Words, split_spaced_words
 from nestmill.session import ship_library_code
 
 SPACE_MARK = "▁"
@@ -48,7 +47,7 @@ def encode_pieces(
     Every row is encoded on its own, repeated or not. A null or empty text has only the begin and
     end ids asked for. A model that normalises text or is no BPE raises ``ValueError``.
     """
-    model = _on_workers(docs, model_path)
+    model = PieceModel.on_workers(docs.sparkSession, model_path)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = model().encode(texts, add_begin, add_end)
@@ -66,7 +65,7 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids") -> DataFrame
 
     Null lists, null ids and control ids give no text. An id outside the vocabulary is an error.
     """
-    model = _on_workers(df, model_path)
+    model = PieceModel.on_workers(df.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
@@ -109,16 +108,31 @@ class PieceModel:
         self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
         self._ids_of = WordMemo(self._merge_words)
 
+    @classmethod
+    def on_workers(cls, spark: SparkSession, path: str) -> Callable[[], PieceModel]:
+        """Access from tasks to the model in a file, which is verified first."""
+        source = read_vocabulary(spark, path)
+        cls(source).verify()
+        return per_worker(spark, source, cls)
+
     def verify(self) -> None:
         """Refuse a model of another kind, or one with a piece that spans words."""
         pieces = pa.array([piece.replace(SPACE_MARK, " ") for piece in self._ids])
         _confirm(split_spaced_words(pieces).distinct.to_pylist(), pieces.to_pylist())
         self.decode(self.encode(pa.array([PROBE]), add_begin=False, add_end=False))
 
+    def pre_tokenize(self, texts: pa.Array) -> Words:
+        """The words of each text with their white space, and a space before the first."""
+        spaced = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(texts, 0, 0, " "))
+        return split_spaced_words(spaced)
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """How many tokens each pre-token makes."""
+        return self._merge_words(pre_tokens).value_lengths()
+
     def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.ListArray:
         """The ids of each text."""
-        spaced = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(texts, 0, 0, " "))
-        words = split_spaced_words(spaced)
+        words = self.pre_tokenize(texts)
         ids = words.spell_out(self._ids_of(words.distinct))
         _confirm(ids[:1].to_pylist(), self._library.encode(texts[:1].to_pylist(), num_threads=1))
 
@@ -192,12 +206,6 @@ class PieceModel:
         return pa.concat_arrays(merged)
 
 
-def _on_workers(df: DataFrame, model_path: str) -> Callable[[], PieceModel]:
-    source = Path(model_path).read_bytes()
-    PieceModel(source).verify()
-    return per_worker(df.sparkSession, source, PieceModel)
-
-
 def _as_text(binaries: pa.Array) -> pa.Array:
     try:
         return binaries.cast(pa.string())

@@ -12,9 +12,7 @@ through a shuffled join.
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,14 +22,17 @@ from nestmill.llm.batches import (
     count_pairs,
     map_slices,
     offsets_of,
-    per_worker,
     sum_by_row,
     text_function,
     text_of,
 )
+from nestmill.llm.sentence_pieces import PieceModel
 from nestmill.llm.steps import most_frequent, settle
 from nestmill.llm.vocabularies import JsonVocabulary
-from nestmill.llm.words import MEMO_SLICE_BYTES, WordMemo, split_spaced_words
+from nestmill.llm.words import MEMO_SLICE_BYTES, Words
+
+# Longer pre-tokens are never broadcast, which bounds that table in bytes as well as in rows.
+MAX_BROADCAST_BYTES = 64
 
 _TALLIES = """
     doc_id bigint, n_bytes bigint, n_tokens bigint,
@@ -48,26 +49,31 @@ def count_tokens(
 ) -> DataFrame:
     """Per ``doc_id``: ``n_bytes`` of UTF-8 and ``n_tokens``, with no special tokens added.
 
+    The vocabulary is a ``.model`` file of ``sentencepiece``, or else a file of ``tokenizers``.
     A null or empty text counts 0. Rows that share an id, null included, add up to one document.
     A sample of the rows chooses at most ``max_broadcast`` pre-tokens for the broadcast half of
     the join; it affects how much is shuffled, never the counts.
     """
-    spark, source = docs.sparkSession, Path(vocabulary_path).read_bytes()
+    spark = docs.sparkSession
+    kind = PieceModel if vocabulary_path.endswith(".model") else JsonVocabulary
+    vocabulary = kind.on_workers(spark, vocabulary_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
-    reader = per_worker(spark, source, _PreTokenReader)
-    count_pieces = text_function(lambda some: reader().vocabulary.count_pieces(some), "int")
+    count_pieces = text_function(lambda some: vocabulary().count_pieces(some), "int")
 
     def with_pieces(df: DataFrame) -> DataFrame:
         return df.select("pre_token", count_pieces("pre_token").alias("pieces"))
 
+    def holders(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _holders(vocabulary().pre_tokenize(rows["text"]))
+
     sample = texts.sample(fraction=sample_fraction, seed=0)
-    seen = map_slices(sample, lambda rows: reader().holders(rows), "pre_token string, count bigint")
+    seen = map_slices(sample, holders, "pre_token string, count bigint")
     seen = settle(seen.groupBy("pre_token").agg(F.sum("count").alias("count")))
     frequent = with_pieces(most_frequent(seen, max_broadcast)).toArrow()
     frequent = spark.sparkContext.broadcast(frequent.combine_chunks())
 
     def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return reader().tally(rows, frequent.value)
+        return _tally(rows, vocabulary().pre_tokenize(rows["text"]), frequent.value)
 
     tallies = settle(map_slices(texts, tally, _TALLIES, MEMO_SLICE_BYTES))
     rare = tallies.select("doc_id", F.inline("rare"))
@@ -83,46 +89,28 @@ def count_tokens(
     )
 
 
-class _PreTokenReader:
-    """Turns slices of documents into pre-token frequencies."""
-
-    # Longer pre-tokens are never broadcast, which bounds that table in bytes as well as in rows.
-    MAX_BROADCAST_BYTES = 64
-
-    def __init__(self, source: bytes) -> None:
-        self.vocabulary = JsonVocabulary(source)
-        self._pre_tokens_of = WordMemo(self.vocabulary.pre_tokens)
-
-    def holders(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """Each short pre-token with the number of texts that hold it."""
-        pre_tokens, _, codes, _ = self._frequencies(docs["text"])
-        counts = sum_by_row(codes, None, len(pre_tokens))
-        is_short = pc.less_equal(pc.binary_length(pre_tokens), self.MAX_BROADCAST_BYTES)
-        return pa.record_batch({"pre_token": pre_tokens, "count": counts}).filter(is_short)
-
-    def tally(self, docs: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
-        """Per text, the tokens of its frequent pre-tokens and the frequencies of the others."""
-        pre_tokens, rows, codes, frequencies = self._frequencies(docs["text"])
-        pieces = frequent["pieces"].take(pc.index_in(pre_tokens, frequent["pre_token"]))
-        is_rare = pieces.is_null().to_numpy()[codes]
-        per_row = partial(sum_by_row, n_rows=len(docs))
-        rare = pa.StructArray.from_arrays(
-            [pre_tokens.take(codes[is_rare]), frequencies[is_rare]], ["pre_token", "frequency"]
-        )
-        return pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_bytes": pc.binary_length(docs["text"]).cast(pa.int64()),
-                "n_tokens": per_row(rows, pieces.fill_null(0).to_numpy()[codes] * frequencies),
-                "rare": pa.ListArray.from_arrays(offsets_of(per_row(rows, is_rare)), rare),
-            }
-        )
-
-    def _frequencies(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, then row, code and frequency of each one in each text."""
-        words = split_spaced_words(texts)
-        parts = self._pre_tokens_of(words.distinct)
-        coded = parts.values.dictionary_encode()
-        lists = words.spell_out(pa.ListArray.from_arrays(parts.offsets, coded.indices))
-        rows = pc.list_parent_indices(lists).to_numpy()
-        return coded.dictionary, *count_pairs(rows, lists.flatten().to_numpy())
+def _holders(pre_tokens: Words) -> pa.RecordBatch:
+    """Each short pre-token with the number of texts that hold it."""
+    _, codes, _ = count_pairs(pre_tokens.rows, pre_tokens.codes)
+    counts = sum_by_row(codes, None, len(pre_tokens.distinct))
+    is_short = pc.less_equal(pc.binary_length(pre_tokens.distinct), MAX_BROADCAST_BYTES)
+    return pa.record_batch({"pre_token": pre_tokens.distinct, "count": counts}).filter(is_short)
+
+
+def _tally(docs: pa.RecordBatch, pre_tokens: Words, frequent: pa.Table) -> pa.RecordBatch:
+    """Per text, the tokens of its frequent pre-tokens and the frequencies of the others."""
+    rows, codes, frequencies = count_pairs(pre_tokens.rows, pre_tokens.codes)
+    pieces = frequent["pieces"].take(pc.index_in(pre_tokens.distinct, frequent["pre_token"]))
+    is_rare = pieces.is_null().to_numpy()[codes]
+    per_row = partial(sum_by_row, n_rows=len(docs))
+    rare = pa.StructArray.from_arrays(
+        [pre_tokens.distinct.take(codes[is_rare]), frequencies[is_rare]], ["pre_token", "frequency"]
+    )
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "n_bytes": pc.binary_length(docs["text"]).cast(pa.int64()),
+            "n_tokens": per_row(rows, pieces.fill_null(0).to_numpy()[codes] * frequencies),
+            "rare": pa.ListArray.from_arrays(offsets_of(per_row(rows, is_rare)), rare),
+        }
+    )

@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import re
 import string
+from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from nestmill.llm.words import WordMemo, split_spaced_words
+from nestmill.llm.batches import per_worker
+from nestmill.llm.words import WordMemo, Words, split_spaced_words
 
 IDS = pa.list_(pa.int32())
 
@@ -24,6 +29,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+    """The content of a local file, or of one whose URL names a store that Spark can read."""
+    if "://" not in path:
+        return Path(path).read_bytes()
+    return bytes(spark.read.format("binaryFile").load(path).first().content)
+
+
 class JsonVocabulary:
     """The content of a ``tokenizer.json``; ``ValueError`` if its tokens may span words.
 
@@ -43,14 +55,29 @@ class JsonVocabulary:
         self._added_token = re.compile("|".join(longest_first) or "(?!)")
         self._spelling = None if any(map(_LATIN_WORD.fullmatch, added)) else self._learn_spelling()
         self._ids_of = WordMemo(self._encode_words)
+        self._pre_tokens_of = WordMemo(self.pre_tokens)
         if not self._goes_by_word():
             raise ValueError("the vocabulary's tokens span words")
 
+    @classmethod
+    def on_workers(cls, spark: SparkSession, path: str) -> Callable[[], JsonVocabulary]:
+        """Access from tasks to the vocabulary in a file."""
+        return per_worker(spark, read_vocabulary(spark, path), cls)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = split_spaced_words(texts)
         return words.spell_out(self._ids_of(words.distinct))
 
+    def pre_tokenize(self, texts: pa.Array) -> Words:
+        """The pre-tokens of each text."""
+        words = split_spaced_words(texts)
+        parts = self._pre_tokens_of(words.distinct)
+        coded = parts.values.dictionary_encode()
+        lists = words.spell_out(pa.ListArray.from_arrays(parts.offsets, coded.indices))
+        rows = pc.list_parent_indices(lists).to_numpy()
+        return Words(rows, lists.flatten().to_numpy(), coded.dictionary, len(texts))
+
     def pre_tokens(self, words: pa.Array) -> pa.ListArray:
         """Per word, the normalised stretches that are merged on their own.
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from hypothesis import given
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nestmill.llm import queries
@@ -45,6 +46,14 @@ def test_both_halves_of_the_join_count_odd_texts_alike(spark, max_broadcast):
     )
 
 
+def test_a_sentencepiece_model_at_a_url_counts_as_its_library_does(spark):
+    path, texts = Path(vocabulary_path(queries.PIECE_MODEL)), odd_texts()
+    library = SentencePieceProcessor(model_file=str(path))
+    counts = count_tokens(documents(spark, texts), path.as_uri(), sample_fraction=0.5)
+    expected = enumerate(len(library.encode(text or "")) for text in texts)
+    assert bag(counts.drop("n_bytes")) == bag(expected)
+
+
 def test_rows_that_share_an_id_add_up(spark):
     docs = documents(spark, ["a cat", "a cat", "dog", "dog"], [1, 1, None, None])
     assert bag(count_tokens(docs, WORDS)) == bag([(1, 10, 4), (None, 6, 2)])
