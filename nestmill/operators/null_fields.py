@@ -50,12 +50,14 @@ def count_values(df: DataFrame) -> DataFrame:
     leaves = view.leaves()
     # Written as text, the expressions of a very wide table take one call to the JVM, not thousands.
     flat = with_positional_names(view.frame.select([leaf.source for leaf in leaves]))
-    counts = ", ".join(f"count({name})" for name in flat.columns)
-    totals = flat.selectExpr("count(*) AS row_count", f"array({counts})::array<bigint> AS counts")
+    flags = ", ".join(f"{name} IS NOT NULL" for name in flat.columns)
     paths = F.from_json(F.lit(json.dumps([leaf.dotted for leaf in leaves])), "array<string>")
+    # An aggregate per field, or a filter above them, costs planning time of the width squared.
     return (
-        totals.where(F.col("row_count") > 0)
-        .select("row_count", F.posexplode("counts").alias("position", "non_null_count"))
+        flat.selectExpr(f"posexplode(array({flags})::array<boolean>) AS (position, is_filled)")
+        .groupBy("position")
+        .agg(F.count("*").alias("row_count"), F.count_if("is_filled").alias("non_null_count"))
+        .orderBy("position")
         .select(paths[F.col("position")].alias("path"), "row_count", "non_null_count")
     )
 

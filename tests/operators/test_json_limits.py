@@ -10,6 +10,7 @@ from nestmill.functions import json_kind
 from nestmill.json_reading import read_objects
 from nestmill.operators import (
     count_values,
+    drop_null_fields,
     flatten_json,
     infer_text_schema,
     json_to_table,
@@ -17,6 +18,7 @@ from nestmill.operators import (
     resolve_choice,
     skipped_json,
     unbox,
+    unnest,
 )
 from tests.functions.test_json_values import INVALID, VALID
 from tests.support import bag, rows, texts
@@ -91,7 +93,11 @@ def test_records_of_any_depth_become_linked_tables(spark):
 
 def test_the_number_of_keys_is_not_limited(spark):
     line = json.dumps({f"k{number}": number for number in range(10_001)})
-    assert len(infer_text_schema(texts(spark, [line]), "text")) == 10_001
+    lines = texts(spark, [line, '{"k0": 1, "never": null}']).coalesce(1).drop("line_id")
+    schema = infer_text_schema(lines, "text")
+    assert len(schema) == 10_002
+    counts = count_values(drop_null_fields(unnest(unbox(lines, "text", schema)), scan=False))
+    assert bag(counts) == bag((f"text.k{n}", 2, 1 if n else 2) for n in range(10_001))
 
 
 @pytest.mark.parametrize("other", [None, "1", "1e2", '"x"', "12345678901234567890"])
