@@ -3,8 +3,11 @@
 Copies are joined once, as one text with a weight. Texts that share no MinHash band with any other
 go no further. The others are put into *blocks* of bounded size, together with the texts that they
 share band buckets with, and a task gets a *tile*: two blocks that have a bucket in common. Every
-pair of texts lies in one tile only, so it is examined once, however many bands it shares. A huge
-group of near copies spreads over many tiles, and its pairs become rows only if they are asked for.
+pair of texts lies in one tile only, so it is examined once, however many bands it shares.
+
+A huge group of near copies would still cost its size squared. Its *core*, the texts very near the
+shingles that most of the group has, is linked throughout by a bound on their overlap. Those links
+are counted without forming a pair, and only the remaining texts meet the core in tiles.
 
 For all functions here, a text without a word is similar to nothing. Rows without an id take no
 part, and rows that share an id are one document, with the text of least hash.
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestmill.columns import named, unused_name
-from nestmill.llm.batches import sum_by_row, text_function, text_of
+from nestmill.llm.batches import map_slices, sum_by_row, text_function, text_of
 from nestmill.llm.minhash import Similarity
 from nestmill.llm.steps import settle
 from nestmill.operators.groups import connected_groups, least_reachable
@@ -50,9 +53,11 @@ def similar_pairs(
     and their ``jaccard``; the second has ``doc_id`` and ``text_id``.
     """
     sketches, texts = _sketch(docs, similarity)
+    entries = _shared_buckets(texts, similarity)
     schema = "left_id bigint, right_id bigint, jaccard double"
+    pairs = _join(_blocks(docs, texts, entries), entries, similarity, _pairs, schema)
     members = join_skewed(sketches, texts.selectExpr("digest", "doc_id AS text_id"), "digest")
-    return _join(docs, texts, similarity, _pairs, schema), members.select("doc_id", "text_id")
+    return pairs, members.select("doc_id", "text_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,8 +80,11 @@ def _identity() -> list[Column]:
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches, texts = _sketch(docs, similarity)
+    entries = _shared_buckets(texts, similarity)
+    blocks = _split_off_cores(_blocks(docs, texts, entries), similarity)
     schema = "doc_id bigint, n_links bigint, root bigint"
-    linked = settle(_join(docs, texts, similarity, _link_counts, schema))
+    in_tiles = _join(blocks, entries, similarity, _link_counts, schema)
+    linked = settle(in_tiles.unionByName(_links_in_cores(blocks)))
     # Each tile has connected its own texts; only a text with several roots ties tiles together.
     groups = settle(connected_groups(linked, "root", "doc_id"))
     sums = F.sum("n_links").alias("n_links"), F.min("root").alias("root")
@@ -111,23 +119,21 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 
 
 def _join(
-    docs: DataFrame, texts: DataFrame, similarity: Similarity, report: _Report, schema: str
+    blocks: DataFrame, entries: DataFrame, similarity: Similarity, report: _Report, schema: str
 ) -> DataFrame:
     """What ``report`` makes of each tile's rows and of the links among them."""
-    entries = _shared_buckets(texts, similarity)
-    blocks = _blocks(entries, texts).hint("shuffle_hash")
-    members = docs.select(*_identity(), text_of()).join(blocks, ["doc_id", "version"])
-    members = settle(members.distinct())
 
     def examine(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")]).combine_chunks()
         block = tile["block"].to_numpy()
-        sides = np.flatnonzero(block == block[0]), np.flatnonzero(block == block[-1])
+        sides = [np.flatnonzero(block == tile[side].to_numpy()) for side in ("left", "right")]
         links = similarity.links(tile["text"].chunk(0), tile["signature"].chunk(0), *sides)
         return report(tile, *links)
 
     ship_library_code()
-    placed = members.join(_tiles(entries, members), "block")
+    block = F.xxhash64("home", "part").alias("block")
+    rows = blocks.select("doc_id", "text", "copies", "signature", block)
+    placed = rows.join(_tiles(entries, blocks), "block")
     return placed.groupBy("left", "right").applyInArrow(examine, schema)
 
 
@@ -141,36 +147,93 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(join_skewed(entries, shared, "bucket"))
 
 
-def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that share a bucket, each with its ``block``.
+def _blocks(docs: DataFrame, texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The texts that share a bucket, each with its block: a ``part`` of its ``home``.
 
     A text's *home* is the largest bucket of any text that it shares one with. That gives a whole
-    group of near copies one home, which is then cut evenly into as few blocks as will hold it.
+    group of near copies one home.
     """
     largest = F.max(F.struct("count", "bucket")).over(Window.partitionBy("doc_id"))
     best = F.max("home").alias("home")
     of_buckets = entries.withColumn("home", largest).groupBy("bucket").agg(best)
     homes = join_skewed(entries, of_buckets, "bucket").groupBy("doc_id").agg(best)
-    housed = settle(texts.drop("digest").join(homes, "doc_id"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES))
-    blocks = join_skewed(housed, housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-    return blocks.select("doc_id", "version", "copies", "signature", block)
+    housed = texts.drop("digest").join(homes.withColumn("home", F.col("home.bucket")), "doc_id")
+    parts = _cut_into_parts(housed).hint("shuffle_hash")
+    blocks = docs.select(*_identity(), text_of()).join(parts, ["doc_id", "version"])
+    return settle(blocks.distinct()).withColumn("is_core", F.lit(False))
+
+
+def _cut_into_parts(housed: DataFrame) -> DataFrame:
+    """Add ``n_parts``, the fewest blocks that hold a text's home, and the text's ``part``."""
+    housed = settle(housed)
+    n_parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES))
+    sized = join_skewed(housed, housed.groupBy("home").agg(n_parts.alias("n_parts")), "home")
+    return sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_parts"))
 
 
-def _tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` blocks that share a bucket, once for either ``block``."""
+def _split_off_cores(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the core of each home of several blocks a home of its own, marked ``is_core``.
+
+    A home's first block supplies the centre, which decides the core's size but never a link.
+    """
+    crowded = blocks.where("n_parts > 1")
+    if crowded.isEmpty():
+        return blocks
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = similarity.centre(block["text"].combine_chunks())
+        return pa.table({"home": block["home"][:1], "centre": [centre]})
+
+    def mark(rows: pa.RecordBatch) -> pa.RecordBatch:
+        is_core = similarity.is_central(rows["text"], rows["centre"])
+        return rows.select(["doc_id", "size", "home"]).append_column("is_core", is_core)
+
+    ship_library_code()
+    firsts = crowded.where("part = 0").select("home", "text").groupBy("home")
+    centres = settle(firsts.applyInArrow(find_centre, "home bigint, centre binary"))
+    rows = crowded.select("doc_id", "size", "home", "text")
+    rows = join_skewed(rows, centres, "home", keep_unmatched=True)
+    marked = map_slices(rows, mark, "doc_id bigint, size int, home bigint, is_core boolean")
+    parts = _cut_into_parts(marked.withColumn("home", F.xxhash64("home", "is_core")))
+    contents = crowded.select("doc_id", "text", "copies", "signature")
+    moved = settle(contents.join(parts.hint("shuffle_hash"), "doc_id"))
+    return blocks.where("n_parts = 1").select(moved.columns).union(moved)
+
+
+def _links_in_cores(blocks: DataFrame) -> DataFrame:
+    """Per text of a core, all the others there with their copies, and the core's least id."""
+    cores = blocks.where("is_core").select("doc_id", "copies", "home")
+    sums = cores.groupBy("home").agg(F.sum("copies").alias("total"), F.min("doc_id").alias("root"))
+    linked = join_skewed(cores, sums, "home")
+    return linked.selectExpr("doc_id", "total - copies AS n_links", "root")
+
+
+def _tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` blocks that share a bucket, once for either ``block``.
+
+    The blocks of a core enter a bucket as one party, which never meets itself.
+    """
+    parties = blocks.selectExpr(
+        "doc_id",
+        """struct(
+            home, is_core, if(is_core, 0, part) AS low, if(is_core, n_parts - 1, part) AS high
+        ) AS party""",
+    )
+    present = entries.join(parties, "doc_id").select("bucket", "party").distinct()
     meetings = (
-        entries.join(members.select("doc_id", "block"), "doc_id")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-        .select("blocks")
+        present.join(present.withColumnRenamed("party", "other"), "bucket")
+        .where("party != other OR NOT party.is_core")
+        .select("party", "other")
         .distinct()
     )
+
+    def each_block(party: Column) -> Column:
+        parts = F.sequence(party["low"], party["high"])
+        return F.explode(F.transform(parts, lambda part: F.xxhash64(party["home"], part)))
+
     return (
-        meetings.withColumn("block", F.explode("blocks"))
-        .select("block", F.explode("blocks").alias("other"))
-        .distinct()
+        meetings.select(each_block(F.col("party")).alias("block"), "other")
+        .select("block", each_block(F.col("other")).alias("other"))
         .selectExpr("block", "least(block, other) AS `left`", "greatest(block, other) AS `right`")
     )
 

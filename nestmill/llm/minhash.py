@@ -22,6 +22,8 @@ from nestmill.llm.words import Words, split_words, tuple_codes
 
 _VALUES_PER_STEP = 16
 
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,12 +63,7 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text a ``digest`` of its words and its ``signature``; null if it has no word."""
         words = self._words(texts)
-        hashes = map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist())
-        word_hashes = np.append(np.fromiter(hashes, np.uint64), np.uint64(0))
-        columns, offsets = self._shingles(words)
-        shingles = np.zeros(offsets[-1], np.uint64)
-        for column in columns:
-            shingles = mix(shingles + word_hashes[column])
+        shingles, offsets = self._hashed_shingles(words)
         digests = [xxhash.xxh3_128_digest(each) for each in np.split(shingles, offsets[1:-1])]
 
         n_values = self.n_bands * self.band_size
@@ -90,6 +87,25 @@ class Similarity:
         is_link = similarities >= self.threshold
         return first[is_link], second[is_link], similarities[is_link]
 
+    def centre(self, texts: pa.Array) -> bytes:
+        """The shingles that over half of the texts have, as their hashes."""
+        shingles, holders = np.unique(np.concatenate(self._hashed_sets(texts)), return_counts=True)
+        return shingles[2 * holders > len(texts)].tobytes()
+
+    def is_central(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text is so near its centre that any two such texts must be similar.
+
+        If two texts together lack m of a centre's c shingles and add e others, they share at least
+        c - m of at most c + e. Each text may use up half of the slack that the threshold leaves.
+        """
+        verdicts = []
+        for shingles, packed in zip(self._hashed_sets(texts), centres):
+            centre = np.frombuffer(packed.as_py() or b"", np.uint64)
+            shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+            used = len(centre) - shared + self.threshold * (len(shingles) - shared)
+            verdicts.append(2 * used + _ROUNDING <= (1 - self.threshold) * len(centre))
+        return pa.array(verdicts, pa.bool_())
+
     def _candidates(
         self, values: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +151,20 @@ class Similarity:
     def _words(self, texts: pa.Array) -> Words:
         return split_words(pc.utf8_lower(texts) if self.ignore_case else texts)
 
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        shingles, offsets = self._hashed_shingles(self._words(texts))
+        return [_sorted_set(each) for each in np.split(shingles, offsets[1:-1])]
+
+    def _hashed_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each shingle, and the texts' offsets among them."""
+        hashes = map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist())
+        word_hashes = np.append(np.fromiter(hashes, np.uint64), np.uint64(0))
+        columns, offsets = self._shingles(words)
+        shingles = np.zeros(offsets[-1], np.uint64)
+        for column in columns:
+            shingles = mix(shingles + word_hashes[column])
+        return shingles, offsets
+
     def _shingles(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
         """The word codes at each place of the shingles, -1 beyond the text, and texts' offsets."""
         n_words = words.per_row()

@@ -4,12 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from nestmill.llm import jaccard, queries
 from nestmill.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from nestmill.llm.minhash import Similarity
 from tests.llm.corpora import documents, prose, sample_table
-from tests.support import bag
+from tests.support import bag, failing_once
 
 
 def edited(text, seed, n_edits):
@@ -80,6 +81,29 @@ def test_large_groups_chains_and_odd_texts_across_many_tiles(spark, shuffled_joi
     assert bag(similarity_classes(docs)) == bag(brute_force_classes(dict(enumerate(texts))))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_any_two_central_texts_are_similar(threshold):
+    similarity, base = Similarity(threshold), prose(9, 204)
+    texts = [edited(base, seed, seed % 8) + f" end{seed}" * (seed % 3) for seed in range(80)]
+    texts = pa.array(texts + [" ".join(base.split()[cut:]) for cut in range(1, 60, 3)])
+    centres = pa.array([similarity.centre(texts)] * len(texts))
+    core = texts.filter(similarity.is_central(texts, centres))
+    assert len(core) < len(texts)
+    assert len(core) > 20 or threshold == 1
+    assert all(similarity._verify(core, *np.triu_indices(len(core), 1)) >= threshold)
+
+
+def test_a_tight_group_of_near_copies_costs_tiles_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 2)
+    tiles, make_tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *of: tiles.append(make_tiles(*of)) or tiles[0])
+    base = prose(10, 300)
+    texts = [*(edited(base, seed, 1) for seed in range(200)), base, base, edited(base, 0, 6)]
+    classes = similarity_classes(failing_once(documents(spark, texts)))
+    assert bag(classes) == bag(brute_force_classes(dict(enumerate(texts))))
+    assert tiles[0].count() <= 2 * 101 + 1
+
+
 def test_pairs_are_between_distinct_texts_with_their_exact_similarity(spark):
     texts = [edited(prose(5, 100), seed, seed % 2 + 1) for seed in range(8)]
     pairs, members = similar_pairs(documents(spark, [*texts, texts[0], None]))
