@@ -5,8 +5,8 @@ pre-tokens, of frequency times pieces. Pieces are counted once per distinct pre-
 and joined to the documents' frequencies.
 
 The join has two halves. A bounded table of the most frequent pre-tokens is broadcast and joined
-inside the tasks that read the texts, so no hot key is ever shuffled. All other pre-tokens go
-through a shuffled join.
+inside the tasks that read the texts. All others go through a shuffled join, which salts those that
+are frequent but were too long to broadcast.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from nestmill.llm.sentence_pieces import PieceModel
 from nestmill.llm.steps import most_frequent, settle
 from nestmill.llm.vocabularies import JsonVocabulary
 from nestmill.llm.words import MEMO_SLICE_BYTES, Words
+from nestmill.operators.skew import join_skewed
 
 # Longer pre-tokens are never broadcast, which bounds that table in bytes as well as in rows.
 MAX_BROADCAST_BYTES = 64
@@ -78,7 +79,7 @@ def count_tokens(
     tallies = settle(map_slices(texts, tally, _TALLIES, MEMO_SLICE_BYTES))
     rare = tallies.select("doc_id", F.inline("rare"))
     pieces = settle(with_pieces(rare.select("pre_token").distinct()))
-    of_rare = rare.join(pieces.hint("shuffle_hash"), "pre_token").selectExpr(
+    of_rare = join_skewed(rare, pieces.hint("shuffle_hash"), "pre_token").selectExpr(
         "doc_id", "0 AS n_bytes", "frequency * pieces AS n_tokens"
     )
     return (

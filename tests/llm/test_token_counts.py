@@ -54,6 +54,13 @@ def test_a_sentencepiece_model_at_a_url_counts_as_its_library_does(spark):
     assert bag(counts.drop("n_bytes")) == bag(expected)
 
 
+def test_a_hot_pre_token_too_long_to_broadcast_counts_in_every_row(spark, shuffled_joins):
+    text = "ab" * 100
+    docs = spark.range(9_000).selectExpr("id AS doc_id", f"'{text}' AS text")
+    counts = count_tokens(docs, WORDS).select("n_tokens")
+    assert bag(counts) == {(len(library_ids(WORDS, text)),): 9_000}
+
+
 def test_rows_that_share_an_id_add_up(spark):
     docs = documents(spark, ["a cat", "a cat", "dog", "dog"], [1, 1, None, None])
     assert bag(count_tokens(docs, WORDS)) == bag([(1, 10, 4), (None, 6, 2)])
