@@ -62,15 +62,16 @@ def similar_pairs(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, unchanged: that of the least id."""
-    key, number = unused_name(docs, "key"), unused_name(docs, "number")
+    *key, number = (unused_name(docs, name) for name in ("id", "version", "number"))
     firsts = _classes(docs, similarity).where("doc_id = class_id")
-    firsts = settle(firsts.select(F.struct("doc_id", "version").alias(key)))
+    firsts = settle(firsts.select("doc_id", "version").toDF(*key))
+    # On plain columns, the join and the window share one shuffle of the texts.
     return (
-        docs.withColumn(key, F.struct(*_identity()))
-        .join(firsts.hint("shuffle_hash"), key, "left_semi")
-        .withColumn(number, F.row_number().over(Window.partitionBy(named(key)).orderBy(named(key))))
+        docs.withColumns(dict(zip(key, _identity())))
+        .join(firsts.hint("shuffle_hash"), key)
+        .withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(named(number) == 1)
-        .drop(key, number)
+        .drop(*key, number)
     )
 
 

@@ -10,7 +10,7 @@ from nestmill.llm import jaccard, queries
 from nestmill.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from nestmill.llm.minhash import Similarity
 from tests.llm.corpora import documents, prose, sample_table
-from tests.support import bag, failing_once
+from tests.support import bag, failing_once, plan_of
 
 
 def edited(text, seed, n_edits):
@@ -111,12 +111,14 @@ def test_pairs_are_between_distinct_texts_with_their_exact_similarity(spark):
     assert bag(members) == bag([*zip(range(8), range(8)), (8, 0)])
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_after_one_shuffle_of_either_side(spark):
     base, other = prose(6, 100), prose(7, 100)
     texts = [edited(base, 0, 1), base, base, other, other, None, prose(8, 100)]
     docs = documents(spark, texts, [3, 2, 9, 4, 4, 5, None], key="mine", number=1)
     kept = [(2, base), (4, other), (5, None)]
-    assert bag(drop_near_duplicates(docs)) == bag((*row, "mine", 1) for row in kept)
+    result = drop_near_duplicates(docs)
+    assert plan_of(result).count("Exchange hashpartitioning") == 2
+    assert bag(result) == bag((*row, "mine", 1) for row in kept)
 
 
 def test_an_empty_table_has_no_classes(spark):
