@@ -7,13 +7,16 @@ token under the first less that under the second, so the lower it is, the more l
 A model that had seen a document would favour it. Texts therefore fall into two folds by their hash,
 copies together, and each is scored by the models of the other fold.
 
-The n-gram tables are DataFrames and are never cut. Only the vocabulary and the losses of the most
-frequent n-grams are broadcast, which also keeps hot n-grams out of the join with the documents.
+The vocabulary and the n-gram tables are DataFrames and need not fit on one machine. The most
+frequent words and n-grams are broadcast, which also keeps them out of the shuffled joins that look
+up all the others. Where that line is drawn changes the cost, never a score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.llm.batches import map_slices, offsets_of, text_of
+from nestmill.llm.batches import (
+    bytes_of,
+    count_pairs,
+    cut_bytes,
+    map_slices,
+    mix,
+    offsets_of,
+    text_of,
+)
 from nestmill.llm.steps import most_frequent, settle
 from nestmill.llm.words import split_words
+from nestmill.operators.numbering import number_rows
 from nestmill.operators.skew import join_skewed
 
-# Longer words are always unknown, which bounds the vocabulary in bytes.
-MAX_WORD_BYTES = 64
+# Further and longer words are joined instead, which bounds the broadcasts in rows and in bytes.
+MAX_BROADCAST_WORDS = 200_000
+MAX_BROADCAST_BYTES = 64
 
 _EDGE, _UNKNOWN, _FIRST_WORD = range(3)
 
@@ -36,9 +49,16 @@ _MODELS = ["target_0", "target_1", "background_0", "background_1"]
 
 _SLICE_BYTES = 8 << 20
 
-_TALLIES = """
-    doc_id bigint, n_tokens bigint, target_loss double, background_loss double, rare array<bigint>
-"""
+# N-grams are counted in shards that stand for about this many tokens each.
+_SHARD_TOKENS = 1 << 20
+
+# A large corpus meets its losses in a few passes, each needing only its share of scratch disk.
+_PASS_TOKENS = 10_000_000
+_MAX_PASSES = 3
+
+_LOSSES = ["target_loss", "background_loss"]
+
+_TALLIES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
 def cross_entropy_difference(
@@ -46,42 +66,64 @@ def cross_entropy_difference(
     target: DataFrame,
     *,
     order: int = 2,
-    vocabulary_size: int = 32_000,
+    vocabulary_size: int | None = None,
     discount: float = 0.7,
     max_broadcast: int = 1_000_000,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are in bits per token. Tokens are the lower-cased words between ASCII white space and an
-    end mark, so a null or empty text has one. The vocabulary is the most frequent words that occur
-    twice or more in the ``text`` of ``target``, ties in alphabetical order; all others share one
-    token. A model without any text is uniform. Rows that share an id, null included, are scored as
-    one document.
+    end mark, so a null or empty text has one. The vocabulary is every word that occurs twice or
+    more in the ``text`` of ``target``; all others share one token. A ``vocabulary_size`` narrows it
+    to the most frequent words, ties in alphabetical order. A model without any text is uniform.
+    Rows that share an id, null included, are scored as one document.
+
+    An n-gram must fit in 62 bits: about two billion words at order 2, a million at order 3. A
+    larger vocabulary raises ``ValueError``.
     """
     context = docs.sparkSession.sparkContext
     texts, target = _with_folds(docs, F.col("doc_id").cast("bigint")), settle(_with_folds(target))
     words = _vocabulary(target, vocabulary_size)
-    grams = _Grams(context.broadcast(words), order, n_tokens=len(words) + _FIRST_WORD)
-    if order < 1 or order * grams.bits > 62:
+    first_rare = _FIRST_WORD + min(max_broadcast, MAX_BROADCAST_WORDS)
+    is_rare = (F.col("token") >= first_rare) | (F.octet_length("word") > MAX_BROADCAST_BYTES)
+    common = context.broadcast(words.where(~is_rare).toArrow().combine_chunks())
+    grams = _Grams(common, order, words.count() + _FIRST_WORD, first_rare)
+    if order < 1 or max(order, 2) * grams.bits > 62:
         raise ValueError(f"the order must be from 1 to {62 // grams.bits} for this vocabulary")
 
-    counts = settle(_count(grams, target, texts))
-    losses = settle(_losses(_probabilities(counts, order, grams, discount)))
-    frequent = most_frequent(losses, max_broadcast).drop("count").toArrow()
+    texts, target = (_encoded(df, words.where(is_rare), grams) for df in (texts, target))
+    sizes = texts.select("n_tokens").union(target.select("n_tokens"))
+    size = sizes.agg(F.sum("n_tokens")).first()[0] or 0
+    counts = settle(_count(grams, target, texts, size))
+    with_probabilities = _estimator(counts, order, grams, discount)
+
+    in_corpus = counts.withColumn("count", F.col("background_0") + F.col("background_1"))
+    frequent = most_frequent(in_corpus, max_broadcast // 2).drop("count")
+    frequent = _losses(with_probabilities(frequent)).toArrow()
     frequent = context.broadcast(frequent.sort_by("key").combine_chunks())
 
-    tallies = settle(map_slices(texts, lambda rows: grams.tally(rows, frequent.value), _TALLIES))
-    of_rare = (
-        tallies.select("doc_id", F.explode("rare").alias("key"))
-        .join(losses.hint("shuffle_hash"), "key")
-        .select("doc_id", F.lit(0).alias("n_tokens"), "target_loss", "background_loss")
-    )
+    n_passes = min(size // _PASS_TOKENS + 1, _MAX_PASSES)
+    schema = ", ".join([_TALLIES, *(f"rare_{turn} array<bigint>" for turn in range(n_passes))])
+
+    def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return grams.tally(rows, frequent.value, n_passes)
+
+    tallies = settle(map_slices(texts, tally, schema, sized_by="tokens"))
+    parts = tallies.select("doc_id", "n_tokens", *_LOSSES)
+    for turn in range(n_passes):
+        losses = _losses(with_probabilities(counts.where(F.col("gram") % n_passes == turn)))
+        of_rare = (
+            tallies.select("doc_id", F.explode(f"rare_{turn}").alias("key"))
+            .join(losses.hint("shuffle_hash"), "key")
+            .groupBy("doc_id")
+            .agg(*[F.sum(loss).alias(loss) for loss in _LOSSES])
+        )
+        parts = parts.unionByName(settle(of_rare).withColumn("n_tokens", F.lit(0)))
+
     n_tokens = F.sum("n_tokens")
-    means = [(F.sum(loss) / n_tokens).alias(loss) for loss in ("target_loss", "background_loss")]
+    means = [(F.sum(loss) / n_tokens).alias(loss) for loss in _LOSSES]
     return (
-        tallies.drop("rare")
-        .unionByName(of_rare)
-        .groupBy("doc_id")
+        parts.groupBy("doc_id")
         .agg(n_tokens.alias("n_tokens"), *means)
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
@@ -89,49 +131,83 @@ def cross_entropy_difference(
 
 @dataclass(frozen=True)
 class _Grams:
-    """Reads texts as n-grams, each an integer of ``bits`` per token with the last token lowest."""
+    """Reads texts as n-grams, each an integer of ``bits`` per token with the last token lowest.
+
+    ``common`` has the tokens of the broadcast words, all below ``first_rare``. If the vocabulary
+    has other words, each text brings its own along as ``rare_words``.
+    """
 
-    words: Broadcast
+    common: Broadcast
     order: int
     n_tokens: int
+    first_rare: int
 
     @property
     def bits(self) -> int:
         return (self.n_tokens - 1).bit_length()
 
-    def count(self, texts: pa.RecordBatch) -> pa.RecordBatch:
-        """How often each n-gram occurs in each fold."""
+    def uncommon(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        """Per text, its ``digest`` and those of its distinct ``words`` that are not broadcast."""
+        words = split_words(pc.utf8_lower(texts["text"]))
+        is_common = pc.is_in(words.distinct, self.common.value["word"])
+        wanted = ~is_common.to_numpy(zero_copy_only=False)[words.codes]
+        rows, codes, _ = count_pairs(words.rows[wanted], words.codes[wanted])
+        offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+        lists = pa.ListArray.from_arrays(offsets, words.distinct.take(codes))
+        return pa.record_batch({"digest": texts["digest"], "words": lists})
+
+    def encode(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows with ``tokens``, four bytes each and the end mark last, in place of the text."""
+        words = split_words(pc.utf8_lower(texts["text"]))
+        known = self.common.value
+        if "rare_words" in texts.schema.names:
+            rare = pa.Table.from_struct_array(texts["rare_words"].flatten())
+            known = pa.concat_tables([known, rare.cast(known.schema)])
+            texts = texts.drop_columns("rare_words")
+        ids = known["token"].take(pc.index_in(words.distinct, known["word"])).fill_null(_UNKNOWN)
+        n_words = words.per_row()
+        tokens = np.insert(ids.to_numpy().astype(np.int32)[words.codes], n_words.cumsum(), _EDGE)
+        sized = texts.drop_columns("text").append_column("n_tokens", pa.array(n_words + 1))
+        return sized.append_column("tokens", _packed(tokens, n_words + 1))
+
+    def count(self, texts: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+        """Per ``shard`` of the n-grams, their ``keys`` in each fold and the ``counts`` of those."""
         keys, counts = np.unique(self._keys(texts)[1], return_counts=True)
-        return pa.record_batch({"key": keys, "count": counts})
+        shards = mix((keys >> 1).view(np.uint64)) % np.uint64(n_shards)
+        shards = shards.astype(np.min_scalar_type(n_shards))
+        by_shard = np.argsort(shards, kind="stable")
+        filled, sizes = np.unique(shards, return_counts=True)
+        return pa.record_batch(
+            {
+                "shard": filled.astype(np.int64),
+                "keys": _packed(keys[by_shard], sizes),
+                "counts": _packed(counts[by_shard].astype(np.int32), sizes),
+            }
+        )
 
-    def tally(self, texts: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
-        """Per text, the summed losses of its frequent n-grams and the keys of the others."""
+    def tally(self, texts: pa.RecordBatch, frequent: pa.Table, n_passes: int) -> pa.RecordBatch:
+        """Per text, the summed losses of its frequent n-grams and, by pass, the others' keys."""
         rows, keys = self._keys(texts)
         known = frequent["key"].to_numpy()
-        places = np.searchsorted(known, keys)
+        distinct, codes = np.unique(keys, return_inverse=True)
+        places = np.searchsorted(known, distinct)[codes]
         is_known = places < len(known)
         is_known[is_known] = known[places[is_known]] == keys[is_known]
-        losses = {
-            name: np.bincount(rows[is_known], frequent[name].take(places[is_known]), len(texts))
-            for name in ("target_loss", "background_loss")
-        }
-        n_rare = np.bincount(rows[~is_known], minlength=len(texts))
-        return pa.record_batch(
-            {
-                "doc_id": texts["doc_id"],
-                "n_tokens": np.bincount(rows),
-                **{name: sums.astype(np.float64) for name, sums in losses.items()},
-                "rare": pa.ListArray.from_arrays(offsets_of(n_rare), keys[~is_known]),
-            }
-        )
+        columns = {name: texts[name] for name in ("doc_id", "n_tokens")}
+        for name in _LOSSES:
+            sums = np.bincount(rows[is_known], frequent[name].take(places[is_known]), len(texts))
+            columns[name] = sums.astype(np.float64)
+        rows, keys = rows[~is_known], keys[~is_known]
+        turns = (keys >> 1) % n_passes
+        for turn in range(n_passes):
+            offsets = offsets_of(np.bincount(rows[turns == turn], minlength=len(texts)))
+            columns[f"rare_{turn}"] = pa.ListArray.from_arrays(offsets, keys[turns == turn])
+        return pa.record_batch(columns)
 
     def _keys(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The row of each token and its key: the n-gram that it ends, then a bit for the fold."""
-        words = split_words(pc.utf8_lower(texts["text"]))
-        ids = pc.add(pc.index_in(words.distinct, self.words.value), _FIRST_WORD).fill_null(_UNKNOWN)
-        n_words = words.per_row()
-        tokens = np.insert(ids.to_numpy().astype(np.int64)[words.codes], n_words.cumsum(), _EDGE)
-        rows = np.repeat(np.arange(len(texts)), n_words + 1)
+        tokens = bytes_of(texts["tokens"])[0].view(np.int32).astype(np.int64)
+        rows = np.repeat(np.arange(len(texts)), texts["n_tokens"].to_numpy())
         grams = tokens.copy()
         for back in range(1, self.order):
             earlier = np.where(rows[back:] == rows[:-back], tokens[:-back], _EDGE)
@@ -139,66 +215,116 @@ class _Grams:
         return rows, grams << 1 | texts["fold"].to_numpy()[rows]
 
 
+def _packed(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of numbers as binaries, which Spark moves without reading every number."""
+    return cut_bytes(numbers.view(np.uint8), offsets_of(sizes) * numbers.itemsize, pa.binary())
+
+
 def _with_folds(df: DataFrame, *others: Column) -> DataFrame:
     return df.select(*others, text_of()).withColumn("fold", F.pmod(F.xxhash64("text"), 2))
 
 
-def _vocabulary(target: DataFrame, size: int) -> pa.Array:
+def _vocabulary(target: DataFrame, size: int | None) -> DataFrame:
+    """Each ``word`` with its ``token``, numbered without gaps from the most frequent one on."""
+
     def count_words(texts: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(pc.utf8_lower(texts["text"]))
         return pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
-    chosen = (
+    counted = settle(
         map_slices(target, count_words, "word string, count bigint", _SLICE_BYTES)
-        .where(F.octet_length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
     )
-    return chosen.toArrow()["word"].combine_chunks()
+    ranked = number_rows(counted, [F.desc("count"), "word"], "rank")
+    chosen = ranked if size is None else ranked.where(F.col("rank") <= size)
+    return settle(chosen.select("word", (F.col("rank") - 1 + _FIRST_WORD).alias("token")))
+
+
+def _encoded(texts: DataFrame, rare: DataFrame, grams: _Grams) -> DataFrame:
+    """The texts as ``n_tokens`` and ``tokens``, given the words that ``grams`` does not hold."""
+    schema = f"{texts.drop('text').schema.toDDL()}, n_tokens bigint, tokens binary"
+    if not rare.isEmpty():
+        texts = _with_rare_words(texts, rare, grams)
+    return settle(map_slices(texts, grams.encode, schema, _SLICE_BYTES))
+
+
+def _with_rare_words(texts: DataFrame, rare: DataFrame, grams: _Grams) -> DataFrame:
+    """Add ``rare_words``: the rows of ``rare`` whose word is in the text, or null.
+
+    Texts that share a hash get each other's words too, which does no harm.
+    """
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    wanted = map_slices(texts, grams.uncommon, "digest bigint, words array<string>", _SLICE_BYTES)
+    wanted = settle(wanted).select("digest", F.explode("words").alias("word"))
+    found = (
+        join_skewed(wanted, rare.hint("shuffle_hash"), "word")
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("word", "token")).alias("rare_words"))
+    )
+    found = settle(found).hint("shuffle_hash")
+    return join_skewed(texts, found, "digest", keep_unmatched=True).drop("digest")
 
 
-def _count(grams: _Grams, target: DataFrame, background: DataFrame) -> DataFrame:
+def _count(grams: _Grams, target: DataFrame, background: DataFrame, size: int) -> DataFrame:
     """Per ``gram`` of the highest order, its count for each of the four models."""
+    tasks = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = partial(grams.count, n_shards=max(size // _SHARD_TOKENS, 4 * tasks))
 
     def counted(texts: DataFrame, first_model: int) -> DataFrame:
-        return map_slices(texts, grams.count, "key bigint, count bigint", _SLICE_BYTES).selectExpr(
-            "key >> 1 AS gram", f"{first_model} + (key & 1) AS model", "count"
-        )
+        schema = "shard bigint, keys binary, counts binary"
+        shards = map_slices(texts, count, schema, _SLICE_BYTES, sized_by="tokens")
+        return shards.withColumn("first_model", F.lit(first_model))
 
-    sums = [
-        F.sum(F.when(F.col("model") == number, F.col("count")).otherwise(0)).alias(name)
-        for number, name in enumerate(_MODELS)
-    ]
-    return counted(target, 0).union(counted(background, 2)).groupBy("gram").agg(*sums)
+    shards = counted(target, 0).union(counted(background, 2)).groupBy("shard")
+    return shards.applyInArrow(_add_up, ", ".join(f"{name} bigint" for name in ["gram", *_MODELS]))
+
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    keys, offsets = bytes_of(shard["keys"].combine_chunks())
+    keys, sizes = keys.view(np.int64), np.diff(offsets) // 8
+    counts = bytes_of(shard["counts"].combine_chunks())[0].view(np.int32)
+    grams, codes = np.unique(keys >> 1, return_inverse=True)
+    models = np.repeat(shard["first_model"].to_numpy(), sizes) + (keys & 1)
+    sums = np.bincount(models * len(grams) + codes, counts, len(_MODELS) * len(grams))
+    return pa.table([grams, *sums.astype(np.int64).reshape(len(_MODELS), -1)], ["gram", *_MODELS])
 
 
-def _probabilities(counts: DataFrame, order: int, grams: _Grams, discount: float) -> DataFrame:
-    """Add ``p_MODEL`` for each model: the probability of a gram's last token after the others."""
+def _estimator(
+    counts: DataFrame, order: int, grams: _Grams, discount: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``p_MODEL`` for each model to any rows of ``counts``.
+
+    That is the probability of a gram's last token after the others, estimated from all the rows.
+    """
 
     def attach(df: DataFrame, shorter: DataFrame, on: str) -> DataFrame:
-        """Join a table of shorter grams. One of single tokens is no larger than the vocabulary."""
-        if order <= 2:
+        """Join a table of shorter grams: the empty gram, single tokens, or longer ones."""
+        if order > 2:
+            return join_skewed(df, shorter, on)
+        if order == 1 or grams.n_tokens <= grams.first_rare:
             return df.join(F.broadcast(shorter), on)
-        return join_skewed(df, settle(shorter), on)
-
-    df = counts.withColumn("context", F.shiftright("gram", grams.bits))
-    contexts = df.groupBy("context").agg(
-        *[F.sum(model).alias(f"total_{model}") for model in _MODELS],
-        *[F.count_if(F.col(model) > 0).alias(f"kinds_{model}") for model in _MODELS],
+        is_rare = F.col(on) >= grams.first_rare
+        of_common = df.where(~is_rare).join(F.broadcast(shorter.where(~is_rare)), on)
+        rare = shorter.where(is_rare).hint("shuffle_hash")
+        return of_common.unionByName(join_skewed(df.where(is_rare), rare, on))
+
+    context = F.shiftright("gram", grams.bits)
+    ending = F.pmod("gram", 1 << (grams.bits * (order - 1)))
+    contexts = settle(
+        counts.groupBy(context.alias("context")).agg(
+            *[F.sum(model).alias(f"total_{model}") for model in _MODELS],
+            *[F.count_if(F.col(model) > 0).alias(f"kinds_{model}") for model in _MODELS],
+        )
     )
-    if order == 1:
-        df = df.withColumns({f"lower_{model}": F.lit(1 / grams.n_tokens) for model in _MODELS})
-    else:
-        df = df.withColumn("ending", F.pmod("gram", 1 << (grams.bits * (order - 1))))
-        endings = df.groupBy(F.col("ending").alias("gram"))
+    if order > 1:
+        endings = counts.groupBy(ending.alias("gram"))
         endings = settle(endings.agg(*[F.sum(model).alias(model) for model in _MODELS]))
-        lower = _probabilities(endings, order - 1, grams, discount).selectExpr(
+        of_endings = _estimator(endings, order - 1, grams, discount)(endings).selectExpr(
             "gram AS ending", *[f"p_{model} AS lower_{model}" for model in _MODELS]
         )
-        df = attach(df, lower, "ending")
+        of_endings = settle(of_endings)
 
     def probability(model: str) -> Column:
         lower = F.col(f"lower_{model}")
@@ -206,11 +332,19 @@ def _probabilities(counts: DataFrame, order: int, grams: _Grams, discount: float
         weight = F.greatest(F.col(model) - discount, F.lit(0)) + spared
         return F.coalesce(F.try_divide(weight, f"total_{model}"), lower).alias(f"p_{model}")
 
-    return attach(df, contexts, "context").select("gram", *_MODELS, *map(probability, _MODELS))
+    def with_probabilities(df: DataFrame) -> DataFrame:
+        if order == 1:
+            df = df.withColumns({f"lower_{model}": F.lit(1 / grams.n_tokens) for model in _MODELS})
+        else:
+            df = attach(df.withColumn("ending", ending), of_endings, "ending")
+        df = attach(df.withColumn("context", context), contexts, "context")
+        return df.select("gram", *_MODELS, *map(probability, _MODELS))
+
+    return with_probabilities
 
 
 def _losses(probabilities: DataFrame) -> DataFrame:
-    """Per ``key`` that occurs in the corpus, its ``count`` and the other fold's two losses."""
+    """Per ``key`` that occurs in the corpus, the other fold's two losses."""
     folds = [
         F.struct(
             (2 * F.col("gram") + fold).alias("key"),
@@ -220,4 +354,4 @@ def _losses(probabilities: DataFrame) -> DataFrame:
         )
         for fold in (0, 1)
     ]
-    return probabilities.select(F.inline(F.array(*folds))).where(F.col("count") > 0)
+    return probabilities.select(F.inline(F.array(*folds))).where(F.col("count") > 0).drop("count")

@@ -70,6 +70,28 @@ def test_losses_are_those_of_the_definition(spark, shuffled_joins, order):
     assert max(row.score for row in found[:4]) < min(row.score for row in found[4:16])
 
 
+@pytest.mark.parametrize(("order", "max_broadcast"), [(1, 5), (2, 0), (2, 5), (3, 5)])
+def test_words_too_rare_or_long_to_broadcast_count_too(
+    spark, shuffled_joins, monkeypatch, order, max_broadcast
+):
+    monkeypatch.setattr("nestmill.llm.cross_entropy._PASS_TOKENS", 500)
+    wanted = [f"{prose(seed, 80, 'a b')} {'long' * 20}" for seed in range(12)]
+    texts = [*wanted[:4], wanted[0], *(prose(seed, 80, "a c d") for seed in range(6)), None, "A"]
+    docs, target = documents(spark, texts), documents(spark, wanted)
+    scores = cross_entropy_difference(docs, target, order=order, max_broadcast=max_broadcast)
+    found = sorted(scores.collect())
+    for row, expected in zip(found, brute_force(docs, target, order, None), strict=True):
+        assert tuple(row) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_last_words_of_a_large_vocabulary_are_told_from_junk(spark):
+    words = [f"w{number:05}" for number in range(33_000)]
+    target = documents(spark, [" ".join(words) + " " * blanks for blanks in range(8)])
+    docs = documents(spark, [" ".join(words[-50:]), prose(0, 50)])
+    known, junk = sorted(cross_entropy_difference(docs, target).collect())
+    assert known.target_loss < 3 and junk.target_loss > 10
+
+
 def test_without_texts_a_model_is_uniform_and_rows_of_an_id_add_up(spark):
     docs = documents(spark, ["a b", "a b", "a b"], [1, 1, None])
     scores = cross_entropy_difference(docs, documents(spark, []))
