@@ -25,8 +25,9 @@ from nestmill.llm.vocabularies import vocabulary_path
 from nestmill.queries.inputs import load
 from nestmill.session import job_session
 
-# Short enough to catch any passage of over 50 words, at five bytes or more to the word and space.
+# A passage is long if it has this many bytes, or this many words however short they are.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` becomes the length of what is left.
     """
-    cut = remove_repeats(docs, min_length=PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
+    cut = remove_repeats(docs, min_length=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    cut = cut.where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

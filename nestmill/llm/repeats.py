@@ -8,10 +8,14 @@ one shard, where they are neighbours in its suffix array, and no shard needs any
 Three steps keep shards small, and none of them loses a match. Segments whose anchor occurs only
 once stay behind. Identical segments travel once, with their number of copies. The segments of an
 anchor that would overfill a shard are cut again with longer anchors, which tell them apart.
+
+Passages can be measured in words as well. The few runs of enough words that are shorter than a
+window are matched by their digests; the windows find all others.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -34,6 +38,12 @@ _WINDOWS_PER_PART = 1 << 16
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
+_IS_VISIBLE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
+_IS_LETTER = _IS_VISIBLE & ~np.isin(np.arange(256), list(string.punctuation.encode()))
+
+_RUN_FIELDS = pa.struct(
+    {"row": pa.int32(), "start": pa.int32(), "stop": pa.int32(), "digest": pa.binary()}
+)
 _SEGMENT_FIELDS = pa.struct(
     {
         "row": pa.int32(),
@@ -59,25 +69,40 @@ def cut_repeats(docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 2
 
 
 def remove_repeats(
-    docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 2 << 20
+    docs: DataFrame,
+    *,
+    min_length: int = 400,
+    min_words: int | None = None,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """The same rows and columns, with what ``cut_repeats`` finds taken out of ``text``.
 
     A character that a cut would split goes whole. A null text stays null.
+
+    With ``min_words``, a repeated run of so many words between ASCII white space goes too, however
+    few bytes it has. Punctuation may join its first and last word to text that differs.
     """
     others = F.struct(*map(named, docs.drop("text").columns)).alias("others")
     rows = docs.select("doc_id", "text", others)
-    cut = _cut(rows, min_length, shard_bytes, whole_characters=True)
+    cut = _cut(rows, min_length, shard_bytes, whole_characters=True, min_words=min_words)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text")
     return cut.select("others.*", text).select(*map(named, docs.columns))
 
 
-def _cut(docs: DataFrame, min_length: int, shard_bytes: int, whole_characters: bool) -> DataFrame:
+def _cut(
+    docs: DataFrame,
+    min_length: int,
+    shard_bytes: int,
+    whole_characters: bool,
+    min_words: int | None = None,
+) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # With the text's hash, the key also tells apart rows that share an id.
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"))
     texts = docs.select(identity.alias("key"), data.alias("data"), F.lit(1).alias("copies"))
     found = _repeated_spans(texts, min_length, 2 * min_length // 3, shard_bytes)
+    if min_words:
+        found = found.unionByName(_repeated_runs(texts, min_words, min_length))
 
     key, result = unused_name(docs, "key"), unused_name(docs, "result")
     spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
@@ -134,6 +159,54 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int)
     ).selectExpr("key", "shift + start AS start", "shift + stop AS stop")
 
 
+def _repeated_runs(texts: DataFrame, n_words: int, length: int) -> DataFrame:
+    """Per ``key``, the ranges of its repeated runs of ``n_words`` in under ``length`` bytes."""
+    key = texts.schema["key"].dataType.simpleString()
+    schema = f"start int, stop int, digest binary, key {key}"
+    runs = settle(map_slices(texts, partial(_short_runs, n_words, length), schema, sized_by="data"))
+    shared = runs.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    return join_skewed(runs, settle(shared), "digest").select("key", "start", "stop")
+
+
+def _short_runs(n_words: int, length: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+    found = [
+        (row, start, stop, xxhash.xxh3_128_digest(data[start:stop]))
+        for row, data in enumerate(texts["data"].to_pylist())
+        for start, stop in _short_ranges(np.frombuffer(data, np.uint8), n_words, length)
+    ]
+    runs = pa.RecordBatch.from_struct_array(pa.array(found, _RUN_FIELDS))
+    return runs.append_column("key", texts["key"].take(runs["row"])).drop_columns("row")
+
+
+def _short_ranges(data: np.ndarray, n_words: int, length: int) -> set[tuple[int, int]]:
+    """Where a text has ``n_words`` in under ``length`` bytes.
+
+    A run may also begin at the last letters of its first word and end with the first of its last.
+    """
+    starts, stops = _stretches(_IS_VISIBLE.take(data))
+    firsts = np.arange(len(starts) - n_words + 1)
+    firsts = firsts[starts[firsts + n_words - 1] - stops[firsts] < length]
+    if not len(firsts):
+        return set()
+    lasts = firsts + n_words - 1
+    heads, tails = _stretches(_IS_LETTER.take(data))
+    heads = np.append(0, heads)[np.searchsorted(heads, stops[firsts])]
+    tails = np.append(tails, len(data))[np.searchsorted(tails, starts[lasts], "right")]
+    return {
+        (start, stop)
+        for begins in (starts[firsts], np.maximum(starts[firsts], heads))
+        for ends in (stops[lasts], np.minimum(stops[lasts], tails))
+        for start, stop in zip(begins.tolist(), ends.tolist())
+        if 0 < stop - start < length
+    }
+
+
+def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of true values start and stop."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def _candidate_segments(texts: DataFrame, length: int, slack: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once; their bytes are not moved."""
     schema = f"""

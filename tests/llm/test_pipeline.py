@@ -65,6 +65,18 @@ def test_a_shared_passage_is_cut_and_clean_texts_stay(outputs):
     assert all(row.n_chars == len(row.text) for row in outputs[4])
 
 
+def test_a_passage_of_51_words_is_cut_however_short_they_are(spark, small_dir):
+    letters = " ".join(chr(ord("a") + number % 26) for number in range(51))
+    short, fifty = prose(10, 55, "a o ü"), prose(11, 50, "i n")
+    frames = ["One {} two", "Three.{}!four", "five ({})"]
+    texts = [frame.format(passage) for passage in (letters, short, fifty) for frame in frames]
+    texts.append(prose(12, 80, "e t"))
+    docs = documents(spark, [*texts, letters, "", None])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, small_dir)
+    expected = [frame.format("") for frame in frames] * 2 + texts[6:]
+    assert [row.text for row in sorted(cut.collect())] == expected
+
+
 def test_the_packed_pieces_spell_each_remaining_text_once(outputs):
     tokenizer, ids = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY)), defaultdict(list)
     for piece in sorted(outputs[5]):
