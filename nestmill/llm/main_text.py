@@ -5,15 +5,17 @@ blocks of text, each with its path. Those that occur equally often in every page
 *equivalence class*. A frequent class is valid if its tokens always come in one order and it nests
 cleanly in the others. The valid classes, nested, are the template; all else on a page fills slots.
 
-The article is the slot that holds the most prose across the host. The template's own text, and the
-labelled boxes and repeated records that are nested in that slot, are left out. Adverts and menus
-that change from page to page are slots too, so markup that names them as furniture also counts.
+The article is the slot that holds the most prose across the host. The template's own text is left
+out, as are the repeated records in that slot and the boxes labelled as adverts or comments. Tables
+and sections stay, with their headings, however many pages have the like. Adverts and menus that
+change from page to page are slots too, so markup that names them as furniture also counts.
 
 Occurrence vectors are compared by sums that add up across tasks, so no host is ever gathered.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -35,6 +37,17 @@ MAX_LINK_SHARE = 0.7
 # How much more a box's prose weighs for each sign that the box is the article.
 _SIGN_WEIGHT = 3
 
+# Template text that announces adverts or comments. It must match whole: "Trading partners" is none.
+_INSERT_LABEL = re.compile(
+    r"(?:(?:a|add|from|leave|our|post|readers?|to|user|word|your|subscribe|\d+)\W+)*"
+    r"(?:ads?|advert(?:s|isements?)?|comments?|newsletter|(?<=our )partners?|promoted"
+    r"|repl(?:y|ies)|sponsor(?:s|ed)?|related (?:articles|posts|stories))"
+    r"(?: (?:by .+|content|links?))?\W*",
+    re.IGNORECASE,
+)
+
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 _OUTLINE = "array<struct<token: bigint, kind: int, box: bigint, prose: int, is_first: boolean>>"
 _OUTLINE_TYPE = pa.list_(
     pa.struct(
@@ -231,19 +244,38 @@ class _Template:
         fixed = set() if own and self.fixed.issuperset(own) else self.fixed
 
         spine = {element.role for element in lineage}
-        labelled = {block.box for block in page.blocks if block.token in fixed}
-        inside, kept = {root}, {root}
+        inside = {root}
         for element in page.elements:
             if element.parent in inside:
                 inside.add(element)
+        parts = self._parts(page, inside, spine)
+        tables = {element: part for element, part in parts.items() if part.tag == "table"}
+        labelled = _labelled(page, fixed, tables)
+
+        kept = {root}
+        for element in page.elements:
             if element.parent in kept and not element.is_furniture:
-                is_insert = element in labelled or element.role in self.records or _is_menu(element)
+                is_record = element.role in self.records and element not in parts
+                is_insert = element in labelled or is_record or _is_menu(element)
                 if element.role in spine or not is_insert:
                     kept.add(element)
 
-        blocks = [block for block in page.blocks if block.token not in fixed]
-        headline = _headline(blocks, inside)
-        return [block for block in blocks if block.element in kept or block is headline]
+        headline = _headline([block for block in page.blocks if block.token not in fixed], inside)
+        blocks = [block for block in page.blocks if block.element in kept or block is headline]
+        return _without_fixed_text(blocks, fixed, tables)
+
+    def _parts(self, page: Page, inside: set[Element], spine: set[int]) -> dict[Element, Element]:
+        """The table or repeated section of the article that an element is or belongs to."""
+        parts = {}
+        for element in page.elements:
+            if (parent := element.parent) not in inside:
+                continue
+            if element.tag == "table" or element.tag == "section" and element.role in self.records:
+                parts[element] = element
+            # A cell around the article's body is mere layout.
+            elif parent in parts and not (parent.tag == "td" and parent.role in spine):
+                parts[element] = parts[parent]
+        return parts
 
     def _fullest_slot(self, page: Page) -> Element:
         """The box with the most prose on the host's pages or, outside the template, on this one."""
@@ -280,6 +312,40 @@ def _article_root(page: Page, lineage: list[Element]) -> Element:
     return lineage[0]
 
 
+def _labelled(page: Page, fixed: set[int], tables: dict[Element, Element]) -> set[Element]:
+    """The boxes that hold a label of adverts or comments, and the tables that follow one."""
+    labelled = set()
+    for block, following in zip(page.blocks, [*page.blocks[1:], None]):
+        if block.token not in fixed or not _INSERT_LABEL.fullmatch(block.text):
+            continue
+        if block.element not in tables:
+            labelled.add(block.box)
+            if following and (table := tables.get(following.element)) and table.box is block.box:
+                labelled.add(table)
+        # Alone in its cell, such a word is a value or the name of a column.
+        elif block.box in tables and block.box.chars > len(block.text):
+            labelled.add(block.box)
+    return labelled
+
+
+def _without_fixed_text(
+    blocks: list[Block], fixed: set[int], tables: dict[Element, Element]
+) -> list[Block]:
+    """The page's own blocks, with the headings above them and the rest of their tables."""
+    filled = {tables.get(block.element) for block in blocks if block.token not in fixed} - {None}
+    kept, headings = set(), []
+    for block in blocks:
+        if (tag := block.element.tag) in _SUBHEADINGS:
+            headings = [heading for heading in headings if heading.element.tag < tag]
+            if not _INSERT_LABEL.fullmatch(block.text):
+                headings.append(block)
+        if block.token not in fixed or tables.get(block.element) in filled:
+            kept.add(block)
+            kept.update(heading for heading in headings if heading.box in _lineage(block.element))
+            headings = []
+    return [block for block in blocks if block in kept]
+
+
 def _is_menu(element: Element) -> bool:
     is_group = element.tag in ("div", "section", "ul", "ol", "table")
     return is_group and element.link_chars > MAX_LINK_SHARE * element.chars

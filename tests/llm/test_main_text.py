@@ -101,6 +101,33 @@ def test_classes_nest_and_an_unordered_one_falls_apart(sites):
     assert {box.n_boxes for box in boxes if box.host == "restless.example"} == {1, 3}
 
 
+def report_page(number):
+    """A page with a table and sections beside an advert and comments, and its article."""
+    rows = "".join(
+        f"<tr><td>{prose(10 * number + i, 3)}<td><div class=v>{number}.{i}</div><td>yes"
+        for i in range(2 + number % 3)
+    )
+    remarks = "".join(f"<tr><td>{prose(i - number, 2)}<td>{prose(i + number, 9)}" for i in (1, 2))
+    article = (
+        f"<h1>{prose(number, 4)}</h1><p>{prose(number + 20, 90)}</p>"
+        f"<section class=t><table><tr><th>Name<th>Size<th>Comments{rows}</table></section>"
+        f"<div class=u><h2>Trading partners</h2><p>{prose(number + 40, 20)}</p></div>"
+        f"<section><h2>Conclusion</h2><p>{prose(number + 60, 20)}</p></section>"
+    )
+    html = (
+        f"<article>{article}<p>Thanks for reading!</p>"
+        f"<section class=k><h2>Advertisement</h2><p>{prose(number + 80, 12)}</p></section>"
+        f"<h3>Comments</h3><table>{remarks}</table></article>"
+    )
+    return html, " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+def test_tables_and_sections_stay_on_a_host_of_many_pages(spark):
+    rows = [(n, f"https://reports.example/{n}", *report_page(n)) for n in range(1, 13)]
+    pages = spark.createDataFrame(rows, f"{SCHEMA}, article string")
+    assert bag(extract_main_text(pages)) == bag(pages.drop("html"))
+
+
 def test_an_empty_table_has_no_articles(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
 
