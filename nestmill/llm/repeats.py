@@ -9,14 +9,15 @@ Three steps keep shards small, and none of them loses a match. Segments whose an
 once stay behind. Identical segments travel once, with their number of copies. The segments of an
 anchor that would overfill a shard are cut again with longer anchors, which tell them apart.
 
-Passages can be measured in words as well. The few runs of enough words that are shorter than a
-window are matched by their digests; the windows find all others.
+Passages can be measured in words as well. The runs of enough words that are shorter than a window
+are matched by their digests; the windows find all others. Where such runs are reported beside long
+windows, most are that short, so they are first narrowed down by anchors made of words.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -41,6 +42,9 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _IS_VISIBLE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_LETTER = _IS_VISIBLE & ~np.isin(np.arange(256), list(string.punctuation.encode()))
 
+# A word's hash is the sum of these. Words that collide only add candidates, never a match.
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64)) * _IS_VISIBLE
+
 _RUN_FIELDS = pa.struct(
     {"row": pa.int32(), "start": pa.int32(), "stop": pa.int32(), "digest": pa.binary()}
 )
@@ -55,17 +59,36 @@ _SEGMENT_FIELDS = pa.struct(
     }
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+_SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
+
+# Start, stop and anchor of each segment, and whether the anchor recurs in it.
+_Segments = Iterator[tuple[int, int, int, bool]]
 
 
-def cut_repeats(docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 2 << 20) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    *,
+    min_length: int = 400,
+    passage_words: int | None = None,
+    shard_bytes: int = 2 << 20,
+) -> DataFrame:
     """Add ``spans``, the maximal byte ranges covered by a repeated window, and the bytes ``kept``.
 
     A window is repeated if the same ``min_length`` bytes also start anywhere else in the input,
     in the same text or another, overlapping or not. Matches never cross texts. All occurrences
     are cut, the first too. Every row counts as a text of its own, whether its id is repeated or
     null; a null text keeps no bytes. ``shard_bytes`` is the usual size of a suffix array's text.
+
+    With ``passage_words``, also add ``passages``: the maximal ranges covered by a repeated window
+    or by a repeated run of so many words, as ``remove_repeats`` defines it, however few bytes it
+    has. They change neither ``spans`` nor ``kept``.
     """
-    return _cut(docs, min_length, shard_bytes, whole_characters=False)
+    if passage_words is None:
+        return _cut(docs, min_length, shard_bytes, whole_characters=False)
+    if passage_words < 3:
+        raise ValueError("passage_words must be at least 3")
+    cut = _cut(docs, min_length, shard_bytes, whole_characters=False, passage_words=passage_words)
+    return cut.withColumn("passages", F.coalesce("passages", F.array()))
 
 
 def remove_repeats(
@@ -95,6 +118,7 @@ def _cut(
     shard_bytes: int,
     whole_characters: bool,
     min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # With the text's hash, the key also tells apart rows that share an id.
@@ -107,12 +131,18 @@ def _cut(
     key, result = unused_name(docs, "key"), unused_name(docs, "result")
     spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
     found = settle(found.groupBy(F.col("key").alias(key)).agg(spans.alias(result)))
+    if passage_words:
+        runs = _anchored_runs(texts, passage_words, min_length)
+        runs = runs.groupBy(F.col("key").alias(key)).agg(spans.alias("passages"))
+        passages = _covered_by(named(result), F.col("passages"))
+        found = settle(found.join(runs, key, "full").withColumn("passages", passages))
+        docs = docs.drop("passages")
 
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(texts, spans, whole_characters)
 
     ship_library_code()
-    kind = "struct<spans: array<struct<start: bigint, stop: bigint>>, kept: binary>"
+    kind = f"struct<spans: {_SPANS_TYPE}, kept: binary>"
     once_per_row = F.arrow_udf(cut_out, kind).asNondeterministic()
     # Texts without a repeat need not be sent to Python.
     cut = once_per_row(F.when(named(result).isNotNull(), data), named(result))
@@ -131,7 +161,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int)
     A text is its ``data``, standing for ``copies`` texts. Anchors are ``slack`` bytes shorter than
     windows; without slack, an anchor is a whole window and cannot crowd a shard.
     """
-    places = _candidate_segments(texts, length, slack)
+    places = _candidate_segments(texts, length, slack, _split_by_bytes)
     segments = _distinct_segments(texts, places)
     loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
     total, heaviest = loads.agg(F.sum("load"), F.max("load")).fillna(0).first()
@@ -152,6 +182,11 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int)
         lambda shard: _search_shard(shard, length), "key binary, start int, stop int"
     )
     spans = settle(spans if refined is None else spans.unionByName(refined))
+    return _at_places(spans, places)
+
+
+def _at_places(spans: DataFrame, places: DataFrame) -> DataFrame:
+    """Ranges in the segments whose digest is their ``key``, as ranges in the texts holding them."""
     return join_skewed(
         places.select("key", "digest", F.col("start").alias("shift")),
         spans.withColumnRenamed("key", "digest"),
@@ -159,6 +194,24 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int)
     ).selectExpr("key", "shift + start AS start", "shift + stop AS stop")
 
 
+def _anchored_runs(texts: DataFrame, n_words: int, length: int) -> DataFrame:
+    """Per ``key``, repeated ranges that cover all that ``_repeated_runs`` would find.
+
+    A segment with a copy is repeated as a whole. Runs are listed one by one only for the anchors
+    that have a segment without a copy.
+    """
+    inner = n_words - 2
+    places = _candidate_segments(texts, inner, 2 * inner // 3, _split_by_words)
+    counted = settle(places.groupBy("digest", "anchor", "size").count())
+    whole = counted.where("count > 1").selectExpr("digest AS key", "0 AS start", "size AS stop")
+    unsure = settle(counted.where("count = 1").select("anchor").distinct())
+    segments = _distinct_segments(texts, join_skewed(places, unsure, "anchor"))
+    runs = _repeated_runs(segments.selectExpr("digest AS key", "data"), n_words, length)
+    # A segment has fewer runs than a run has words, so all of its runs overlap.
+    runs = runs.groupBy("key").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return _at_places(settle(whole.unionByName(runs)), places)
+
+
 def _repeated_runs(texts: DataFrame, n_words: int, length: int) -> DataFrame:
     """Per ``key``, the ranges of its repeated runs of ``n_words`` in under ``length`` bytes."""
     key = texts.schema["key"].dataType.simpleString()
@@ -207,14 +260,17 @@ def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _candidate_segments(texts: DataFrame, length: int, slack: int) -> DataFrame:
+def _candidate_segments(
+    texts: DataFrame, length: int, slack: int, split: Callable[[_Anchors, bytes], _Segments]
+) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once; their bytes are not moved."""
     schema = f"""
         start int, size int, anchor bigint, recurs boolean, digest binary,
         key {texts.schema["key"].dataType.simpleString()}, copies bigint
     """
     texts = texts.select("key", "data", F.col("copies").cast("bigint"))
-    segments = settle(map_slices(texts, partial(_segments, length, slack), schema, sized_by="data"))
+    of_slice = partial(_segments, length, slack, split)
+    segments = settle(map_slices(texts, of_slice, schema, sized_by="data"))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
     return settle(join_skewed(segments.drop("recurs"), settle(shared), "anchor"))
@@ -238,13 +294,14 @@ def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
     return settle(holders.select(F.inline(bind(F.col("data"), fetch))).drop("start").distinct())
 
 
-def _segments(length: int, slack: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+def _segments(
+    length: int, slack: int, split: Callable[[_Anchors, bytes], _Segments], texts: pa.RecordBatch
+) -> pa.RecordBatch:
     anchors = _Anchors(length, slack)
     found = [
-        (row, offset + start, *segment)
+        (row, start, stop - start, anchor, recurs, xxhash.xxh3_128_digest(data[start:stop]))
         for row, data in enumerate(texts["data"].to_pylist())
-        for offset in range(0, len(data) - length + 1, _WINDOWS_PER_PART)
-        for start, *segment in anchors.segments(data[offset : offset + anchors.part_bytes])
+        for start, stop, anchor, recurs in split(anchors, data)
     ]
     segments = pa.RecordBatch.from_struct_array(pa.array(found, _SEGMENT_FIELDS))
     for name in ("key", "copies"):
@@ -252,22 +309,39 @@ def _segments(length: int, slack: int, texts: pa.RecordBatch) -> pa.RecordBatch:
     return segments.drop_columns("row")
 
 
+def _split_by_bytes(anchors: _Anchors, data: bytes) -> _Segments:
+    return anchors.segments(np.frombuffer(data, np.uint8))
+
+
+def _split_by_words(anchors: _Anchors, data: bytes) -> _Segments:
+    """A window is a run without its first and last word, which its copies may have only in part."""
+    codes = _BYTE_CODES.take(np.frombuffer(data, np.uint8))
+    starts, stops = _stretches(codes != 0)
+    words = np.add.reduceat(codes, starts)
+    for start, stop, anchor, recurs in anchors.segments(words[1:-1]):
+        yield starts.item(start), stops.item(stop + 1), anchor, recurs
+
+
 class _Anchors:
     """Cuts texts into segments, by a rolling polynomial hash and its minimum in each window."""
 
     def __init__(self, length: int, slack: int) -> None:
         self._length, self._slack = length, slack
-        self.part_bytes = _WINDOWS_PER_PART + length - 1
+        self._part_size = _WINDOWS_PER_PART + length - 1
         self._powers, self._inverse_powers = (
-            np.cumprod(np.full(self.part_bytes, base, np.uint64))
+            np.cumprod(np.full(self._part_size, base, np.uint64))
             for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
         )
 
-    def segments(self, data: bytes) -> Iterator[tuple[int, int, int, bool, bytes]]:
-        """Start, size and anchor of each segment, whether the anchor recurs in it, its digest."""
+    def segments(self, symbols: np.ndarray) -> _Segments:
+        """The segments of a text given as its bytes or as the hashes of its words."""
+        for offset in range(0, len(symbols) - self._length + 1, _WINDOWS_PER_PART):
+            yield from self._of_part(symbols[offset : offset + self._part_size], offset)
+
+    def _of_part(self, symbols: np.ndarray, offset: int) -> _Segments:
         length, slack = self._length, self._slack
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(np.frombuffer(data, np.uint8) * self._powers[: len(data)], out=sums[1:])
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(symbols * self._powers[: len(symbols)], out=sums[1:])
         shifted = sums[length - slack :] - sums[: slack - length]
         hashes = least = mix(shifted * self._inverse_powers[: len(shifted)]).view(np.int64)
         covered = 0
@@ -281,8 +355,7 @@ class _Anchors:
             for start in range(first, end, length):
                 stop = min(start + length, end)
                 recurs = bool(np.count_nonzero(hashes[start : stop + slack] == anchor) > 1)
-                content = data[start : stop + length - 1]
-                yield start, len(content), anchor, recurs, xxhash.xxh3_128_digest(content)
+                yield offset + start, offset + stop + length - 1, anchor, recurs
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
@@ -313,16 +386,32 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     )
 
 
+def _covered_by(*lists: Column) -> Column:
+    """The maximal ranges that lists of spans cover together; a null list has no spans."""
+
+    def merge(spans: pa.Array) -> pa.Array:
+        return pa.array([_merged(of_text.as_py()) for of_text in spans], _SPANS)
+
+    ship_library_code()
+    in_order = F.sort_array(F.flatten(F.array_compact(F.array(*lists))))
+    return F.arrow_udf(merge, _SPANS_TYPE)(in_order)
+
+
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    merged: list[dict[str, int]] = []
+    for span in spans:
+        if merged and span["start"] <= merged[-1]["stop"]:
+            merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
+        else:
+            merged.append(span)
+    return merged
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     """Merge the sorted spans of each text and join what lies between them."""
     all_merged, all_kept = [], []
     for text, of_text in zip(texts, spans):
-        merged: list[dict[str, int]] = []
-        for span in of_text.as_py() or []:
-            if merged and span["start"] <= merged[-1]["stop"]:
-                merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-            else:
-                merged.append(span)
+        merged = _merged(of_text.as_py() or [])
         all_merged.append(merged)
         all_kept.append(_between(text.as_py(), merged, whole_characters) if merged else None)
     columns = [pa.array(all_merged, _SPANS), pa.array(all_kept, pa.binary())]

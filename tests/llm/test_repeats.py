@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 from os.path import commonprefix
 
@@ -19,6 +20,7 @@ _RUNS = st.tuples(st.text("\0ab\xff", min_size=1, max_size=4), st.integers(1, 60
 REPETITIVE = st.lists(_RUNS, max_size=12).map(
     lambda runs: "".join(unit * times for unit, times in runs).encode("latin-1")
 )
+LETTERS = re.compile(rf"[^\s{re.escape(string.punctuation)}]+".encode())
 
 
 def brute_force(texts, length):
@@ -34,6 +36,30 @@ def brute_force(texts, length):
         yield spans, bytes(byte for byte, mark in zip(data, marks) if not mark)
 
 
+def word_runs(data, n_words):
+    """The ranges of all runs, also from their first word's last letters to their last's first."""
+    words = [match.span() for match in re.finditer(rb"\S+", data)]
+    letters = [[match.span() for match in LETTERS.finditer(data, *at)] or [at] for at in words]
+    return {
+        (start, stop)
+        for first, last in enumerate(range(n_words - 1, len(words)))
+        for start in (words[first][0], letters[first][-1][0])
+        for stop in (words[last][1], letters[last][0][1])
+    }
+
+
+def brute_force_passages(texts, length, n_words):
+    """Per text, the ranges that repeated windows and repeated runs of words cover."""
+    encoded = [(text or "").encode() for text in texts]
+    runs = [word_runs(data, n_words) for data in encoded]
+    counts = Counter(data[a:b] for data, of_text in zip(encoded, runs) for a, b in of_text)
+    for data, of_text, (spans, _) in zip(encoded, runs, brute_force(texts, length)):
+        marks = bytearray(len(data))
+        for start, stop in spans + [(a, b) for a, b in of_text if counts[data[a:b]] > 1]:
+            marks[start:stop] = b"x" * (stop - start)
+        yield [match.span() for match in re.finditer(b"x+", marks)]
+
+
 def assert_sorts(data):
     symbols = np.frombuffer(data, np.uint8)
     order = suffix_array(symbols)
@@ -107,6 +133,44 @@ def test_a_corpus_without_repeats_stays_whole(spark, texts):
     assert bag(remove_repeats(documents(spark, texts))) == bag(enumerate(texts))
 
 
+def test_a_passage_of_51_words_is_reported_though_too_short_to_be_cut(spark, tmp_path):
+    passage, fifty = prose(7, 51), prose(8, 50)
+    texts = [f"One {passage} two", f"Three.{passage}!", f"a {fifty} b", f"c {fifty} d", ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    reported = [(len(passage), 1)] * 2 + [(0, 0)] * 3
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), *reported[doc_id])
+        for doc_id, text in enumerate(texts)
+    )
+
+
+def test_passages_of_odd_rows_are_exact_and_leave_the_cuts_alone(spark, shuffled_joins):
+    rng, words = random.Random(0), prose(9, 70_000).split()
+    starts = [0, *range(65_480, 65_600, 13), *rng.choices(range(3_000), k=150), 69_988]
+    quotes = [" ".join(words[at : at + rng.choice([11, 12, 13, 30])]) for at in starts]
+    texts = [
+        *odd_texts(),
+        " ".join(words),
+        *[rng.choice(["{}", "so {} too", "so.{}!too", "({})", "s{}"]).format(q) for q in quotes],
+        *["a " * 12, "b " * 13, "ü ö " * 90, f"{prose(10, 12)}\n" * 2],
+        *[prose(11, 12)] * 2,
+        *[prose(12, 12)] * 2,
+    ]
+    ids = [*range(len(texts) - 4), 0, None, 5, 5]
+    docs = documents(spark, texts, ids, key="mine", passages="replaced")
+    cut = cut_repeats(docs, min_length=100, passage_words=12)
+    expected = zip(ids, texts, brute_force(texts, 100), brute_force_passages(texts, 100, 12))
+    assert bag(cut.select("doc_id", "text", "key", "spans", "kept", "passages")) == bag(
+        (doc_id, text, "mine", *found, passages) for doc_id, text, found, passages in expected
+    )
+
+
+def test_passages_need_a_word_between_their_first_and_last(spark):
+    with pytest.raises(ValueError, match="at least 3"):
+        cut_repeats(documents(spark, []), passage_words=2)
+    assert cut_repeats(documents(spark, []), passage_words=3).isEmpty()
+
+
 def test_repeats_of_the_sample_documents(spark, small_dir):
     docs = sample_table(small_dir, "documents")
     expected = [
@@ -114,4 +178,9 @@ def test_repeats_of_the_sample_documents(spark, small_dir):
         for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400))
         for size in [len(doc["text"].encode())]
     ]
+    passages = brute_force_passages([doc["text"] for doc in docs], 400, 51)
+    expected = [
+        (*row, sum(stop - start for start, stop in found), len(found))
+        for row, found in zip(expected, passages)
+    ]
     assert bag(queries.repeated_passages(spark, small_dir)) == bag(expected)
